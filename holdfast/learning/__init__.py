@@ -2,5 +2,5 @@
 
 On a large table the cost of training is the number of passes. So every pass here serves all the models of a job at
 once (grid points, folds, years, feature subsets), and logistic models use second-order steps, of which about five are
-enough. Tasks return sums the size of a model; no example ever leaves the executors.
+enough. What a task returns depends on the size of the models, never on the size of the table.
 """

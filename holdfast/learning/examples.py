@@ -18,7 +18,7 @@ ALL = "all"
 # At most this many partial results are added up in one place; more go through further stages first.
 FAN_IN = 64
 
-_ROWS_PER_BLOCK = 4096
+_VALUES_PER_BLOCK = 1 << 17
 _PACKING_BYTES = 16 << 20
 _PARTIALS = "slot int, sums binary"
 
@@ -102,7 +102,7 @@ def _blocks_of(table: pa.Table) -> pa.RecordBatch:
     by_part = np.split(np.argsort(part_codes, kind="stable"), np.bincount(part_codes).cumsum()[:-1])
     codes, sizes, matrices = [], [], []
     for code, members in enumerate(by_part):
-        for chunk in np.array_split(members, -(-len(members) // _ROWS_PER_BLOCK)):
+        for chunk in np.array_split(members, min(len(members), len(members) * len(values) // _VALUES_PER_BLOCK + 1)):
             codes.append(code)
             sizes.append(len(chunk))
             matrices.append(pa.compress(values.take(chunk, axis=1), "lz4", asbytes=True))

@@ -5,8 +5,9 @@ features, the weights that it returns apply to the standardised features.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from itertools import islice
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from holdfast.functions.sql import quote
 from holdfast.learning import newton
 from holdfast.learning.examples import Examples
+from holdfast.learning.hinge import Hinge, Reading
 from holdfast.learning.logistic import pointwise
 from holdfast.learning.model import LinearModel
 from holdfast.learning.moments import Scaling
@@ -22,6 +24,8 @@ from holdfast.sources.storage import Journal
 
 MAX_STEPS = 100
 
+_PROBES_PER_MACHINE = 16
+
 
 @dataclass(frozen=True)
 class Svm:
@@ -69,37 +73,40 @@ def fit_by_descent(
 
     From the second step on, a machine stops once its weights move by less than `tol * max(|w|, 1)`.
     """
-    scaling = _scaling(examples, standardise)
-    weights = np.zeros((len(machines), len(examples.terms)))
-    n_steps = [0] * len(machines)
-    running = list(range(len(machines)))
+    hinge = Hinge(examples, _scaling(examples, standardise))
+    running = {machine: np.zeros(len(examples.terms)) for machine in machines}
+    models = {machine: machine.model(examples, weights, 0) for machine, weights in running.items()}
     for step_no in range(1, max_steps + 1):
-        if not running:
-            break
-        _, pulls = _hinge(examples, scaling, weights[running])
-        for index, pull in zip(list(running), pulls):
-            moved = machines[index].step(weights[index], pull, step_no)
-            if step_no > 1 and np.linalg.norm(moved - weights[index]) < tol * max(np.linalg.norm(moved), 1):
-                running.remove(index)
-            weights[index], n_steps[index] = moved, step_no
-    return [machine.model(examples, own, steps) for machine, own, steps in zip(machines, weights, n_steps)]
+        for machine, reading in _read_exactly(hinge, running, step_no, max_steps).items():
+            before = running[machine]
+            after = running[machine] = machine.step(before, reading.pull, step_no)
+            models[machine] = machine.model(examples, after, step_no)
+            if step_no > 1 and np.linalg.norm(after - before) < tol * max(np.linalg.norm(after), 1):
+                del running[machine]
+    return [models[machine] for machine in machines]
 
 
 def trace_descent(
     examples: Examples, machines: Sequence[Svm], progress: Journal, n_steps: int = MAX_STEPS, save_every: int = 10
 ) -> list[TracePoint]:
-    """Take exactly `n_steps` steps on standardised features, saving to `progress` and resuming from it."""
-    scaling = _scaling(examples, True)
-    saved = progress.last()
-    trace = [TracePoint(*point) for point in saved["trace"]] if saved else []
-    weights = np.array([p.weights for p in trace[-len(machines):]] or np.zeros((len(machines), len(examples.terms))))
-    _, pulls = _hinge(examples, scaling, weights)
+    """Take exactly `n_steps` steps on standardised features, saving to `progress` and resuming from its last entry."""
+    moments = examples.moments()
+    run = {"machines": [asdict(machine) for machine in machines], "n_rows": moments.n_rows}
+    saved = progress.last() or {"run": run, "means": moments.mean.tolist(), "trace": []}
+    if saved["run"] != run or not np.allclose(saved["means"], moments.mean, rtol=1e-9):
+        raise ValueError(f"{progress.folder} holds the progress of a run with other rows or settings")
+    trace = [TracePoint(*point) for point in saved["trace"]][: n_steps * len(machines)]
+    weights = {machine: np.zeros(len(examples.terms)) for machine in machines}
+    weights |= {machine: np.array(point.weights) for machine, point in zip(machines, trace[-len(machines) :])}
+
+    hinge = Hinge(examples, moments.scaling)
     for step_no in range(len(trace) // len(machines) + 1, n_steps + 1):
-        weights = np.array([machine.step(own, pull, step_no) for machine, own, pull in zip(machines, weights, pulls)])
-        losses, pulls = _hinge(examples, scaling, weights)
-        trace += [TracePoint(m.kind, step_no, loss, w) for m, loss, w in zip(machines, losses.tolist(), weights.tolist())]
+        for machine, reading in _read_exactly(hinge, weights, step_no, n_steps + 1).items():
+            weights[machine] = machine.step(weights[machine], reading.pull, step_no)
+        for machine, reading in _read_exactly(hinge, weights, step_no + 1, n_steps + 1).items():
+            trace.append(TracePoint(machine.kind, step_no, reading.loss, weights[machine].tolist()))
         if step_no % save_every == 0 or step_no == n_steps:
-            progress.write({"trace": trace}, step_no)
+            progress.write({**saved, "trace": trace}, step_no)
     return trace
 
 
@@ -159,7 +166,7 @@ def fit_by_sampled_descent(
                 weights = weights + rate * np.linalg.solve(curvature + reg * np.eye(len(weights)), downhill)
             path.append(weights)
         weights = np.mean(path[n_steps // 3 :], axis=0)
-        (loss,), _ = _hinge(examples, scaling, weights[None])
+        loss = examples.total(_smoothed(scaling, weights, 0.25))["hinge"] / n_rows
         return Svm("svm_l2", reg).model(examples, weights, n_steps, float(loss + reg / 2 * weights @ weights))
 
 
@@ -168,20 +175,28 @@ def _scaling(examples: Examples, standardise: bool) -> Scaling:
     return examples.moments().scaling if standardise else Scaling(np.zeros(size), np.ones(size))
 
 
-def _hinge(examples: Examples, scaling: Scaling, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hinge loss and the pull at each of several weight vectors, from one pass."""
-
-    def kernel(_, features, labels):
-        signed = scaling.standardise(features) * (2 * labels - 1)
-        slack = 1 - points @ signed
-        yield "hinge", np.maximum(slack, 0).sum(axis=1)
-        yield "pull", (slack > 0) @ signed.T
+def _read_exactly(
+    hinge: Hinge, weights: Mapping[Svm, np.ndarray], next_step: int, last_step: int
+) -> dict[Svm, Reading]:
+    """The exact reading at each machine's weights. If that takes a pass, the pass also probes the steps to come.
 
-    n_rows = examples.moments().n_rows
-    if not n_rows:
-        return np.full(len(points), np.nan), np.zeros_like(points)
-    sums = examples.total(kernel)
-    return sums["hinge"] / n_rows, sums["pull"] / n_rows
+    Forecasts only choose where to probe. A poor one costs a further pass but never changes a step.
+    """
+    if not all(hinge.at(own).is_exact for own in weights.values()):
+        unknown = (_forecast(hinge, machine, own, next_step, last_step) for machine, own in weights.items())
+        hinge.probe(np.array([point for points in unknown for point in islice(points, _PROBES_PER_MACHINE)]))
+    return {machine: hinge.at(own) for machine, own in weights.items()}
+
+
+def _forecast(hinge: Hinge, machine: Svm, weights: np.ndarray, next_step: int, last_step: int) -> Iterator[np.ndarray]:
+    """The points on the machine's expected path at which the hinge is not yet known exactly."""
+    for step_no in range(next_step, last_step + 1):
+        reading = hinge.at(weights)
+        if not reading.is_exact:
+            yield weights
+        if reading.loss is None:
+            return
+        weights = machine.step(weights, reading.pull, step_no)
 
 
 def _smoothed(scaling: Scaling, weights: np.ndarray, width: float):

@@ -56,7 +56,7 @@ def infer_types(lines: DataFrame, n_fields: int, header_order: str = "file_name"
     return names.join(seen, "position", "left").selectExpr(
         "position + 1 AS field_no",
         "nullif(get(names, position), '') AS column_name",
-        f"coalesce({type_names}[width], 'string') AS data_type",
+        f"coalesce(get({type_names}, width), 'string') AS data_type",
         "coalesce(n_values, 0) AS n_values",
         "coalesce(n_fields - n_values, 0) AS n_null",
     )

@@ -16,7 +16,9 @@ def is_gap(column: str) -> str:
 
 def learn_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The mean of each column's finite values, or 0 for a column that has none, from a single scan."""
-    (means,) = rows.selectExpr(*(f"coalesce(avg({finite_or_null(column)}), 0D)" for column in columns)).collect()
+    # A mean is held within its column's range. Otherwise rounding would make the gaps of a constant column stand out.
+    bounded = (f"coalesce(least(greatest(avg({x}), min({x})), max({x})), 0D)" for x in map(finite_or_null, columns))
+    (means,) = rows.selectExpr(*bounded).collect()
     return dict(zip(columns, means))
 
 

@@ -1,33 +1,68 @@
 """Strict RFC 4180 splitting and typing of single lines.
 
-Spark's CSV reader repairs broken quotes and trims numbers without saying so. A loader that has to set damaged lines
+Spark's CSV parser repairs broken quotes and trims numbers without saying so. A loader that has to set damaged lines
 aside needs to see those faults, so these expressions check the text against the grammar itself.
 """
 
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructType
 
-from holdfast.functions.sql import literal
+from holdfast.functions.sql import literal, quote, struct
 
 # The grammar of fields and numbers. Possessive repeats let the matcher handle any length without recursion.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_INTEGER = r"\A-?[0-9]++\z"
-_DOUBLE = r"\A(?:-?[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|NaN)\z"
+_FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
+_DOUBLE = r"-?[0-9]++(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+|NaN"
+_NUMBERS = {IntegerType(): "-?[0-9]++", LongType(): "-?[0-9]++", DoubleType(): _DOUBLE}
+
+# What Spark's parser can be trusted with: integers too short to overflow, and text without control characters,
+# byte order marks or U+FFFF, which it takes for the end of a record and after which it garbles the next one.
+_SAFE_NUMBERS = {IntegerType(): "-?[0-9]{1,9}+", LongType(): "-?[0-9]{1,18}+", DoubleType(): _DOUBLE}
+_UNSAFE = r"\x00-\x1f\x{feff}\x{ffff}"
+_SAFE_TEXT = rf'"(?:[^"{_UNSAFE}]++|"")*+"|[^",{_UNSAFE}]*+'
 
 
 def split_fields(line: str) -> str:
-    """The line's fields without their quoting, or null if the quoting is broken."""
-    raw_fields = f"regexp_extract_all(concat({line}, ','), {literal(f'({_FIELD}),')}, 1)"
-    unquoted = """IF(startswith(raw, '"'), replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)"""
+    """The line's fields without their enclosing quotes, or null if the quoting is broken. See `typed_value`."""
+    well_quoted = _matches(line, f"(?:{_FIELD})(?:,(?:{_FIELD}))*+")
     return f"""CASE WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-                    WHEN {line} RLIKE {literal(_LINE)} THEN transform({raw_fields}, raw -> {unquoted}) END"""
+                    WHEN {well_quoted} THEN regexp_extract_all({line} || ',', {literal(_FIELD_CONTENT)}, 1) END"""
 
 
 def typed_value(field: str, data_type: DataType) -> str:
-    """The field as a value of the given type; null if it is empty or does not fit. Nothing is trimmed."""
-    if isinstance(data_type, StringType):
-        return f"IF({field} <> '', {field}, NULL)"
-    if not isinstance(data_type, IntegralType | DoubleType):
-        raise TypeError(f"CSV fields can be read as text, whole numbers or doubles, not {data_type.simpleString()}")
-    pattern = _DOUBLE if isinstance(data_type, DoubleType) else _INTEGER
-    return f"IF({field} RLIKE {literal(pattern)}, try_cast({field} AS {data_type.simpleString()}), NULL)"
+    """A field from `split_fields` as a value of the given type; null if it is empty or does not fit."""
+    if data_type == StringType():
+        return f"""IF({field} <> '', replace({field}, '""', '"'), NULL)"""
+    if data_type not in _NUMBERS:
+        raise TypeError(f"CSV fields can be read as string, int, bigint or double, not {data_type.simpleString()}")
+    return f"IF({_matches(field, _NUMBERS[data_type])}, try_cast({field} AS {data_type.simpleString()}), NULL)"
+
+
+def parse_line(line: str, schema: StructType) -> str:
+    """A struct of the line's readable `values`, whether it is `misshapen`, and whether some field is a `misfit`.
+
+    One match shows most lines to be flawless, and those go to Spark's parser, which is several times faster. Only
+    the others are taken apart field by field.
+    """
+    fields = {f"get(fields, {position})": column for position, column in enumerate(schema)}
+    values = {column.name: typed_value(field, column.dataType) for field, column in fields.items()}
+    misfits = (f"({field} <> '' AND {values[column.name]} IS NULL)" for field, column in fields.items())
+    examined = struct(
+        values=struct(**values),
+        misshapen=f"NOT array_size(fields) <=> {len(schema)}",
+        misfit=f"({' OR '.join(misfits)}) IS TRUE",
+    )
+    layout = ", ".join(f"{quote(column.name)} {column.dataType.simpleString()}" for column in schema)
+    parsed = f"""from_csv({line}, {literal(layout)}, map('escape', '"'))"""
+    is_flawless = _matches(line, ",".join(_safe_field(column.dataType) for column in schema))
+    flawless = struct(values=parsed, misshapen="FALSE", misfit="FALSE")
+    return f"IF({is_flawless}, {flawless}, transform(array({split_fields(line)}), fields -> {examined})[0])"
+
+
+def _safe_field(data_type: DataType) -> str:
+    number = _SAFE_NUMBERS.get(data_type)
+    return f'(?:{number}|"(?:{number})?+")?+' if number else f"(?:{_SAFE_TEXT})"
+
+
+def _matches(text: str, pattern: str) -> str:
+    whole = rf"\A(?:{pattern})\z"
+    return f"{text} RLIKE {literal(whole)}"

@@ -2,8 +2,6 @@
 
 from collections.abc import Iterable
 
-from holdfast.functions.sql import array, literal
-
 # A KLL sketch of this size places a quantile within 0.02% of its true rank in 99 cases out of 100.
 _QUANTILE_SKETCH_SIZE = 16_384
 # A HyperLogLog sketch of 2^14 registers has a standard error of 0.8%.
@@ -13,7 +11,7 @@ _DISTINCT_SKETCH_BITS = 14
 def quantiles(value: str, shares: Iterable[float]) -> str:
     """An array of approximate quantiles of a double, each one of its own values; null if it has none but NaN."""
     sketch = f"kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE})"
-    wanted = array(literal(float(share)) for share in shares)
+    wanted = f"CAST(split('{' '.join(map(str, shares))}', ' ') AS array<double>)"
     return f"IF(kll_sketch_get_n_double({sketch}) > 0, kll_sketch_get_quantile_double({sketch}, {wanted}), NULL)"
 
 

@@ -7,9 +7,12 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, TaskContext, cloudpickle
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from holdfast.functions.sql import one_of, quote
+from holdfast.batches import HELD_BACK_BYTES, gather
+from holdfast.functions.sql import array, literal, one_of, quote
 from holdfast.learning.moments import Moments
 
 # The part that all rows belong to when they are not divided.
@@ -38,13 +41,11 @@ class Examples:
     def __init__(self, rows: DataFrame, features: Sequence[str] | Mapping[str, str], part: str | None = None):
         expressions = features.values() if isinstance(features, Mapping) else map(quote, features)
         self.terms = tuple(features)
-        self.rows = rows.selectExpr(
-            f"{quote(part) if part else repr(ALL)} AS part",
-            *(f"double({expression}) AS x{index}" for index, expression in enumerate(expressions)),
-            "double(label) AS label",
-        )
-        part_type = self.rows.schema["part"].dataType.simpleString()
-        blocks = self.rows.mapInArrow(_pack, f"part {part_type}, n_rows bigint, matrix binary")
+        values = array(f"coalesce(double({expression}), double('nan'))" for expression in [*expressions, "label"])
+        # One array crosses to Python twice as fast as the same values in separate columns.
+        self._rows = rows.selectExpr(f"{quote(part) if part else literal(ALL)} AS part", f"{values} AS values")
+        part_type = self._rows.schema["part"].dataType.simpleString()
+        blocks = self._rows.mapInArrow(_pack, f"part {part_type}, n_rows bigint, matrix binary")
         self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
     def __enter__(self) -> "Examples":
@@ -64,6 +65,12 @@ class Examples:
             n_partials = -(-n_partials // FAN_IN)
         return _add_pickled(row.sums for row in sorted(partials.collect()))
 
+    def as_vectors(self, parts: Collection | None = None) -> DataFrame:
+        """The examples as `label` and `features`, for the estimators of `pyspark.ml`."""
+        rows = self._rows if parts is None else self._rows.where(one_of("part", parts))
+        features = array_to_vector(F.slice("values", 1, len(self.terms)))
+        return rows.select(F.element_at("values", -1).alias("label"), features.alias("features"))
+
     def moments(self, parts: Collection | None = None) -> Moments:
         """The moments of the given parts together, or of all rows. Only the first call makes a pass."""
         known = self.moments_by_part
@@ -83,29 +90,23 @@ class Examples:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending, size = [], 0
-    for batch in batches:
-        pending.append(batch)
-        size += batch.nbytes
-        if size >= _PACKING_BYTES:
-            yield _blocks_of(pa.Table.from_batches(pending))
-            pending, size = [], 0
-    if size:
-        yield _blocks_of(pa.Table.from_batches(pending))
+    blocks = map(_blocks_of, gather(batches, _PACKING_BYTES))
+    for packed in gather(blocks, HELD_BACK_BYTES):
+        yield from packed.to_batches()
 
 
 def _blocks_of(table: pa.Table) -> pa.RecordBatch:
     """Cut rows into compressed matrices that each hold examples of a single part."""
     parts = table.column("part").combine_chunks().dictionary_encode()
     part_codes = parts.indices.to_numpy()
-    values = np.stack([column.to_numpy() for column in table.columns[1:]])
+    values = table["values"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
     by_part = np.split(np.argsort(part_codes, kind="stable"), np.bincount(part_codes).cumsum()[:-1])
     codes, sizes, matrices = [], [], []
     for code, members in enumerate(by_part):
-        for chunk in np.array_split(members, min(len(members), len(members) * len(values) // _VALUES_PER_BLOCK + 1)):
+        for chunk in np.array_split(members, min(len(members), len(members) * values.shape[1] // _VALUES_PER_BLOCK + 1)):
             codes.append(code)
             sizes.append(len(chunk))
-            matrices.append(pa.compress(values.take(chunk, axis=1), "lz4", asbytes=True))
+            matrices.append(pa.compress(np.ascontiguousarray(values[chunk].T), "lz4", asbytes=True))
     return pa.record_batch({"part": parts.dictionary.take(codes), "n_rows": sizes, "matrix": matrices})
 
 

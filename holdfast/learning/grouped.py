@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from holdfast.functions.sql import one_of, quote
 from holdfast.learning import newton
 from holdfast.learning.examples import Examples
-from holdfast.learning.logistic import MAX_ITER, TOLERANCE, Candidate, Penalty, fit_logistic, log_odds, pointwise
+from holdfast.learning.log_loss import pointwise
+from holdfast.learning.logistic import MAX_ITER, TOLERANCE, Candidate, Penalty, fit_logistic, log_odds
 from holdfast.learning.moments import Scaling
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.reshape import aggregate, union_all

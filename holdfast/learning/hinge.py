@@ -38,7 +38,10 @@ class _Probe:
 
     @classmethod
     def keeping_nearest(cls, sums: np.ndarray, examples: np.ndarray, distances: np.ndarray) -> "_Probe":
-        kept = np.argpartition(np.abs(distances), min(NEAREST, len(distances)) - 1)[:NEAREST]
+        lengths, last = np.abs(distances), min(NEAREST, len(distances)) - 1
+        kept = np.flatnonzero(lengths <= np.partition(lengths, last)[last])
+        if len(kept) > NEAREST:
+            kept = kept[np.argpartition(lengths[kept], last)[:NEAREST]]
         return cls(sums, examples.take(kept, axis=1), distances[kept])
 
     def __add__(self, other: "_Probe") -> "_Probe":
@@ -69,14 +72,15 @@ class Hinge:
     def probe(self, points: np.ndarray) -> None:
         """Make one pass, after which readings at and around all these points are exact."""
         scaling, whiten = self._scaling, self._whiten
+        slack_weights = np.column_stack([np.ones(len(points)), -points])
 
         def kernel(_, features, labels):
             signed = scaling.standardise(features) * (2 * labels - 1)
             counted = np.vstack([np.ones(len(labels)), signed])
-            per_length = 1 / np.maximum(np.linalg.norm(whiten @ signed, axis=0), 1e-100)
-            for index, point in enumerate(points):
-                slack = 1 - point @ signed
-                yield index, _Probe.keeping_nearest(counted @ (slack > 0), counted, slack * per_length)
+            normalised = counted / np.maximum(np.linalg.norm(whiten @ signed, axis=0), 1e-100)
+            for index, own in enumerate(slack_weights):
+                distances = own @ normalised
+                yield index, _Probe.keeping_nearest(counted @ (distances > 0).astype(float), counted, distances)
 
         for index, probe in self._examples.total(kernel).items():
             self._points, self._reaches = np.vstack([self._points, points[index]]), np.append(self._reaches, probe.reach)

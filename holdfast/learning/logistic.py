@@ -15,11 +15,11 @@ from itertools import batched
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import VectorSlicer
 
-from holdfast.functions.sql import one_of
 from holdfast.learning import newton
 from holdfast.learning.examples import Examples
+from holdfast.learning.log_loss import LossSums
 from holdfast.learning.model import LinearModel
 from holdfast.learning.moments import Moments
 
@@ -31,8 +31,6 @@ MAX_SHARED_FEATURES = 256
 
 # Bounds what one task returns. More models than fit in it are trained in several groups.
 _HESSIAN_ENTRIES_PER_PASS = 1 << 20
-# Examples are taken in chunks whose margins, for all models together, stay in the processor's cache.
-_MARGINS_PER_CHUNK = 1 << 16
 # No gradient of a standardised feature exceeds 1, so this L1 charge holds a weight at zero.
 _BARRED = 2.0
 
@@ -71,25 +69,6 @@ def fit_logistic(examples: Examples, candidates: Sequence[Candidate], max_iter:
     return [model for group in batched(candidates, per_pass) for model in _fit_together(examples, group, max_iter)]
 
 
-def pointwise(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each example's log loss and its first and second derivative by the margin."""
-    odds = np.exp(-np.abs(margins))
-    likelier = 1 / (1 + odds)
-    loss = np.log1p(odds) + np.maximum(margins, 0) - labels * margins
-    return loss, np.where(margins > 0, likelier, odds * likelier) - labels, odds * likelier * likelier
-
-
-def derivative_sums(points: np.ndarray, design: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The log loss of a block and its derivatives at each point, packed for `newton`."""
-    chunk = max(_MARGINS_PER_CHUNK // len(points), 256)
-    sums = 0.0
-    for start in range(0, len(labels), chunk):
-        x = design[:, start : start + chunk]
-        loss, slope, curve = pointwise(points @ x, labels[start : start + chunk])
-        sums += newton.pack(loss.sum(axis=1), slope @ x.T, _weighted_products(x, curve))
-    return sums
-
-
 def log_odds(share: np.ndarray | float) -> np.ndarray:
     """The intercept that fits a share of positives, kept finite for a single class."""
     share = np.clip(share, 1e-12, 1 - 1e-12)
@@ -113,11 +92,11 @@ def _fit_together(examples: Examples, candidates: Sequence[Candidate], max_iter:
 
         def kernel(part, features, labels):
             for cohort, scaling, own_points in work[part]:
-                yield cohort, derivative_sums(own_points, scaling.design(features), labels)
+                yield cohort, LossSums.of(own_points, scaling.design(features), labels)
 
         sums = np.zeros((len(points), 1 + points.shape[1] + points.shape[1] ** 2))
         for cohort, total in examples.total(kernel, list(work)).items():
-            sums[cohorts[cohort]] = total
+            sums[cohorts[cohort]] = total.packed()
         return sums / np.maximum(n_rows[models], 1)[:, None]
 
     origins, gradients, hessians = map(np.array, zip(*(_at_intercept_only(moments[c.parts]) for c in candidates)))
@@ -140,32 +119,20 @@ def _charges(candidate: Candidate, terms: Sequence[str]) -> np.ndarray:
 def _at_intercept_only(moments: Moments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The best model without weights, and the gradient and Hessian there. They follow from the moments alone."""
     size, share = len(moments.mean), moments.positive_share if moments.n_rows else 0.5
-    factor = moments.scaling.factor
-    covariance = moments.products / max(moments.n_rows, 1)
     point, gradient, hessian = np.zeros(size), np.zeros(size), np.eye(size)
     point[0] = log_odds(share)
-    gradient[1:] = -covariance[-1, :-1] * factor
-    hessian[1:, 1:] = covariance[:-1, :-1] * np.outer(factor, factor)
+    gradient[1:] = -moments.products[-1, :-1] / max(moments.n_rows, 1) * moments.scaling.factor
+    hessian[1:, 1:] = moments.correlation
     return point, gradient, share * (1 - share) * hessian
 
 
-def _weighted_products(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """x.diag(w).x' for each row w of `weights`, looping over models or features, whichever are fewer."""
-    if len(weights) < len(x):
-        return np.array([(x * own) @ x.T for own in weights])
-    products = np.empty((len(weights), len(x), len(x)))
-    for j in range(len(x)):
-        products[:, j, j:] = products[:, j:, j] = weights @ (x[j:] * x[j]).T
-    return products
-
-
 def _fit_wide(examples: Examples, candidate: Candidate, max_iter: int) -> LinearModel:
     terms = examples.terms if candidate.terms is None else candidate.terms
-    columns = {term: f"x{index}" for index, term in enumerate(examples.terms)}
-    rows = examples.rows if candidate.parts is None else examples.rows.where(one_of("part", candidate.parts))
-    vectors = VectorAssembler(inputCols=[columns[term] for term in terms], outputCol="features").transform(rows)
+    positions = {term: position for position, term in enumerate(examples.terms)}
+    slicer = VectorSlicer(inputCol="features", outputCol="chosen", indices=[positions[term] for term in terms])
+    rows = slicer.transform(examples.as_vectors(candidate.parts)).selectExpr("label", "chosen AS features")
     penalty = candidate.penalty
-    fitted = LogisticRegression(regParam=penalty.reg, elasticNetParam=penalty.mix, maxIter=max_iter).fit(vectors)
+    fitted = LogisticRegression(regParam=penalty.reg, elasticNetParam=penalty.mix, maxIter=max_iter).fit(rows)
     weights, history = dict(zip(terms, fitted.coefficients.toArray().tolist())), fitted.summary.objectiveHistory
     return _model(candidate, weights, fitted.intercept, max_iter, rows.count(), len(history) - 1, history[-1])
 

@@ -55,6 +55,13 @@ class Moments:
         size = n_features + 1
         return cls(0, np.zeros(size), np.zeros((size, size)), np.full(size, np.inf), np.full(size, -np.inf))
 
+    @classmethod
+    def from_json(cls, stored: dict) -> "Moments":
+        return cls(**{name: value if name == "n_rows" else np.array(value) for name, value in stored.items()})
+
+    def to_json(self) -> dict:
+        return {name: np.asarray(value).tolist() for name, value in vars(self).items()}
+
     def __add__(self, other: "Moments") -> "Moments":
         n_rows = self.n_rows + other.n_rows
         share = other.n_rows / max(n_rows, 1)
@@ -67,6 +74,13 @@ class Moments:
             np.maximum(self.high, other.high),
         )
 
+    def stand_ins(self) -> tuple[np.ndarray, np.ndarray]:
+        """Features and labels of a few examples with these means and this covariance of the features."""
+        size, scaling = len(self.mean) - 1, self.scaling
+        variances, axes = np.linalg.eigh(self.correlation)
+        offsets = scaling.deviation[:, None] * axes * np.sqrt(size * np.maximum(variances, 0))
+        return scaling.mean[:, None] + np.hstack([offsets, -offsets]), np.full(2 * size, self.positive_share)
+
     @property
     def positive_share(self) -> float:
         return float(self.mean[-1])
@@ -75,6 +89,12 @@ class Moments:
     def has_both_labels(self) -> bool:
         return bool(self.low[-1] < self.high[-1])
 
+    @property
+    def correlation(self) -> np.ndarray:
+        """The mean products of the standardised features."""
+        factor = self.scaling.factor
+        return self.products[:-1, :-1] / max(self.n_rows, 1) * np.outer(factor, factor)
+
     @property
     def scaling(self) -> Scaling:
         deviation = np.sqrt(self.products.diagonal() / max(self.n_rows - 1, 1))

@@ -1,100 +1,75 @@
 """Logistic regression that learns batch by batch and never revisits an example."""
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 
 from holdfast.learning import newton
 from holdfast.learning.examples import Examples
-from holdfast.learning.logistic import MAX_ITER, TOLERANCE, derivative_sums, pointwise
+from holdfast.learning.log_loss import LossSums
+from holdfast.learning.logistic import MAX_ITER, TOLERANCE
 from holdfast.learning.model import LinearModel
-from holdfast.learning.moments import Moments, Scaling
+from holdfast.learning.moments import Moments
+
+# Strata are narrow near a margin of 0, where the loss bends, and ever wider as it straightens out.
+_STRATUM_EDGES = np.sinh(np.linspace(-8, 8, 65))
 
 
 @dataclass(frozen=True)
 class OnlineLogistic:
     """A model with a fixed-size memory of all examples so far.
 
-    Their summed loss is remembered as the quadratic `p.curvature.p / 2 + slope.p` of the point p (intercept and
-    weights), on features standardised by the running `moments`. A new batch is fitted exactly, together with that
-    memory, and is then added to it.
+    Examples are remembered in strata, by their label and the margin they had when learnt, and of a stratum only the
+    moments are kept. The loss is nearly quadratic across a stratum, so a few points with the same mean and covariance
+    stand in for all of its examples. A new batch is fitted exactly, together with those stand-ins.
     """
 
-    terms: tuple[str, ...]
-    moments: Moments
-    point: np.ndarray
-    slope: np.ndarray
-    curvature: np.ndarray
+    model: LinearModel
+    strata: Mapping[str, Moments]
 
     @classmethod
     def untrained(cls, terms: Sequence[str]) -> "OnlineLogistic":
-        size = len(terms) + 1
-        return cls(tuple(terms), Moments.empty(len(terms)), np.zeros(size), np.zeros(size), np.zeros((size, size)))
+        return cls(LinearModel("logistic", dict.fromkeys(terms, 0.0), threshold=0.5), {})
 
     @classmethod
     def from_json(cls, stored: dict) -> "OnlineLogistic":
-        n_rows, *arrays = stored["moments"].values()
-        memory = (np.array(stored[name]) for name in ("point", "slope", "curvature"))
-        return cls(tuple(stored["model"]["weights"]), Moments(n_rows, *map(np.array, arrays)), *memory)
+        strata = {name: Moments.from_json(moments) for name, moments in stored["strata"].items()}
+        return cls(LinearModel(**stored["model"]), strata)
 
     def to_json(self) -> dict:
-        moments = {name: np.asarray(value).tolist() for name, value in asdict(self.moments).items()}
-        memory = {"point": self.point.tolist(), "slope": self.slope.tolist(), "curvature": self.curvature.tolist()}
-        return {"model": asdict(self.model), "moments": moments, **memory}
-
-    @property
-    def model(self) -> LinearModel:
-        intercept, weights = self.moments.scaling.original_units(self.point)
-        by_term = dict(zip(self.terms, weights.tolist()))
-        return LinearModel("logistic", by_term, float(intercept), threshold=0.5, n_rows=self.moments.n_rows)
+        return {"model": asdict(self.model), "strata": {name: own.to_json() for name, own in self.strata.items()}}
 
     def learn(self, batch: Examples) -> "OnlineLogistic":
         """The learner after one more batch."""
-        arrived = batch.moments()
-        if not arrived.n_rows:
+        if not batch.moments().n_rows:
             return self
-        moments = self.moments + arrived
-        scaling = moments.scaling
-        rescale = _change_of_scale(self.moments.scaling, scaling)
-        slope, curvature = rescale @ self.slope, rescale @ self.curvature @ rescale.T
+        everything = sum(self.strata.values(), batch.moments())
+        scaling, stand_ins = everything.scaling, [(own.n_rows, own.stand_ins()) for own in self.strata.values()]
 
         def derivatives(points: np.ndarray, _) -> np.ndarray:
-            fresh = batch.total(lambda _, x, y: [("sums", derivative_sums(points, scaling.design(x), y))])["sums"]
-            pulled = points @ curvature
-            remembered = newton.pack(((pulled / 2 + slope) * points).sum(axis=1), pulled + slope, curvature)
-            return (fresh + remembered) / moments.n_rows
-
-        # A ridge worth a few examples keeps the first, tiny batches from running off. It fades as examples add up.
-        ridge = np.full((1, len(self.point)), 1 / moments.n_rows)
-        point = newton.minimise(derivatives, self.point[None], 0 * ridge, ridge, MAX_ITER, TOLERANCE).points[0]
-        added = batch.total(_quadratic_around(point, scaling, arrived.positive_share))
-        return OnlineLogistic(self.terms, moments, point, slope + added["slope"], curvature + added["curvature"])
-
-
-def _change_of_scale(old: Scaling, new: Scaling) -> np.ndarray:
-    """The matrix that turns a design column under the old scaling into the same example's under the new one."""
-    matrix = np.diag([1.0, *(old.deviation * new.factor)])
-    matrix[1:, 0] = (old.mean - new.mean) * new.factor
-    return matrix
-
-
-def _quadratic_around(point: np.ndarray, scaling: Scaling, positive_share: float):
-    """A kernel that sums the quadratic by which a batch is remembered.
-
-    The loss's own curvature is the best choice for a balanced batch. A batch of one class is fitted where that
-    curvature vanishes and would be forgotten, so the more one-sided the batch, the more is taken from the quadratic
-    that bounds the loss from above (Jaakkola and Jordan, 2000).
-    """
-    balance = 4 * positive_share * (1 - positive_share)
-
-    def kernel(_, features, labels):
-        design = scaling.design(features)
-        margins = point @ design
-        _, residuals, local = pointwise(margins, labels)
-        distance = np.maximum(np.abs(margins), 1e-6)
-        curve = balance * local + (1 - balance) * np.tanh(distance / 2) / (2 * distance)
-        yield "slope", design @ (residuals - curve * margins)
-        yield "curvature", (design * curve) @ design.T
-
-    return kernel
+            fresh = batch.total(lambda _, features, labels: [(0, LossSums.of(points, scaling.design(features), labels))])
+            remembered = (
+                n_rows / len(labels) * LossSums.of(points, scaling.design(features), labels).packed()
+                for n_rows, (features, labels) in stand_ins
+            )
+            return sum(remembered, fresh[0].packed()) / everything.n_rows
+
+        weights = np.array(list(self.model.weights.values()))
+        start = np.array([[self.model.intercept + weights @ scaling.mean, *(weights * scaling.deviation)]])
+        # A faint ridge keeps the first, tiny batches from running off. It fades as examples add up.
+        ridge = np.full(start.shape, 0.01 / everything.n_rows)
+        point = newton.minimise(derivatives, start, 0 * ridge, ridge, MAX_ITER, TOLERANCE).points[0]
+
+        def stratify(_, features: np.ndarray, labels: np.ndarray) -> Iterator[tuple[str, Moments]]:
+            codes = 2 * np.searchsorted(_STRATUM_EDGES, point @ scaling.design(features)) + labels.astype(int)
+            for code in np.unique(codes):
+                yield f"label {code % 2}, band {code // 2}", Moments.of(features[:, codes == code], labels[codes == code])
+
+        strata = dict(self.strata)
+        for name, added in batch.total(stratify).items():
+            strata[name] = strata[name] + added if name in strata else added
+        intercept, weights = scaling.original_units(point)
+        by_term = dict(zip(batch.terms, weights.tolist()))
+        model = replace(self.model, weights=by_term, intercept=float(intercept), n_rows=everything.n_rows)
+        return OnlineLogistic(model, strata)

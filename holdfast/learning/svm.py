@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import quote
 from holdfast.learning import newton
-from holdfast.learning.examples import Examples
+from holdfast.learning.examples import Examples, Kernel
 from holdfast.learning.hinge import Hinge, Reading
-from holdfast.learning.logistic import pointwise
+from holdfast.learning.log_loss import softplus
 from holdfast.learning.model import LinearModel
 from holdfast.learning.moments import Scaling
 from holdfast.sources.storage import Journal
@@ -25,6 +25,9 @@ from holdfast.sources.storage import Journal
 MAX_STEPS = 100
 
 _PROBES_PER_MACHINE = 16
+# Sampled descent ends once it has turned back this often and its mean rests on this many rows.
+_TURNS_TO_SETTLE = 8
+_SAMPLED_ROWS_PER_WEIGHT = 2000
 
 
 @dataclass(frozen=True)
@@ -125,7 +128,7 @@ def fit_to_optimum(examples: Examples, reg: float, tol: float = 2e-5) -> LinearM
     def derivatives(points: np.ndarray, _) -> np.ndarray:
         nonlocal floor
         weights = points[0].copy()
-        means = {name: total / n_rows for name, total in examples.total(_smoothed(scaling, weights, width)).items()}
+        means = {name: total / n_rows for name, total in examples.total(_hinge_sums(scaling, weights, width)).items()}
         seen.append((means["hinge"] + reg / 2 * weights @ weights, weights))
         floor = max(floor, means["support"] - means["soft_pull"] @ means["soft_pull"] / (2 * reg))
         return newton.pack(np.array([means["soft_hinge"]]), -means["soft_pull"][None], means["curvature"])
@@ -141,33 +144,37 @@ def fit_to_optimum(examples: Examples, reg: float, tol: float = 2e-5) -> LinearM
 
 
 def fit_by_sampled_descent(
-    rows: DataFrame, measures: Sequence[str], reg: float, share: float = 0.1, seed: int = 0
+    rows: DataFrame, measures: Sequence[str], reg: float, percent: int = 10, seed: int = 0
 ) -> LinearModel:
-    """Approach the optimum of `fit_to_optimum` with steps that each look at their own random `share` of the rows.
+    """Approach the optimum of `fit_to_optimum` with steps that each look at their own random `percent` of the rows.
 
     Rows are dealt at random into 100 lots, and each step draws some of the lots, so the others are not even unpacked.
-    Steps are scaled by the curvature seen so far and their results averaged. That takes 15 steps on a large table; a
-    small one, whose samples are noisy, gets up to 100.
+    Steps lengthen while they keep their direction and shorten when they turn back. Once they circle the optimum,
+    their mean is the result. A large table needs about 15 steps; a small one, whose samples are noisy, up to 100.
     """
     dealt = rows.selectExpr("label", *map(quote, measures), f"int(rand({seed:d}) * 100) AS lot")
     with Examples(dealt, measures, part="lot") as examples:
-        scaling, n_rows = _scaling(examples, True), examples.moments().n_rows
-        weights, curvature = np.zeros(len(measures)), np.eye(len(measures)) / 4
-        if not n_rows:
+        moments, draws = examples.moments(), np.random.default_rng(seed)
+        weights, move = np.zeros((2, len(measures)))
+        if not moments.n_rows:
             return Svm("svm_l2", reg).model(examples, weights, 0)
-        n_steps = int(np.clip(math.ceil(1500 * len(measures) / (share * n_rows)), 15, MAX_STEPS))
-        draws, path = np.random.default_rng(seed), []
-        for step_no in range(1, n_steps + 1):
-            lots = draws.choice(100, max(round(100 * share), 1), replace=False).tolist()
-            if sums := examples.total(_smoothed(scaling, weights, 0.25), lots):
-                rate = 1 / math.sqrt(step_no)
-                curvature += rate / 2 * (sums["curvature"] / sums["n_rows"] - curvature)
+        stiffness, path, turns = 0.4, [], []
+        for step_no in range(1, MAX_STEPS + 1):
+            lots = draws.choice(100, percent, replace=False).tolist()
+            if sums := examples.total(_hinge_sums(moments.scaling, weights), lots):
                 downhill = sums["pull"] / sums["n_rows"] - reg * weights
-                weights = weights + rate * np.linalg.solve(curvature + reg * np.eye(len(weights)), downhill)
+                if downhill @ move < 0:
+                    turns.append(step_no)
+                stiffness *= 1.2 if step_no in turns else 1 / 1.3
+                move = np.linalg.solve(stiffness * moments.correlation + 2 * reg * np.eye(len(measures)), downhill)
+                weights = weights + move
             path.append(weights)
-        weights = np.mean(path[n_steps // 3 :], axis=0)
-        loss = examples.total(_smoothed(scaling, weights, 0.25))["hinge"] / n_rows
-        return Svm("svm_l2", reg).model(examples, weights, n_steps, float(loss + reg / 2 * weights @ weights))
+            if len(turns) >= _TURNS_TO_SETTLE:
+                if (step_no - turns[1]) * moments.n_rows * percent / 100 >= _SAMPLED_ROWS_PER_WEIGHT * len(measures):
+                    break
+        weights = np.mean(path[min([*turns[1:2], len(path) // 2]) :], axis=0)
+        loss = examples.total(_hinge_sums(moments.scaling, weights))["hinge"] / moments.n_rows
+        return Svm("svm_l2", reg).model(examples, weights, len(path), float(loss + reg / 2 * weights @ weights))
 
 
 def _scaling(examples: Examples, standardise: bool) -> Scaling:
@@ -199,19 +206,20 @@ def _forecast(hinge: Hinge, machine: Svm, weights: np.ndarray, next_step: int, l
         weights = machine.step(weights, reading.pull, step_no)
 
 
-def _smoothed(scaling: Scaling, weights: np.ndarray, width: float):
-    """A kernel that sums the hinge at `weights` both exactly and with its corner rounded off over about `width`."""
+def _hinge_sums(scaling: Scaling, weights: np.ndarray, width: float = 0.0) -> Kernel:
+    """A kernel that sums the hinge at `weights`, and if `width` is given also with its corner rounded off that much."""
 
-    def kernel(_, features, labels) -> Iterator:
+    def kernel(_, features, labels):
         signed = scaling.standardise(features) * (2 * labels - 1)
         slack = 1 - weights @ signed
-        soft_hinge, support, curve = pointwise(slack / width, 0.0)
         yield "n_rows", len(labels)
         yield "hinge", np.maximum(slack, 0).sum()
         yield "pull", signed @ (slack > 0)
-        yield "soft_hinge", width * soft_hinge.sum()
-        yield "support", support.sum()
-        yield "soft_pull", signed @ support
-        yield "curvature", (signed * curve) @ signed.T / width
+        if width:
+            soft_hinge, support, curve = softplus(slack / width)
+            yield "soft_hinge", width * soft_hinge.sum()
+            yield "support", support.sum()
+            yield "soft_pull", signed @ support
+            yield "curvature", (signed * curve) @ signed.T / width
 
     return kernel

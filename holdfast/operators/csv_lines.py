@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
 
-from holdfast.functions.csv_text import split_fields, typed_value
+from holdfast.functions.csv_text import parse_line, split_fields, typed_value
 from holdfast.functions.sql import array, literal, one_of, quote
 from holdfast.operators.reshape import aggregate, name_positions
 
@@ -21,8 +21,8 @@ _INFERRED_TYPES = (IntegerType(), LongType(), DoubleType(), StringType())
 
 def parse_leniently(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per record, keeping whatever can be read, with `malformed` set if anything could not."""
-    parsed = _parse(lines.where(IS_RECORD), schema)
-    return parsed.selectExpr(*map(quote, [*keep, *schema.names]), "_misshapen OR _misfit AS malformed")
+    parsed = lines.where(IS_RECORD).selectExpr(*map(quote, keep), f"{parse_line('line_text', schema)} AS _line")
+    return parsed.selectExpr(*map(quote, keep), "_line.values.*", "_line.misshapen OR _line.misfit AS malformed")
 
 
 def parse_strictly(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -32,11 +32,15 @@ def parse_strictly(lines: DataFrame, schema: StructType) -> DataFrame:
     that does not fit its type is 'bad_value'.
     """
     status = f"""CASE WHEN NOT ({IS_RECORD}) THEN 'skipped'
-                      WHEN _misshapen THEN 'bad_shape'
-                      WHEN _misfit THEN 'bad_value'
+                      WHEN _line.misshapen THEN 'bad_shape'
+                      WHEN _line.misfit THEN 'bad_value'
                       ELSE 'ok' END AS status"""
-    values = (f"IF(status = 'ok', {name}, NULL) AS {name}" for name in map(quote, schema.names))
-    return _parse(lines, schema).selectExpr("*", status).selectExpr(*map(quote, lines.columns), "status", *values)
+    return (
+        lines.selectExpr("*", f"{parse_line('line_text', schema)} AS _line")
+        .selectExpr("*", status)
+        .selectExpr("*", "inline(array(IF(status = 'ok', _line.values, NULL)))")
+        .drop("_line")
+    )
 
 
 def infer_types(lines: DataFrame, n_fields: int, header_order: str = "file_name") -> DataFrame:
@@ -55,7 +59,7 @@ def infer_types(lines: DataFrame, n_fields: int, header_order: str = "file_name"
     type_names = array(literal(data_type.simpleString()) for data_type in _INFERRED_TYPES)
     return names.join(seen, "position", "left").selectExpr(
         "position + 1 AS field_no",
-        "nullif(get(names, position), '') AS column_name",
+        f"{typed_value('get(names, position)', StringType())} AS column_name",
         f"coalesce(get({type_names}, width), 'string') AS data_type",
         "coalesce(n_values, 0) AS n_values",
         "coalesce(n_fields - n_values, 0) AS n_null",
@@ -65,8 +69,9 @@ def infer_types(lines: DataFrame, n_fields: int, header_order: str = "file_name"
 def type_drift(lines: DataFrame, schema: StructType) -> DataFrame:
     """For each file and numeric column with values that do not fit its type: how many, and the first of them."""
     positions_by_type = {}
-    for position, field in _numeric_fields(schema):
-        positions_by_type.setdefault(field.dataType, []).append(position)
+    for position, field in enumerate(schema):
+        if field.dataType != StringType():
+            positions_by_type.setdefault(field.dataType, []).append(position)
     is_unfit = " ".join(
         f"WHEN {one_of('position', positions)} THEN {typed_value('value', data_type)} IS NULL"
         for data_type, positions in positions_by_type.items()
@@ -84,32 +89,11 @@ def type_drift(lines: DataFrame, schema: StructType) -> DataFrame:
         n_values="sum(n)",
         n_unfit="sum(n) FILTER (WHERE unfit IS NOT NULL)",
         first_line_no="min(line_no) FILTER (WHERE unfit IS NOT NULL)",
-        first_text="min_by(unfit, line_no) FILTER (WHERE unfit IS NOT NULL)",
+        first_text=f"min_by({typed_value('unfit', StringType())}, line_no) FILTER (WHERE unfit IS NOT NULL)",
     )
     return name_positions(report.where("n_unfit > 0"), schema.names)
 
 
-def _numeric_fields(schema: StructType) -> list:
-    return [(position, field) for position, field in enumerate(schema) if not isinstance(field.dataType, StringType)]
-
-
-def _parse(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the schema's columns, `_misshapen` for a line of the wrong shape and `_misfit` for an unreadable number."""
-    values = (
-        f"{typed_value(f'get(_fields, {position})', field.dataType)} AS {quote(field.name)}"
-        for position, field in enumerate(schema)
-    )
-    misfits = [
-        f"({quote(field.name)} IS NULL AND get(_fields, {position}) <> '')"
-        for position, field in _numeric_fields(schema)
-    ]
-    return (
-        lines.selectExpr("*", f"{split_fields('line_text')} AS _fields")
-        .selectExpr("*", *values, f"NOT array_size(_fields) <=> {len(schema)} AS _misshapen")
-        .selectExpr("*", f"({' OR '.join(misfits or ['FALSE'])}) IS TRUE AS _misfit")
-    )
-
-
 def _field_values(lines: DataFrame, n_fields: int, keep: Sequence[str] = ()) -> DataFrame:
     """One row per field, with its `position` and `value`, of the records that have exactly `n_fields` fields."""
     fields = lines.where(IS_RECORD).selectExpr(*keep, f"{split_fields('line_text')} AS _fields")

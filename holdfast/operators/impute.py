@@ -54,4 +54,4 @@ def fill_constant(rows: DataFrame, values: Mapping[str, float | str], count_as:
         fractional = {name for name, data_type in rows.dtypes if data_type in ("float", "double")}
         absent = (f"nanvl({quote(name)}, NULL)" if name in fractional else quote(name) for name in values)
         rows = rows.withColumn(count_as, F.expr(" + ".join(f"int({value} IS NULL)" for value in absent)))
-    return rows.fillna(dict(values))
+    return rows.fillna({quote(name): value for name, value in values.items()})

@@ -108,10 +108,12 @@ def _heavy_keys(
 def _salt(table: DataFrame, side: int, heavy: DataFrame, keys: list[str]) -> DataFrame:
     """Add `_salt`: 0 for ordinary keys, one piece per row on a heavy key's dealt side, every piece on the others."""
     # Rows are dealt in hash order rather than arrival order, so a retried task deals them as its first attempt did.
-    ordered = table.sortWithinPartitions(F.xxhash64("*")).withColumn("_turn", F.monotonically_increasing_id())
+    columns = list(map(quote, table.columns))
+    ordered = table.sortWithinPartitions(F.xxhash64(*columns), *columns)
+    ordered = ordered.withColumn("_turn", F.monotonically_increasing_id())
     is_heavy = all_of(f"{quote(key)} <=> _heavy.{quote(key)}" for key in keys)
     salts = f"""CASE WHEN _pieces IS NULL THEN array(0L)
                      WHEN _side = {side} THEN array(pmod(xxhash64(_turn), _pieces))
                      ELSE sequence(0L, _pieces - 1) END"""
     marked = ordered.join(F.broadcast(heavy), F.expr(is_heavy), "left")
-    return marked.selectExpr(*map(quote, table.columns), f"explode({salts}) AS _salt")
+    return marked.selectExpr(*columns, f"explode({salts}) AS _salt")

@@ -5,14 +5,14 @@ slice is handled on its own, and only one row of totals per slice is needed to l
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sketches import quantiles
-from holdfast.functions.sql import all_of, quote
+from holdfast.functions.sql import literal, quote
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.reshape import aggregate
 from holdfast.session import shuffle_partitions
@@ -22,6 +22,8 @@ SLICE = "_slice"
 
 _SAMPLE_SHARE = 0.05
 _SLICES_PER_PARTITION = 4
+# Many short sorts are faster than a few long ones, so few groups are cut finely enough to give this many slices in all.
+_SLICES_IN_ALL = 8192
 
 
 def window(by: Sequence[str], order: str | None = None, descending: bool = False) -> str:
@@ -32,19 +34,35 @@ def window(by: Sequence[str], order: str | None = None, descending: bool = False
     return f"OVER ({clause})"
 
 
-def slice_bounds(rows: DataFrame, column: str) -> list[float]:
-    """Values that cut a numeric column into slices of about equal size. They affect balance only, never results."""
-    n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    shares = [cut / n_slices for cut in range(1, n_slices)]
-    sample = rows.select(quote(column)).sample(_SAMPLE_SHARE, seed=0)
-    bounds = sample.selectExpr(quantiles(f"double({quote(column)})", shares)).collect()[0][0]
-    return sorted({bound + 0.0 for bound in bounds or () if math.isfinite(bound)})
+def within_slice(by: Sequence[str], order: str) -> str:
+    """An OVER clause for running totals inside each slice of each group; `order` is an SQL sort order."""
+    keys = ", ".join(map(quote, [*by, SLICE]))
+    # Spark's sorter looks at the leading key alone before it compares rows, so that key should tell slices apart.
+    return f"OVER (PARTITION BY xxhash64({keys}), {keys} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
 
 
-def with_slice(rows: DataFrame, column: str, bounds: Sequence[float]) -> DataFrame:
-    """Add the slice column, which never falls as `column` rises. NaN comes last, as in Spark's own order."""
-    splits = [-math.inf, *(bounds or [0.0]), math.inf]
-    return Bucketizer(splits=splits, inputCol=column, outputCol=SLICE, handleInvalid="keep").transform(rows)
+def slicer(rows: DataFrame, column: str, by: Sequence[str] = ()) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the slice column, which never falls as `column` rises. NaN comes last, as in a sort.
+
+    Slices end at quantiles of a sample, so that none holds much of the table however the values are spread, and also
+    at many evenly spaced values, which cost next to nothing to find. The sample affects balance, never results.
+    """
+    n_quantiles = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    shares = (cut / n_quantiles for cut in range(1, n_quantiles))
+    n_groups = f"approx_count_distinct(xxhash64({', '.join(['0', *map(quote, by)])}), 0.3)"
+    sample = rows.selectExpr(*map(quote, [*by, column])).sample(_SAMPLE_SHARE, seed=0)
+    ((found, n_groups),) = sample.selectExpr(quantiles(f"double({quote(column)})", shares), n_groups).collect()
+    bounds = sorted({bound + 0.0 for bound in found or () if math.isfinite(bound)}) or [0.0]
+    by_quantile = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_value", outputCol="_quantile")
+    n_even = _SLICES_IN_ALL // max(n_groups, 1)
+    by_width = f"coalesce(width_bucket(_value, {literal(bounds[0])}, {literal(bounds[-1])}, {n_even}), 0)"
+
+    def with_slice(table: DataFrame) -> DataFrame:
+        # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
+        values = table.selectExpr("*", f"nanvl(double({quote(column)}), double('inf')) + 0D AS _value")
+        return by_quantile.transform(values).selectExpr(*map(quote, table.columns), f"int(_quantile) + {by_width} AS {SLICE}")
+
+    return with_slice
 
 
 def running_totals(
@@ -52,21 +70,21 @@ def running_totals(
 ) -> DataFrame:
     """For each entry of `sums`, add `<name>`, the running total along `order`, and `<name>_total` for the group.
 
-    `sliced` comes from `with_slice` and has one row per group and value of `order`.
+    `sliced` has the slice column and one row per group and value of `order`. Each slice is given a leading row that
+    carries in the totals of the slices before it, which saves a join.
     """
-    keys = [*by, SLICE]
-    totals = aggregate(sliced, keys, **{name: f"sum({value})" for name, value in sums.items()})
-    offsets = totals.selectExpr(
-        f"struct({', '.join(map(quote, keys))}) AS _of",
-        *(f"sum({name}) {window(by, SLICE, descending)} - {name} AS {name}_before" for name in sums),
-        *(f"sum({name}) {window(by)} AS {name}_total" for name in sums),
-    )
-    same_slice = all_of(f"{quote(key)} <=> _of.{quote(key)}" for key in keys)
-    return sliced.join(offsets, F.expr(same_slice)).selectExpr(
-        *(quote(column) for column in sliced.columns if column != SLICE),
-        *(f"{name}_before + sum({value}) {window(keys, order, descending)} AS {name}" for name, value in sums.items()),
-        *(f"{name}_total" for name in sums),
+    totals = aggregate(sliced, [*by, SLICE], **{name: f"sum({value})" for name, value in sums.items()})
+    carried = totals.selectExpr(
+        *map(quote, [*by, SLICE]),
+        "0 AS _own",
+        *(f"sum({name}) {window(by, SLICE, descending)} - {name} AS _{name}" for name in sums),
+        *(f"sum({name}) {window(by)} AS _{name}_total" for name in sums),
     )
+    own = sliced.selectExpr("*", "1 AS _own", *(f"{value} AS _{name}" for name, value in sums.items()))
+    so_far = within_slice(by, f"_own, {quote(order)} {'DESC' if descending else 'ASC'}")
+    added = (f"sum(_{name}{suffix}) {so_far} AS {name}{suffix}" for suffix in ("", "_total") for name in sums)
+    summed = own.unionByName(carried, allowMissingColumns=True).selectExpr(*map(quote, sliced.columns), "_own", *added)
+    return summed.where("_own = 1").drop("_own", SLICE)
 
 
 def number_runs(rows: DataFrame, by: Sequence[str], run: str, alias: str) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.sketches import quantiles
 from holdfast.functions.sql import quote
-from holdfast.operators.ordering import SLICE, running_totals, slice_bounds, window, with_slice
+from holdfast.operators.joins import lookup_join
+from holdfast.operators.ordering import SLICE, running_totals, slicer, window, within_slice
 from holdfast.operators.reshape import aggregate
+from holdfast.sources.storage import checkpoint
 
 _CLASS_COUNTS = {"n_pos": "label = 1", "n_neg": "label = 0"}
 
@@ -30,7 +32,7 @@ def roc_auc(
     counts = {**_CLASS_COUNTS, **(counts or {})}
     totals = {name: f"sum({name})" for name in counts}
     # Pair counts are doubles: the product of two class sizes can overflow a 64-bit integer.
-    wins_in_slice = f"n_pos * (sum(n_neg) {window([*by, SLICE], score)} - n_neg / 2D) AS wins"
+    wins_in_slice = f"n_pos * (sum(n_neg) {within_slice(by, quote(score))} - n_neg / 2D) AS wins"
     slices = aggregate(
         _score_counts(scored, score, by, counts).selectExpr("*", wins_in_slice),
         [*by, SLICE],
@@ -54,27 +56,36 @@ def roc_curve(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFram
 def best_threshold(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """The score that gets the most rows right when only higher scores predict 1; the lowest such score on a tie.
 
-    Raising the cutoff past a score gains its negative rows and loses its positive ones. Each slice finds its own best
-    gain, and only those are compared.
+    Counting the classes per slice gives the result at each slice's end and a bound on the result inside it. Only the
+    few slices whose bound reaches the best end are then ranked score by score.
     """
-    gain_in_slice = f"sum(n_neg - n_pos) {window([*by, SLICE], score)} AS gain"
-    slices = aggregate(
-        _score_counts(_usable(scored, score), score, by, _CLASS_COUNTS).selectExpr("*", gain_in_slice),
-        [*by, SLICE],
-        n_pos="sum(n_pos)",
-        n_neg="sum(n_neg)",
-        gain="max(gain)",
-        cutoff=f"min_by({quote(score)}, struct(-gain, {quote(score)}))",
+    scored = _usable(scored, score).selectExpr(*map(quote, by), quote(score), "label")
+    sliced = slicer(scored, score, by)(scored)
+    counters = {name: f"count_if({condition})" for name, condition in _CLASS_COUNTS.items()}
+    cell = f"struct({', '.join(map(quote, [*by, SLICE]))}) AS _cell"
+    promising = (
+        aggregate(sliced, [*by, SLICE], **counters)
+        .selectExpr(
+            "*",
+            f"sum(n_pos + n_neg) {window(by)} AS n_rows",
+            f"sum(n_pos) {window(by)} + sum(n_neg - n_pos) {window(by, SLICE)} AS at_end",
+        )
+        .selectExpr("*", f"max(at_end) {window(by)} AS at_best_end")
+        .where("at_end + n_pos >= at_best_end")
+        .selectExpr(cell, "n_rows", "at_end - (n_neg - n_pos) AS at_start")
+    )
+    contenders = lookup_join(sliced.selectExpr("*", cell), checkpoint(promising), ["_cell"])
+    candidates = aggregate(contenders, [*by, SLICE, "n_rows", "at_start", score], **counters).selectExpr(
+        "*", f"at_start + sum(n_neg - n_pos) {within_slice(by, quote(score))} AS n_right"
     )
-    whole_gain = f"gain + sum(n_neg - n_pos) {window(by, SLICE)} - (n_neg - n_pos) AS whole_gain"
     best = aggregate(
-        slices.selectExpr("*", whole_gain),
+        candidates,
         by,
-        cutoff="min_by(cutoff, struct(-whole_gain, cutoff))",
-        n_correct="sum(n_pos) + max(whole_gain)",
-        n_rows="sum(n_pos + n_neg)",
+        cutoff=f"min_by({quote(score)}, struct(-n_right, {quote(score)}))",
+        n_correct="max(n_right)",
+        n_rows="max(n_rows)",
     )
-    return best.selectExpr("*", "try_divide(n_correct, n_rows) AS accuracy")
+    return best.selectExpr("*", "n_correct / n_rows AS accuracy")
 
 
 def approx_roc_auc(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -103,7 +114,7 @@ def _score_counts(scored: DataFrame, score: str, by: Sequence[str], counts: Mapp
     """One row per group and distinct score, with the counts and the slice that the score belongs to."""
     counters = {name: f"count_if({quote(score)} IS NOT NULL AND ({met}))" for name, met in counts.items()}
     distinct = aggregate(scored, [*by, score], **counters)
-    return with_slice(distinct, score, slice_bounds(scored, score))
+    return slicer(scored, score, by)(distinct)
 
 
 def _usable(scored: DataFrame, score: str) -> DataFrame:

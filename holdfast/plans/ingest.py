@@ -1,5 +1,7 @@
 """Getting data in: loading and checking raw files, and merging the feed of updates."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.sql import quote
@@ -33,6 +35,15 @@ def load_student_lines(lines: DataFrame, output: str) -> DataFrame:
     return VersionedTable(lines.sparkSession, f"{output}/students").replace(routed, partition_by=["destination"])
 
 
+def read_loaded(spark: SparkSession, output: str, versions: Sequence[int] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The typed table of accepted rows, and the quarantine with each line's origin, raw text and reason."""
+    stored = VersionedTable(spark, f"{output}/students").read(versions)
+    return (
+        stored.where("destination = 'accepted'").selectExpr("file_name", "line_no", *STUDENTS.names),
+        stored.where("destination = 'quarantine'").selectExpr("file_name", "line_no", "line_text", "status AS reason"),
+    )
+
+
 def student_csv_load(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load the raw student files into a typed table, and quarantine the lines that break the declared schema.
 

@@ -7,7 +7,6 @@ def session_builder(app_name: str = "holdfast") -> SparkSession.Builder:
     """A builder with the recommended settings. The library also works in any session that the caller brings."""
     return (
         SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

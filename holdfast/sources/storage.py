@@ -1,6 +1,7 @@
 """Shared storage: the cluster's checkpoint folder, and journals of small JSON documents."""
 
 import json
+import re
 import tempfile
 import uuid
 
@@ -51,8 +52,9 @@ class Journal:
 
     def numbers(self) -> list[int]:
         """The numbers of all entries, ascending."""
-        entries = self._files.globStatus(self._path(f"{self.folder}/[0-9]*.json")) or ()
-        return sorted(int(entry.getPath().getName().removesuffix(".json")) for entry in entries)
+        folder = self._path(self.folder)
+        names = [entry.getPath().getName() for entry in self._files.listStatus(folder)] if self._files.exists(folder) else []
+        return sorted(int(name[:10]) for name in names if re.fullmatch(r"\d{10}\.json", name))
 
     def next_number(self) -> int:
         return max(self.numbers(), default=-1) + 1

@@ -22,6 +22,9 @@ class VersionedTable:
         self.folder = folder
         self._journal = Journal(spark, f"{folder}/_versions")
 
+    def __contains__(self, version: int) -> bool:
+        return version in self._journal
+
     def versions(self) -> list[int]:
         """The finished versions, ascending."""
         return self._journal.numbers()
@@ -29,7 +32,7 @@ class VersionedTable:
     def write(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> int:
         """Store the rows as the next or the given version. Writing a finished version again does nothing."""
         version = self._journal.next_number() if version is None else version
-        if version not in self._journal:
+        if version not in self:
             location = f"version={version}/attempt=a{uuid.uuid4().hex[:12]}"
             rows.write.parquet(f"{self.folder}/{location}", partitionBy=list(partition_by), compression="gzip")
             self._journal.write({"location": location, "schema": rows.schema.jsonValue()}, version)

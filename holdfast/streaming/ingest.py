@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators.reshape import aggregate
-from holdfast.plans.ingest import route_student_lines
+from holdfast.plans.ingest import read_loaded, route_student_lines
 from holdfast.sources.csv_files import number_lines, stream_lines
 from holdfast.sources.storage import output_folder
 from holdfast.sources.tables import FILES_PER_BATCH, local_table, stream_table
@@ -37,6 +37,11 @@ def stream_csv_folder(
     return _ingest(lines, number_lines, output_folder(spark, output, "student-folder-load"))
 
 
+def read_ingested(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
+    """The accepted rows and the quarantined lines of all batches so far."""
+    return read_loaded(spark, output, VersionedTable(spark, f"{output}/students").versions())
+
+
 def _ingest(lines: DataFrame, numbered: Callable[[DataFrame], DataFrame], output: str) -> DataFrame:
     spark = lines.sparkSession
     loaded, report = VersionedTable(spark, f"{output}/students"), VersionedTable(spark, f"{output}/report")

@@ -8,7 +8,7 @@ from holdfast.learning.online import OnlineLogistic
 from holdfast.plans import students
 from holdfast.sources.storage import Journal, output_folder
 from holdfast.sources.tables import FILES_PER_BATCH, local_table, stream_table
-from holdfast.streaming.runner import drain, first_deliveries
+from holdfast.streaming.runner import drain, first_deliveries, unless_stored
 
 __all__ = ["stream_online_logistic"]
 
@@ -38,15 +38,11 @@ def learn_from_feed(feed: DataFrame, output: str) -> OnlineLogistic:
         return OnlineLogistic.from_json(last) if last else OnlineLogistic.untrained(students.CORE_MEASURES)
 
     def learn(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in journal:
-            # A replayed batch must not be learnt again, but it must be read for its ids to be marked as seen.
-            batch.count()
-            return
         with Examples(batch, students.CORE_MEASURES) as examples:
             journal.write(stored().learn(examples).to_json(), batch_id)
 
     outcomes = first_deliveries(_outcomes(feed), "update_id")
-    drain(feed.sparkSession, outcomes.writeStream.foreachBatch(learn), output)
+    drain(feed.sparkSession, outcomes.writeStream.foreachBatch(unless_stored(journal, learn)), output)
     return stored()
 
 

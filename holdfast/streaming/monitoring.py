@@ -10,7 +10,7 @@ from holdfast.plans import students
 from holdfast.sources.storage import output_folder
 from holdfast.sources.tables import FILES_PER_BATCH, local_table, stream_table
 from holdfast.sources.versioned import VersionedTable
-from holdfast.streaming.runner import drain, first_deliveries
+from holdfast.streaming.runner import drain, first_deliveries, unless_stored
 
 __all__ = ["stream_weekly_accuracy", "stream_measure_drift"]
 
@@ -63,5 +63,5 @@ def _keep_current(figures: DataFrame, output: str) -> DataFrame:
     """Run a small streaming aggregate, storing all of it after every batch, and return it as last stored."""
     spark = figures.sparkSession
     table = VersionedTable(spark, f"{output}/figures")
-    drain(spark, figures.writeStream.outputMode("complete").foreachBatch(table.write), output)
+    drain(spark, figures.writeStream.outputMode("complete").foreachBatch(unless_stored(table, table.write)), output)
     return table.read() if table.versions() else local_table(spark, [], figures.schema)

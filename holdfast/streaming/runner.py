@@ -1,6 +1,6 @@
 """What all streaming jobs share: running to the end of the backlog, dropping redeliveries, and an upsert sink."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Container, Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from holdfast.batches import HELD_BACK_BYTES, gather
 from holdfast.operators.reshape import union_all
 from holdfast.operators.upsert import newest_per_key
 from holdfast.sources.versioned import VersionedTable
@@ -20,6 +21,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BatchHandler = Callable[[DataFrame, int], object]
+
 
 def drain(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
     """Process everything that has arrived, in as many micro-batches as it takes, and stop."""
@@ -31,6 +34,18 @@ def drain(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
         query.stop()
 
 
+def unless_stored(stored: Container[int], handle: BatchHandler) -> BatchHandler:
+    """Skip a batch that is replayed after its result was stored. It is still read, or its state would not advance."""
+
+    def handle_once(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in stored:
+            batch.count()
+        else:
+            handle(batch, batch_id)
+
+    return handle_once
+
+
 def first_deliveries(stream: DataFrame, row_id: str) -> DataFrame:
     """Let each `row_id` through once, however late its copies come.
 
@@ -39,9 +54,9 @@ def first_deliveries(stream: DataFrame, row_id: str) -> DataFrame:
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[row_id].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(firsts)
+        for rows in gather(batches, HELD_BACK_BYTES):
+            _, firsts = np.unique(rows[row_id].to_numpy(), return_index=True)
+            yield from rows.take(firsts).to_batches()
 
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([row_id])
 

@@ -1,12 +1,14 @@
 """Reading the input tables without Spark, and comparing results."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.sources.schemas import TABLES
 
@@ -28,6 +30,14 @@ def frame(tables: str, sql: str) -> pd.DataFrame:
     return database(tables).sql(sql).df()
 
 
+def write_text_files(tables: str, folder: Path) -> None:
+    """Turn the table of raw student lines back into the files it describes."""
+    folder.mkdir()
+    texts = "SELECT file_name, string_agg(line_text || chr(10), '' ORDER BY line_no) FROM student_csv GROUP BY 1"
+    for name, text in database(tables).sql(texts).fetchall():
+        (folder / name.replace("é", "e")).write_text(text, encoding="utf-8")
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The result's rows as tuples in a fixed order."""
     return sorted((tuple(row) for row in result.collect()), key=_sort_key)
@@ -37,6 +47,21 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def assert_matches_sql(result: DataFrame, sql: str, tables: str) -> None:
     """The result has the statement's column names, types and rows."""
     expected = database(tables).sql(sql)

@@ -40,9 +40,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         reads_tables = "tables" in inspect.signature(job).parameters
-        command.add_argument("input", help="folder of the Parquet tables" if reads_tables else "CSV files or their folder")
+        command.add_argument("input", help="folder of the Parquet tables" if reads_tables else "path of the CSV files")
         command.add_argument("--output", help="folder for the result and for whatever else the job stores")
         command.add_argument("--rows", type=int, default=60, help="how many rows of the result to print")
     return parser

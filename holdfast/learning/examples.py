@@ -1,5 +1,6 @@
 """Training examples, packed into matrices and cached on the executors for repeated passes."""
 
+import math
 from collections.abc import Callable, Collection, Hashable, Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
 from typing import Any
@@ -62,7 +63,7 @@ class Examples:
         while n_partials > FAN_IN:
             grouped = partials.selectExpr("*", f"int(slot DIV {FAN_IN}) AS parent").groupBy("parent")
             partials = grouped.applyInArrow(_merge_partials, _PARTIALS)
-            n_partials = -(-n_partials // FAN_IN)
+            n_partials = math.ceil(n_partials / FAN_IN)
         return _add_pickled(row.sums for row in sorted(partials.collect()))
 
     def as_vectors(self, parts: Collection | None = None) -> DataFrame:
@@ -101,9 +102,10 @@ def _blocks_of(table: pa.Table) -> pa.RecordBatch:
     part_codes = parts.indices.to_numpy()
     values = table["values"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
     by_part = np.split(np.argsort(part_codes, kind="stable"), np.bincount(part_codes).cumsum()[:-1])
+    rows_per_block = math.ceil(_VALUES_PER_BLOCK / values.shape[1])
     codes, sizes, matrices = [], [], []
     for code, members in enumerate(by_part):
-        for chunk in np.array_split(members, min(len(members), len(members) * values.shape[1] // _VALUES_PER_BLOCK + 1)):
+        for chunk in np.array_split(members, math.ceil(len(members) / rows_per_block)):
             codes.append(code)
             sizes.append(len(chunk))
             matrices.append(pa.compress(np.ascontiguousarray(values[chunk].T), "lz4", asbytes=True))

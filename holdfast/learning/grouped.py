@@ -1,63 +1,70 @@
 """One logistic model per group, for any number of groups of any size."""
 
+import math
 from collections.abc import Sequence
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
-from holdfast.functions.sql import one_of, quote
+from holdfast.functions.sql import quote
 from holdfast.learning import newton
 from holdfast.learning.examples import Examples
 from holdfast.learning.log_loss import pointwise
 from holdfast.learning.logistic import MAX_ITER, TOLERANCE, Candidate, Penalty, fit_logistic, log_odds
 from holdfast.learning.moments import Scaling
-from holdfast.operators.joins import lookup_join
+from holdfast.operators.joins import has_keys, lookup_join
+from holdfast.operators.prepare import filter_in
 from holdfast.operators.reshape import aggregate, union_all
-from holdfast.session import shuffle_partitions
 from holdfast.sources.storage import checkpoint
 from holdfast.sources.tables import local_table
 
-ROWS_PER_TASK = 1_000_000
+BUNDLE_ROWS = 250_000
 
+_BUNDLES_PER_TASK = 16
 _LARGE_GROUPS_AT_ONCE = 5000
 
 
 def fit_per_group(
-    rows: DataFrame, key: str, measures: Sequence[str], penalty: Penalty, rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame, key: str, measures: Sequence[str], penalty: Penalty, bundle_rows: int = BUNDLE_ROWS
 ) -> DataFrame:
     """Fit each non-null `key` that has both labels on its own rows, whose measures must be finite.
 
     Returns the key, `n_rows`, `n_positive`, `intercept`, a `w_<measure>` per measure and `objective`.
 
-    Groups of up to `rows_per_task` rows are hashed into bundles of about that size, and one task fits all models of a
+    Groups of up to `bundle_rows` rows are hashed into bundles of about that size, and one task fits all models of a
     bundle together. A larger group is never brought together: its rows stay where they are and are fitted by
     distributed passes. Both ways minimise the same objective over all of a group's rows.
     """
     spark = rows.sparkSession
-    rows = rows.where(f"{quote(key)} IS NOT NULL").selectExpr(
-        quote(key), *(f"double({name}) AS {name}" for name in map(quote, [*measures, "label"]))
-    )
+    numbers = (f"double({name}) AS {name}" for name in map(quote, [*measures, "label"]))
+    rows = rows.where(has_keys([key])).selectExpr(quote(key), *numbers)
     weights = ", ".join(f"{quote('w_' + measure)} double" for measure in measures)
-    key_type = rows.schema[key].dataType.simpleString()
-    schema = f"{quote(key)} {key_type}, n_rows bigint, n_positive bigint, intercept double, {weights}, objective double"
+    counts = f"{quote(key)} {rows.dtypes[0][1]}, n_rows bigint, n_positive bigint"
+    schema = f"{counts}, intercept double, {weights}, objective double"
 
-    sizes = aggregate(rows, [key], _size="count(1)")
-    is_large = f"_size > {rows_per_task}"
-    ((n_large, n_small_rows),) = sizes.selectExpr(f"count_if({is_large})", f"sum(IF({is_large}, 0, _size))").collect()
+    sizes = aggregate(rows, [key], _rows="count(1)", _is_large=f"count(1) > {bundle_rows:d}")
+    ((n_large, n_small_rows),) = sizes.selectExpr("count_if(_is_large)", "sum(IF(_is_large, 0, _rows))").collect()
     small, models = rows, []
     if n_large:
-        large_keys = checkpoint(sizes.where(is_large).select(quote(key)))
+        large_keys = checkpoint(sizes.where("_is_large").select(quote(key)))
         small = lookup_join(rows, large_keys, [key], "left_anti")
         for keys in batched((row[0] for row in large_keys.toLocalIterator()), _LARGE_GROUPS_AT_ONCE):
-            fitted = _fit_in_place(rows.where(one_of(quote(key), keys)), key, measures, penalty)
+            fitted = _fit_in_place(filter_in(rows, key, keys), key, measures, penalty)
             models.append(checkpoint(local_table(spark, fitted, schema)))
 
-    n_bundles = max(shuffle_partitions(spark), (n_small_rows or 0) // rows_per_task + 1)
-    bundles = small.selectExpr("*", f"int(pmod(xxhash64({quote(key)}), {n_bundles})) AS _bundle")
-    grouped = bundles.repartitionById(n_bundles, "_bundle").groupBy("_bundle")
-    return union_all([grouped.applyInArrow(lambda bundle: _fit_bundle(bundle, key, measures, penalty), schema), *models])
+    bundles = _in_bundles(small, key, (n_small_rows or 0) // bundle_rows + 1)
+    models.append(bundles.applyInArrow(lambda bundle: _fit_bundle(bundle, key, measures, penalty), schema))
+    return union_all(models)
+
+
+def _in_bundles(rows: DataFrame, key: str, fewest_bundles: int) -> GroupedData:
+    """Hash whole groups into bundles, and give every task the same number of bundles."""
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, fewest_bundles // _BUNDLES_PER_TASK)
+    n_bundles = n_tasks * math.ceil(fewest_bundles / n_tasks)
+    bundled = rows.selectExpr("*", f"int(pmod(xxhash64({quote(key)}), {n_bundles})) AS _bundle")
+    return bundled.repartitionById(n_tasks, "_bundle").groupBy("_bundle")
 
 
 def _fit_in_place(rows: DataFrame, key: str, measures: Sequence[str], penalty: Penalty) -> list[tuple]:

@@ -83,7 +83,8 @@ class Hinge:
                 yield index, _Probe.keeping_nearest(counted @ (distances > 0).astype(float), counted, distances)
 
         for index, probe in self._examples.total(kernel).items():
-            self._points, self._reaches = np.vstack([self._points, points[index]]), np.append(self._reaches, probe.reach)
+            self._points = np.vstack([self._points, points[index]])
+            self._reaches = np.append(self._reaches, probe.reach)
             self._probes.append(probe)
 
     def at(self, weights: np.ndarray) -> Reading:

@@ -138,7 +138,13 @@ def _fit_wide(examples: Examples, candidate: Candidate, max_iter: int) -> Linear
 
 
 def _model(
-    candidate: Candidate, weights: dict, intercept: float, max_iter: int, n_rows: int, n_iterations: int, objective: float
+    candidate: Candidate,
+    weights: dict[str, float],
+    intercept: float,
+    max_iter: int,
+    n_rows: int,
+    n_iterations: int,
+    objective: float,
 ) -> LinearModel:
     return LinearModel(
         kind="logistic",

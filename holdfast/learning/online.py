@@ -48,12 +48,12 @@ class OnlineLogistic:
         scaling, stand_ins = everything.scaling, [(own.n_rows, own.stand_ins()) for own in self.strata.values()]
 
         def derivatives(points: np.ndarray, _) -> np.ndarray:
-            fresh = batch.total(lambda _, features, labels: [(0, LossSums.of(points, scaling.design(features), labels))])
+            fresh = batch.total(lambda _, x, labels: [("sums", LossSums.of(points, scaling.design(x), labels))])
             remembered = (
                 n_rows / len(labels) * LossSums.of(points, scaling.design(features), labels).packed()
                 for n_rows, (features, labels) in stand_ins
             )
-            return sum(remembered, fresh[0].packed()) / everything.n_rows
+            return sum(remembered, fresh["sums"].packed()) / everything.n_rows
 
         weights = np.array(list(self.model.weights.values()))
         start = np.array([[self.model.intercept + weights @ scaling.mean, *(weights * scaling.deviation)]])
@@ -64,7 +64,8 @@ class OnlineLogistic:
         def stratify(_, features: np.ndarray, labels: np.ndarray) -> Iterator[tuple[str, Moments]]:
             codes = 2 * np.searchsorted(_STRATUM_EDGES, point @ scaling.design(features)) + labels.astype(int)
             for code in np.unique(codes):
-                yield f"label {code % 2}, band {code // 2}", Moments.of(features[:, codes == code], labels[codes == code])
+                members = codes == code
+                yield f"label {code % 2}, band {code // 2}", Moments.of(features[:, members], labels[members])
 
         strata = dict(self.strata)
         for name, added in batch.total(stratify).items():

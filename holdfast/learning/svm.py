@@ -44,7 +44,9 @@ class Svm:
         moved = weights + rate * pull
         return moved - self.reg * rate * weights if self.kind == "svm_l2" else newton.shrink(moved, self.reg * rate)
 
-    def model(self, examples: Examples, weights: np.ndarray, n_steps: int, objective: float | None = None) -> LinearModel:
+    def model(
+        self, examples: Examples, weights: np.ndarray, n_steps: int, objective: float | None = None
+    ) -> LinearModel:
         return LinearModel(
             kind=self.kind,
             weights=dict(zip(examples.terms, weights.tolist())),

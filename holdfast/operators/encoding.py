@@ -22,7 +22,7 @@ from holdfast.sources.storage import checkpoint
 # Up to this many levels in all, texts are looked up in a constant list. Beyond it they stay in a table.
 INLINE_LEVELS = 256
 # Every distinct code is a weight of the model. A column with more is an identifier or a measure, not a code.
-MAX_DISTINCT_CODES = 100_000
+MAX_DISTINCT_CODES = 10_000
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,8 @@ class Encoder:
         features = {}
         for column in self.inputs.columns:
             if column in self.codes:
-                features |= {f"{column}={code}": f"double({quote(column)} = {code})" for code in self.codes[column][:-1]}
+                for code in self.codes[column][:-1]:
+                    features[f"{column}={code}"] = f"double({quote(column)} = {code})"
             else:
                 features[column] = self._scalar(column)
         return features
@@ -182,5 +183,6 @@ def _table_encoder(inputs: Inputs, levels: DataFrame, counter: str) -> Encoder:
                 raise ValueError(f"{column} has over {MAX_DISTINCT_CODES} codes; use it as a text or a measure")
         else:
             numbered = number_rows(own.orderBy(F.desc(counter), "value"), "place")
-            vocabularies[column] = TableVocabulary(numbered.selectExpr("value AS text", "place - 1 AS rank"), own.count())
+            ranks = numbered.selectExpr("value AS text", "place - 1 AS rank")
+            vocabularies[column] = TableVocabulary(ranks, own.count())
     return Encoder(inputs, codes, vocabularies)

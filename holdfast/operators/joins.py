@@ -1,14 +1,14 @@
 """Equi-joins that stay balanced when a few keys hold most of the rows.
 
-A sample finds the heavy keys. For each, the table with the most rows of that key is dealt out over several tasks and
-the other tables' rows of that key are copied to each of them. The sample only decides where work runs: the result is
-that of the plain join whatever the sample holds.
+A sample suggests which keys are heavy, and those are then counted exactly. For each, the table with the most rows of
+that key is dealt out over several tasks and the other tables' rows of that key are copied to each of them. The sample
+only decides where work runs: the result is that of the plain join whatever the sample holds.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -20,7 +20,9 @@ BROADCAST_BYTES = 64 << 20
 ROWS_PER_TASK = 1_000_000
 
 _SAMPLE_SHARE = 0.05
-# Keys beyond the heaviest ones are joined in the ordinary way. None of them can hold over 1/10,000 of the work.
+_PIECES_PER_PARTITION = 4
+# Bounds the list of heavy keys, which is broadcast. Lighter keys are joined in the ordinary way, and none of them can
+# hold more than a ten-thousandth of the work.
 _MAX_HEAVY_KEYS = 10_000
 
 
@@ -30,6 +32,7 @@ def join_on_key(tables: Sequence[DataFrame], keys: Sequence[str], rows_per_task:
     Null keys match nothing, and repeated keys multiply: one row comes out for every combination of matching rows.
     """
     keys = list(keys)
+    tables = [table.where(has_keys(keys)) for table in tables]
     heavy = _heavy_keys(tables, keys, rows_per_task)
     if heavy is not None:
         tables = [_salt(table, side, heavy, keys) for side, table in enumerate(tables)]
@@ -53,7 +56,7 @@ def lookup_join(
     keys = list(keys)
     if _size_in_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), keys, how)
-    heavy = _heavy_keys([rows], keys, rows_per_task, with_nulls=True)
+    heavy = _heavy_keys([rows], keys, rows_per_task)
     if heavy is None:
         return rows.join(lookup.hint("merge"), keys, how)
     salted_lookup = _salt(lookup, 1, heavy, keys).hint("merge")
@@ -74,46 +77,46 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"coalesce(sum({' + '.join(map(width, rows.schema))}), 0)").collect()[0][0]
 
 
-def _heavy_keys(
-    tables: Sequence[DataFrame], keys: list[str], rows_per_task: int, with_nulls: bool = False
-) -> DataFrame | None:
-    """Keys whose result is too large for one task, with the `_side` to deal out and the number of `_pieces`."""
-    spark = tables[0].sparkSession
-    samples = union_all(
-        [
-            table.selectExpr(*map(quote, keys), f"{side} AS _side").sample(_SAMPLE_SHARE, seed=side)
-            for side, table in enumerate(tables)
-        ]
-    )
-    if not with_nulls:
-        samples = samples.where(has_keys(keys))
-    sizes = array(f"greatest(count_if(_side = {side}) / {_SAMPLE_SHARE}D, 1D)" for side in range(len(tables)))
-    tasks = " * ".join(f"_sizes[{side}]" for side in range(len(tables))) + f" / {rows_per_task}"
-    heavy = (
-        aggregate(samples, keys, _sizes=sizes)
-        .withColumn("_tasks", F.expr(tasks))
-        .where("_tasks > 1")
-        .orderBy(F.desc("_tasks"))
-        .limit(_MAX_HEAVY_KEYS)
-        .selectExpr(
-            f"struct({', '.join(map(quote, keys))}) AS _heavy",
-            "array_position(_sizes, array_max(_sizes)) - 1 AS _side",
-            f"ceil(least(_tasks, array_max(_sizes), {4 * shuffle_partitions(spark)})) AS _pieces",
-        )
+def _heavy_keys(tables: Sequence[DataFrame], keys: list[str], rows_per_task: int) -> DataFrame | None:
+    """The keys whose result may be too large for one task, with the `_side` to deal out and the number of `_pieces`.
+
+    A key that one of the tables lacks gets no pieces. It is then dropped before the others multiply it for nothing.
+    """
+    sides = union_all([table.selectExpr(*map(quote, keys), f"{side} AS _side") for side, table in enumerate(tables)])
+    counts = [f"count_if(_side = {side})" for side in range(len(tables))]
+    key = f"struct({', '.join(map(quote, keys))}) AS _heavy"
+
+    estimate = " * ".join(f"greatest({count} / {_SAMPLE_SHARE}D, 1D)" for count in counts)
+    estimates = aggregate(sides.sample(_SAMPLE_SHARE, seed=0), keys, _rows=estimate).where(f"_rows > {rows_per_task}")
+    suspects = estimates.orderBy(F.desc("_rows")).limit(_MAX_HEAVY_KEYS).selectExpr(key).toArrow()
+    if not suspects.num_rows:
+        return None
+
+    spark = sides.sparkSession
+    suspected = sides.join(F.broadcast(spark.createDataFrame(suspects)), _is_heavy(keys), "left_semi")
+    exact = aggregate(suspected, keys, _sizes=array(counts), _rows=" * ".join(["1D", *counts]))
+    most_pieces = _PIECES_PER_PARTITION * shuffle_partitions(spark)
+    heavy = exact.selectExpr(
+        key,
+        "array_position(_sizes, array_max(_sizes)) - 1 AS _side",
+        f"ceil(least(_rows / {rows_per_task}, array_max(_sizes), {most_pieces})) AS _pieces",
     )
-    found = heavy.toArrow()
-    return spark.createDataFrame(found, heavy.schema) if found.num_rows else None
+    return spark.createDataFrame(heavy.toArrow())
 
 
 def _salt(table: DataFrame, side: int, heavy: DataFrame, keys: list[str]) -> DataFrame:
     """Add `_salt`: 0 for ordinary keys, one piece per row on a heavy key's dealt side, every piece on the others."""
-    # Rows are dealt in hash order rather than arrival order, so a retried task deals them as its first attempt did.
     columns = list(map(quote, table.columns))
+    # Rows are dealt in sorted order rather than arrival order, so a retried task deals them as its first attempt did.
     ordered = table.sortWithinPartitions(F.xxhash64(*columns), *columns)
-    ordered = ordered.withColumn("_turn", F.monotonically_increasing_id())
-    is_heavy = all_of(f"{quote(key)} <=> _heavy.{quote(key)}" for key in keys)
+    numbered = ordered.withColumn("_turn", F.monotonically_increasing_id())
     salts = f"""CASE WHEN _pieces IS NULL THEN array(0L)
+                     WHEN _pieces = 0 THEN NULL
                      WHEN _side = {side} THEN array(pmod(xxhash64(_turn), _pieces))
                      ELSE sequence(0L, _pieces - 1) END"""
-    marked = ordered.join(F.broadcast(heavy), F.expr(is_heavy), "left")
+    marked = numbered.join(F.broadcast(heavy), _is_heavy(keys), "left")
     return marked.selectExpr(*columns, f"explode({salts}) AS _salt")
+
+
+def _is_heavy(keys: list[str]) -> Column:
+    return F.expr(all_of(f"{quote(key)} <=> _heavy.{quote(key)}" for key in keys))

@@ -23,7 +23,7 @@ def accuracy(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def confusion(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The four confusion counts with `n_rows`, `accuracy` and the `majority_accuracy` of guessing the commoner class."""
+    """The four confusion counts, `n_rows`, `accuracy`, and the `majority_accuracy` of guessing the commoner class."""
     counts = aggregate(
         scored,
         by,

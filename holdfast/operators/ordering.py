@@ -60,7 +60,8 @@ def slicer(rows: DataFrame, column: str, by: Sequence[str] = ()) -> Callable[[Da
     def with_slice(table: DataFrame) -> DataFrame:
         # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
         values = table.selectExpr("*", f"nanvl(double({quote(column)}), double('inf')) + 0D AS _value")
-        return by_quantile.transform(values).selectExpr(*map(quote, table.columns), f"int(_quantile) + {by_width} AS {SLICE}")
+        bucketed = by_quantile.transform(values)
+        return bucketed.selectExpr(*map(quote, table.columns), f"int(_quantile) + {by_width} AS {SLICE}")
 
     return with_slice
 

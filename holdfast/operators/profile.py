@@ -1,6 +1,6 @@
 """Column statistics. Every report aggregates inside each task first, so only summaries are shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
@@ -132,11 +132,11 @@ def approx_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _one_row_each(_precomputed(rows, hashes), entries)
 
 
-def _one_row_each(rows: DataFrame, entries) -> DataFrame:
+def _one_row_each(rows: DataFrame, entries: Iterable[str]) -> DataFrame:
     """Compute structs of aggregates in one pass over the whole table, and return each struct as a row."""
     return rows.selectExpr(f"{array(entries)} AS entries").selectExpr("inline(entries)")
 
 
 def _precomputed(rows: DataFrame, values: dict[str, str]) -> DataFrame:
-    """Project through a generator. A plain projection would be merged into the sketches, which interpret their input."""
+    """Project through a generator, as a plain projection would be merged into the sketches and be interpreted."""
     return rows.selectExpr(f"inline(array({struct(**values)}))")

@@ -10,7 +10,8 @@ _CLASS_SIZES = "count(*) FILTER (label = 1) AS n_pos, count(*) FILTER (label = 0
 
 
 def _confusion(predicts_one: str) -> str:
-    return f"""count(*) FILTER ({predicts_one} AND label = 1) AS tp, count(*) FILTER ({predicts_one} AND label = 0) AS fp,
+    return f"""count(*) FILTER ({predicts_one} AND label = 1) AS tp,
+               count(*) FILTER ({predicts_one} AND label = 0) AS fp,
                count(*) FILTER (label = 0) - fp AS tn, count(*) FILTER (label = 1) - tp AS fn,
                (tp + tn) / nullif(count(label), 0) AS accuracy"""
 
@@ -50,7 +51,8 @@ FROM candidates QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY n_corr
 ROC_AUC = f"""
 WITH {_SCORED},
 ranked AS (
-    SELECT model_id, label, {_mid_rank("model_id", "margin")} AS by_margin, {_mid_rank("model_id", "prediction")} AS by_class
+    SELECT model_id, label, {_mid_rank("model_id", "margin")} AS by_margin,
+           {_mid_rank("model_id", "prediction")} AS by_class
     FROM scored)
 SELECT model_id, {_CLASS_SIZES}, {_area("by_margin")} AS auc_score, {_area("by_class")} AS auc_label
 FROM scorecards LEFT JOIN ranked USING (model_id) GROUP BY model_id"""
@@ -71,7 +73,9 @@ GROUP BY model_id, schoolid"""
 
 MODEL_AGREEMENT = f"""
 WITH {_SCORED},
-pairs AS (SELECT a.model_id AS model_a, b.model_id AS model_b FROM scorecards a JOIN scorecards b ON a.model_id < b.model_id),
+pairs AS (
+    SELECT a.model_id AS model_a, b.model_id AS model_b
+    FROM scorecards a JOIN scorecards b ON a.model_id < b.model_id),
 verdicts AS (
     SELECT a.model_id AS model_a, b.model_id AS model_b, a.prediction = a.label AS a_ok, b.prediction = b.label AS b_ok
     FROM scored a JOIN scored b USING (example))

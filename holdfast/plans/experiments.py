@@ -28,6 +28,8 @@ FOLD_SEED = 3
 FOLD_GRID = tuning.penalty_grid((1, 5, 10), (10, 50, 90))
 PATH_GRID = tuning.penalty_grid(range(1, 11), (90,))
 
+_FIGURES = "objective double, accuracy double"
+
 
 def grid_search(spark: SparkSession, tables: str) -> DataFrame:
     """Every candidate of the retention job's 90-point penalty grid with its validation accuracy, the winner marked."""
@@ -37,8 +39,8 @@ def grid_search(spark: SparkSession, tables: str) -> DataFrame:
         (*_percents(t.penalty), t.n_fit, t.result.n_rows, t.objective, t.result.accuracy, t.penalty == tuned.best)
         for t in tuned.trials
     ]
-    sizes = "n_fit bigint, n_validation bigint"
-    return local_table(spark, rows, f"reg_pct int, mix_pct int, {sizes}, objective double, accuracy double, is_best boolean")
+    columns = f"reg_pct int, mix_pct int, n_fit bigint, n_validation bigint, {_FIGURES}, is_best boolean"
+    return local_table(spark, rows, columns)
 
 
 def cross_validate(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -53,8 +55,7 @@ def cross_validate(spark: SparkSession, tables: str, output: str | None = None)
         (*_percents(t.penalty), t.held_out, t.result.n_rows, t.objective, t.result.accuracy, t.penalty == tuned.best)
         for t in tuned.trials
     ]
-    sizes = "fold int, n_test bigint"
-    return local_table(spark, rows, f"reg_pct int, mix_pct int, {sizes}, objective double, accuracy double, is_best boolean")
+    return local_table(spark, rows, f"reg_pct int, mix_pct int, fold int, n_test bigint, {_FIGURES}, is_best boolean")
 
 
 def best_params(spark: SparkSession, tables: str) -> DataFrame:
@@ -108,7 +109,7 @@ def next_year_backtest(spark: SparkSession, tables: str) -> DataFrame:
     for index, (year, model) in enumerate(zip(histories, models)):
         test = results[year][index]
         rows.append((year, model.n_rows, test.n_rows, model.objective, test.accuracy, test.majority_accuracy))
-    columns = "test_year int, n_train bigint, n_test bigint, objective double, accuracy double, majority_accuracy double"
+    columns = f"test_year int, n_train bigint, n_test bigint, {_FIGURES}, majority_accuracy double"
     return local_table(spark, rows, columns)
 
 
@@ -127,7 +128,7 @@ def missing_value_comparison(spark: SparkSession, tables: str) -> DataFrame:
         (strategy, model.n_rows, test.n_rows, model.objective, test.accuracy)
         for strategy, model, test in zip(strategies, models, tests)
     ]
-    return local_table(spark, report, "strategy string, n_train bigint, n_test bigint, objective double, accuracy double")
+    return local_table(spark, report, f"strategy string, n_train bigint, n_test bigint, {_FIGURES}")
 
 
 def input_group_ablation(spark: SparkSession, tables: str) -> DataFrame:
@@ -144,8 +145,7 @@ def input_group_ablation(spark: SparkSession, tables: str) -> DataFrame:
         (group, len(model.weights), model.n_rows, test.n_rows, model.objective, test.accuracy)
         for group, model, test in zip(groups, models, tests)
     ]
-    columns = "left_out string, n_features int, n_train bigint, n_test bigint, objective double, accuracy double"
-    return local_table(spark, rows, columns)
+    return local_table(spark, rows, f"left_out string, n_features int, n_train bigint, n_test bigint, {_FIGURES}")
 
 
 def _measured(spark: SparkSession, tables: str) -> DataFrame:

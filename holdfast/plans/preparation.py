@@ -37,7 +37,7 @@ def select_columns(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def drop_columns(spark: SparkSession, tables: str) -> DataFrame:
-    """The student extract without the 20 columns that no model may read: ids, years, other outcomes and spare figures."""
+    """The student extract without the 20 columns that no model may read, such as ids, years and other outcomes."""
     return prepare.drop_columns(students.read(spark, tables), students.NOT_FOR_MODELS)
 
 
@@ -102,7 +102,8 @@ def join_on_key(spark: SparkSession, tables: str) -> DataFrame:
     household = prepare.select_columns(extract, [*students.RECORD, "family_size", "income"])
     scores = prepare.select_columns(extract, [*students.RECORD, "avg_math_unit_score"])
     outcomes = prepare.select_columns(students.labelled(updates), [*students.RECORD, "update_id", "label"])
-    return joins.join_on_key([household, scores, outcomes], students.RECORD)
+    joined = joins.join_on_key([outcomes, household, scores], students.RECORD)
+    return joined.selectExpr(*household.columns, "avg_math_unit_score", "update_id", "label")
 
 
 def train_test_split(spark: SparkSession, tables: str) -> DataFrame:

@@ -78,7 +78,7 @@ def model_input_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def join_fanout_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Whether `studentid` is a safe join key: the rows that joining the label and 11 imputed columns on it would give."""
+    """Whether `studentid` is a safe join key: the size of a join of the label and the 11 imputed columns on it."""
     labelled = students.labelled(students.read(spark, tables))
     report = audit.key_fanout(labelled, students.KEY, n_tables=1 + len(students.IMPUTED))
     return report.withColumnRenamed("n_keys", "n_students")

@@ -100,7 +100,8 @@ YEARLY_MEASURE_PROFILE = stacked(
 )
 
 SPLIT_BALANCE_REPORT = f"""
-SELECT CASE WHEN {bucket(1)} >= 7000 THEN 'test' WHEN {bucket(2)} >= 7000 THEN 'validation' ELSE 'fit' END AS split_name,
+SELECT CASE WHEN {bucket(1)} >= 7000 THEN 'test' WHEN {bucket(2)} >= 7000 THEN 'validation'
+            ELSE 'fit' END AS split_name,
        count(*) AS n_rows, count(DISTINCT studentid) AS n_students, sum(label)::BIGINT AS n_retained,
        avg(label) AS retention_rate, count(*) / sum(count(*)) OVER () AS share
 FROM {COMPLETE} GROUP BY 1"""

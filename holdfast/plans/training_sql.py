@@ -2,8 +2,9 @@
 
 from holdfast.plans.students_sql import CORE, CORE_FINITE, LABELLED, each, stacked
 
+_STANDARDISED = "coalesce((@ - avg(@) OVER ()) / nullif(stddev_samp(@) OVER (), 0), 0)"
 _SIGNED_EXAMPLES = f"""signed AS MATERIALIZED (
-    SELECT {each("(2 * label - 1) * coalesce((@ - avg(@) OVER ()) / nullif(stddev_samp(@) OVER (), 0), 0) AS z_@", CORE)}
+    SELECT {each(f"(2 * label - 1) * {_STANDARDISED} AS z_@", CORE)}
     FROM {LABELLED} WHERE {CORE_FINITE})"""
 _MARGIN = each("w_@ * z_@", CORE, " + ")
 _NORM = f"sqrt({each('w_@ * w_@', CORE, ' + ')})"
@@ -19,7 +20,8 @@ def _descent(model: str, tol: float) -> str:
     return f"""{model} AS (
         SELECT 0 AS step_no, {each("0::DOUBLE AS w_@", CORE)}, 0::DOUBLE AS change
         UNION ALL
-        SELECT step_no + 1, {each(_PENALISED[model], CORE)}, sqrt({each(f"pow({_PENALISED[model]} - w_@, 2)", CORE, " + ")})
+        SELECT step_no + 1, {each(_PENALISED[model], CORE)},
+               sqrt({each(f"pow({_PENALISED[model]} - w_@, 2)", CORE, " + ")})
         FROM (SELECT *, 1 / sqrt(step_no + 1) AS rate, {each(f"w_@ + rate * {pull} AS v_@", CORE)}
               FROM {model} WHERE step_no < 100 AND (step_no < 2 OR change >= {tol} * greatest({_NORM}, 1))))"""
 

@@ -77,7 +77,8 @@ def model_summary(spark: SparkSession, tables: str) -> DataFrame:
     """The kind, intercept, feature count, class count and threshold of the three compared classifiers."""
     train, _ = _comparison_split(students.labelled(students.read(spark, tables)))
     summaries = [tuple(model.summary().values()) for model in _fit_rivals(train)]
-    return local_table(spark, summaries, "kind string, intercept double, n_features int, n_classes int, threshold double")
+    columns = "kind string, intercept double, n_features int, n_classes int, threshold double"
+    return local_table(spark, summaries, columns)
 
 
 def survival_workflow(raw: DataFrame, output: str | None = None) -> DataFrame:

@@ -7,11 +7,16 @@ def session_builder(app_name: str = "holdfast") -> SparkSession.Builder:
     """A builder with the recommended settings. The library also works in any session that the caller brings."""
     return (
         SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
+        # Recording the Python call site of every column costs several calls into the JVM each time.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over before adaptive execution merges the small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

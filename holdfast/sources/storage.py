@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -15,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-"))
     return spark.sparkContext.getCheckpointDir()
@@ -53,7 +55,9 @@ class Journal:
     def numbers(self) -> list[int]:
         """The numbers of all entries, ascending."""
         folder = self._path(self.folder)
-        names = [entry.getPath().getName() for entry in self._files.listStatus(folder)] if self._files.exists(folder) else []
+        if not self._files.exists(folder):
+            return []
+        names = (entry.getPath().getName() for entry in self._files.listStatus(folder))
         return sorted(int(name[:10]) for name in names if re.fullmatch(r"\d{10}\.json", name))
 
     def next_number(self) -> int:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.calendar import utc_week_start
+from holdfast.functions.dates import utc_week_start
 from holdfast.operators.profile import numeric_summary
 from holdfast.operators.reshape import aggregate
 from holdfast.plans import students

@@ -12,7 +12,8 @@ FROM {with_rules(_UPDATES)} WHERE {DECIDED} AND changed_at IS NOT NULL AND {CORE
 STREAM_MEASURE_DRIFT = stacked(
     f"""WITH usual AS (SELECT avg(@) AS mean, nullif(stddev_samp(@), 0) AS deviation FROM students WHERE isfinite(@))
         SELECT '@' AS column_name, count(x) AS n_values, count(*) - count(x) AS n_missing, avg(x) AS mean_value,
-               stddev_samp(x) AS stddev_value, (avg(x) - (SELECT mean FROM usual)) / (SELECT deviation FROM usual) AS shift
+               stddev_samp(x) AS stddev_value,
+               (avg(x) - (SELECT mean FROM usual)) / (SELECT deviation FROM usual) AS shift
         FROM (SELECT CASE WHEN isfinite(@) THEN @ END AS x FROM {_UPDATES})""",
     MEASURES,
 )

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from holdfast.batches import HELD_BACK_BYTES, gather
 from holdfast.operators.reshape import union_all
 from holdfast.operators.upsert import newest_per_key
+from holdfast.session import is_local
 from holdfast.sources.versioned import VersionedTable
 
 # State is never expired, because an update may be redelivered after any time. So it is kept on disk, not on the heap.
@@ -26,7 +27,9 @@ BatchHandler = Callable[[DataFrame, int], object]
 
 def drain(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
     """Process everything that has arrived, in as many micro-batches as it takes, and stop."""
-    with _default_settings(spark, _STATE_SETTINGS):
+    # Every shuffle partition has its own state store, and Spark's default of 200 is meant for a cluster.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _default_settings(spark, _STATE_SETTINGS | (one_per_core if is_local(spark) else {})):
         query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start()
     try:
         query.awaitTermination()

@@ -16,8 +16,9 @@ NAN, INF = float("nan"), float("inf")
 ODD_TEXTS = ["", " ", "y", "Y ", "Sí", "10", "2", "it's", 'say "no", twice', "back\\slash", "${HOME}", "～", "😀"]
 ODD_OUTCOMES = ["Retained", "RETAINED ", "IN YEAR WITHDRAW", "PENDING", "", None]
 ODD_FIELDS = [
-    *("NA", "?", " 1", "1 ", "+1", "1.", ".5", "1.5", "1e3", "1E-2", "-0", "007", "1d", "0x10", "١٢", "-", "NaN", "nan"),
-    *("Infinity", "2147483648", "-2147483648", "9223372036854775808", '""', '"7"', '"a""b"', '"""', 'a"b', '"a"b', ' "a"'),
+    *("NA", "?", " 1", "1 ", "+1", "1.", ".5", "1.5", "1e3", "1E-2", "-0", "007", "1d", "0x10", "١٢", "-"),
+    *("NaN", "nan", "Infinity", "2147483648", "-2147483648", "9223372036854775808"),
+    *('""', '"7"', '"a""b"', '"""', 'a"b', '"a"b', ' "a"'),
     '"' + 'long, ""quoted"" note ' * 2000 + '"',
 ]
 
@@ -71,7 +72,9 @@ def _student(random: Random, dirt: float = 0.012) -> dict:
         "retained_completed_sy": "RETAINED" if stays else random.choice(["IN YEAR WITHDRAW", "BETWEEN SY WITHDRAW"]),
         "special_education": random.choice(["N"] * 40 + ["Y"] * 10 + ODD_TEXTS[1:]),
         "family_size": random.choice([2, 3, 4, 5] * 30 + [9, 70]),
-        "income": random.choice([0.0, -0.0, 30000.0, 999999.0, *(round(random.lognormvariate(10, 1)) for _ in range(20))]),
+        "income": random.choice(
+            [0.0, -0.0, 30000.0, 999999.0, *(round(random.lognormvariate(10, 1)) for _ in range(20))]
+        ),
         "min_math_unit_score": float(round(60 + 8 * ability + random.gauss(0, 4))),
         "avg_math_unit_score": round(72 + 8 * ability + random.gauss(0, 2), 2),
         "max_math_unit_score": float(round(84 + 6 * ability + random.gauss(0, 3))),
@@ -134,7 +137,8 @@ def _lines(random: Random, names: list[str], rows: list[dict], damaged_fields: t
         if random.random() < 0.5:
             fields[random.choice(damaged_fields or range(len(fields)))] = random.choice(ODD_FIELDS)
         line = ",".join(fields)
-        files[name].append(random.choice([line] * 12 + ["", " ", ",", line + ",", line + ",extra", line[: len(line) // 2]]))
+        damaged = ["", " ", ",", line + ",", line + ",extra", line[: len(line) // 2]]
+        files[name].append(random.choice([line] * 12 + damaged))
     lines = [
         {"file_name": name, "line_no": line_no, "line_text": text}
         for name, texts in files.items()

@@ -45,6 +45,12 @@ def test_join_spreads_a_hot_key_of_any_table(spark, fixed_shuffles, skewed, hot_
     assert largest_share(spread) < 0.3 < 0.7 < largest_share(plain)
 
 
+def test_a_hot_key_that_the_last_table_lacks_is_never_multiplied(spark):
+    hot = spark.range(0, 300_000, 1, 4).selectExpr("IF(id < 10, id, -1) AS key")
+    tables = [hot.selectExpr("key", "1 AS a"), hot.selectExpr("key", "2 AS b"), spark.range(5).selectExpr("id AS key")]
+    assert rows_of(join_on_key(tables, ["key"])) == [(key, 1, 2) for key in range(5)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_is_broadcast_only_while_it_is_small(spark, fixed_shuffles, skewed, how):
     lookup = spark.range(10_000).selectExpr("id AS key", "string(id) AS found")

@@ -53,7 +53,8 @@ def test_logistic_weights_equal_those_of_spark_ml(spark):
         for penalty, model in zip(penalties, fit_logistic(examples, [Candidate(penalty) for penalty in penalties])):
             trainer = LogisticRegression(regParam=penalty.reg, elasticNetParam=penalty.mix, tol=1e-12)
             expected = trainer.fit(examples.as_vectors().coalesce(1))
-            assert [weight for _, weight in model.terms()] == approx([*expected.coefficients, expected.intercept], rel=1e-3)
+            weights = [weight for _, weight in model.terms()]
+            assert weights == approx([*expected.coefficients, expected.intercept], rel=1e-3)
             assert model.objective == approx(expected.summary.objectiveHistory[-1], rel=1e-8)
             assert model.n_iterations <= 6
 
@@ -64,7 +65,8 @@ def test_wide_models_give_the_same_result_through_spark_ml(spark, monkeypatch):
         (shared,) = fit_logistic(examples, candidates)
         monkeypatch.setattr(logistic, "MAX_SHARED_FEATURES", 2)
         (wide,) = fit_logistic(examples, candidates)
-    assert (wide.n_rows, wide.objective, wide.weights) == (600, approx(shared.objective), approx(shared.weights, rel=0.01))
+    assert (wide.n_rows, wide.objective) == (600, approx(shared.objective))
+    assert wide.weights == approx(shared.weights, rel=0.01)
 
 
 @settings(max_examples=60, deadline=None, derandomize=True)
@@ -74,7 +76,7 @@ def test_newton_steps_reach_the_minimum_on_tiny_tables(n_rows, seed, reg, mix):
     x, y[:2] = np.column_stack([x, x[:, 0]]), (0, 1)
     design = np.vstack([np.ones(n_rows), brute_force.standardise(x).T])
     l1, l2 = (charge[None] for charge in Penalty(reg, mix).charges(5))
-    found = newton.minimise(lambda p, _: LossSums.of(p, design, y).packed() / n_rows, np.zeros((1, 6)), l1, l2, 100, 1e-7)
+    found = newton.minimise(lambda p, _: LossSums.of(p, design, y).packed() / n_rows, 0 * l1, l1, l2, 100, 1e-7)
     assert found.objectives[0] == approx(Logistic.fit(x, y, reg, mix).objective(x, y, reg, mix), rel=1e-6)
 
 
@@ -117,18 +119,19 @@ def test_a_lost_cache_is_rebuilt(spark):
         assert fit_logistic(examples, [Candidate()]) == before
 
 
-@pytest.mark.parametrize("rows_per_task", [100, 10_000], ids=["in place", "in bundles"])
-def test_each_group_gets_its_own_minimum_whatever_its_size(spark, rows_per_task):
+@pytest.mark.parametrize("bundle_rows", [100, 10_000], ids=["in place", "in bundles"])
+def test_each_group_gets_its_own_minimum_whatever_its_size(spark, bundle_rows):
     x, y = draw(1500)
     names = np.array(["hot"] * 600 + ["warm"] * 200 + ["pure"] * 150 + [f"tiny{n % 90}" for n in range(550)])
     y[names == "pure"] = 1
     rows = table(spark, x, y, name=names)
-    result = fit_per_group(rows, "name", TERMS, Penalty(0.01, 0.1), rows_per_task).collect()
+    result = fit_per_group(rows, "name", TERMS, Penalty(0.01, 0.1), bundle_rows).collect()
     assert sorted(row.name for row in result) == sorted(name for name in set(names) if np.ptp(y[names == name]))
     for name, n_rows, n_positive, intercept, *weights, objective in result:
         own = x[names == name], y[names == name]
         assert (n_rows, n_positive) == (len(own[1]), own[1].sum())
-        assert [Logistic(intercept, np.array(weights)).objective(*own), Logistic.fit(*own).objective(*own)] == approx([objective] * 2)
+        assert objective == approx(Logistic(intercept, np.array(weights)).objective(*own))
+        assert objective == approx(Logistic.fit(*own).objective(*own))
 
 
 def test_ties_go_to_the_lowest_reg_then_mix():
@@ -174,8 +177,9 @@ def test_looking_ahead_never_changes_a_step(spark, shape, standardise):
         x = (x > np.median(x, axis=0)).astype(float)
     with Examples(table(spark, x, y), TERMS) as examples:
         models = svm.fit_by_descent(examples, MACHINES, standardise, tol=0)
+    x = brute_force.standardise(x) if standardise else x
     for machine, model in zip(MACHINES, models):
-        path = brute_force.svm_path(brute_force.standardise(x) if standardise else x, y, machine.kind, machine.reg, tol=0)
+        path = brute_force.svm_path(x, y, machine.kind, machine.reg, tol=0)
         assert list(model.weights.values()) == approx(path[-1], rel=1e-8)
 
 
@@ -210,4 +214,5 @@ def test_online_learning_ends_near_the_minimum_in_any_order(spark, order):
         with Examples(table(spark, x[batch], y[batch]), TERMS) as examples:
             learner = OnlineLogistic.from_json(learner.learn(examples).to_json())
     assert learner.model.n_rows == 4000
-    assert as_brute_force(learner.model).objective(x, y, reg=0) < Logistic.fit(x, y, reg=0).objective(x, y, reg=0) + 0.01
+    least = Logistic.fit(x, y, reg=0).objective(x, y, reg=0)
+    assert as_brute_force(learner.model).objective(x, y, reg=0) < least + 0.01

@@ -29,7 +29,8 @@ def groups() -> dict:
         None: lambda label: 1e9 + random.gauss(label, 1) * 1e-5,
     }
     labels = [float(random.random() < 0.4) for _ in range(700)]
-    return {name: [(draw(label), label) for label in labels] for name, draw in draws.items()} | {"pure": [(0.5, 1.0)] * 3}
+    mixed = {name: [(draw(label), label) for label in labels] for name, draw in draws.items()}
+    return mixed | {"pure": [(0.5, 1.0)] * 3}
 
 
 @pytest.fixture(scope="module")

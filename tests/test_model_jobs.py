@@ -89,7 +89,8 @@ def test_tuned_job_picks_and_refits_the_best_candidate(spark, tables, job, rows_
 
 
 def test_classifier_comparison(spark, tables):
-    rows = frame(tables, f"SELECT label, {bucket(11)} < 7000 AS trains, {CORE_FILLED} FROM {LABELLED} WHERE studentid NOTNULL")
+    columns = f"label, {bucket(11)} < 7000 AS trains, {CORE_FILLED}"
+    rows = frame(tables, f"SELECT {columns} FROM {LABELLED} WHERE studentid NOTNULL")
     train, test = rows[rows.trains], rows[~rows.trains]
     logistic = Logistic.fit(train[CORE], train.label, reg=0)
     expected = {
@@ -143,13 +144,15 @@ def test_train_test_report(spark, tables):
 
 def test_fit_save_and_score(spark, tables):
     train = frame(tables, COMPLETE_ROWS)
-    updates = frame(tables, f"SELECT DISTINCT *, {' AND '.join(map(valid, INPUTS))} AS ok FROM student_updates ORDER BY 1")
+    all_valid = " AND ".join(map(valid, INPUTS))
+    updates = frame(tables, f"SELECT DISTINCT *, {all_valid} AS ok FROM student_updates ORDER BY 1")
     model = Logistic.fit(encode_students(train, train), train.label)
     result = sorted(training.fit_save_and_score(spark, tables).collect())
     assert [(row.update_id, row.is_scored) for row in result] == list(zip(updates.update_id, updates.ok))
     expected = model.probabilities(encode_students(train, updates[updates.ok]))
     assert [row.probability for row in result if row.is_scored] == approx(expected, abs=1e-4)
-    assert all(row.prediction == (row.probability > 0.5) if row.is_scored else row[3:] == (None, None) for row in result)
+    assert all(row.prediction == (row.probability > 0.5) for row in result if row.is_scored)
+    assert all(row[3:] == (None, None) for row in result if not row.is_scored)
 
 
 def test_survival_model_at_one_setting(spark, tables):
@@ -159,7 +162,8 @@ def test_survival_model_at_one_setting(spark, tables):
     model = Logistic.fit(x[rows.trains], train.label)
     rows["probability"] = model.probabilities(x)
 
-    assert model_in(training.coefficients(spark, tables).collect(), x.columns).weights == approx(model.weights, abs=1e-4)
+    reported = model_in(training.coefficients(spark, tables).collect(), x.columns)
+    assert reported.weights == approx(model.weights, abs=1e-4)
     scored = {row.passengerid: row.probability for row in training.fit_pipeline(spark, tables).collect()}
     assert len(scored) == len(frame(tables, "FROM passengers"))
     assert [scored[key] for key in rows.index] == approx(rows.probability.tolist(), abs=1e-4)

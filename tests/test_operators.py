@@ -17,7 +17,7 @@ from holdfast.operators.split import Split, assign_folds
 from holdfast.plans import profiling
 from holdfast.sources.tables import local_table
 from tests.awkward_tables import INF, NAN, ODD_TEXTS
-from tests.helpers import assert_same_rows, database, frame, rows_of
+from tests.helpers import assert_same_rows, frame
 
 
 def column(spark, values, data_type="double"):
@@ -29,7 +29,8 @@ def values_of(rows, name="x"):
 
 
 def test_literals_come_back_unchanged(spark):
-    values = [*ODD_TEXTS, "\\u0041\n\0%", "${env:PATH}", 0.1, -1e-320, 1.7976931348623157e308, NAN, -INF, -(2**63), None]
+    numbers = [0.1, -1e-320, 1.7976931348623157e308, NAN, -INF, -(2**63)]
+    values = [*ODD_TEXTS, "\\u0041\n\0%", "${env:PATH}", *numbers, None]
     assert_same_rows(spark.range(1).selectExpr(*map(literal, values)).collect(), [values])
 
 
@@ -171,6 +172,6 @@ def test_distinct_estimates_are_within_five_percent(spark, request, inputs):
     result = profiling.approx_distinct_profile(spark, tables).collect()
     assert len(result) == 43
     for name, n_non_null, estimate in result:
-        ((count, distinct),) = database(tables).sql(f"SELECT count({name}), count(DISTINCT {name}) FROM students").fetchall()
+        count, distinct = frame(tables, f"SELECT count({name}), count(DISTINCT {name}) FROM students").iloc[0]
         assert n_non_null == count
         assert abs(estimate - distinct) <= 0.05 * distinct

@@ -9,7 +9,9 @@ from holdfast.plans import evaluation, experiments, preparation, profiling, scor
 from tests.helpers import plan_of
 
 SQL_JOBS = [getattr(module, name) for module in (profiling, preparation, evaluation) for name in module.__all__]
-MAP_ONLY_JOBS = [getattr(preparation, name) for name in preparation.__all__ if name not in ("join_on_key", "exclude_first_value")]
+MAP_ONLY_JOBS = [
+    getattr(preparation, name) for name in preparation.__all__ if name not in ("join_on_key", "exclude_first_value")
+]
 
 
 @pytest.mark.parametrize("job", SQL_JOBS)

@@ -48,9 +48,10 @@ def test_loading_twice_stores_each_line_once(spark, awkward, tmp_path):
     for _ in range(2):
         result = ingest.student_csv_load(spark, awkward, str(tmp_path))
     accepted, quarantined = ingest.read_loaded(spark, str(tmp_path))
-    assert_same_rows(accepted.select(result.columns[2:]).collect(), result.where("status = 'ok'").drop("line_id", "status").collect())
-    bad_lines = f"SELECT file_name, line_no, line_text, status AS reason FROM {ingest_sql.STUDENT_LINES} WHERE status LIKE 'bad%'"
-    assert_matches_sql(quarantined, bad_lines, awkward)
+    good_rows = result.where("status = 'ok'").drop("line_id", "status")
+    assert_same_rows(accepted.select(good_rows.columns).collect(), good_rows.collect())
+    bad_lines = f"FROM {ingest_sql.STUDENT_LINES} WHERE status LIKE 'bad%'"
+    assert_matches_sql(quarantined, f"SELECT file_name, line_no, line_text, status AS reason {bad_lines}", awkward)
     assert {path.name.partition(".")[2] for path in tmp_path.rglob("part-*")} == {"c000.gz.parquet"}
 
 
@@ -94,7 +95,8 @@ def test_cross_validation_refits_the_winner_on_all_folds(spark, awkward, tmp_pat
 def test_a_stored_model_scores_without_the_training_rows(spark, awkward, tmp_path):
     expected = training.fit_save_and_score(spark, awkward, str(tmp_path / "here")).collect()
     shutil.copytree(tmp_path / "here" / "model", tmp_path / "elsewhere")
-    assert_same_rows(training.score_updates(students.read_updates(spark, awkward), f"{tmp_path}/elsewhere").collect(), expected)
+    scored = training.score_updates(students.read_updates(spark, awkward), f"{tmp_path}/elsewhere")
+    assert_same_rows(scored.collect(), expected)
 
 
 def test_test_rows_never_change_the_tuned_model(spark, awkward):
@@ -122,7 +124,8 @@ def test_a_whole_job_gives_the_same_result_from_csv_on_the_command_line(spark, a
     options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     rows.toDF(*(column.title() for column in rows.columns)).write.csv(path, **options)
     cli.main([f"{name}_from_csv", path, "--output", output])
-    assert_same_rows(VersionedTable(spark, f"{output}/result").read().collect(), cli.jobs()[f"{name}_job"](spark, awkward).collect())
+    from_table = cli.jobs()[f"{name}_job"](spark, awkward)
+    assert_same_rows(VersionedTable(spark, f"{output}/result").read().collect(), from_table.collect())
     stored = Journal(spark, f"{output}/reports").last()
     assert {report: len(stored[report]) for report in reports} == reports
 

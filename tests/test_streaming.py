@@ -62,9 +62,11 @@ def test_text_files_dropped_into_a_folder_are_loaded_once(spark, awkward, tmp_pa
     write_text_files(awkward, tmp_path / "files")
     for _ in range(2):
         report = ingest.stream_csv_folder(spark, str(tmp_path / "files"), str(tmp_path / "output"), files_per_batch=3)
-    assert_matches_sql(report.drop("file_name"), f"SELECT * EXCLUDE file_name FROM ({ingest_sql.STREAM_CSV_INGEST})", awkward)
+    counts = f"SELECT * EXCLUDE file_name FROM ({ingest_sql.STREAM_CSV_INGEST})"
+    assert_matches_sql(report.drop("file_name"), counts, awkward)
     accepted, quarantined = ingest.read_ingested(spark, str(tmp_path / "output"))
-    assert_matches_sql(accepted.select("line_no", "income"), f"SELECT line_no, income FROM {STUDENT_LINES} WHERE status = 'ok'", awkward)
+    good_lines = f"SELECT line_no, income FROM {STUDENT_LINES} WHERE status = 'ok'"
+    assert_matches_sql(accepted.select("line_no", "income"), good_lines, awkward)
     bad_lines = f"SELECT line_no, line_text, status AS reason FROM {STUDENT_LINES} WHERE status LIKE 'bad%'"
     assert_matches_sql(quarantined.drop("file_name"), bad_lines, awkward)
 

@@ -6,7 +6,7 @@ aside needs to see those faults, so these expressions check the text against the
 
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructType
 
-from holdfast.functions.sql import literal, quote, struct
+from holdfast.functions.sql import array, literal, quote, struct
 
 # The grammar of fields and numbers. Possessive repeats let the matcher handle any length without recursion.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -38,23 +38,20 @@ def typed_value(field: str, data_type: DataType) -> str:
 
 
 def parse_line(line: str, schema: StructType) -> str:
-    """A struct of the line's readable `values`, whether it is `misshapen`, and whether some field is a `misfit`.
+    """A struct of the line's readable `values`, whether it is `misshapen`, and by position its `unfit` fields.
 
-    One match shows most lines to be flawless, and those go to Spark's parser, which is several times faster. Only
-    the others are taken apart field by field.
+    A field is unfit if it is neither empty nor readable; all other entries are null. One match shows most lines to be
+    flawless, and those go to Spark's parser, which is several times faster. Only the others are taken apart here.
     """
     fields = {f"get(fields, {position})": column for position, column in enumerate(schema)}
     values = {column.name: typed_value(field, column.dataType) for field, column in fields.items()}
-    misfits = (f"({field} <> '' AND {values[column.name]} IS NULL)" for field, column in fields.items())
-    examined = struct(
-        values=struct(**values),
-        misshapen=f"NOT array_size(fields) <=> {len(schema)}",
-        misfit=f"({' OR '.join(misfits)}) IS TRUE",
-    )
+    unfit = (f"IF({field} <> '' AND {values[column.name]} IS NULL, {field}, NULL)" for field, column in fields.items())
+    misshapen = f"NOT array_size(fields) <=> {len(schema)}"
+    examined = struct(values=struct(**values), misshapen=misshapen, unfit=array(unfit))
     layout = ", ".join(f"{quote(column.name)} {column.dataType.simpleString()}" for column in schema)
     parsed = f"""from_csv({line}, {literal(layout)}, map('escape', '"'))"""
     is_flawless = _matches(line, ",".join(_safe_field(column.dataType) for column in schema))
-    flawless = struct(values=parsed, misshapen="FALSE", misfit="FALSE")
+    flawless = struct(values=parsed, misshapen="FALSE", unfit="array()")
     return f"IF({is_flawless}, {flawless}, transform(array({split_fields(line)}), fields -> {examined})[0])"
 
 

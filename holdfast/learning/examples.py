@@ -1,5 +1,6 @@
 """Training examples, packed into matrices and cached on the executors for repeated passes."""
 
+import gc
 import math
 from collections.abc import Callable, Collection, Hashable, Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from holdfast.batches import HELD_BACK_BYTES, gather
 from holdfast.functions.sql import array, literal, one_of, quote
 from holdfast.learning.moments import Moments
+from holdfast.session import default_settings
 
 # The part that all rows belong to when they are not divided.
 ALL = "all"
@@ -23,8 +25,10 @@ ALL = "all"
 FAN_IN = 64
 
 _VALUES_PER_BLOCK = 1 << 17
+_VALUES_PER_TASK = 1 << 22
 _PACKING_BYTES = 16 << 20
 _PARTIALS = "slot int, sums binary"
+_MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 # Called with a block's part, its features (one row per feature, one column per example) and its 0/1 labels.
 Kernel = Callable[[Any, np.ndarray, np.ndarray], Iterable[tuple[Hashable, Any]]]
@@ -47,7 +51,9 @@ class Examples:
         self._rows = rows.selectExpr(f"{quote(part) if part else literal(ALL)} AS part", f"{values} AS values")
         part_type = self._rows.schema["part"].dataType.simpleString()
         blocks = self._rows.mapInArrow(_pack, f"part {part_type}, n_rows bigint, matrix binary")
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        with default_settings(rows.sparkSession, _MERGE_SMALL_PARTITIONS):
+            self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._n_tasks = self._n_partitions = self._blocks.rdd.getNumPartitions()
 
     def __enter__(self) -> "Examples":
         return self
@@ -58,8 +64,10 @@ class Examples:
     def total(self, kernel: Kernel, parts: Collection | None = None) -> dict:
         """Make one pass: run the kernel on every block, and add up by key the values that it yields."""
         blocks = self._blocks if parts is None else self._blocks.where(one_of("part", parts))
+        n_partials = self._n_tasks
+        if n_partials < self._n_partitions:
+            blocks = blocks.coalesce(n_partials)
         partials = blocks.mapInArrow(_pass_over_blocks(kernel, len(self.terms)), _PARTIALS)
-        n_partials = self._n_partitions
         while n_partials > FAN_IN:
             grouped = partials.selectExpr("*", f"int(slot DIV {FAN_IN}) AS parent").groupBy("parent")
             partials = grouped.applyInArrow(_merge_partials, _PARTIALS)
@@ -83,12 +91,14 @@ class Examples:
         moments = self.total(lambda part, features, labels: [(part, Moments.of(features, labels))])
         if not all(np.isfinite(own.products).all() for own in moments.values()):
             raise ValueError("Features and labels must be finite, and small enough to be squared")
+        # Now that the size is known, later passes can do without tasks that would have next to nothing to read.
+        n_values = sum(own.n_rows * len(own.mean) for own in moments.values())
+        cores = self._blocks.sparkSession.sparkContext.defaultParallelism
+        enough = max(cores, n_values // _VALUES_PER_TASK)
+        if self._n_partitions > 2 * enough:
+            self._n_tasks = enough
         return moments
 
-    @cached_property
-    def _n_partitions(self) -> int:
-        return self._blocks.rdd.getNumPartitions()
-
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     blocks = map(_blocks_of, gather(batches, _PACKING_BYTES))
@@ -121,11 +131,21 @@ def _pass_over_blocks(kernel: Kernel, n_features: int) -> Callable:
                 yield from kernel(part, matrix[:-1], matrix[-1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_imports()
         yield _partial(TaskContext.get().partitionId(), _add_by_key(results(batches)))
 
     return run
 
 
+def _freeze_imports() -> None:
+    """Once per worker, exempt the loaded modules from the full garbage collection that PySpark runs after each task.
+
+    Scanning them takes longer than a pass over a small partition.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _merge_partials(group: pa.Table) -> pa.Table:
     sums = _add_pickled(group.sort_by("slot")["sums"].to_pylist())
     return pa.Table.from_batches([_partial(group["parent"][0].as_py(), sums)])

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from holdfast.functions.linear import predicted_class, sigmoid, weighted_sum
 from holdfast.functions.sql import literal, quote
 from holdfast.learning.examples import Examples
+from holdfast.learning.moments import Scaling
 
 INTERCEPT = "intercept"
 
@@ -19,14 +20,16 @@ INTERCEPT = "intercept"
 class LinearModel:
     """Weights by term, with the threshold that a score must exceed to predict 1.
 
-    The score is a probability for kind 'logistic' and the margin for any other kind. `settings`, `n_rows`,
-    `n_iterations` and `objective` record how the model was fitted.
+    The score is a probability for kind 'logistic' and the margin for any other kind. If the weights apply to
+    standardised features, `standardised_by` has each term's mean and deviation. `settings`, `n_rows`, `n_iterations`
+    and `objective` record how the model was fitted.
     """
 
     kind: str
     weights: Mapping[str, float]
     intercept: float = 0.0
     threshold: float = 0.0
+    standardised_by: Mapping[str, Sequence[float]] | None = None
     settings: Mapping[str, Any] = field(default_factory=dict)
     n_rows: int = 0
     n_iterations: int = 0
@@ -36,7 +39,17 @@ class LinearModel:
         """Each term with its weight, followed by the intercept."""
         return [*self.weights.items(), (INTERCEPT, self.intercept)]
 
+    def in_original_units(self) -> "LinearModel":
+        """The model that gives the same margins on features as they are stored."""
+        if self.standardised_by is None:
+            return self
+        scaling = Scaling(*np.array([self.standardised_by[term] for term in self.weights]).T)
+        intercept, weights = scaling.original_units(np.array([self.intercept, *self.weights.values()]))
+        by_term = dict(zip(self.weights, weights.tolist()))
+        return replace(self, weights=by_term, intercept=float(intercept), standardised_by=None)
+
     def summary(self) -> dict:
+        """What kind of model this is, without its weights."""
         return {
             "kind": self.kind,
             "intercept": self.intercept,
@@ -50,8 +63,9 @@ class LinearModel:
 
         Terms are read from the columns of the same name, unless `features` gives their expressions.
         """
-        terms = ((features[term] if features else quote(term), literal(w)) for term, w in self.weights.items() if w)
-        margin = f"IF({where}, {weighted_sum(literal(self.intercept), terms)}, NULL)"
+        raw = self.in_original_units()
+        terms = ((features[term] if features else quote(term), literal(w)) for term, w in raw.weights.items() if w)
+        margin = f"IF({where}, {weighted_sum(literal(raw.intercept), terms)}, NULL)"
         probability, score = (sigmoid("margin"), "probability") if self.kind == "logistic" else ("NULL", "margin")
         return (
             rows.selectExpr("*", f"{margin} AS margin")
@@ -103,6 +117,7 @@ def evaluate(
     examples: Examples, models: Sequence[LinearModel], parts: Collection | None = None
 ) -> Mapping[Any, list[Confusion]]:
     """Test every model on every part in one pass. The result maps a part to one `Confusion` per model."""
+    models = [model.in_original_units() for model in models]
     weights = np.array([[model.weights.get(term, 0.0) for term in examples.terms] for model in models])
     weights = weights.reshape(len(models), len(examples.terms))
     intercepts = np.array([model.intercept for model in models])[:, None]

@@ -24,7 +24,11 @@ from holdfast.sources.storage import Journal
 
 MAX_STEPS = 100
 
-_PROBES_PER_MACHINE = 16
+_PROBES_PER_MACHINE = 24
+
+_LOTS = 100
+# The curvature that sampled descent first assumes, and how it changes after a step that turns back or keeps going.
+_FIRST_STIFFNESS, _AFTER_TURNING, _AFTER_CONTINUING = 0.4, 1.2, 1 / 1.3
 # Sampled descent ends once it has turned back this often and its mean rests on this many rows.
 _TURNS_TO_SETTLE = 8
 _SAMPLED_ROWS_PER_WEIGHT = 2000
@@ -45,14 +49,23 @@ class Svm:
         return moved - self.reg * rate * weights if self.kind == "svm_l2" else newton.shrink(moved, self.reg * rate)
 
     def model(
-        self, examples: Examples, weights: np.ndarray, n_steps: int, objective: float | None = None
+        self,
+        examples: Examples,
+        weights: np.ndarray,
+        n_steps: int,
+        objective: float | None = None,
+        standardised: bool = True,
     ) -> LinearModel:
+        """This machine with the weights that it reached on the examples."""
+        moments = examples.moments()
+        scales = zip(moments.scaling.mean.tolist(), moments.scaling.deviation.tolist())
         return LinearModel(
             kind=self.kind,
             weights=dict(zip(examples.terms, weights.tolist())),
             threshold=self.threshold,
+            standardised_by=dict(zip(examples.terms, scales)) if standardised else None,
             settings={"reg": self.reg},
-            n_rows=examples.moments().n_rows,
+            n_rows=moments.n_rows,
             n_iterations=n_steps,
             objective=objective,
         )
@@ -78,17 +91,18 @@ def fit_by_descent(
 
     From the second step on, a machine stops once its weights move by less than `tol * max(|w|, 1)`.
     """
-    hinge = Hinge(examples, _scaling(examples, standardise))
-    running = {machine: np.zeros(len(examples.terms)) for machine in machines}
-    models = {machine: machine.model(examples, weights, 0) for machine, weights in running.items()}
+    size = len(examples.terms)
+    hinge = Hinge(examples, examples.moments().scaling if standardise else Scaling(np.zeros(size), np.ones(size)))
+    running = {machine: np.zeros(size) for machine in machines}
+    reached = {machine: (weights, 0) for machine, weights in running.items()}
     for step_no in range(1, max_steps + 1):
         for machine, reading in _read_exactly(hinge, running, step_no, max_steps).items():
             before = running[machine]
             after = running[machine] = machine.step(before, reading.pull, step_no)
-            models[machine] = machine.model(examples, after, step_no)
+            reached[machine] = after, step_no
             if step_no > 1 and np.linalg.norm(after - before) < tol * max(np.linalg.norm(after), 1):
                 del running[machine]
-    return [models[machine] for machine in machines]
+    return [machine.model(examples, *reached[machine], standardised=standardise) for machine in machines]
 
 
 def trace_descent(
@@ -121,7 +135,9 @@ def fit_to_optimum(examples: Examples, reg: float, tol: float = 2e-5) -> LinearM
     Newton steps are taken on a smoothed hinge that is sharpened in stages. Every pass also yields a value of the dual
     problem, which bounds the minimum from below, and training stops when the best weights seen are close enough to it.
     """
-    scaling, n_rows = _scaling(examples, True), examples.moments().n_rows
+    if reg <= 0:
+        raise ValueError(f"The penalty must be positive for the optimum to be bounded from below, not {reg}")
+    scaling, n_rows = examples.moments().scaling, examples.moments().n_rows
     point = np.zeros((1, len(examples.terms)))
     if not n_rows:
         return Svm("svm_l2", reg).model(examples, point[0], 0)
@@ -154,36 +170,32 @@ def fit_by_sampled_descent(
     Steps lengthen while they keep their direction and shorten when they turn back. Once they circle the optimum,
     their mean is the result. A large table needs about 15 steps; a small one, whose samples are noisy, up to 100.
     """
-    dealt = rows.selectExpr("label", *map(quote, measures), f"int(rand({seed:d}) * 100) AS lot")
+    dealt = rows.selectExpr("label", *map(quote, measures), f"int(rand({seed:d}) * {_LOTS}) AS lot")
     with Examples(dealt, measures, part="lot") as examples:
         moments, draws = examples.moments(), np.random.default_rng(seed)
         weights, move = np.zeros((2, len(measures)))
         if not moments.n_rows:
             return Svm("svm_l2", reg).model(examples, weights, 0)
-        stiffness, path, turns = 0.4, [], []
+        stiffness, path, turns = _FIRST_STIFFNESS, [], []
         for step_no in range(1, MAX_STEPS + 1):
-            lots = draws.choice(100, percent, replace=False).tolist()
+            lots = draws.choice(_LOTS, percent, replace=False).tolist()
             if sums := examples.total(_hinge_sums(moments.scaling, weights), lots):
                 downhill = sums["pull"] / sums["n_rows"] - reg * weights
                 if downhill @ move < 0:
                     turns.append(step_no)
-                stiffness *= 1.2 if step_no in turns else 1 / 1.3
+                stiffness *= _AFTER_TURNING if step_no in turns else _AFTER_CONTINUING
                 move = np.linalg.solve(stiffness * moments.correlation + 2 * reg * np.eye(len(measures)), downhill)
                 weights = weights + move
             path.append(weights)
-            if len(turns) >= _TURNS_TO_SETTLE:
-                if (step_no - turns[1]) * moments.n_rows * percent / 100 >= _SAMPLED_ROWS_PER_WEIGHT * len(measures):
-                    break
-        weights = np.mean(path[min([*turns[1:2], len(path) // 2]) :], axis=0)
+            circling = path[min([*turns[1:2], step_no // 2]) :]
+            rows_seen = len(circling) * moments.n_rows * percent / _LOTS
+            if len(turns) >= _TURNS_TO_SETTLE and rows_seen >= _SAMPLED_ROWS_PER_WEIGHT * len(measures):
+                break
+        weights = np.mean(circling, axis=0)
         loss = examples.total(_hinge_sums(moments.scaling, weights))["hinge"] / moments.n_rows
         return Svm("svm_l2", reg).model(examples, weights, len(path), float(loss + reg / 2 * weights @ weights))
 
 
-def _scaling(examples: Examples, standardise: bool) -> Scaling:
-    size = len(examples.terms)
-    return examples.moments().scaling if standardise else Scaling(np.zeros(size), np.ones(size))
-
-
 def _read_exactly(
     hinge: Hinge, weights: Mapping[Svm, np.ndarray], next_step: int, last_step: int
 ) -> dict[Svm, Reading]:

@@ -10,19 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
 
 from holdfast.functions.csv_text import parse_line, split_fields, typed_value
-from holdfast.functions.sql import array, literal, one_of, quote
+from holdfast.functions.sql import array, literal, quote
 from holdfast.operators.reshape import aggregate, name_positions
 
 IS_RECORD = "line_no <> 1 AND line_text <> ''"
 
+_HAS_UNFIT = "array_max(_line.unfit) IS NOT NULL"
+
 # The types that inference tries, narrowest first. Each holds every value of the ones before it.
 _INFERRED_TYPES = (IntegerType(), LongType(), DoubleType(), StringType())
 
 
 def parse_leniently(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per record, keeping whatever can be read, with `malformed` set if anything could not."""
-    parsed = lines.where(IS_RECORD).selectExpr(*map(quote, keep), f"{parse_line('line_text', schema)} AS _line")
-    return parsed.selectExpr(*map(quote, keep), "_line.values.*", "_line.misshapen OR _line.misfit AS malformed")
+    parsed = _with_parsed_line(lines.where(IS_RECORD), schema)
+    return parsed.selectExpr(*map(quote, keep), "_line.values.*", f"_line.misshapen OR {_HAS_UNFIT} AS malformed")
 
 
 def parse_strictly(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -33,10 +35,10 @@ def parse_strictly(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     status = f"""CASE WHEN NOT ({IS_RECORD}) THEN 'skipped'
                       WHEN _line.misshapen THEN 'bad_shape'
-                      WHEN _line.misfit THEN 'bad_value'
+                      WHEN {_HAS_UNFIT} THEN 'bad_value'
                       ELSE 'ok' END AS status"""
     return (
-        lines.selectExpr("*", f"{parse_line('line_text', schema)} AS _line")
+        _with_parsed_line(lines, schema)
         .selectExpr("*", status)
         .selectExpr("*", "inline(array(IF(status = 'ok', _line.values, NULL)))")
         .drop("_line")
@@ -68,18 +70,12 @@ def infer_types(lines: DataFrame, n_fields: int, header_order: str = "file_name"
 
 def type_drift(lines: DataFrame, schema: StructType) -> DataFrame:
     """For each file and numeric column with values that do not fit its type: how many, and the first of them."""
-    positions_by_type = {}
-    for position, field in enumerate(schema):
-        if field.dataType != StringType():
-            positions_by_type.setdefault(field.dataType, []).append(position)
-    is_unfit = " ".join(
-        f"WHEN {one_of('position', positions)} THEN {typed_value('value', data_type)} IS NULL"
-        for data_type, positions in positions_by_type.items()
-    )
+    readable = array(f"_line.values.{quote(name)} IS NOT NULL" for name in schema.names)
     checked = (
-        _field_values(lines, len(schema), keep=["file_name", "line_no"])
-        .where("value <> ''")
-        .selectExpr("file_name", "line_no", "position", f"IF(CASE {is_unfit} END, value, NULL) AS unfit")
+        _with_parsed_line(lines.where(IS_RECORD), schema)
+        .selectExpr("*", f"posexplode(IF(_line.misshapen, NULL, {readable})) AS (position, readable)")
+        .selectExpr("file_name", "line_no", "position", "readable", "get(_line.unfit, position) AS unfit")
+        .where("readable OR unfit IS NOT NULL")
     )
     # Grouping by the unfit text first keeps the pass over all fields a hash aggregate of plain numbers.
     by_text = aggregate(checked, ["file_name", "position", "unfit"], n="count(1)", line_no="min(line_no)")
@@ -94,9 +90,12 @@ def type_drift(lines: DataFrame, schema: StructType) -> DataFrame:
     return name_positions(report.where("n_unfit > 0"), schema.names)
 
 
-def _field_values(lines: DataFrame, n_fields: int, keep: Sequence[str] = ()) -> DataFrame:
+def _with_parsed_line(lines: DataFrame, schema: StructType) -> DataFrame:
+    return lines.selectExpr("*", f"{parse_line('line_text', schema)} AS _line")
+
+
+def _field_values(lines: DataFrame, n_fields: int) -> DataFrame:
     """One row per field, with its `position` and `value`, of the records that have exactly `n_fields` fields."""
-    fields = lines.where(IS_RECORD).selectExpr(*keep, f"{split_fields('line_text')} AS _fields")
+    split = lines.where(IS_RECORD).selectExpr(f"{split_fields('line_text')} AS fields")
     # A filter on the size would be pushed below the projection and split every line twice.
-    well_formed = f"IF(array_size(_fields) = {n_fields:d}, _fields, NULL)"
-    return fields.selectExpr(*keep, f"posexplode({well_formed}) AS (position, value)")
+    return split.selectExpr(f"posexplode(IF(array_size(fields) = {n_fields:d}, fields, NULL)) AS (position, value)")

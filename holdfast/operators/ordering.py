@@ -24,6 +24,8 @@ _SAMPLE_SHARE = 0.05
 _SLICES_PER_PARTITION = 4
 # Many short sorts are faster than a few long ones, so few groups are cut finely enough to give this many slices in all.
 _SLICES_IN_ALL = 8192
+# Over a wider range than this, the arithmetic of `width_bucket` could overflow and put slices out of order.
+_WIDEST = 1e150
 
 
 def window(by: Sequence[str], order: str | None = None, descending: bool = False) -> str:
@@ -55,7 +57,8 @@ def slicer(rows: DataFrame, column: str, by: Sequence[str] = ()) -> Callable[[Da
     bounds = sorted({bound + 0.0 for bound in found or () if math.isfinite(bound)}) or [0.0]
     by_quantile = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_value", outputCol="_quantile")
     n_even = _SLICES_IN_ALL // max(n_groups, 1)
-    by_width = f"coalesce(width_bucket(_value, {literal(bounds[0])}, {literal(bounds[-1])}, {n_even}), 0)"
+    low, high = (literal(min(max(end, -_WIDEST), _WIDEST)) for end in (bounds[0], bounds[-1]))
+    by_width = f"coalesce(width_bucket(_value, {low}, {high}, {n_even}), 0)"
 
     def with_slice(table: DataFrame) -> DataFrame:
         # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.

@@ -19,6 +19,12 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, spread a scan that has fewer splits than there are cores. Others stay put."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def with_blank_row(rows: DataFrame) -> DataFrame:
     """Append one row of nulls.
 

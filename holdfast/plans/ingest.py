@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.functions.sql import quote
 from holdfast.operators import csv_lines
 from holdfast.operators.joins import has_keys
+from holdfast.operators.reshape import use_all_cores
 from holdfast.operators.upsert import upsert
 from holdfast.plans import students
 from holdfast.sources.schemas import PASSENGERS, STUDENTS
@@ -49,23 +50,23 @@ def student_csv_load(spark: SparkSession, tables: str, output: str | None = None
 
     Returns every line but headers and empty ones, with its `status` and, if that is 'ok', its 43 values.
     """
-    stored = load_student_lines(read_table(spark, tables, "student_csv"), output_folder(spark, output, "student-load"))
+    stored = load_student_lines(_lines(spark, tables, "student_csv"), output_folder(spark, output, "student-load"))
     return stored.selectExpr("line_id", "status", *STUDENTS.names)
 
 
 def passenger_csv_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Read the raw passenger files leniently: keep what can be read of a damaged line, and flag it as `malformed`."""
-    return csv_lines.parse_leniently(read_table(spark, tables, "passenger_csv"), PASSENGERS, keep=["line_id"])
+    return csv_lines.parse_leniently(_lines(spark, tables, "passenger_csv"), PASSENGERS, keep=["line_id"])
 
 
 def csv_schema_report(spark: SparkSession, tables: str) -> DataFrame:
     """Infer the type of each passenger column from all lines of the raw files, with its value and null counts."""
-    return csv_lines.infer_types(read_table(spark, tables, "passenger_csv"), len(PASSENGERS), header_order="line_id")
+    return csv_lines.infer_types(_lines(spark, tables, "passenger_csv"), len(PASSENGERS), header_order="line_id")
 
 
 def csv_type_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Find the student files and lines whose values would turn a numeric column into text under type inference."""
-    return csv_lines.type_drift(read_table(spark, tables, "student_csv"), STUDENTS)
+    return csv_lines.type_drift(_lines(spark, tables, "student_csv"), STUDENTS)
 
 
 def merge_updates(extract: DataFrame, updates: DataFrame, output: str) -> DataFrame:
@@ -91,3 +92,7 @@ def merge_student_updates(spark: SparkSession, tables: str, output: str | None =
     output = output_folder(spark, output, "student-merge")
     merged = merge_updates(students.read(spark, tables), students.read_updates(spark, tables), output)
     return merged.selectExpr(*STUDENTS.names, "update_id")
+
+
+def _lines(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    return use_all_cores(read_table(spark, tables, name))

@@ -1,5 +1,8 @@
 """Session set-up for the command line, and the session settings that operators size their work by."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +15,19 @@ def session_builder(app_name: str = "holdfast") -> SparkSession.Builder:
     )
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Briefly apply the settings that the session has not chosen. Streams and caches keep those they began with."""
+    applied = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in applied:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,6 +1,5 @@
 """The input tables as batch and streaming DataFrames, and small result tables built from Python values."""
 
-import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -23,7 +22,7 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The same table as a stream of its files, oldest first."""
     # A file stream takes a folder or a pattern. The braces make a pattern, which matches a single file too.
-    pattern = f"{re.sub(r'([][{}*?])', r'\\\1', tables)}/{{{name}.parquet}}"
+    pattern = f"{tables}/{{{name}.parquet}}"
     return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.operators.reshape import aggregate
+from holdfast.operators.reshape import aggregate, use_all_cores
 from holdfast.plans.ingest import read_loaded, route_student_lines
 from holdfast.sources.csv_files import number_lines, stream_lines
 from holdfast.sources.storage import output_folder
@@ -26,7 +26,7 @@ def stream_csv_ingest(
     counts each file's skipped, misshapen, unreadable and accepted lines.
     """
     lines = stream_table(spark, tables, "student_csv", files_per_batch)
-    return _ingest(lines, lambda batch: batch, output_folder(spark, output, "student-stream-load"))
+    return _ingest(lines, use_all_cores, output_folder(spark, output, "student-stream-load"))
 
 
 def stream_csv_folder(
@@ -42,12 +42,12 @@ def read_ingested(spark: SparkSession, output: str) -> tuple[DataFrame, DataFram
     return read_loaded(spark, output, VersionedTable(spark, f"{output}/students").versions())
 
 
-def _ingest(lines: DataFrame, numbered: Callable[[DataFrame], DataFrame], output: str) -> DataFrame:
+def _ingest(lines: DataFrame, prepare: Callable[[DataFrame], DataFrame], output: str) -> DataFrame:
     spark = lines.sparkSession
     loaded, report = VersionedTable(spark, f"{output}/students"), VersionedTable(spark, f"{output}/report")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        loaded.write(route_student_lines(numbered(batch)), batch_id, partition_by=["destination"])
+        loaded.write(route_student_lines(prepare(batch)), batch_id, partition_by=["destination"])
         counts = {f"n_{status}": f"count_if(status = '{status}')" for status in _STATUSES}
         report.write(aggregate(loaded.read([batch_id]), ["file_name"], **counts), batch_id)
 

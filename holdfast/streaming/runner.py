@@ -1,7 +1,6 @@
 """What all streaming jobs share: running to the end of the backlog, dropping redeliveries, and an upsert sink."""
 
 from collections.abc import Callable, Container, Iterator, Sequence
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from holdfast.batches import HELD_BACK_BYTES, gather
 from holdfast.operators.reshape import union_all
 from holdfast.operators.upsert import newest_per_key
-from holdfast.session import is_local
+from holdfast.session import default_settings, is_local
 from holdfast.sources.versioned import VersionedTable
 
 # State is never expired, because an update may be redelivered after any time. So it is kept on disk, not on the heap.
@@ -29,7 +28,7 @@ def drain(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
     """Process everything that has arrived, in as many micro-batches as it takes, and stop."""
     # Every shuffle partition has its own state store, and Spark's default of 200 is meant for a cluster.
     one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _default_settings(spark, _STATE_SETTINGS | (one_per_core if is_local(spark) else {})):
+    with default_settings(spark, _STATE_SETTINGS | (one_per_core if is_local(spark) else {})):
         query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -96,16 +95,3 @@ class UpsertTable:
             return self._snapshots.read(folded)
         pieces = [self._changes.read(recent), *([self._snapshots.read(folded)] if folded else [])]
         return newest_per_key(union_all(pieces), self.keys, self.version)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen for itself. A query keeps those it was started with."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)

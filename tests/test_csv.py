@@ -29,18 +29,18 @@ def as_lines(spark, texts, header="header"):
 
 
 def split_by_hand(line: str) -> list[str] | None:
-    fields, state = [""], "start"
+    fields, state = [[]], "start"
     for character in line:
         if character == "," and state != "quoted":
-            fields, state = [*fields, ""], "start"
+            fields, state = [*fields, []], "start"
         elif character == '"' and state in ("start", "quoted"):
             state = "quoted" if state == "start" else "closed"
         elif (character == '"') != (state == "closed"):
             return None
         else:
-            fields[-1] += character
+            fields[-1].append(character)
             state = "quoted" if state in ("quoted", "closed") else "bare"
-    return None if state == "quoted" else fields
+    return None if state == "quoted" else list(map("".join, fields))
 
 
 def convert_by_hand(field: str, data_type: str):

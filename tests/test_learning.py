@@ -16,7 +16,7 @@ from holdfast.learning.examples import Examples
 from holdfast.learning.grouped import fit_per_group
 from holdfast.learning.log_loss import LossSums
 from holdfast.learning.logistic import Candidate, Penalty, fit_logistic
-from holdfast.learning.model import Confusion
+from holdfast.learning.model import Confusion, evaluate
 from holdfast.learning.online import OnlineLogistic
 from holdfast.learning.pipeline import FittedPipeline, fit_pipeline
 from holdfast.learning.tuning import Trial, best_penalty
@@ -183,6 +183,17 @@ def test_looking_ahead_never_changes_a_step(spark, shape, standardise):
         assert list(model.weights.values()) == approx(path[-1], rel=1e-8)
 
 
+def test_a_machine_trained_on_standardised_features_scores_raw_rows(spark):
+    x, y = draw(300)
+    rows = table(spark, x, y)
+    with Examples(rows, TERMS) as examples:
+        (model,) = svm.fit_by_descent(examples, MACHINES[:1])
+        (result,) = evaluate(examples, [model])[examples_module.ALL]
+    margins = brute_force.standardise(x) @ list(model.weights.values())
+    assert [row.margin for row in model.score(rows).collect()] == approx(margins)
+    assert result.accuracy == np.mean((margins > 0) == y)
+
+
 def test_a_stopped_trace_resumes_to_the_same_result(spark, tmp_path):
     x, y = draw(5000)
     stopped = Journal(spark, str(tmp_path / "stopped"))

@@ -75,8 +75,9 @@ def test_best_threshold_is_the_best_of_all_scores(groups, scored):
     assert set(ranking.best_threshold(scored, "score", ["name"]).collect()) == set(expected)
 
 
-def test_slices_keep_the_order_and_stay_small_under_skewed_values(spark):
-    rows = spark.range(0, 100_000, 1, 4).selectExpr("exp(20 * randn(2)) AS x")
+@pytest.mark.parametrize("value", ["exp(20 * randn(2))", "rand(2) * 1.7E308D"])
+def test_slices_keep_the_order_and_stay_small_under_skewed_values(spark, value):
+    rows = spark.range(0, 100_000, 1, 4).selectExpr(f"{value} AS x")
     with_odd_values = rows.unionByName(local_table(spark, [(NAN,), (INF,), (-INF,), (-0.0,)], "x double"))
     slices = slicer(rows, "x")(with_odd_values).orderBy("x").toPandas()[SLICE]
     assert slices.is_monotonic_increasing

@@ -2,13 +2,15 @@
 
 import gc
 import math
+import pickle
 from collections.abc import Callable, Collection, Hashable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import is_dataclass
 from functools import cached_property
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext, cloudpickle
+from pyspark import StorageLevel, TaskContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ FAN_IN = 64
 _VALUES_PER_BLOCK = 1 << 17
 _VALUES_PER_TASK = 1 << 22
 _PACKING_BYTES = 16 << 20
+_OBJECTS_WORTH_FREEZING = 20_000
 _PARTIALS = "slot int, sums binary"
 _MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
@@ -61,8 +64,11 @@ class Examples:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
-    def total(self, kernel: Kernel, parts: Collection | None = None) -> dict:
-        """Make one pass: run the kernel on every block, and add up by key the values that it yields."""
+    def total(self, kernel: Kernel, parts: Collection | None = None, kind: type | None = None) -> dict:
+        """Make one pass: run the kernel on every block, and add up by key the values that it yields.
+
+        Values are numbers or arrays, or else instances of `kind`, a dataclass that defines `+`.
+        """
         blocks = self._blocks if parts is None else self._blocks.where(one_of("part", parts))
         n_partials = self._n_tasks
         if n_partials < self._n_partitions:
@@ -70,9 +76,9 @@ class Examples:
         partials = blocks.mapInArrow(_pass_over_blocks(kernel, len(self.terms)), _PARTIALS)
         while n_partials > FAN_IN:
             grouped = partials.selectExpr("*", f"int(slot DIV {FAN_IN}) AS parent").groupBy("parent")
-            partials = grouped.applyInArrow(_merge_partials, _PARTIALS)
+            partials = grouped.applyInArrow(lambda group: _merge_partials(group, kind), _PARTIALS)
             n_partials = math.ceil(n_partials / FAN_IN)
-        return _add_pickled(row.sums for row in sorted(partials.collect()))
+        return _add_partials((row.sums for row in sorted(partials.collect())), kind)
 
     def as_vectors(self, parts: Collection | None = None) -> DataFrame:
         """The examples as `label` and `features`, for the estimators of `pyspark.ml`."""
@@ -88,7 +94,7 @@ class Examples:
 
     @cached_property
     def moments_by_part(self) -> dict[Any, Moments]:
-        moments = self.total(lambda part, features, labels: [(part, Moments.of(features, labels))])
+        moments = self.total(lambda part, features, labels: [(part, Moments.of(features, labels))], kind=Moments)
         if not all(np.isfinite(own.products).all() for own in moments.values()):
             raise ValueError("Features and labels must be finite, and small enough to be squared")
         # Now that the size is known, later passes can do without tasks that would have next to nothing to read.
@@ -142,21 +148,24 @@ def _freeze_imports() -> None:
 
     Scanning them takes longer than a pass over a small partition.
     """
-    if not gc.get_freeze_count():
+    if len(gc.get_objects()) > _OBJECTS_WORTH_FREEZING:
         gc.freeze()
 
 
-def _merge_partials(group: pa.Table) -> pa.Table:
-    sums = _add_pickled(group.sort_by("slot")["sums"].to_pylist())
+def _merge_partials(group: pa.Table, kind: type | None) -> pa.Table:
+    sums = _add_partials(group.sort_by("slot")["sums"].to_pylist(), kind)
     return pa.Table.from_batches([_partial(group["parent"][0].as_py(), sums)])
 
 
 def _partial(slot: int, sums: dict) -> pa.RecordBatch:
-    return pa.record_batch({"slot": pa.array([slot], pa.int32()), "sums": [cloudpickle.dumps(sums)]})
+    """One row with a task's sums. Only the fields of a dataclass travel; its code would outweigh them."""
+    plain = {key: vars(value) if is_dataclass(value) else value for key, value in sums.items()}
+    return pa.record_batch({"slot": pa.array([slot], pa.int32()), "sums": [pickle.dumps(plain)]})
 
 
-def _add_pickled(partials: Iterable[bytes]) -> dict:
-    return _add_by_key(item for partial in partials for item in cloudpickle.loads(partial).items())
+def _add_partials(partials: Iterable[bytes], kind: type | None) -> dict:
+    items = (item for partial in partials for item in pickle.loads(partial).items())
+    return _add_by_key((key, kind(**value) if kind else value) for key, value in items)
 
 
 def _add_by_key(items: Iterable[tuple[Hashable, Any]]) -> dict:

@@ -82,7 +82,7 @@ class Hinge:
                 distances = own @ normalised
                 yield index, _Probe.keeping_nearest(counted @ (distances > 0).astype(float), counted, distances)
 
-        for index, probe in self._examples.total(kernel).items():
+        for index, probe in self._examples.total(kernel, kind=_Probe).items():
             self._points = np.vstack([self._points, points[index]])
             self._reaches = np.append(self._reaches, probe.reach)
             self._probes.append(probe)

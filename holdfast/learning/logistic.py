@@ -95,7 +95,7 @@ def _fit_together(examples: Examples, candidates: Sequence[Candidate], max_iter:
                 yield cohort, LossSums.of(own_points, scaling.design(features), labels)
 
         sums = np.zeros((len(points), 1 + points.shape[1] + points.shape[1] ** 2))
-        for cohort, total in examples.total(kernel, list(work)).items():
+        for cohort, total in examples.total(kernel, list(work), kind=LossSums).items():
             sums[cohorts[cohort]] = total.packed()
         return sums / np.maximum(n_rows[models], 1)[:, None]
 

@@ -48,7 +48,7 @@ class OnlineLogistic:
         scaling, stand_ins = everything.scaling, [(own.n_rows, own.stand_ins()) for own in self.strata.values()]
 
         def derivatives(points: np.ndarray, _) -> np.ndarray:
-            fresh = batch.total(lambda _, x, labels: [("sums", LossSums.of(points, scaling.design(x), labels))])
+            fresh = batch.total(lambda _, x, y: [("sums", LossSums.of(points, scaling.design(x), y))], kind=LossSums)
             remembered = (
                 n_rows / len(labels) * LossSums.of(points, scaling.design(features), labels).packed()
                 for n_rows, (features, labels) in stand_ins
@@ -68,7 +68,7 @@ class OnlineLogistic:
                 yield f"label {code % 2}, band {code // 2}", Moments.of(features[:, members], labels[members])
 
         strata = dict(self.strata)
-        for name, added in batch.total(stratify).items():
+        for name, added in batch.total(stratify, kind=Moments).items():
             strata[name] = strata[name] + added if name in strata else added
         intercept, weights = scaling.original_units(point)
         by_term = dict(zip(batch.terms, weights.tolist()))

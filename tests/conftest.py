@@ -19,7 +19,6 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # The tests run thousands of tiny jobs, whose time goes into compiling and into socket delays.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.unix.domain.socket.enabled", "true")
         # Far from UTC, so that a job which depends on the session's time zone fails.

@@ -40,7 +40,7 @@ def draw(n_rows: int, strength: float = 1.0, seed: int = 0) -> tuple[np.ndarray,
 
 
 def table(spark, x, y, **more):
-    return spark.createDataFrame(pa.table({**dict(zip(TERMS, x.T)), "label": y, **more}))
+    return spark.createDataFrame(pa.table({**dict(zip(TERMS, x.T)), "label": y, **more})).coalesce(3)
 
 
 def as_brute_force(model) -> Logistic:

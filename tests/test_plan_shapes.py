@@ -56,7 +56,7 @@ def test_a_school_is_cut_to_its_leaders_before_it_is_brought_together(spark, sam
 )
 def test_many_models_or_steps_take_few_passes_and_leave_no_cache(spark, sample, monkeypatch, job, most_passes):
     passes, total = [], Examples.total
-    monkeypatch.setattr(Examples, "total", lambda *arguments: passes.append(1) or total(*arguments))
+    monkeypatch.setattr(Examples, "total", lambda *args, **kwargs: passes.append(1) or total(*args, **kwargs))
     job(spark, sample)
     assert len(passes) <= most_passes
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

@@ -7,7 +7,7 @@ features, the weights that it returns apply to the standardised features.
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from itertools import islice
+from itertools import batched, islice
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -29,6 +29,8 @@ _PROBES_PER_MACHINE = 24
 _LOTS = 100
 # The curvature that sampled descent first assumes, and how it changes after a step that turns back or keeps going.
 _FIRST_STIFFNESS, _AFTER_TURNING, _AFTER_CONTINUING = 0.4, 1.2, 1 / 1.3
+# A sample with few rows per weight is noisy, and may only take a short step.
+_NOISE_STIFFNESS = 5
 # Sampled descent ends once it has turned back this often and its mean rests on this many rows.
 _TURNS_TO_SETTLE = 8
 _SAMPLED_ROWS_PER_WEIGHT = 2000
@@ -172,18 +174,18 @@ def fit_by_sampled_descent(
     """
     dealt = rows.selectExpr("label", *map(quote, measures), f"int(rand({seed:d}) * {_LOTS}) AS lot")
     with Examples(dealt, measures, part="lot") as examples:
-        moments, draws = examples.moments(), np.random.default_rng(seed)
+        moments = examples.moments()
         weights, move = np.zeros((2, len(measures)))
         if not moments.n_rows:
             return Svm("svm_l2", reg).model(examples, weights, 0)
         stiffness, path, turns = _FIRST_STIFFNESS, [], []
-        for step_no in range(1, MAX_STEPS + 1):
-            lots = draws.choice(_LOTS, percent, replace=False).tolist()
+        for step_no, lots in zip(range(1, MAX_STEPS + 1), _draw_lots(percent, seed)):
             if sums := examples.total(_hinge_sums(moments.scaling, weights), lots):
                 downhill = sums["pull"] / sums["n_rows"] - reg * weights
                 if downhill @ move < 0:
                     turns.append(step_no)
                 stiffness *= _AFTER_TURNING if step_no in turns else _AFTER_CONTINUING
+                stiffness = max(stiffness, _NOISE_STIFFNESS * len(measures) / sums["n_rows"])
                 move = np.linalg.solve(stiffness * moments.correlation + 2 * reg * np.eye(len(measures)), downhill)
                 weights = weights + move
             path.append(weights)
@@ -196,6 +198,13 @@ def fit_by_sampled_descent(
         return Svm("svm_l2", reg).model(examples, weights, len(path), float(loss + reg / 2 * weights @ weights))
 
 
+def _draw_lots(n_lots: int, seed: int) -> Iterator[tuple[int, ...]]:
+    """Random handfuls of lots. None is drawn again until all have had their turn, so sampling errors cancel out."""
+    random = np.random.default_rng(seed)
+    while True:
+        yield from batched(random.permutation(_LOTS).tolist(), n_lots)
+
+
 def _read_exactly(
     hinge: Hinge, weights: Mapping[Svm, np.ndarray], next_step: int, last_step: int
 ) -> dict[Svm, Reading]:

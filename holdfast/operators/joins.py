@@ -107,8 +107,9 @@ def _heavy_keys(tables: Sequence[DataFrame], keys: list[str], rows_per_task: int
 def _salt(table: DataFrame, side: int, heavy: DataFrame, keys: list[str]) -> DataFrame:
     """Add `_salt`: 0 for ordinary keys, one piece per row on a heavy key's dealt side, every piece on the others."""
     columns = list(map(quote, table.columns))
-    # Rows are dealt in sorted order rather than arrival order, so a retried task deals them as its first attempt did.
-    ordered = table.sortWithinPartitions(F.xxhash64(*columns), *columns)
+    # Rows are dealt in order of a fingerprint, not of arrival, so a retried task deals them as its first attempt did.
+    fingerprint = f"xxhash64({', '.join(f'{column} IS NULL, {column}' for column in columns)})"
+    ordered = table.sortWithinPartitions(F.expr(fingerprint))
     numbered = ordered.withColumn("_turn", F.monotonically_increasing_id())
     salts = f"""CASE WHEN _pieces IS NULL THEN array(0L)
                      WHEN _pieces = 0 THEN NULL

@@ -61,12 +61,14 @@ class Candidate:
     terms: tuple[str, ...] | None = None
 
 
-def fit_logistic(examples: Examples, candidates: Sequence[Candidate], max_iter: int = MAX_ITER) -> list[LinearModel]:
-    """Fit all candidates, with weights in the features' original units."""
+def fit_logistic(
+    examples: Examples, candidates: Sequence[Candidate], max_iter: int = MAX_ITER, tol: float = TOLERANCE
+) -> list[LinearModel]:
+    """Fit all candidates to within the share `tol` of their minimum, with weights in the features' original units."""
     if len(examples.terms) > MAX_SHARED_FEATURES:
         return [_fit_wide(examples, candidate, max_iter) for candidate in candidates]
     per_pass = _HESSIAN_ENTRIES_PER_PASS // (len(examples.terms) + 1) ** 2
-    return [model for group in batched(candidates, per_pass) for model in _fit_together(examples, group, max_iter)]
+    return [model for group in batched(candidates, per_pass) for model in _fit_together(examples, group, max_iter, tol)]
 
 
 def log_odds(share: np.ndarray | float) -> np.ndarray:
@@ -75,7 +77,7 @@ def log_odds(share: np.ndarray | float) -> np.ndarray:
     return np.log(share / (1 - share))
 
 
-def _fit_together(examples: Examples, candidates: Sequence[Candidate], max_iter: int) -> list[LinearModel]:
+def _fit_together(examples: Examples, candidates: Sequence[Candidate], max_iter: int, tol: float) -> list[LinearModel]:
     moments = {parts: examples.moments(parts) for parts in {candidate.parts for candidate in candidates}}
     scalings = {parts: own.scaling for parts, own in moments.items()}
     n_rows = np.array([moments[candidate.parts].n_rows for candidate in candidates])
@@ -101,7 +103,7 @@ def _fit_together(examples: Examples, candidates: Sequence[Candidate], max_iter:
 
     origins, gradients, hessians = map(np.array, zip(*(_at_intercept_only(moments[c.parts]) for c in candidates)))
     start, _ = newton.step(origins, gradients, hessians, l1, l2)
-    minimum = newton.minimise(derivatives, start, l1, l2, max_iter, TOLERANCE)
+    minimum = newton.minimise(derivatives, start, l1, l2, max_iter, tol)
     models = []
     for candidate, size, point, objective, n_iterations in zip(candidates, n_rows.tolist(), *minimum):
         intercept, weights = scalings[candidate.parts].original_units(point)

@@ -176,7 +176,9 @@ def _comparison_split(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _fit_rivals(train: DataFrame) -> list[LinearModel]:
     with Examples(train, students.CORE_MEASURES) as examples:
-        return [*fit_logistic(examples, [Candidate()]), *fit_by_descent(examples, [SVM_L2, SVM_L1], standardise=False)]
+        # Without a penalty, correlated measures leave the weights loose until the loss has settled to many digits.
+        logistic = fit_logistic(examples, [Candidate()], tol=1e-12)
+        return [*logistic, *fit_by_descent(examples, [SVM_L2, SVM_L1], standardise=False)]
 
 
 def _records(report: DataFrame) -> list[dict]:

@@ -49,7 +49,7 @@ class Logistic:
             gradient = design.T @ (_sigmoid(design @ ahead) - y) / len(y) + reg * (1 - mix) * penalised * ahead
             moved = ahead - rate * gradient
             moved = np.sign(moved) * np.maximum(np.abs(moved) - rate * reg * mix * penalised, 0)
-            if np.abs(moved - ahead).max() < 1e-9:
+            if np.abs(moved - ahead).max() < 1e-11:
                 break
             run = 0 if (ahead - moved) @ (moved - point) > 0 else run + 1
             point, ahead = moved, moved + run / (run + 3) * (moved - point)

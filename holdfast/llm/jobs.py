@@ -2,12 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.llm import exact_dedup, line_dedup, sharding, simhash
+from holdfast.llm import (
+    decontamination,
+    exact_dedup,
+    html_extraction,
+    language_id,
+    line_dedup,
+    sharding,
+    simhash,
+    tokenization,
+)
 from holdfast.llm.corpus import named_texts, read_corpus_table
 from holdfast.operators.reshape import use_all_cores
 from holdfast.sources.storage import output_folder
 
 N_SHARDS = 16
+# The third of the documents on which the language identifier is tested rather than trained.
+HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
 
 def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -47,5 +58,29 @@ def shard_assignment(spark: SparkSession, tables: str, output: str | None = None
     )
 
 
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each document overlaps the benchmark, in how many items, and for how many tokens at most."""
+    benchmark = read_corpus_table(spark, tables, "benchmark")
+    return decontamination.contamination_report(use_all_cores(_documents(spark, tables)), benchmark)
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The article of each web page, as plain text."""
+    return html_extraction.extract_main_text(use_all_cores(read_corpus_table(spark, tables, "pages")))
+
+
+def document_tokens(spark: SparkSession, tables: str, model_file: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives the text back."""
+    return tokenization.encode(use_all_cores(_documents(spark, tables)), model_file, verify=True)
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents, and predict them for all, marking those held out."""
+    docs = _documents(spark, tables)
+    model = language_id.fit_language_identifier(docs.where(f"NOT ({HELD_OUT})"))
+    predicted = language_id.identify_languages(use_all_cores(docs), model)
+    return predicted.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "lang_pred", "score")
+
+
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return read_corpus_table(spark, tables, "documents")

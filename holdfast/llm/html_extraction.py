@@ -88,8 +88,9 @@ def learn_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
         return rows.mapInArrow(lambda batches: batches_of(function(rows_in(batches)), schema), _WRAPPERS)
 
     wrappers = apply(_with_hosts(pages).select("host", "html"), learn)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_LANES))], ["host"]):
-        wrappers = apply(wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper"), combine)
+    for n_lanes in (_LANES, 1):
+        gathered = wrappers.withColumn("lane", F.spark_partition_id() % n_lanes).repartition("host", "lane")
+        wrappers = apply(gathered.drop("lane").sortWithinPartitions("host", "wrapper"), combine)
     return wrappers
 
 

@@ -10,6 +10,7 @@ from holdfast.llm import (
     line_dedup,
     sharding,
     simhash,
+    substring_dedup,
     tokenization,
 )
 from holdfast.llm.corpus import named_texts, read_corpus_table
@@ -58,6 +59,12 @@ def shard_assignment(spark: SparkSession, tables: str, output: str | None = None
     )
 
 
+def repeated_substrings(spark: SparkSession, tables: str) -> DataFrame:
+    """How many bytes of each document lie in a 100-byte string seen earlier, and the SHA-256 of the others."""
+    cut = substring_dedup.remove_repeats(use_all_cores(_documents(spark, tables)))
+    return cut.selectExpr("doc_id", "n_bytes", "n_removed", "n_spans", "sha2(kept, 256) AS kept_sha256")
+
+
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each document overlaps the benchmark, in how many items, and for how many tokens at most."""
     benchmark = read_corpus_table(spark, tables, "benchmark")

@@ -115,13 +115,15 @@ class _Layout:
         self._known = dict(counterparts(page, wrapper))
         self._parents: dict[Term, Term] = {}
         self._strip(page, _prose_chars(page), in_article=False)
+        # Where nothing varies, the pages are copies of one article rather than a template around different ones.
+        if wrapper.constant is not None or not self._weight(page):
+            self._known, self._n_pages = {}, 1
 
     def article_slots(self) -> list[Term]:
         regions = self._regions()
         slots = [term for region in regions for term in region.walk() if term.tag == TEXT]
         slots = [slot for slot in slots if not self._is_link(slot) or self._parents[slot].tag in _PROSE]
-        # Where nothing varies, the pages are copies of one article rather than a template around different ones.
-        if all(map(self._is_fixed, slots)) and (regions[0].tag in ("article", "main") or not self._weight(self._page)):
+        if regions[0].tag in ("article", "main") and all(map(self._is_fixed, slots)):
             return slots
         return [slot for slot in slots if not self._is_fixed(slot) or self._parents[slot].tag == "h1"]
 

@@ -9,7 +9,7 @@ pages, so tasks can each learn from their own pages and combine the results.
 import json
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 
@@ -38,16 +38,17 @@ _MAX_GROUP_LENGTH = 16
 class Term:
     """An element with the terms between its tags, or a text.
 
-    A term with `repeats` = k ends a repeated group of the last k terms. `n` counts the occurrences seen and `chars`
-    their text. `constant` is the checksum of a text that was the same every time, and None for a slot. In a wrapper
-    made from one page, `blocks` are the numbers of the page's texts that this term matches.
+    `repeats` has the lengths, in terms, of the repeated groups that end with this one. `n` counts the occurrences seen
+    and `chars` their text. `constant` is the checksum of a text, or at the root of a whole page, that was the same
+    every time; a text without one is a slot. In a wrapper made from one page, `blocks` are the numbers of the page's
+    texts that this term matches.
     """
 
     tag: str
     name: str = ""
     furniture: bool = False
     optional: bool = False
-    repeats: int = 0
+    repeats: Sequence[int] = ()
     n: int = 1
     chars: int = 0
     link_chars: int = 0
@@ -72,15 +73,15 @@ class Term:
             return "#slot" if self.constant is None else "#fixed"
         parts = [f"({child})?" if child.optional else str(child) for child in self.children]
         for end, child in enumerate(self.children):
-            if child.repeats:
-                parts[end + 1 - child.repeats] = "(" + parts[end + 1 - child.repeats]
+            for length in child.repeats:
+                parts[end + 1 - length] = "(" + parts[end + 1 - length]
                 parts[end] += ")+"
         return f"<{self.tag}{'.' * bool(self.name)}{self.name}>{''.join(parts)}</{self.tag}>"
 
 
 def page_wrapper(tokens: Iterable[Open | Text | None], texts: list[str] | None = None) -> Term:
     """The wrapper of one page. If `texts` is given, the page's texts are added to it and the terms refer to them."""
-    stack = [Term("body")]
+    stack = [Term("body", constant=0)]
     for token in tokens:
         if token is None:
             closed = stack.pop()
@@ -92,6 +93,7 @@ def page_wrapper(tokens: Iterable[Open | Text | None], texts: list[str] | None =
             checksum = zlib.crc32(token.text.encode())
             term = Term(TEXT, chars=len(token.text), link_chars=token.link_chars, constant=checksum)
             stack[-1].children.append(term)
+            stack[0].constant = zlib.crc32(checksum.to_bytes(4), stack[0].constant)
             if texts is not None:
                 term.blocks.append(len(texts))
                 texts.append(token.text)
@@ -112,13 +114,15 @@ def generalize(wrapper: Term, sample: Term) -> Term:
         return wrapper
 
     groups = [*_groups(wrapper.children), *_groups(sample.children)]
-    merged, places = [], {}
+    merged, places, surpluses = [], {}, (set(), set())
     for ours, theirs in align(wrapper.children, sample.children):
         places[ours] = places[theirs] = len(merged)
         merged.append(generalize(ours, theirs) if ours and theirs else ours or theirs)
-        merged[-1].optional |= not (ours and theirs)
+        if not (ours and theirs) and not merged[-1].optional:
+            merged[-1].optional = True
+            surpluses[ours is None].add(merged[-1])
     _set_groups(merged, [(places[first], places[last]) for first, last in groups])
-    wrapper.children = _folded(merged)
+    wrapper.children = _folded(merged, surpluses)
     return wrapper
 
 
@@ -195,8 +199,11 @@ def _aligned(ours: list[Term], theirs: list[Term], keys: list) -> Iterator[tuple
         yield from zip(ours[our_start:our_end], theirs[their_start:their_end])
 
 
-def _folded(terms: list[Term]) -> list[Term]:
-    """Merge each stretch that repeats the terms just before it into those, which become a repeated group."""
+def _folded(terms: list[Term], surpluses: Sequence[set[Term]] = ()) -> list[Term]:
+    """Merge each stretch that repeats the terms just before it into those, which become a repeated group.
+
+    The terms in one of the `surpluses` are optional only as a whole: a page has all of them or none.
+    """
     if len(terms) < 2:
         return terms
     groups, folded, places, spans, index = list(_groups(terms)), [], {}, [], 0
@@ -208,14 +215,19 @@ def _folded(terms: list[Term]) -> list[Term]:
             index += 1
             continue
         spans.append((start, len(folded) - 1))
-        for place, member in enumerate(folded[start:], start):
+        members, again = folded[start:], {}
+        for place, member in enumerate(members, start):
             if index < len(terms) and _alike(member, terms[index]):
-                needed = not (member.optional and terms[index].optional) if place == start else not member.optional
-                generalize(member, terms[index]).optional = not needed
-                places[terms[index]] = place
+                again[member], places[terms[index]] = terms[index], place
                 index += 1
-            else:
-                member.optional = True
+        # A round that is either whole or absent is just one repetition more or less, and makes no term optional.
+        for one in (list(again.values()), members):
+            if one[0].optional and (len(members) == 1 or any(surplus.issuperset(one) for surplus in surpluses)):
+                for term in one:
+                    term.optional = False
+                break
+        for member in members:
+            member.optional = generalize(member, again[member]).optional if member in again else True
     _set_groups(folded, [*spans, *(sorted((places[first], places[last])) for first, last in groups)])
     return folded
 
@@ -242,18 +254,19 @@ def _outline(term: Term) -> tuple:
 
 
 def _groups(terms: list[Term]) -> Iterator[tuple[Term, Term]]:
-    return ((terms[end + 1 - term.repeats], term) for end, term in enumerate(terms) if term.repeats)
+    return ((terms[end + 1 - length], term) for end, term in enumerate(terms) for length in term.repeats)
 
 
 def _set_groups(terms: list[Term], spans: list) -> None:
-    """Mark the repeated groups, each given by its first and last place. Those that cross become one."""
+    """Mark the repeated groups, each given by its first and last place. Of two that cross, one takes in the other."""
     for term in terms:
-        term.repeats = 0
+        term.repeats = ()
     done: list[tuple[int, int]] = []
     for start, end in sorted({tuple(span) for span in spans}, key=lambda span: (span[1], -span[0])):
         for earlier_start, earlier_end in reversed(done):
             if earlier_end < start:
                 break
-            start = min(start, earlier_start)
+            if earlier_end < end:
+                start = min(start, earlier_start)
         done.append((start, end))
-        terms[end].repeats = end + 1 - start
+        terms[end].repeats = sorted({*terms[end].repeats, end + 1 - start})

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from holdfast.session import shuffle_partitions
 
+_SALTS_PER_PARTITION = 4
+
 
 def salt(spark: SparkSession, *columns: str) -> Column:
-    """A number below the count of shuffle partitions. The columns decide it, so a retried task draws the same."""
-    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(spark)))
+    """One of a few values per shuffle partition. The columns decide it, so a retried task draws the same."""
+    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS_PER_PARTITION * shuffle_partitions(spark)))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: str, how: str = "inner") -> DataFrame:

@@ -8,7 +8,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from holdfast.session import session_builder
+from holdfast.session import start_session
 from holdfast.sources.versioned import VersionedTable
 
 _JOB_MODULES = {
@@ -27,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
-    spark, job = session_builder(f"holdfast {options.job}").getOrCreate(), jobs()[options.job]
+    spark, job = start_session(f"holdfast {options.job}"), jobs()[options.job]
     stores_more = "output" in inspect.signature(job).parameters
     result = job(spark, options.input, output=options.output) if stores_more else job(spark, options.input)
     if options.output:

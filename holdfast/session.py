@@ -15,6 +15,15 @@ def session_builder(app_name: str = "holdfast") -> SparkSession.Builder:
     )
 
 
+def start_session(app_name: str) -> SparkSession:
+    """A session for the command line. On a single machine, shuffles get a partition per core unless that is set."""
+    spark, setting = session_builder(app_name).getOrCreate(), "spark.sql.shuffle.partitions"
+    # Spark's default of 200 is meant for a cluster, and a stream keeps a state store for each.
+    if is_local(spark) and spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    return spark
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Briefly apply the settings that the session has not chosen. Streams and caches keep those they began with."""

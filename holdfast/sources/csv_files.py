@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from holdfast.operators.ordering import number_runs
-from holdfast.sources.tables import FILES_PER_BATCH
+from holdfast.sources.tables import FILES_PER_BATCH, file_stream
 
 _LINE_WITH_ORIGIN = ("_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "value AS line_text")
 
@@ -37,7 +37,7 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The lines of text files as they arrive in a folder. Pass each micro-batch to `number_lines`."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder).selectExpr(*_LINE_WITH_ORIGIN)
+    return file_stream(spark, files_per_batch).text(folder).selectExpr(*_LINE_WITH_ORIGIN)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

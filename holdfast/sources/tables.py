@@ -5,7 +5,8 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from holdfast.functions.sql import quote
 from holdfast.sources.schemas import TABLES
@@ -13,6 +14,9 @@ from holdfast.sources.schemas import TABLES
 # Keeps a micro-batch, and so the work repeated after a failure, bounded when a backlog has built up.
 FILES_PER_BATCH = 1000
 
+# Spark would otherwise skip, without a word, a new file that is stamped over a week before the newest one it has seen.
+_ANY_FILE_AGE = "100000d"
+
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """The Parquet file or folder `<tables>/<name>.parquet`, read by its declared schema."""
@@ -23,23 +27,33 @@ def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: i
     """The same table as a stream of its files, oldest first."""
     # A file stream takes a folder or a pattern. The braces make a pattern, which matches a single file too.
     pattern = f"{tables}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return file_stream(spark, files_per_batch).schema(TABLES[name]).parquet(pattern)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes in every new file, however old its timestamp is, as after a backfill with `cp -p`."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
 
 
 def conform(rows: DataFrame, schema: StructType, columns: Sequence[str]) -> DataFrame:
-    """The listed columns under their declared names and types. Values that do not convert, like 'NA', become null.
+    """The listed columns under their declared names and types. Values that do not convert, like '?', become null.
 
-    Names are matched without regard to case. This gives a file with inferred types the same meaning as the table.
+    Names are matched without regard to case, and an integer column takes '3.0' but not '3.5'. This gives a file with
+    inferred types the same meaning as the table.
     """
-    found = {name.lower(): name for name in rows.columns}
-    if missing := [name for name in columns if name.lower() not in found]:
-        raise ValueError(f"The input lacks these columns: {', '.join(missing)}")
-    return rows.selectExpr(
-        *(
-            f"try_cast({quote(found[name.lower()])} AS {schema[name].dataType.simpleString()}) AS {quote(name)}"
-            for name in columns
-        )
-    )
+    found = _find_columns(rows, columns)
+    return rows.selectExpr(*(f"{_converted(found[name], schema[name])} AS {quote(name)}" for name in columns))
+
+
+def unreadable_values(rows: DataFrame, schema: StructType, columns: Sequence[str]) -> dict[str, int]:
+    """How many values `conform` turns into null in each column that loses any. Well-typed rows are not read."""
+    lost = {
+        name: f"count({quote(field.name)}) - count({_converted(field, schema[name])})"
+        for name, field in _find_columns(rows, columns).items()
+        if field.dataType != schema[name].dataType
+    }
+    counts = rows.selectExpr(*lost.values()).first() if lost else ()
+    return {name: count for name, count in zip(lost, counts) if count}
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -47,3 +61,18 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _find_columns(rows: DataFrame, columns: Sequence[str]) -> dict[str, StructField]:
+    found = {field.name.lower(): field for field in rows.schema}
+    if missing := [name for name in columns if name.lower() not in found]:
+        raise ValueError(f"The input lacks these columns: {', '.join(missing)}")
+    return {name: found[name.lower()] for name in columns}
+
+
+def _converted(source: StructField, target: StructField) -> str:
+    value, wanted = quote(source.name), target.dataType.simpleString()
+    if isinstance(source.dataType, IntegralType) or not isinstance(target.dataType, IntegralType):
+        return f"try_cast({value} AS {wanted})"
+    number = f"try_cast({value} AS decimal(38, 18))"
+    return f"IF({number} = floor({number}), try_cast({number} AS {wanted}), NULL)"

@@ -10,11 +10,14 @@ from holdfast.sources.storage import Journal
 
 
 class VersionedTable:
-    """A folder of gzip Parquet versions, `<folder>/version=<n>/attempt=<token>/`, with a journal of the finished ones.
+    """A folder of gzip Parquet versions, `<folder>/v<n>-<token>/`, with a journal of the finished ones.
 
     A version counts only once its journal entry exists. A job that stops midway leaves the table as it was, readers
     are never disturbed by a writer, and a job can write a new version while it reads the previous one. A batch job
     writes the whole table as each version and reads the last; a stream writes one version per micro-batch.
+
+    The versions are not named like partitions, so a plain Parquet read of the whole folder fails rather than adding
+    them up. Other tools read the folder that `location` names.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -33,7 +36,7 @@ class VersionedTable:
         """Store the rows as the next or the given version. Writing a finished version again does nothing."""
         version = self._journal.next_number() if version is None else version
         if version not in self:
-            location = f"version={version}/attempt=a{uuid.uuid4().hex[:12]}"
+            location = f"v{version}-{uuid.uuid4().hex[:12]}"
             rows.write.parquet(f"{self.folder}/{location}", partitionBy=list(partition_by), compression="gzip")
             self._journal.write({"location": location, "schema": rows.schema.jsonValue()}, version)
         return version
@@ -44,10 +47,16 @@ class VersionedTable:
         if not entries:
             raise FileNotFoundError(f"Nothing has been written to {self.folder}")
         schema = StructType.fromJson(entries[-1]["schema"])
-        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        reader = self.spark.read.schema(schema).options(basePath=self.folder, ignoreInvalidPartitionPaths=True)
         stored = reader.parquet(*(f"{self.folder}/{entry['location']}" for entry in entries))
         return stored.to(schema.toNullable())
 
+    def location(self, version: int | None = None) -> str:
+        """The plain Parquet folder of the given version, or of the last."""
+        if (entry := self._journal.last() if version is None else self._journal.read(version)) is None:
+            raise FileNotFoundError(f"Nothing has been written to {self.folder}")
+        return f"{self.folder}/{entry['location']}"
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's new content, and return them as stored."""
         return self.read([self.write(rows, partition_by=partition_by)])

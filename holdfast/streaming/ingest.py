@@ -10,7 +10,7 @@ from holdfast.sources.csv_files import number_lines, stream_lines
 from holdfast.sources.storage import output_folder
 from holdfast.sources.tables import FILES_PER_BATCH, local_table, stream_table
 from holdfast.sources.versioned import VersionedTable
-from holdfast.streaming.runner import drain
+from holdfast.streaming.runner import MergingTable, drain
 
 __all__ = ["stream_csv_ingest", "stream_csv_folder"]
 
@@ -44,14 +44,16 @@ def read_ingested(spark: SparkSession, output: str) -> tuple[DataFrame, DataFram
 
 def _ingest(lines: DataFrame, prepare: Callable[[DataFrame], DataFrame], output: str) -> DataFrame:
     spark = lines.sparkSession
-    loaded, report = VersionedTable(spark, f"{output}/students"), VersionedTable(spark, f"{output}/report")
+    counts = {f"n_{status}": f"count_if(status = '{status}')" for status in _STATUSES}
+    sums = {name: f"sum({name})" for name in counts}
+    loaded = VersionedTable(spark, f"{output}/students")
+    report = MergingTable(spark, f"{output}/report", lambda rows: aggregate(rows, ["file_name"], **sums))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         loaded.write(route_student_lines(prepare(batch)), batch_id, partition_by=["destination"])
-        counts = {f"n_{status}": f"count_if(status = '{status}')" for status in _STATUSES}
-        report.write(aggregate(loaded.read([batch_id]), ["file_name"], **counts), batch_id)
+        report.upsert(aggregate(loaded.read([batch_id]), ["file_name"], **counts), batch_id)
 
     drain(spark, lines.writeStream.foreachBatch(load), output)
-    if not (batches := report.versions()):
-        return local_table(spark, [], ", ".join(["file_name string", *(f"n_{status} bigint" for status in _STATUSES)]))
-    return aggregate(report.read(batches), ["file_name"], **{f"n_{status}": f"sum(n_{status})" for status in _STATUSES})
+    if not report.exists():
+        return local_table(spark, [], ", ".join(["file_name string", *(f"{name} bigint" for name in counts)]))
+    return report.read()

@@ -33,17 +33,17 @@ def learn_from_feed(feed: DataFrame, output: str) -> OnlineLogistic:
     """Learn once from every update that has arrived, storing the learner in `<output>/model` after each batch."""
     journal = Journal(feed.sparkSession, f"{output}/model")
 
-    def stored() -> OnlineLogistic:
-        last = journal.last()
-        return OnlineLogistic.from_json(last) if last else OnlineLogistic.untrained(students.CORE_MEASURES)
+    def learner(stored: dict | None) -> OnlineLogistic:
+        return OnlineLogistic.from_json(stored) if stored else OnlineLogistic.untrained(students.CORE_MEASURES)
 
     def learn(batch: DataFrame, batch_id: int) -> None:
+        previous = learner(journal.read(batch_id - 1) if batch_id else None)
         with Examples(batch, students.CORE_MEASURES) as examples:
-            journal.write(stored().learn(examples).to_json(), batch_id)
+            journal.write(previous.learn(examples).to_json(), batch_id)
 
     outcomes = first_deliveries(_outcomes(feed), "update_id")
     drain(feed.sparkSession, outcomes.writeStream.foreachBatch(unless_stored(journal, learn)), output)
-    return stored()
+    return learner(journal.last())
 
 
 def _outcomes(updates: DataFrame) -> DataFrame:

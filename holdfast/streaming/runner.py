@@ -1,6 +1,7 @@
-"""What all streaming jobs share: running to the end of the backlog, dropping redeliveries, and an upsert sink."""
+"""What all streaming jobs share: running to the end of the backlog, dropping redeliveries, and merging sinks."""
 
 from collections.abc import Callable, Container, Iterator, Sequence
+from itertools import count, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from holdfast.batches import HELD_BACK_BYTES, gather
 from holdfast.operators.reshape import union_all
 from holdfast.operators.upsert import newest_per_key
-from holdfast.session import default_settings, is_local
+from holdfast.session import default_settings
 from holdfast.sources.versioned import VersionedTable
 
 # State is never expired, because an update may be redelivered after any time. So it is kept on disk, not on the heap.
@@ -26,9 +27,7 @@ BatchHandler = Callable[[DataFrame, int], object]
 
 def drain(spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
     """Process everything that has arrived, in as many micro-batches as it takes, and stop."""
-    # Every shuffle partition has its own state store, and Spark's default of 200 is meant for a cluster.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, _STATE_SETTINGS | (one_per_core if is_local(spark) else {})):
+    with default_settings(spark, _STATE_SETTINGS):
         query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -63,8 +62,8 @@ def first_deliveries(stream: DataFrame, row_id: str) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([row_id])
 
 
-class UpsertTable:
-    """A table with one row per key, which micro-batches revise; the row with the greatest `version` columns counts.
+class MergingTable:
+    """A table that micro-batches add to, and that `merge` reduces to one row per key.
 
     A batch stores only the keys that it touches, so its cost does not grow with the table. Every `compact_every`
     batches those changes are folded into a snapshot, which bounds what a reader has to merge. Replaying a batch
@@ -72,26 +71,35 @@ class UpsertTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], version: Sequence[str], compact_every: int = 32
+        self, spark: SparkSession, folder: str, merge: Callable[[DataFrame], DataFrame], compact_every: int = 32
     ):
-        self.keys, self.version, self.compact_every = keys, version, compact_every
+        self.merge, self.compact_every = merge, compact_every
         self._changes = VersionedTable(spark, f"{folder}/changes")
         self._snapshots = VersionedTable(spark, f"{folder}/snapshots")
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        self._changes.write(newest_per_key(batch, self.keys, self.version), batch_id)
+        """Store a batch. Ids count up from 0 without gaps, as those of a stream do."""
+        self._changes.write(self.merge(batch), batch_id)
         if (batch_id + 1) % self.compact_every == 0:
             self._snapshots.write(self.read(), batch_id)
 
     def exists(self) -> bool:
-        return bool(self._changes.versions())
+        return 0 in self._changes or bool(self._snapshots.versions())
 
     def read(self) -> DataFrame:
         folded = self._snapshots.versions()[-1:]
-        recent = [version for version in self._changes.versions() if not folded or version > folded[0]]
+        recent = list(takewhile(self._changes.__contains__, count(folded[0] + 1 if folded else 0)))
         if not folded and len(recent) <= 1:
             return self._changes.read(recent)
         if not recent:
             return self._snapshots.read(folded)
-        pieces = [self._changes.read(recent), *([self._snapshots.read(folded)] if folded else [])]
-        return newest_per_key(union_all(pieces), self.keys, self.version)
+        return self.merge(union_all([self._changes.read(recent), *([self._snapshots.read(folded)] if folded else [])]))
+
+
+class UpsertTable(MergingTable):
+    """A merging table in which each key's row with the greatest `version` columns counts."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], version: Sequence[str], compact_every: int = 32
+    ):
+        super().__init__(spark, folder, lambda rows: newest_per_key(rows, keys, version), compact_every)

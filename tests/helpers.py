@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.sources.schemas import TABLES
 
-_SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "DOUBLE[]": "array<double>"}
+_SPARK_TYPES = {
+    "INTEGER": "int",
+    "VARCHAR": "string",
+    "BIGINT[]": "array<bigint>",
+    "DOUBLE[]": "array<double>",
+    "VARCHAR[]": "array<string>",
+}
 
 
 @cache
@@ -47,6 +53,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """Run a plan that was made without adaptive execution, and return each shuffle's row count, largest first."""
+    result.collect()
+    pending, counts = [result._jdf.queryExecution().executedPlan()], []
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return sorted(counts, reverse=True)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -10,7 +10,7 @@ from holdfast.operators.csv_lines import infer_types, parse_leniently, parse_str
 from holdfast.operators.profile import schema_report
 from holdfast.sources.csv_files import csv_scan, read_lines
 from holdfast.sources.schemas import PASSENGERS
-from holdfast.sources.tables import conform, local_table
+from holdfast.sources.tables import conform, local_table, unreadable_values
 from tests.awkward_tables import ODD_FIELDS
 from tests.helpers import assert_same_rows, rows_of, session_settings
 
@@ -116,6 +116,14 @@ def test_conform_ignores_case_and_turns_unreadable_numbers_into_null(spark):
         conform(raw, PASSENGERS, ["age", "fare"])
 
 
+@pytest.mark.parametrize("data_type", ["string", "double"])
+def test_conform_keeps_whole_numbers_however_they_are_written(spark, data_type):
+    texts = local_table(spark, [(text,) for text in ("3.0", "2", "1e1", "3.5", "NaN", "1e30", None)], "pclass string")
+    raw = texts.selectExpr(f"CAST(pclass AS {data_type}) AS pclass")
+    assert [row.pclass for row in conform(raw, PASSENGERS, ["pclass"]).collect()] == [3, 2, 10, None, None, None, None]
+    assert unreadable_values(raw, PASSENGERS, ["pclass"]) == {"pclass": 3}
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_path):
     sizes = {"large.csv": 3000, "small.csv": 2}
     for name, size in sizes.items():

@@ -51,7 +51,8 @@ def lookup_join(
     """Join to a table that has one row per key; `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
 
     The lookup is measured first. If it is small it is broadcast and `rows` stay where they are; if not, both sides
-    are shuffled, with heavy keys and null keys spread out.
+    are shuffled. Rows with heavy keys, and then also those with null keys, stay out of that shuffle: the few lookup
+    rows that they need are broadcast to them.
     """
     keys = list(keys)
     if _size_in_bytes(lookup) <= broadcast_bytes:
@@ -59,8 +60,11 @@ def lookup_join(
     heavy = _heavy_keys([rows], keys, rows_per_task)
     if heavy is None:
         return rows.join(lookup.hint("merge"), keys, how)
-    salted_lookup = _salt(lookup, 1, heavy, keys).hint("merge")
-    return _salt(rows, 0, heavy, keys).join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
+    marked = rows.join(F.broadcast(heavy.select("_heavy")), _is_heavy(keys), "left")
+    is_ordinary = f"_heavy IS NULL AND {has_keys(keys)}"
+    shuffled = marked.where(is_ordinary).drop("_heavy").join(lookup.hint("merge"), keys, how)
+    few = F.broadcast(lookup.join(F.broadcast(heavy), _is_heavy(keys), "left_semi"))
+    return shuffled.union(marked.where(f"NOT ({is_ordinary})").drop("_heavy").join(few, keys, how))
 
 
 def has_keys(keys: Sequence[str]) -> str:
@@ -109,14 +113,13 @@ def _salt(table: DataFrame, side: int, heavy: DataFrame, keys: list[str]) -> Dat
     columns = list(map(quote, table.columns))
     # Rows are dealt in order of a fingerprint, not of arrival, so a retried task deals them as its first attempt did.
     fingerprint = f"xxhash64({', '.join(f'{column} IS NULL, {column}' for column in columns)})"
-    ordered = table.sortWithinPartitions(F.expr(fingerprint))
+    ordered = table.join(F.broadcast(heavy), _is_heavy(keys)).sortWithinPartitions(F.expr(fingerprint))
     numbered = ordered.withColumn("_turn", F.monotonically_increasing_id())
-    salts = f"""CASE WHEN _pieces IS NULL THEN array(0L)
-                     WHEN _pieces = 0 THEN NULL
+    salts = f"""CASE WHEN _pieces = 0 THEN NULL
                      WHEN _side = {side} THEN array(pmod(xxhash64(_turn), _pieces))
                      ELSE sequence(0L, _pieces - 1) END"""
-    marked = numbered.join(F.broadcast(heavy), _is_heavy(keys), "left")
-    return marked.selectExpr(*columns, f"explode({salts}) AS _salt")
+    ordinary = table.join(F.broadcast(heavy), _is_heavy(keys), "left_anti").selectExpr(*columns, "0L AS _salt")
+    return ordinary.union(numbered.selectExpr(*columns, f"explode({salts}) AS _salt"))
 
 
 def _is_heavy(keys: list[str]) -> Column:

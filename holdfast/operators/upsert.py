@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from holdfast.functions.sql import quote
 from holdfast.operators.joins import has_keys, lookup_join
 from holdfast.operators.prepare import select_columns
+from holdfast.sources.storage import checkpoint
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -28,7 +29,7 @@ def upsert(table: DataFrame, updates: DataFrame, keys: Sequence[str], version: S
     """
     columns = [*(column for column in table.columns if column not in version), *version]
     contenders = select_columns(updates, columns).where(has_keys(keys))
-    updated_keys = select_columns(contenders, keys).distinct()
+    updated_keys = checkpoint(select_columns(contenders, keys).distinct())
     if version[-1] in table.columns:
         contenders = contenders.unionByName(table.where(f"{quote(version[-1])} IS NOT NULL"))
         table = table.where(f"{quote(version[-1])} IS NULL")

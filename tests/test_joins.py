@@ -1,5 +1,6 @@
 """Joins and upserts give the plain results, and stay balanced under a hot key."""
 
+import re
 from datetime import UTC, datetime
 from itertools import permutations
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.operators.joins import join_on_key, lookup_join
 from holdfast.operators.upsert import upsert
 from holdfast.sources.tables import local_table
-from tests.helpers import plan_of, rows_of, session_settings
+from tests.helpers import plan_of, rows_of, session_settings, shuffled_rows
 
 
 @pytest.fixture
@@ -61,6 +62,19 @@ def test_lookup_is_broadcast_only_while_it_is_small(spark, fixed_shuffles, skewe
     assert largest_share(large) < 0.3
 
 
+def test_only_heavy_rows_are_sorted_before_the_shuffle(spark, fixed_shuffles, skewed):
+    plan = plan_of(join_on_key([skewed, spark.range(10).selectExpr("id AS key")], ["key"], rows_per_task=200))
+    below_each_sort = re.findall(r"Sort \[xxhash64.*?BroadcastHashJoin .*?, (\w+), BuildRight", plan, re.DOTALL)
+    assert below_each_sort == ["Inner", "Inner"]
+
+
+def test_heavy_and_null_keys_stay_out_of_a_lookup_shuffle(spark, fixed_shuffles, skewed):
+    lookup = spark.range(5, 100).selectExpr("id AS key")
+    result = lookup_join(skewed, lookup, ["key"], "left_anti", broadcast_bytes=0, rows_per_task=200)
+    assert "Sort [xxhash64" not in plan_of(result)
+    assert shuffled_rows(result) == [4000 - 1, 95]
+
+
 def test_upsert_does_not_depend_on_order_instalments_or_redelivery(spark):
     early, late = datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 2, 1, tzinfo=UTC)
     table = local_table(spark, [(1, "old"), (1, "old"), (2, "old"), (2, "old"), (None, "old")], "key int, value string")

@@ -1,6 +1,5 @@
 """Training examples, packed into matrices and cached on the executors for repeated passes."""
 
-import gc
 import math
 import pickle
 from collections.abc import Callable, Collection, Hashable, Iterable, Iterator, Mapping, Sequence
@@ -11,9 +10,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, TaskContext
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.batches import HELD_BACK_BYTES, gather
 from holdfast.functions.sql import array, literal, one_of, quote
@@ -29,7 +26,6 @@ FAN_IN = 64
 _VALUES_PER_BLOCK = 1 << 17
 _VALUES_PER_TASK = 1 << 22
 _PACKING_BYTES = 16 << 20
-_OBJECTS_WORTH_FREEZING = 20_000
 _PARTIALS = "slot int, sums binary"
 _MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
@@ -51,9 +47,9 @@ class Examples:
         self.terms = tuple(features)
         values = array(f"coalesce(double({expression}), double('nan'))" for expression in [*expressions, "label"])
         # One array crosses to Python twice as fast as the same values in separate columns.
-        self._rows = rows.selectExpr(f"{quote(part) if part else literal(ALL)} AS part", f"{values} AS values")
-        part_type = self._rows.schema["part"].dataType.simpleString()
-        blocks = self._rows.mapInArrow(_pack, f"part {part_type}, n_rows bigint, matrix binary")
+        rows = rows.selectExpr(f"{quote(part) if part else literal(ALL)} AS part", f"{values} AS values")
+        part_type = rows.schema["part"].dataType.simpleString()
+        blocks = rows.mapInArrow(_pack, f"part {part_type}, n_rows bigint, matrix binary")
         with default_settings(rows.sparkSession, _MERGE_SMALL_PARTITIONS):
             self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._n_tasks = self._n_partitions = self._blocks.rdd.getNumPartitions()
@@ -80,12 +76,6 @@ class Examples:
             n_partials = math.ceil(n_partials / FAN_IN)
         return _add_partials((row.sums for row in sorted(partials.collect())), kind)
 
-    def as_vectors(self, parts: Collection | None = None) -> DataFrame:
-        """The examples as `label` and `features`, for the estimators of `pyspark.ml`."""
-        rows = self._rows if parts is None else self._rows.where(one_of("part", parts))
-        features = array_to_vector(F.slice("values", 1, len(self.terms)))
-        return rows.select(F.element_at("values", -1).alias("label"), features.alias("features"))
-
     def moments(self, parts: Collection | None = None) -> Moments:
         """The moments of the given parts together, or of all rows. Only the first call makes a pass."""
         known = self.moments_by_part
@@ -95,8 +85,8 @@ class Examples:
     @cached_property
     def moments_by_part(self) -> dict[Any, Moments]:
         moments = self.total(lambda part, features, labels: [(part, Moments.of(features, labels))], kind=Moments)
-        if not all(np.isfinite(own.products).all() for own in moments.values()):
-            raise ValueError("Features and labels must be finite, and small enough to be squared")
+        if not all(np.isfinite([own.low, own.high]).all() for own in moments.values()):
+            raise ValueError("Features and labels must be finite")
         # Now that the size is known, later passes can do without tasks that would have next to nothing to read.
         n_values = sum(own.n_rows * len(own.mean) for own in moments.values())
         cores = self._blocks.sparkSession.sparkContext.defaultParallelism
@@ -137,21 +127,11 @@ def _pass_over_blocks(kernel: Kernel, n_features: int) -> Callable:
                 yield from kernel(part, matrix[:-1], matrix[-1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _freeze_imports()
         yield _partial(TaskContext.get().partitionId(), _add_by_key(results(batches)))
 
     return run
 
 
-def _freeze_imports() -> None:
-    """Once per worker, exempt the loaded modules from the full garbage collection that PySpark runs after each task.
-
-    Scanning them takes longer than a pass over a small partition.
-    """
-    if len(gc.get_objects()) > _OBJECTS_WORTH_FREEZING:
-        gc.freeze()
-
-
 def _merge_partials(group: pa.Table, kind: type | None) -> pa.Table:
     sums = _add_partials(group.sort_by("slot")["sums"].to_pylist(), kind)
     return pa.Table.from_batches([_partial(group["parent"][0].as_py(), sums)])

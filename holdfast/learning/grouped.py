@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +12,8 @@ from holdfast.learning import newton
 from holdfast.learning.examples import Examples
 from holdfast.learning.log_loss import pointwise
 from holdfast.learning.logistic import MAX_ITER, TOLERANCE, Candidate, Penalty, fit_logistic, log_odds
-from holdfast.learning.moments import Scaling
+from holdfast.learning.moments import Scaling, unit_of
 from holdfast.operators.joins import has_keys, lookup_join
-from holdfast.operators.prepare import filter_in
 from holdfast.operators.reshape import aggregate, union_all
 from holdfast.sources.storage import checkpoint
 from holdfast.sources.tables import local_table
@@ -23,7 +21,6 @@ from holdfast.sources.tables import local_table
 BUNDLE_ROWS = 250_000
 
 _BUNDLES_PER_TASK = 16
-_LARGE_GROUPS_AT_ONCE = 5000
 
 
 def fit_per_group(
@@ -35,7 +32,8 @@ def fit_per_group(
 
     Groups of up to `bundle_rows` rows are hashed into bundles of about that size, and one task fits all models of a
     bundle together. A larger group is never brought together: its rows stay where they are and are fitted by
-    distributed passes. Both ways minimise the same objective over all of a group's rows.
+    distributed passes, which return one set of sums for every `bundle_rows` rows at most. Both ways minimise the same
+    objective over all of a group's rows.
     """
     spark = rows.sparkSession
     numbers = (f"double({name}) AS {name}" for name in map(quote, [*measures, "label"]))
@@ -44,15 +42,13 @@ def fit_per_group(
     counts = f"{quote(key)} {rows.dtypes[0][1]}, n_rows bigint, n_positive bigint"
     schema = f"{counts}, intercept double, {weights}, objective double"
 
-    sizes = aggregate(rows, [key], _rows="count(1)", _is_large=f"count(1) > {bundle_rows:d}")
+    sizes = checkpoint(aggregate(rows, [key], _rows="count(1)", _is_large=f"count(1) > {bundle_rows:d}"))
     ((n_large, n_small_rows),) = sizes.selectExpr("count_if(_is_large)", "sum(IF(_is_large, 0, _rows))").collect()
     small, models = rows, []
     if n_large:
-        large_keys = checkpoint(sizes.where("_is_large").select(quote(key)))
-        small = lookup_join(rows, large_keys, [key], "left_anti")
-        for keys in batched((row[0] for row in large_keys.toLocalIterator()), _LARGE_GROUPS_AT_ONCE):
-            fitted = _fit_in_place(filter_in(rows, key, keys), key, measures, penalty)
-            models.append(checkpoint(local_table(spark, fitted, schema)))
+        large_keys = sizes.where("_is_large").select(quote(key))
+        small, large = (lookup_join(rows, large_keys, [key], how) for how in ("left_anti", "left_semi"))
+        models.append(local_table(spark, _fit_in_place(large, key, measures, penalty), schema))
 
     bundles = _in_bundles(small, key, (n_small_rows or 0) // bundle_rows + 1)
     models.append(bundles.applyInArrow(lambda bundle: _fit_bundle(bundle, key, measures, penalty), schema))
@@ -115,11 +111,14 @@ def _fit_bundle(bundle: pa.Table, key: str, measures: Sequence[str], penalty: Pe
 def _standardise_stretches(features: np.ndarray, sizes: np.ndarray) -> tuple[Scaling, np.ndarray]:
     """Each group's own scaling, and the design matrix that results."""
     starts = sizes.cumsum() - sizes
-    mean = _stretch_means(features, sizes)
-    centred = features - np.repeat(mean, sizes, axis=1)
-    varies = np.minimum.reduceat(features, starts, axis=1) < np.maximum.reduceat(features, starts, axis=1)
-    scaling = Scaling(mean.T, (varies * np.sqrt(_stretch_means(centred**2, sizes) * sizes / (sizes - 1))).T)
-    return scaling, np.vstack([np.ones(sizes.sum()), centred * np.repeat(scaling.factor.T, sizes, axis=1)])
+    low, high = np.minimum.reduceat(features, starts, axis=1), np.maximum.reduceat(features, starts, axis=1)
+    unit = unit_of(low, high)
+    values = features / np.repeat(unit, sizes, axis=1)
+    mean = _stretch_means(values, sizes)
+    centred = values - np.repeat(mean, sizes, axis=1)
+    deviation = (low < high) * np.sqrt(_stretch_means(centred**2, sizes) * sizes / (sizes - 1))
+    design = np.vstack([np.ones(sizes.sum()), centred * np.repeat(Scaling(mean, deviation).factor, sizes, axis=1)])
+    return Scaling((mean * unit).T, (deviation * unit).T), design
 
 
 def _stretch_means(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:

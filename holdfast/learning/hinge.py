@@ -6,6 +6,7 @@ returns, for each point probed, the sums over all examples plus a fixed number o
 exact sums at any weights within their reach, and a good forecast beyond it.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -57,16 +58,18 @@ class _Probe:
 class Hinge:
     """The hinge loss of a set of examples under a scaling, known exactly around every point probed so far."""
 
-    def __init__(self, examples: Examples, scaling: Scaling):
-        self._examples, self._scaling = examples, scaling
-        moments = examples.moments()
+    def __init__(self, examples: Examples, scaling: Scaling, parts: Collection | None = None):
+        self._examples, self._scaling, self._parts = examples, scaling, parts
+        moments = examples.moments(parts)
         self._n_rows = moments.n_rows
         # Distances are measured with the features whitened, which makes the reach as wide as their spread allows.
-        offset = moments.mean[:-1] - scaling.mean
-        spread = moments.products[:-1, :-1] / max(moments.n_rows, 1) + np.outer(offset, offset)
-        spread *= np.outer(scaling.factor, scaling.factor)
-        self._metric = np.linalg.cholesky(spread + np.diag(np.where(spread.diagonal() > 0, spread.diagonal() / 1e6, 1)))
-        self._whiten = np.linalg.inv(self._metric)
+        offset = (moments.scaling.mean - scaling.mean) * scaling.factor
+        deviation = moments.scaling.deviation * scaling.factor
+        size = np.where((offset != 0) | (deviation != 0), np.hypot(offset, deviation), 1)
+        offset, deviation = offset / size, deviation / size
+        spread = moments.correlation * np.outer(deviation, deviation) + np.outer(offset, offset)
+        root = np.linalg.cholesky(spread + np.diag(np.where(spread.diagonal() > 0, spread.diagonal() / 1e6, 1)))
+        self._metric, self._whiten = size[:, None] * root, np.linalg.inv(root) / size
         self._points, self._reaches, self._probes = np.empty((0, len(offset))), np.empty(0), []
 
     def probe(self, points: np.ndarray) -> None:
@@ -82,7 +85,7 @@ class Hinge:
                 distances = own @ normalised
                 yield index, _Probe.keeping_nearest(counted @ (distances > 0).astype(float), counted, distances)
 
-        for index, probe in self._examples.total(kernel, kind=_Probe).items():
+        for index, probe in self._examples.total(kernel, self._parts, kind=_Probe).items():
             self._points = np.vstack([self._points, points[index]])
             self._reaches = np.append(self._reaches, probe.reach)
             self._probes.append(probe)

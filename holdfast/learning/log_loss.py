@@ -1,6 +1,7 @@
 """What a task computes for logistic models: the log loss of a block of examples, and its derivatives."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -28,37 +29,74 @@ def pointwise(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.n
     return loss, slope * against, curve
 
 
+class SparseDesign(NamedTuple):
+    """Indicator terms. `places` has a row per code column with each example's term, or `len(values)` for none, and
+    `values` has what each term is worth where it is set."""
+
+    places: np.ndarray
+    values: np.ndarray
+
+
 @dataclass(frozen=True)
 class LossSums:
-    """For each of several points the summed loss, gradient and second derivative; for each run of them a Hessian."""
+    """For each of several points the summed loss, gradient and second derivative; for each run of them a Hessian.
+
+    Hessians have rows for the dense terms only. Among the sparse terms, `diagonals` stands in for the rest: it is exact
+    where an example has one of them, and an upper bound where it has several.
+    """
 
     loss: np.ndarray
     gradient: np.ndarray
     curve: np.ndarray
     hessians: np.ndarray
+    diagonals: np.ndarray
 
     @classmethod
-    def of(cls, points: np.ndarray, design: np.ndarray, labels: np.ndarray) -> "LossSums":
-        against = design * (1 - 2 * labels)
-        runs = _runs(len(points))
+    def of(cls, points: np.ndarray, design: np.ndarray, labels: np.ndarray, sparse: SparseDesign | None = None):
+        places, values = sparse or (np.empty((0, len(labels)), int), np.empty(0))
+        signs, n_dense, runs = 1 - 2 * labels, len(design), _runs(len(points))
+        against = design * signs
         averaging = np.equal.outer(np.unique(runs), runs) / np.bincount(runs)[:, None]
+        loss, curve, gradient = np.zeros(len(points)), np.zeros(len(points)), np.zeros(points.shape)
+        hessians = np.zeros((len(averaging), n_dense, points.shape[1]))
+        diagonals = np.zeros((len(averaging), len(values)))
         chunk = max(_MARGINS_PER_CHUNK // len(points), 256)
-        total = cls(0.0, 0.0, 0.0, 0.0)
         for start in range(0, len(labels), chunk):
-            x = against[:, start : start + chunk]
-            loss, slope, curve = softplus(points @ x)
-            hessians = np.array([(x * weights) @ x.T for weights in averaging @ curve])
-            total += cls(loss.sum(axis=1), slope @ x.T, curve.sum(axis=1), hessians)
-        return total
+            x, sign, at = (array[..., start : start + chunk] for array in (against, signs, places))
+            hits = [_hits(own, len(values)) for own in at]
+            margins = points[:, :n_dense] @ x
+            for own, (members, _, _) in zip(at, hits):
+                margins[:, members] += points[:, n_dense + own[members]] * (values[own[members]] * sign[members])
+            losses, slopes, curves = softplus(margins)
+            shared = averaging @ curves
+            loss += losses.sum(axis=1)
+            curve += curves.sum(axis=1)
+            gradient[:, :n_dense] += slopes @ x.T
+            hessians[:, :, :n_dense] += [(x * weights) @ x.T for weights in shared]
+            for members, terms, firsts in hits:
+                weights, n_set = shared[:, members], (at[:, members] < len(values)).sum(axis=0)
+                crossed = weights[:, None] * (x[:, members] * sign[members])
+                pulled = slopes[:, members] * sign[members]
+                gradient[:, n_dense + terms] += np.add.reduceat(pulled, firsts, axis=-1) * values[terms]
+                hessians[:, :, n_dense + terms] += np.add.reduceat(crossed, firsts, axis=-1) * values[terms]
+                diagonals[:, terms] += np.add.reduceat(weights * n_set, firsts, axis=-1) * values[terms] ** 2
+        return cls(loss, gradient, curve, hessians, diagonals)
 
     def __add__(self, other: "LossSums") -> "LossSums":
         return LossSums(*(mine + theirs for mine, theirs in zip(vars(self).values(), vars(other).values())))
 
     def packed(self) -> np.ndarray:
         """The derivatives for `newton`, with each run's Hessian scaled to each point's own overall curvature."""
-        shared = self.hessians[_runs(len(self.loss))]
-        scale = np.divide(self.curve, shared[:, 0, 0], out=np.ones_like(self.curve), where=shared[:, 0, 0] > 0)
-        return newton.pack(self.loss, self.gradient, shared * scale[:, None, None])
+        runs = _runs(len(self.loss))
+        usual = self.hessians[runs, 0, 0]
+        scale = np.divide(self.curve, usual, out=np.ones_like(self.curve), where=usual > 0)[:, None]
+        return newton.pack(self.loss, self.gradient, self.hessians[runs] * scale[:, None], self.diagonals[runs] * scale)
+
+
+def _hits(places: np.ndarray, n_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The examples that have a term, ordered by it, with the distinct terms and where each one's examples begin."""
+    members = np.argsort(places, kind="stable")[: np.count_nonzero(places < n_terms)]
+    return members, *np.unique(places[members], return_index=True)
 
 
 def _runs(n_points: int) -> np.ndarray:

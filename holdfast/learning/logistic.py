@@ -8,31 +8,30 @@ where w is a feature's weight and sd its sample deviation over the rows fitted.
 constant feature gets the weight 0.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import batched
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorSlicer
 
 from holdfast.learning import newton
 from holdfast.learning.examples import Examples
-from holdfast.learning.log_loss import LossSums
+from holdfast.learning.indicators import Indicators
+from holdfast.learning.log_loss import LossSums, SparseDesign
 from holdfast.learning.model import LinearModel
-from holdfast.learning.moments import Moments
+from holdfast.learning.moments import Moments, Scaling
 
 MAX_ITER = 100
 TOLERANCE = 1e-7
 
-# A second-order pass costs the square of the number of features. Wider models go to `pyspark.ml`, one at a time.
-MAX_SHARED_FEATURES = 256
+# Bounds the memory of a step. More models than fit in it are trained in several groups.
+_HESSIAN_ENTRIES_PER_PASS = 1 << 24
+# An L1 charge that no gradient reaches, so it holds a weight at zero.
+_BARRED = 1e12
 
-# Bounds what one task returns. More models than fit in it are trained in several groups.
-_HESSIAN_ENTRIES_PER_PASS = 1 << 20
-# No gradient of a standardised feature exceeds 1, so this L1 charge holds a weight at zero.
-_BARRED = 2.0
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True, order=True)
@@ -62,13 +61,25 @@ class Candidate:
 
 
 def fit_logistic(
-    examples: Examples, candidates: Sequence[Candidate], max_iter: int = MAX_ITER, tol: float = TOLERANCE
+    examples: Examples,
+    candidates: Sequence[Candidate],
+    max_iter: int = MAX_ITER,
+    tol: float = TOLERANCE,
+    indicators: Indicators | None = None,
 ) -> list[LinearModel]:
-    """Fit all candidates to within the share `tol` of their minimum, with weights in the features' original units."""
-    if len(examples.terms) > MAX_SHARED_FEATURES:
-        return [_fit_wide(examples, candidate, max_iter) for candidate in candidates]
-    per_pass = _HESSIAN_ENTRIES_PER_PASS // (len(examples.terms) + 1) ** 2
-    return [model for group in batched(candidates, per_pass) for model in _fit_together(examples, group, max_iter, tol)]
+    """Fit all candidates to within the share `tol` of their minimum, with weights in the features' original units.
+
+    The `indicators` take the place of the features that they are read from. Both a pass and a step cost time linear in
+    their number.
+    """
+    indicators = indicators or Indicators(examples, {})
+    n_dense = len(examples.terms) + 1
+    per_pass = max(_HESSIAN_ENTRIES_PER_PASS // (n_dense * (n_dense + indicators.size)), 1)
+    groups = batched(candidates, per_pass)
+    models = [model for group in groups for model in _fit_together(examples, indicators, group, max_iter, tol)]
+    if unfinished := sum(not model.converged for model in models):
+        log.warning("%d of %d logistic models did not converge in %d iterations", unfinished, len(models), max_iter)
+    return models
 
 
 def log_odds(share: np.ndarray | float) -> np.ndarray:
@@ -77,45 +88,71 @@ def log_odds(share: np.ndarray | float) -> np.ndarray:
     return np.log(share / (1 - share))
 
 
-def _fit_together(examples: Examples, candidates: Sequence[Candidate], max_iter: int, tol: float) -> list[LinearModel]:
-    moments = {parts: examples.moments(parts) for parts in {candidate.parts for candidate in candidates}}
-    scalings = {parts: own.scaling for parts, own in moments.items()}
+def _fit_together(
+    examples: Examples, indicators: Indicators, candidates: Sequence[Candidate], max_iter: int, tol: float
+) -> list[LinearModel]:
+    cohorts = {c.parts: tuple(examples.moments_by_part) if c.parts is None else c.parts for c in candidates}
+    moments = {cohort: examples.moments(parts) for cohort, parts in cohorts.items()}
+    scalings = {cohort: own.scaling for cohort, own in moments.items()}
+    worth = {cohort: _indicator_values(indicators.counts(parts), moments[cohort]) for cohort, parts in cohorts.items()}
+    terms, n_dense = [*examples.terms, *indicators.terms], len(examples.terms) + 1
+    usable = tuple(term for term in terms if term not in indicators.features)
     n_rows = np.array([moments[candidate.parts].n_rows for candidate in candidates])
-    l1, l2 = np.stack([_charges(candidate, examples.terms) for candidate in candidates], axis=1)
+    own_terms = [usable if candidate.terms is None else candidate.terms for candidate in candidates]
+    l1, l2 = np.stack([_charges(c.penalty, set(own), terms) for c, own in zip(candidates, own_terms)], axis=1)
 
     def derivatives(points: np.ndarray, models: np.ndarray) -> np.ndarray:
-        cohorts = defaultdict(list)
+        members, work = defaultdict(list), defaultdict(list)
         for row, model in enumerate(models):
-            cohorts[candidates[model].parts].append(row)
-        work = defaultdict(list)
-        for parts, members in cohorts.items():
-            for part in examples.moments_by_part if parts is None else parts:
-                work[part].append((parts, scalings[parts], points[members]))
+            members[candidates[model].parts].append(row)
+        for cohort, rows in members.items():
+            task = cohort, scalings[cohort], worth[cohort], points[rows]
+            for part in cohorts[cohort]:
+                work[part].append(task)
 
         def kernel(part, features, labels):
-            for cohort, scaling, own_points in work[part]:
-                yield cohort, LossSums.of(own_points, scaling.design(features), labels)
+            places = indicators.places(features)
+            for cohort, scaling, values, own_points in work[part]:
+                yield cohort, LossSums.of(own_points, scaling.design(features), labels, SparseDesign(places, values))
 
-        sums = np.zeros((len(points), 1 + points.shape[1] + points.shape[1] ** 2))
+        sums = np.zeros((len(points), 1 + points.shape[1] * (1 + n_dense) + indicators.size))
         for cohort, total in examples.total(kernel, list(work), kind=LossSums).items():
-            sums[cohorts[cohort]] = total.packed()
-        return sums / np.maximum(n_rows[models], 1)[:, None]
+            sums[members[cohort]] = total.packed() / moments[cohort].n_rows
+        return sums
 
     origins, gradients, hessians = map(np.array, zip(*(_at_intercept_only(moments[c.parts]) for c in candidates)))
-    start, _ = newton.step(origins, gradients, hessians, l1, l2)
-    minimum = newton.minimise(derivatives, start, l1, l2, max_iter, tol)
-    models = []
-    for candidate, size, point, objective, n_iterations in zip(candidates, n_rows.tolist(), *minimum):
-        intercept, weights = scalings[candidate.parts].original_units(point)
-        by_term = dict(zip(examples.terms, weights.tolist()))
-        models.append(_model(candidate, by_term, intercept, max_iter, size, n_iterations, objective))
+    start = np.zeros(l1.shape)
+    start[:, :n_dense], _ = newton.step(origins, gradients, hessians, l1[:, :n_dense], l2[:, :n_dense])
+    minimum = newton.minimise(derivatives, start, l1, l2, max_iter, tol, indicators.size)
+
+    models, settings = [], {"max_iter": max_iter, "tol": tol, "fit_intercept": True, "standardise": True}
+    for candidate, own, size, point, objective, n_iterations, converged in zip(candidates, own_terms, n_rows, *minimum):
+        intercept, weights = scalings[candidate.parts].original_units(point[:n_dense])
+        by_term = dict(zip(terms, [*weights.tolist(), *(point[n_dense:] * worth[candidate.parts] + 0.0).tolist()]))
+        model = LinearModel(
+            kind="logistic",
+            weights={term: by_term[term] for term in own},
+            intercept=float(intercept),
+            threshold=0.5,
+            settings=asdict(candidate.penalty) | settings,
+            n_rows=int(size),
+            n_iterations=int(n_iterations),
+            objective=float(objective) if size else None,
+            converged=bool(converged),
+        )
+        models.append(model)
     return models
 
 
-def _charges(candidate: Candidate, terms: Sequence[str]) -> np.ndarray:
-    l1, l2 = candidate.penalty.charges(len(terms))
-    allowed = [True, *(candidate.terms is None or term in candidate.terms for term in terms)]
-    return np.array([np.where(allowed, l1, _BARRED), l2])
+def _indicator_values(counts: np.ndarray, moments: Moments) -> np.ndarray:
+    """What each indicator is worth once divided by its deviation. It is not centred, which would make it dense."""
+    shares = counts / max(moments.n_rows, 1)
+    return Scaling(shares, np.sqrt(counts * (1 - shares) / max(moments.n_rows - 1, 1))).factor
+
+
+def _charges(penalty: Penalty, allowed: set[str], terms: Sequence[str]) -> np.ndarray:
+    l1, l2 = penalty.charges(len(terms))
+    return np.array([np.where([True, *(term in allowed for term in terms)], l1, _BARRED), l2])
 
 
 def _at_intercept_only(moments: Moments) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,38 +160,6 @@ def _at_intercept_only(moments: Moments) -> tuple[np.ndarray, np.ndarray, np.nda
     size, share = len(moments.mean), moments.positive_share if moments.n_rows else 0.5
     point, gradient, hessian = np.zeros(size), np.zeros(size), np.eye(size)
     point[0] = log_odds(share)
-    gradient[1:] = -moments.products[-1, :-1] / max(moments.n_rows, 1) * moments.scaling.factor
+    gradient[1:] = -moments.label_covariance
     hessian[1:, 1:] = moments.correlation
     return point, gradient, share * (1 - share) * hessian
-
-
-def _fit_wide(examples: Examples, candidate: Candidate, max_iter: int) -> LinearModel:
-    terms = examples.terms if candidate.terms is None else candidate.terms
-    positions = {term: position for position, term in enumerate(examples.terms)}
-    slicer = VectorSlicer(inputCol="features", outputCol="chosen", indices=[positions[term] for term in terms])
-    rows = slicer.transform(examples.as_vectors(candidate.parts)).selectExpr("label", "chosen AS features")
-    penalty = candidate.penalty
-    fitted = LogisticRegression(regParam=penalty.reg, elasticNetParam=penalty.mix, maxIter=max_iter).fit(rows)
-    weights, history = dict(zip(terms, fitted.coefficients.toArray().tolist())), fitted.summary.objectiveHistory
-    return _model(candidate, weights, fitted.intercept, max_iter, rows.count(), len(history) - 1, history[-1])
-
-
-def _model(
-    candidate: Candidate,
-    weights: dict[str, float],
-    intercept: float,
-    max_iter: int,
-    n_rows: int,
-    n_iterations: int,
-    objective: float,
-) -> LinearModel:
-    return LinearModel(
-        kind="logistic",
-        weights=weights if candidate.terms is None else {term: weights[term] for term in candidate.terms},
-        intercept=float(intercept),
-        threshold=0.5,
-        settings={"reg": candidate.penalty.reg, "mix": candidate.penalty.mix, "max_iter": max_iter},
-        n_rows=n_rows,
-        n_iterations=int(n_iterations),
-        objective=float(objective) if n_rows else None,
-    )

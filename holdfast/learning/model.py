@@ -6,12 +6,14 @@ from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.linear import predicted_class, sigmoid, weighted_sum
 from holdfast.functions.sql import literal, quote
 from holdfast.learning.examples import Examples
+from holdfast.learning.indicators import Indicators
 from holdfast.learning.moments import Scaling
+from holdfast.sources.tables import local_table
 
 INTERCEPT = "intercept"
 
@@ -21,8 +23,8 @@ class LinearModel:
     """Weights by term, with the threshold that a score must exceed to predict 1.
 
     The score is a probability for kind 'logistic' and the margin for any other kind. If the weights apply to
-    standardised features, `standardised_by` has each term's mean and deviation. `settings`, `n_rows`, `n_iterations`
-    and `objective` record how the model was fitted.
+    standardised features, `standardised_by` has each term's mean and deviation. The other fields record how the model
+    was fitted; `converged` is false if the trainer ran out of iterations before its stopping rule held.
     """
 
     kind: str
@@ -34,6 +36,7 @@ class LinearModel:
     n_rows: int = 0
     n_iterations: int = 0
     objective: float | None = None
+    converged: bool = True
 
     def terms(self) -> list[tuple[str, float]]:
         """Each term with its weight, followed by the intercept."""
@@ -58,14 +61,22 @@ class LinearModel:
             "threshold": self.threshold,
         }
 
-    def score(self, rows: DataFrame, features: Mapping[str, str] | None = None, where: str = "TRUE") -> DataFrame:
+    def score(
+        self,
+        rows: DataFrame,
+        features: Mapping[str, str] | None = None,
+        where: str = "TRUE",
+        offsets: Sequence[str] = (),
+    ) -> DataFrame:
         """Add `margin`, `probability` and `prediction`, all null outside the rows that meet `where`.
 
-        Terms are read from the columns of the same name, unless `features` gives their expressions.
+        Terms are read from the columns of the same name, unless `features` gives their expressions. Terms that it
+        leaves out must be in the `offsets`, which are expressions added to the margin as they are.
         """
         raw = self.in_original_units()
-        terms = ((features[term] if features else quote(term), literal(w)) for term, w in raw.weights.items() if w)
-        margin = f"IF({where}, {weighted_sum(literal(raw.intercept), terms)}, NULL)"
+        features = {term: quote(term) for term in raw.weights} if features is None else features
+        terms = ((value, literal(raw.weights[term])) for term, value in features.items() if raw.weights[term])
+        margin = f"IF({where}, {' + '.join([weighted_sum(literal(raw.intercept), terms), *offsets])}, NULL)"
         probability, score = (sigmoid("margin"), "probability") if self.kind == "logistic" else ("NULL", "margin")
         return (
             rows.selectExpr("*", f"{margin} AS margin")
@@ -82,6 +93,14 @@ class LinearModel:
             return float(np.log(self.threshold) - np.log(1 - self.threshold))
 
 
+def scorecard_table(spark: SparkSession, models: Sequence[LinearModel]) -> DataFrame:
+    """Models over the same measures as a table that `Scorecards.load` reads, numbered from 1."""
+    raw = [model.in_original_units() for model in models]
+    rules = [(number, m.kind, m.intercept, m.threshold, *m.weights.values()) for number, m in enumerate(raw, start=1)]
+    weights = ", ".join(f"{quote('w_' + term)} double" for term in raw[0].weights)
+    return local_table(spark, rules, f"model_id bigint, kind string, intercept double, threshold double, {weights}")
+
+
 class Confusion(NamedTuple):
     """Rows by predicted and true class. A ratio is None when there is nothing to divide by."""
 
@@ -114,17 +133,22 @@ class Confusion(NamedTuple):
 
 
 def evaluate(
-    examples: Examples, models: Sequence[LinearModel], parts: Collection | None = None
+    examples: Examples,
+    models: Sequence[LinearModel],
+    parts: Collection | None = None,
+    indicators: Indicators | None = None,
 ) -> Mapping[Any, list[Confusion]]:
     """Test every model on every part in one pass. The result maps a part to one `Confusion` per model."""
-    models = [model.in_original_units() for model in models]
-    weights = np.array([[model.weights.get(term, 0.0) for term in examples.terms] for model in models])
-    weights = weights.reshape(len(models), len(examples.terms))
+    models, indicators = [model.in_original_units() for model in models], indicators or Indicators(examples, {})
+    terms = [*examples.terms, *indicators.terms, None]
+    table = np.array([[model.weights.get(term, 0.0) for term in terms] for model in models]).reshape(-1, len(terms))
+    weights, effects = np.split(table, [len(examples.terms)], axis=1)
     intercepts = np.array([model.intercept for model in models])[:, None]
     thresholds = np.array([model.margin_threshold for model in models])[:, None]
 
     def count(part, features, labels):
-        predicted = weights @ features + intercepts > thresholds
+        margins = sum((effects[:, places] for places in indicators.places(features)), weights @ features + intercepts)
+        predicted = margins > thresholds
         tp, n_pos = (predicted & (labels == 1)).sum(axis=1), int(labels.sum())
         fp = predicted.sum(axis=1) - tp
         yield part, np.column_stack([tp, fp, len(labels) - n_pos - fp, n_pos - tp])

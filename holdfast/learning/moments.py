@@ -1,9 +1,14 @@
 """Mergeable means and covariances, and the feature scaling that follows from them."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 
+from holdfast.functions.sql import literal, quote
+
+_SMALLEST_UNIT = 1e-100
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -20,6 +25,11 @@ class Scaling:
         """Standardise a matrix with one row per feature and one column per example."""
         return (features - self.mean[:, None]) * self.factor[:, None]
 
+    def expressions(self, columns: Iterable[str]) -> list[str]:
+        """The standardised value of each column, in SQL."""
+        scales = zip(columns, self.mean, self.factor)
+        return [f"(({quote(column)} - {literal(mean)}) * {literal(factor)})" for column, mean, factor in scales]
+
     def design(self, features: np.ndarray) -> np.ndarray:
         """The standardised features under a row of ones for the intercept."""
         return np.vstack([np.ones(features.shape[1]), self.standardise(features)])
@@ -30,11 +40,18 @@ class Scaling:
         return point[..., 0] - (weights * self.mean).sum(axis=-1), weights
 
 
+def unit_of(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """A power of two near the greatest magnitude in each range. Values divided by it can be squared and summed."""
+    magnitude = np.where(low <= high, np.maximum(np.abs(low), np.abs(high)), 0)
+    return np.ldexp(0.5, np.frexp(np.maximum(magnitude, _SMALLEST_UNIT))[1])
+
+
 @dataclass(frozen=True)
 class Moments:
     """Count, means, centred cross products and ranges of the features, with the label as one more, last, variable.
 
     Adding two gives the moments of both sets of rows, without the cancellation that raw sums of squares suffer from.
+    The `products` are those of the values divided by their `unit`, so no finite value can overflow them.
     """
 
     n_rows: int
@@ -46,9 +63,12 @@ class Moments:
     @classmethod
     def of(cls, features: np.ndarray, labels: np.ndarray) -> "Moments":
         values = np.vstack([features, labels])
+        low, high = values.min(axis=1), values.max(axis=1)
+        unit = unit_of(low, high)
+        values /= unit[:, None]
         mean = values.mean(axis=1)
-        centred = values - mean[:, None]
-        return cls(len(labels), mean, centred @ centred.T, values.min(axis=1), values.max(axis=1))
+        values -= mean[:, None]
+        return cls(len(labels), mean * unit, values @ values.T, low, high)
 
     @classmethod
     def empty(cls, n_features: int) -> "Moments":
@@ -64,22 +84,16 @@ class Moments:
 
     def __add__(self, other: "Moments") -> "Moments":
         n_rows = self.n_rows + other.n_rows
-        share = other.n_rows / max(n_rows, 1)
-        gap = other.mean - self.mean
-        return Moments(
-            n_rows,
-            self.mean + share * gap,
-            self.products + other.products + self.n_rows * share * np.outer(gap, gap),
-            np.minimum(self.low, other.low),
-            np.maximum(self.high, other.high),
-        )
-
-    def stand_ins(self) -> tuple[np.ndarray, np.ndarray]:
-        """Features and labels of a few examples with these means and this covariance of the features."""
-        size, scaling = len(self.mean) - 1, self.scaling
-        variances, axes = np.linalg.eigh(self.correlation)
-        offsets = scaling.deviation[:, None] * axes * np.sqrt(size * np.maximum(variances, 0))
-        return scaling.mean[:, None] + np.hstack([offsets, -offsets]), np.full(2 * size, self.positive_share)
+        low, high = np.minimum(self.low, other.low), np.maximum(self.high, other.high)
+        share, unit = other.n_rows / max(n_rows, 1), unit_of(low, high)
+        gap = other.mean / unit - self.mean / unit
+        within = sum(side.products * np.outer(side.unit / unit, side.unit / unit) for side in (self, other))
+        between = self.n_rows * share * np.outer(gap, gap)
+        return Moments(n_rows, (self.mean / unit + share * gap) * unit, within + between, low, high)
+
+    @property
+    def unit(self) -> np.ndarray:
+        return unit_of(self.low, self.high)
 
     @property
     def positive_share(self) -> float:
@@ -92,10 +106,15 @@ class Moments:
     @property
     def correlation(self) -> np.ndarray:
         """The mean products of the standardised features."""
-        factor = self.scaling.factor
+        factor = self.scaling.factor * self.unit[:-1]
         return self.products[:-1, :-1] / max(self.n_rows, 1) * np.outer(factor, factor)
 
+    @property
+    def label_covariance(self) -> np.ndarray:
+        """The covariance of each standardised feature with the label."""
+        return self.products[-1, :-1] / max(self.n_rows, 1) * (self.scaling.factor * self.unit[:-1]) * self.unit[-1]
+
     @property
     def scaling(self) -> Scaling:
-        deviation = np.sqrt(self.products.diagonal() / max(self.n_rows - 1, 1))
+        deviation = np.sqrt(self.products.diagonal() / max(self.n_rows - 1, 1)) * self.unit
         return Scaling(self.mean[:-1], np.where(self.low < self.high, deviation, 0.0)[:-1])

@@ -1,6 +1,9 @@
 """The step between two passes: from summed derivatives to the next weights, for many models at once.
 
 This is the proximal Newton method (Lee, Sun and Saunders, 2014). Arrays have one row per model.
+
+The last weights may be sparse: those of indicators, which can be very many. The Hessian then has rows only for the
+dense weights, and among the sparse ones only its diagonal.
 """
 
 from collections.abc import Callable
@@ -12,6 +15,8 @@ import numpy as np
 _DAMPING = 1e-10
 # Perfectly separable data has no minimum, only a loss that tends to 0. Below this loss, progress is judged absolutely.
 _LOSS_FLOOR = 1e-3
+# Sums over many rows are not more exact than this share of their value.
+_ROUNDING = 1e-13
 _MAX_SWEEPS = 200
 
 # Called with the points of the unfinished models and those models' row numbers. Returns what `pack` makes of the mean
@@ -23,58 +28,75 @@ class Minimum(NamedTuple):
     points: np.ndarray
     objectives: np.ndarray
     n_iterations: np.ndarray
+    converged: np.ndarray
 
 
-def pack(loss: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+def pack(loss: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, diagonal: np.ndarray | None = None) -> np.ndarray:
     """One row of derivatives per model, in a form that can be summed over blocks."""
-    return np.column_stack([loss, gradient, hessian.reshape(len(loss), -1)])
+    return np.column_stack([loss, gradient, hessian.reshape(len(loss), -1), *(() if diagonal is None else [diagonal])])
 
 
-def unpack(packed: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return packed[:, 0], packed[:, 1 : size + 1], packed[:, size + 1 :].reshape(-1, size, size)
+def unpack(packed: np.ndarray, size: int, n_sparse: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    loss, gradient, hessian, diagonal = np.split(packed, [1, size + 1, packed.shape[1] - n_sparse], axis=1)
+    return loss[:, 0], gradient, hessian.reshape(len(packed), size - n_sparse, size), diagonal
 
 
 def minimise(
-    derivatives: Derivatives, start: np.ndarray, l1: np.ndarray, l2: np.ndarray, max_iter: int, tol: float
+    derivatives: Derivatives,
+    start: np.ndarray,
+    l1: np.ndarray,
+    l2: np.ndarray,
+    max_iter: int,
+    tol: float,
+    n_sparse: int = 0,
 ) -> Minimum:
     """Minimise loss + sum(l1 * |w| + l2 / 2 * w^2) for each model, calling `derivatives` once per iteration.
 
-    A model is finished once its next step promises to gain less than `tol` of the objective. That last step is taken
-    unchecked, which saves a pass. A step that makes things worse is halved.
+    A model has converged once its next step promises to gain less than `tol` of the objective. That last step is
+    still taken, and checked unless its gain is lost in rounding, so every objective is the value at the point
+    returned. A step that makes things worse is halved.
     """
     points, trials = start.copy(), start.copy()
     objectives = np.full(len(start), np.inf)
     n_iterations = np.zeros(len(start), dtype=int)
-    unfinished = np.ones(len(start), dtype=bool)
-    for _ in range(max_iter):
-        models = np.flatnonzero(unfinished)
-        if not models.size:
-            break
-        n_iterations[models] += 1
-        loss, gradient, hessian = unpack(derivatives(trials[models], models), start.shape[1])
-        reached = loss + _penalty(trials[models], l1[models], l2[models])
+    converged, finished = np.zeros((2, len(start)), dtype=bool)
+    while (models := np.flatnonzero(~finished)).size:
+        loss, *slopes = unpack(derivatives(trials[models], models), start.shape[1], n_sparse)
+        reached = loss + penalty(trials[models], l1[models], l2[models])
         improved = reached <= objectives[models]
         better, worse = models[improved], models[~improved]
         trials[worse] = (points[worse] + trials[worse]) / 2
         points[better], objectives[better] = trials[better], reached[improved]
-        trials[better], gain = step(points[better], gradient[improved], hessian[improved], l1[better], l2[better])
-        settled = gain <= tol * np.maximum(np.abs(objectives[better]), _LOSS_FLOOR)
-        done = better[settled]
-        points[done], objectives[done], unfinished[done] = trials[done], objectives[done] - gain[settled], False
-    return Minimum(points, objectives, n_iterations)
+        n_iterations[models] += ~converged[models]
+        finished[models] = converged[models] | (n_iterations[models] >= max_iter)
+
+        onward = improved & ~finished[models]
+        moving = models[onward]
+        gradient, hessian, diagonal = (part[onward] for part in slopes)
+        trials[moving], gain = step(points[moving], gradient, hessian, l1[moving], l2[moving], diagonal)
+        scale = np.maximum(np.abs(objectives[moving]), _LOSS_FLOOR)
+        converged[moving] = gain <= max(tol, _ROUNDING) * scale
+        arrived = moving[gain <= _ROUNDING * scale]
+        points[arrived], finished[arrived] = trials[arrived], True
+    return Minimum(points, objectives, n_iterations, converged)
 
 
 def step(
-    points: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, l1: np.ndarray, l2: np.ndarray
+    points: np.ndarray,
+    gradient: np.ndarray,
+    hessian: np.ndarray,
+    l1: np.ndarray,
+    l2: np.ndarray,
+    diagonal: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Where the quadratic model of the loss plus the exact penalty is least, and how much lower it is there."""
-    identity = np.eye(points.shape[1])
-    hessian = hessian + _DAMPING * identity
-    slope = gradient - np.einsum("kij,kj->ki", hessian, points)
-    targets = _solve_lasso(hessian + l2[:, :, None] * identity, slope, l1, points)
+    n_dense = hessian.shape[1]
+    sparse = np.empty((len(points), 0)) if diagonal is None else diagonal
+    curvature = _Arrow(hessian[:, :, :n_dense], hessian[:, :, n_dense:], sparse).plus(np.full_like(points, _DAMPING))
+    targets = _solve_lasso(curvature.plus(l2), gradient - curvature.times(points), l1, points)
     move = targets - points
-    change = np.einsum("ki,ki->k", gradient + np.einsum("kij,kj->ki", hessian, move) / 2, move)
-    return targets, _penalty(points, l1, l2) - _penalty(targets, l1, l2) - change
+    change = np.einsum("ki,ki->k", gradient + curvature.times(move) / 2, move)
+    return targets, penalty(points, l1, l2) - penalty(targets, l1, l2) - change
 
 
 def shrink(values: np.ndarray, amount: np.ndarray | float) -> np.ndarray:
@@ -82,31 +104,61 @@ def shrink(values: np.ndarray, amount: np.ndarray | float) -> np.ndarray:
     return values - np.clip(values, -amount, amount)
 
 
-def _penalty(points: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
-    return (l1 * np.abs(points) + l2 / 2 * points**2).sum(axis=1)
+def penalty(points: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
+    return (l1 * np.abs(points) + l2 / 2 * points**2).sum(axis=-1)
+
+
+class _Arrow(NamedTuple):
+    """Symmetric matrices that are full among the dense weights and between the two kinds, and otherwise diagonal."""
+
+    dense: np.ndarray
+    cross: np.ndarray
+    diagonal: np.ndarray
 
+    def plus(self, diagonal: np.ndarray) -> "_Arrow":
+        size = self.dense.shape[1]
+        dense = self.dense + diagonal[:, :size, None] * np.eye(size)
+        return _Arrow(dense, self.cross, self.diagonal + diagonal[:, size:])
 
-def _solve_lasso(curvature: np.ndarray, slope: np.ndarray, l1: np.ndarray, start: np.ndarray) -> np.ndarray:
+    def times(self, vectors: np.ndarray) -> np.ndarray:
+        head, tail = np.split(vectors, [self.dense.shape[1]], axis=1)
+        lower = _times(self.cross.mT, head) + self.diagonal * tail
+        return np.hstack([_times(self.dense, head) + _times(self.cross, tail), lower])
+
+
+def _times(matrices: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return (matrices @ vectors[:, :, None])[:, :, 0]
+
+
+def _solve_lasso(curvature: _Arrow, slope: np.ndarray, l1: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Minimise w.curvature.w / 2 + slope.w + l1.|w|.
 
     A coordinate sweep decides which weights are zero. A linear solve then moves the others together, as far as their
-    signs allow, which correlated features would otherwise take hundreds of sweeps to do.
+    signs allow, which correlated features would otherwise take hundreds of sweeps to do. The sparse weights are
+    eliminated from that solve, so its cost is linear in their number.
     """
-    weights = start.copy()
-    identity = np.eye(start.shape[1])
+    (dense, cross, diagonal), weights = curvature, start.copy()
+    size = dense.shape[1]
+    head, tail = weights[:, :size], weights[:, size:]
     for _ in range(_MAX_SWEEPS):
         before = weights.copy()
-        free = (weights != 0) | (l1 == 0)
-        system = np.where(free[:, :, None] & free[:, None, :], curvature, identity)
-        goal = np.linalg.solve(system, (free * -(slope + l1 * np.sign(weights)))[:, :, None])[:, :, 0]
+        free, wanted = (weights != 0) | (l1 == 0), -(slope + l1 * np.sign(weights))
+        give = free[:, size:] / diagonal
+        reduced = dense - (cross * give[:, None]) @ cross.mT
+        system = np.where(free[:, :size, None] & free[:, None, :size], reduced, np.eye(size))
+        right = free[:, :size] * (wanted[:, :size] - _times(cross, give * wanted[:, size:]))
+        leading = np.linalg.solve(system, right[:, :, None])[:, :, 0]
+        goal = np.hstack([leading, give * (wanted[:, size:] - _times(cross.mT, leading))])
         flips = (l1 > 0) & (goal * weights < 0)
         reach = np.divide(weights, weights - goal, out=np.ones_like(weights), where=flips).min(axis=1, keepdims=True)
         weights += reach * (goal - weights)
         solved = weights.copy()
-        for j in range(start.shape[1]):
-            own = curvature[:, j, j]
-            pull = own * weights[:, j] - np.einsum("ki,ki->k", curvature[:, j], weights) - slope[:, j]
-            weights[:, j] = shrink(pull, l1[:, j]) / own
+
+        tail[:] = shrink(-slope[:, size:] - _times(cross.mT, head), l1[:, size:]) / diagonal
+        outside = slope[:, :size] + _times(cross, tail)
+        for j in range(size):
+            pull = dense[:, j, j] * head[:, j] - np.einsum("ki,ki->k", dense[:, j], head) - outside[:, j]
+            head[:, j] = shrink(pull, l1[:, j]) / dense[:, j, j]
         if np.allclose(weights, np.where(reach == 1, solved, before), rtol=1e-9, atol=1e-11):
             break
     return weights

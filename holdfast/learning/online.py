@@ -1,76 +1,122 @@
-"""Logistic regression that learns batch by batch and never revisits an example."""
+"""Logistic regression that learns batch by batch, with a memory of fixed size."""
 
-from collections.abc import Iterator, Mapping, Sequence
+import base64
+import zlib
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 
 from holdfast.learning import newton
 from holdfast.learning.examples import Examples
-from holdfast.learning.log_loss import LossSums
+from holdfast.learning.log_loss import LossSums, pointwise
 from holdfast.learning.logistic import MAX_ITER, TOLERANCE
 from holdfast.learning.model import LinearModel
-from holdfast.learning.moments import Moments
+from holdfast.learning.moments import Moments, Scaling
 
-# Strata are narrow near a margin of 0, where the loss bends, and ever wider as it straightens out.
-_STRATUM_EDGES = np.sinh(np.linspace(-8, 8, 65))
+# The loss exceeds the least possible by about the number of weights divided by twice this.
+MEMORY_ROWS = 10_000
+
+# Divided by the number of rows remembered, this is a ridge that only keeps separable data from running off.
+_RIDGE = 1e-6
+
+
+@dataclass(frozen=True)
+class Coreset:
+    """A weighted sample whose loss estimates that of all examples without bias, whatever the weights of the model.
+
+    It is a priority sample (Duffield, Lund and Thorup, 2007). `table` has a column for each of the `capacity + 1`
+    highest priorities, in falling order: the priority, the example's importance, its label and its features.
+    """
+
+    capacity: int
+    table: np.ndarray
+
+    @classmethod
+    def of(cls, capacity: int, table: np.ndarray) -> "Coreset":
+        return cls(capacity, table[:, np.argsort(-table[0], kind="stable")[: capacity + 1]])
+
+    def __add__(self, other: "Coreset") -> "Coreset":
+        return self.of(self.capacity, np.hstack([self.table, other.table]))
+
+    @property
+    def threshold(self) -> float:
+        """The priority that an example must exceed to be kept."""
+        return self.table[0, self.capacity] if self.table.shape[1] > self.capacity else 0.0
+
+    def derivatives(self, point: np.ndarray, scaling: Scaling) -> np.ndarray:
+        """The estimated sums of the log loss and its derivatives."""
+        kept = self.table[:, : self.capacity]
+        stands_for, design = np.maximum(self.threshold / kept[1], 1), scaling.design(kept[3:])
+        loss, slope, curve = (stands_for * values for values in pointwise(point @ design, kept[2]))
+        return newton.pack(loss.sum(keepdims=True), (design @ slope)[None], (design * curve) @ design.T)
 
 
 @dataclass(frozen=True)
 class OnlineLogistic:
-    """A model with a fixed-size memory of all examples so far.
+    """A model, the moments of all examples so far, and a coreset that stands in for them.
 
-    Examples are remembered in strata, by their label and the margin they had when learnt, and of a stratum only the
-    moments are kept. The loss is nearly quadratic across a stratum, so a few points with the same mean and covariance
-    stand in for all of its examples. A new batch is fitted exactly, together with those stand-ins.
+    A new batch is fitted exactly, together with the coreset. Outlying examples, which can cost the most, are the
+    likeliest to be remembered. That choice looks at the features alone, so a poor early model cannot spoil it and the
+    order of the batches does not matter.
     """
 
     model: LinearModel
-    strata: Mapping[str, Moments]
+    moments: Moments
+    memory: Coreset
 
     @classmethod
-    def untrained(cls, terms: Sequence[str]) -> "OnlineLogistic":
-        return cls(LinearModel("logistic", dict.fromkeys(terms, 0.0), threshold=0.5), {})
+    def untrained(cls, terms: Sequence[str], memory_rows: int = MEMORY_ROWS) -> "OnlineLogistic":
+        model = LinearModel("logistic", dict.fromkeys(terms, 0.0), threshold=0.5)
+        return cls(model, Moments.empty(len(terms)), Coreset(memory_rows, np.empty((len(terms) + 3, 0))))
 
     @classmethod
     def from_json(cls, stored: dict) -> "OnlineLogistic":
-        strata = {name: Moments.from_json(moments) for name, moments in stored["strata"].items()}
-        return cls(LinearModel(**stored["model"]), strata)
+        model = LinearModel(**stored["model"])
+        table = np.frombuffer(base64.b64decode(stored["memory"]), "<f8").reshape(len(model.weights) + 3, -1)
+        return cls(model, Moments.from_json(stored["moments"]), Coreset(stored["memory_rows"], table))
 
     def to_json(self) -> dict:
-        return {"model": asdict(self.model), "strata": {name: own.to_json() for name, own in self.strata.items()}}
+        return {
+            "model": asdict(self.model),
+            "moments": self.moments.to_json(),
+            "memory_rows": self.memory.capacity,
+            "memory": base64.b64encode(self.memory.table.astype("<f8").tobytes()).decode(),
+        }
 
     def learn(self, batch: Examples) -> "OnlineLogistic":
         """The learner after one more batch."""
         if not batch.moments().n_rows:
             return self
-        everything = sum(self.strata.values(), batch.moments())
-        scaling, stand_ins = everything.scaling, [(own.n_rows, own.stand_ins()) for own in self.strata.values()]
+        moments = self.moments + batch.moments()
+        scaling, memory = moments.scaling, self.memory + self._sample(batch, moments)
+
+        def estimated(points: np.ndarray, _) -> np.ndarray:
+            return memory.derivatives(points[0], scaling) / moments.n_rows
 
-        def derivatives(points: np.ndarray, _) -> np.ndarray:
+        def with_whole_batch(points: np.ndarray, _) -> np.ndarray:
             fresh = batch.total(lambda _, x, y: [("sums", LossSums.of(points, scaling.design(x), y))], kind=LossSums)
-            remembered = (
-                n_rows / len(labels) * LossSums.of(points, scaling.design(features), labels).packed()
-                for n_rows, (features, labels) in stand_ins
-            )
-            return sum(remembered, fresh["sums"].packed()) / everything.n_rows
-
-        weights = np.array(list(self.model.weights.values()))
-        start = np.array([[self.model.intercept + weights @ scaling.mean, *(weights * scaling.deviation)]])
-        # A faint ridge keeps the first, tiny batches from running off. It fades as examples add up.
-        ridge = np.full(start.shape, 0.01 / everything.n_rows)
-        point = newton.minimise(derivatives, start, 0 * ridge, ridge, MAX_ITER, TOLERANCE).points[0]
-
-        def stratify(_, features: np.ndarray, labels: np.ndarray) -> Iterator[tuple[str, Moments]]:
-            codes = 2 * np.searchsorted(_STRATUM_EDGES, point @ scaling.design(features)) + labels.astype(int)
-            for code in np.unique(codes):
-                members = codes == code
-                yield f"label {code % 2}, band {code // 2}", Moments.of(features[:, members], labels[members])
-
-        strata = dict(self.strata)
-        for name, added in batch.total(stratify, kind=Moments).items():
-            strata[name] = strata[name] + added if name in strata else added
-        intercept, weights = scaling.original_units(point)
-        by_term = dict(zip(batch.terms, weights.tolist()))
-        model = replace(self.model, weights=by_term, intercept=float(intercept), n_rows=everything.n_rows)
-        return OnlineLogistic(model, strata)
+            return (fresh["sums"].packed() + self.memory.derivatives(points[0], scaling)) / moments.n_rows
+
+        points = np.zeros((1, len(batch.terms) + 1))
+        ridge = points + _RIDGE / memory.table.shape[1]
+        # The estimate needs no pass over the batch, and leaves only a step or two for the exact sums.
+        for derivatives in (estimated, with_whole_batch):
+            points, _, _, converged = newton.minimise(derivatives, points, 0 * ridge, ridge, MAX_ITER, TOLERANCE)
+        intercept, weights = scaling.original_units(points[0])
+        fitted = {"weights": dict(zip(batch.terms, weights.tolist())), "intercept": float(intercept)}
+        model = replace(self.model, **fitted, n_rows=moments.n_rows, converged=bool(converged[0]))
+        return OnlineLogistic(model, moments, memory)
+
+    def _sample(self, batch: Examples, moments: Moments) -> Coreset:
+        scaling, seed = moments.scaling, moments.n_rows
+        capacity, threshold = self.memory.capacity, self.memory.threshold
+
+        def draw(_, features: np.ndarray, labels: np.ndarray) -> Iterator[tuple[str, Coreset]]:
+            importance = 1 + (scaling.standardise(features) ** 2).mean(axis=0)
+            # The block seeds its own draws, so that a retried task keeps the same examples.
+            chance = 1 - np.random.default_rng([seed, zlib.crc32(features.tobytes())]).random(len(labels))
+            table = np.vstack([importance / chance, importance, labels, features])
+            yield "sample", Coreset.of(capacity, table[:, table[0] > threshold])
+
+        return batch.total(draw, kind=Coreset)["sample"]

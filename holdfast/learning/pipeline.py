@@ -4,12 +4,14 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.sql import literal, one_of
+from holdfast.functions.sql import literal, one_of, quote
 from holdfast.learning.examples import Examples
+from holdfast.learning.indicators import Indicators
 from holdfast.learning.logistic import MAX_ITER, Candidate, Penalty, fit_logistic
 from holdfast.learning.model import LinearModel
 from holdfast.operators.encoding import Encoder, ListedVocabulary, TableVocabulary, fit_encoder
 from holdfast.operators.inputs import Inputs
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.prepare import complete_cases
 from holdfast.operators.reshape import union_all
 from holdfast.sources.storage import Journal
@@ -26,8 +28,14 @@ class FittedPipeline:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `margin`, `probability` and `prediction`. They are null for a row with an invalid input."""
-        attached = self.encoder.attach(rows)
-        scored = self.model.score(attached, self.encoder.features(), where=self.encoder.inputs.all_valid())
+        attached, offsets = self.encoder.attach(rows), []
+        for number, (column, codes) in enumerate(self.encoder.sparse_codes().items()):
+            weights = ((code, self.model.weights[f"{column}={code}"]) for code in codes)
+            lookup = local_table(rows.sparkSession, weights, f"_code bigint, _weight{number} double")
+            keyed = attached.selectExpr("*", f"bigint({quote(column)}) AS _code")
+            attached = lookup_join(keyed, lookup, ["_code"], "left").drop("_code")
+            offsets.append(f"coalesce(_weight{number}, 0D)")
+        scored = self.model.score(attached, self.encoder.features(), self.encoder.inputs.all_valid(), offsets)
         return scored.drop(*set(attached.columns) - set(rows.columns))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
@@ -75,8 +83,9 @@ def fit_pipeline(train: DataFrame, inputs: Inputs, penalty: Penalty, max_iter: i
     """Learn the encodings and one logistic model from the labelled rows whose inputs are all valid."""
     train = complete_cases(train, inputs)
     encoder = fit_encoder(train, inputs)
-    with Examples(encoder.attach(train), encoder.features()) as examples:
-        (model,) = fit_logistic(examples, [Candidate(penalty)], max_iter)
+    codes = encoder.sparse_codes()
+    with Examples(encoder.attach(train), encoder.features() | {column: quote(column) for column in codes}) as examples:
+        (model,) = fit_logistic(examples, [Candidate(penalty)], max_iter, indicators=Indicators(examples, codes))
     return FittedPipeline(encoder, model)
 
 

@@ -4,36 +4,29 @@ With u = 2 * label - 1, the hinge loss of weights w is mean(max(0, 1 - u * w.x))
 features, the weights that it returns apply to the standardised features.
 """
 
+import logging
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from itertools import batched, islice
-from typing import Literal, NamedTuple
+from itertools import islice
+from typing import Any, Literal, NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from holdfast.functions.sql import quote
 from holdfast.learning import newton
 from holdfast.learning.examples import Examples, Kernel
 from holdfast.learning.hinge import Hinge, Reading
 from holdfast.learning.log_loss import softplus
 from holdfast.learning.model import LinearModel
-from holdfast.learning.moments import Scaling
+from holdfast.learning.moments import Moments, Scaling
 from holdfast.sources.storage import Journal
 
 MAX_STEPS = 100
 
 _PROBES_PER_MACHINE = 24
+_PROBES_PER_PASS = 192
 
-_LOTS = 100
-# The curvature that sampled descent first assumes, and how it changes after a step that turns back or keeps going.
-_FIRST_STIFFNESS, _AFTER_TURNING, _AFTER_CONTINUING = 0.4, 1.2, 1 / 1.3
-# A sample with few rows per weight is noisy, and may only take a short step.
-_NOISE_STIFFNESS = 5
-# Sampled descent ends once it has turned back this often and its mean rests on this many rows.
-_TURNS_TO_SETTLE = 8
-_SAMPLED_ROWS_PER_WEIGHT = 2000
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -51,25 +44,19 @@ class Svm:
         return moved - self.reg * rate * weights if self.kind == "svm_l2" else newton.shrink(moved, self.reg * rate)
 
     def model(
-        self,
-        examples: Examples,
-        weights: np.ndarray,
-        n_steps: int,
-        objective: float | None = None,
-        standardised: bool = True,
+        self, terms: Sequence[str], moments: Moments, weights: np.ndarray, settings: Mapping[str, Any], **outcome
     ) -> LinearModel:
-        """This machine with the weights that it reached on the examples."""
-        moments = examples.moments()
+        """This machine with the weights that it reached on examples with these moments."""
+        settings = {"reg": self.reg, "fit_intercept": False, "standardise": True, **settings}
         scales = zip(moments.scaling.mean.tolist(), moments.scaling.deviation.tolist())
         return LinearModel(
             kind=self.kind,
-            weights=dict(zip(examples.terms, weights.tolist())),
+            weights=dict(zip(terms, weights.tolist())),
             threshold=self.threshold,
-            standardised_by=dict(zip(examples.terms, scales)) if standardised else None,
-            settings={"reg": self.reg},
+            standardised_by=dict(zip(terms, scales)) if settings["standardise"] else None,
+            settings=settings,
             n_rows=moments.n_rows,
-            n_iterations=n_steps,
-            objective=objective,
+            **outcome,
         )
 
 
@@ -88,23 +75,29 @@ def fit_by_descent(
     standardise: bool = True,
     max_steps: int = MAX_STEPS,
     tol: float = 1e-3,
+    parts: Collection | None = None,
 ) -> list[LinearModel]:
-    """Train the machines side by side from zero weights, each step using the gradient over all rows.
+    """Train the machines side by side from zero weights, each step using the gradient over all rows of `parts`.
 
-    From the second step on, a machine stops once its weights move by less than `tol * max(|w|, 1)`.
+    From the second step on, a machine stops once its weights move by less than `tol * max(|w|, 1)`. One that takes
+    all `max_steps` without that is not `converged`, which for this trainer is an ordinary outcome.
     """
-    size = len(examples.terms)
-    hinge = Hinge(examples, examples.moments().scaling if standardise else Scaling(np.zeros(size), np.ones(size)))
+    size, moments = len(examples.terms), examples.moments(parts)
+    hinge = Hinge(examples, moments.scaling if standardise else Scaling(np.zeros(size), np.ones(size)), parts)
     running = {machine: np.zeros(size) for machine in machines}
-    reached = {machine: (weights, 0) for machine, weights in running.items()}
+    reached, n_steps = dict(running), dict.fromkeys(machines, 0)
     for step_no in range(1, max_steps + 1):
         for machine, reading in _read_exactly(hinge, running, step_no, max_steps).items():
             before = running[machine]
-            after = running[machine] = machine.step(before, reading.pull, step_no)
-            reached[machine] = after, step_no
-            if step_no > 1 and np.linalg.norm(after - before) < tol * max(np.linalg.norm(after), 1):
+            after = running[machine] = reached[machine] = machine.step(before, reading.pull, step_no)
+            n_steps[machine] = step_no
+            if step_no > 1 and math.dist(after, before) < tol * max(math.hypot(*after), 1):
                 del running[machine]
-    return [machine.model(examples, *reached[machine], standardised=standardise) for machine in machines]
+    settings = {"max_iter": max_steps, "tol": tol, "standardise": standardise}
+    return [
+        m.model(examples.terms, moments, reached[m], settings, n_iterations=n_steps[m], converged=m not in running)
+        for m in machines
+    ]
 
 
 def trace_descent(
@@ -139,10 +132,10 @@ def fit_to_optimum(examples: Examples, reg: float, tol: float = 2e-5) -> LinearM
     """
     if reg <= 0:
         raise ValueError(f"The penalty must be positive for the optimum to be bounded from below, not {reg}")
-    scaling, n_rows = examples.moments().scaling, examples.moments().n_rows
-    point = np.zeros((1, len(examples.terms)))
+    moments, point = examples.moments(), np.zeros((1, len(examples.terms)))
+    scaling, n_rows = moments.scaling, moments.n_rows
     if not n_rows:
-        return Svm("svm_l2", reg).model(examples, point[0], 0)
+        return Svm("svm_l2", reg).model(examples.terms, moments, point[0], {"tol": tol})
     width, seen, floor = 0.5, [], 0.0
 
     def derivatives(points: np.ndarray, _) -> np.ndarray:
@@ -160,49 +153,17 @@ def fit_to_optimum(examples: Examples, reg: float, tol: float = 2e-5) -> LinearM
         if objective - floor <= tol * floor:
             break
         width /= 5
-    return Svm("svm_l2", reg).model(examples, weights, len(seen), float(objective))
+    return bounded_model(examples, reg, weights, len(seen), objective, floor, tol)
 
 
-def fit_by_sampled_descent(
-    rows: DataFrame, measures: Sequence[str], reg: float, percent: int = 10, seed: int = 0
+def bounded_model(
+    examples: Examples, reg: float, weights: np.ndarray, n_steps: int, objective: float, floor: float, tol: float
 ) -> LinearModel:
-    """Approach the optimum of `fit_to_optimum` with steps that each look at their own random `percent` of the rows.
-
-    Rows are dealt at random into 100 lots, and each step draws some of the lots, so the others are not even unpacked.
-    Steps lengthen while they keep their direction and shorten when they turn back. Once they circle the optimum,
-    their mean is the result. A large table needs about 15 steps; a small one, whose samples are noisy, up to 100.
-    """
-    dealt = rows.selectExpr("label", *map(quote, measures), f"int(rand({seed:d}) * {_LOTS}) AS lot")
-    with Examples(dealt, measures, part="lot") as examples:
-        moments = examples.moments()
-        weights, move = np.zeros((2, len(measures)))
-        if not moments.n_rows:
-            return Svm("svm_l2", reg).model(examples, weights, 0)
-        stiffness, path, turns = _FIRST_STIFFNESS, [], []
-        for step_no, lots in zip(range(1, MAX_STEPS + 1), _draw_lots(percent, seed)):
-            if sums := examples.total(_hinge_sums(moments.scaling, weights), lots):
-                downhill = sums["pull"] / sums["n_rows"] - reg * weights
-                if downhill @ move < 0:
-                    turns.append(step_no)
-                stiffness *= _AFTER_TURNING if step_no in turns else _AFTER_CONTINUING
-                stiffness = max(stiffness, _NOISE_STIFFNESS * len(measures) / sums["n_rows"])
-                move = np.linalg.solve(stiffness * moments.correlation + 2 * reg * np.eye(len(measures)), downhill)
-                weights = weights + move
-            path.append(weights)
-            circling = path[min([*turns[1:2], step_no // 2]) :]
-            rows_seen = len(circling) * moments.n_rows * percent / _LOTS
-            if len(turns) >= _TURNS_TO_SETTLE and rows_seen >= _SAMPLED_ROWS_PER_WEIGHT * len(measures):
-                break
-        weights = np.mean(circling, axis=0)
-        loss = examples.total(_hinge_sums(moments.scaling, weights))["hinge"] / moments.n_rows
-        return Svm("svm_l2", reg).model(examples, weights, len(path), float(loss + reg / 2 * weights @ weights))
-
-
-def _draw_lots(n_lots: int, seed: int) -> Iterator[tuple[int, ...]]:
-    """Random handfuls of lots. None is drawn again until all have had their turn, so sampling errors cancel out."""
-    random = np.random.default_rng(seed)
-    while True:
-        yield from batched(random.permutation(_LOTS).tolist(), n_lots)
+    """An L2 machine that has converged if its objective is within the share `tol` of `floor`, a bound on the least."""
+    if not (converged := bool(objective - floor <= tol * floor)):
+        log.warning("After %d steps the objective is %g, but its minimum may be %g", n_steps, objective, floor)
+    outcome = {"n_iterations": n_steps, "objective": float(objective), "converged": converged}
+    return Svm("svm_l2", reg).model(examples.terms, examples.moments(), weights, {"tol": tol}, **outcome)
 
 
 def _read_exactly(
@@ -214,7 +175,8 @@ def _read_exactly(
     """
     if not all(hinge.at(own).is_exact for own in weights.values()):
         unknown = (_forecast(hinge, machine, own, next_step, last_step) for machine, own in weights.items())
-        hinge.probe(np.array([point for points in unknown for point in islice(points, _PROBES_PER_MACHINE)]))
+        each = min(math.ceil(_PROBES_PER_PASS / len(weights)), _PROBES_PER_MACHINE)
+        hinge.probe(np.array([point for points in unknown for point in islice(points, each)]))
     return {machine: hinge.at(own) for machine, own in weights.items()}
 
 
@@ -229,20 +191,17 @@ def _forecast(hinge: Hinge, machine: Svm, weights: np.ndarray, next_step: int, l
         weights = machine.step(weights, reading.pull, step_no)
 
 
-def _hinge_sums(scaling: Scaling, weights: np.ndarray, width: float = 0.0) -> Kernel:
-    """A kernel that sums the hinge at `weights`, and if `width` is given also with its corner rounded off that much."""
+def _hinge_sums(scaling: Scaling, weights: np.ndarray, width: float) -> Kernel:
+    """A kernel that sums the hinge at `weights`, both as it is and with its corner rounded off by `width`."""
 
     def kernel(_, features, labels):
         signed = scaling.standardise(features) * (2 * labels - 1)
         slack = 1 - weights @ signed
-        yield "n_rows", len(labels)
+        soft_hinge, support, curve = softplus(slack / width)
         yield "hinge", np.maximum(slack, 0).sum()
-        yield "pull", signed @ (slack > 0)
-        if width:
-            soft_hinge, support, curve = softplus(slack / width)
-            yield "soft_hinge", width * soft_hinge.sum()
-            yield "support", support.sum()
-            yield "soft_pull", signed @ support
-            yield "curvature", (signed * curve) @ signed.T / width
+        yield "soft_hinge", width * soft_hinge.sum()
+        yield "support", support.sum()
+        yield "soft_pull", signed @ support
+        yield "curvature", (signed * curve) @ signed.T / width
 
     return kernel

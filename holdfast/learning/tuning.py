@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.functions.sql import one_of, quote
 from holdfast.learning.examples import Examples
+from holdfast.learning.indicators import Indicators
 from holdfast.learning.logistic import Candidate, Penalty, fit_logistic
 from holdfast.learning.model import Confusion, evaluate
 from holdfast.learning.pipeline import FittedPipeline
@@ -35,11 +36,12 @@ class Trial(NamedTuple):
 
 @dataclass(frozen=True)
 class Tuned:
-    """All trials, the winning penalty, and the pipeline refitted with it on all rows if that was asked for."""
+    """All trials and the winning penalty; if asked for, the pipeline refitted on all rows and its result on them."""
 
     trials: list[Trial]
     best: Penalty
     pipeline: FittedPipeline | None
+    training_result: Confusion | None
 
 
 def penalty_grid(reg_percents: Iterable[int], mix_percents: Iterable[int]) -> list[Penalty]:
@@ -85,24 +87,30 @@ def _tune(
     cohorts = [*fitted_without.values(), *([pool] if refit else [])]
     # Each cohort learns its own encodings. Features are named by their expressions, so equal ones are cached once.
     encoders = dict(zip(cohorts, fit_encoders(rows, inputs, [one_of(quote(part), cohort) for cohort in cohorts])))
-    expressions = {cohort: tuple(encoder.features().values()) for cohort, encoder in encoders.items()}
-    for encoder in encoders.values():
-        rows = encoder.attach(rows)
-
-    with Examples(rows, {feature: feature for own in expressions.values() for feature in own}, part) as examples:
-        settings = list(product(grid, held_out))
+    features, codes, terms = {}, {}, {}
+    for cohort, encoder in encoders.items():
+        rows, dense, sparse = encoder.attach(rows), encoder.features().values(), encoder.sparse_codes()
+        features |= {feature: feature for feature in dense} | {column: quote(column) for column in sparse}
+        codes |= {column: sorted({*codes.get(column, ()), *own}) for column, own in sparse.items()}
+        terms[cohort] = (*dense, *(f"{column}={code}" for column, own in sparse.items() for code in own))
+
+    with Examples(rows, features, part) as examples:
+        settings, indicators = list(product(grid, held_out)), Indicators(examples, codes)
         candidates = [
-            Candidate(penalty, fitted_without[held], expressions[fitted_without[held]]) for penalty, held in settings
+            Candidate(penalty, fitted_without[held], terms[fitted_without[held]]) for penalty, held in settings
         ]
-        models = fit_logistic(examples, candidates)
-        results = evaluate(examples, models, held_out)
+        models = fit_logistic(examples, candidates, indicators=indicators)
+        results = evaluate(examples, models, held_out, indicators)
         trials = [
             Trial(penalty, held, model.n_rows, model.objective, results[held][index])
             for index, ((penalty, held), model) in enumerate(zip(settings, models))
         ]
         best = best_penalty(trials)
         if not refit:
-            return Tuned(trials, best, None)
-        (model,) = fit_logistic(examples, [Candidate(best, pool, expressions[pool])])
-    weights = {term: model.weights[feature] for term, feature in encoders[pool].features().items()}
-    return Tuned(trials, best, FittedPipeline(encoders[pool], replace(model, weights=weights)))
+            return Tuned(trials, best, None, None)
+        (model,) = fit_logistic(examples, [Candidate(best, pool, terms[pool])], indicators=indicators)
+        by_part = (own for (own,) in evaluate(examples, [model], pool, indicators).values())
+    names = {feature: term for term, feature in encoders[pool].features().items()}
+    weights = {names.get(feature, feature): weight for feature, weight in model.weights.items()}
+    fitted = FittedPipeline(encoders[pool], replace(model, weights=weights))
+    return Tuned(trials, best, fitted, Confusion(*map(sum, zip(*by_part))))

@@ -6,13 +6,14 @@ point, and a text never seen ranks last.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql import array, literal, quote
+from holdfast.functions.sql import array, literal, quote, struct
 from holdfast.operators.inputs import Inputs
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.ordering import number_rows
@@ -21,8 +22,8 @@ from holdfast.sources.storage import checkpoint
 
 # Up to this many levels in all, texts are looked up in a constant list. Beyond it they stay in a table.
 INLINE_LEVELS = 256
-# Every distinct code is a weight of the model. A column with more is an identifier or a measure, not a code.
-MAX_DISTINCT_CODES = 10_000
+# Codes below this get a column each. All greater ones of an input travel in one column. No result depends on it.
+DENSE_CODES = 24
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ class Encoder:
         return rows
 
     def features(self) -> dict[str, str]:
-        """The features by term, as expressions over attached rows.
+        """The features by term, as expressions over attached rows, without those of `sparse_codes`.
 
         Slots of codes that never occurred are left out. They are constant, so no model can give them a weight, and
         one stray code of a million then costs one feature instead of a million.
@@ -88,12 +89,17 @@ class Encoder:
         features = {}
         for column in self.inputs.columns:
             if column in self.codes:
-                for code in self.codes[column][:-1]:
-                    features[f"{column}={code}"] = f"double({quote(column)} = {code})"
+                dense = (code for code in self.codes[column][:-1] if code < DENSE_CODES)
+                features |= {f"{column}={code}": f"double({quote(column)} = {code})" for code in dense}
             else:
                 features[column] = self._scalar(column)
         return features
 
+    def sparse_codes(self) -> dict[str, tuple[int, ...]]:
+        """The codes of the remaining indicator terms, for each column that has any."""
+        rest = {column: codes[bisect_left(codes, DENSE_CODES) : -1] for column, codes in self.codes.items()}
+        return {column: codes for column, codes in rest.items() if codes}
+
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add `features`: all indicator slots, ranks and measures in input order, as an array of doubles."""
         pieces = (
@@ -102,6 +108,27 @@ class Encoder:
         )
         return self.attach(rows).selectExpr(*map(quote, rows.columns), f"concat({', '.join(pieces)}) AS features")
 
+    def assemble_sparse(self, rows: DataFrame, spelt_out: Collection[str] = ()) -> DataFrame:
+        """Add the vector's length `n_features`, and the `positions` and `entries` of its non-zero values.
+
+        The texts in `spelt_out` get an indicator for each rank but the last, instead of the rank itself.
+        """
+        cells, length = [], 0
+        for column in self.inputs.columns:
+            if column in self.codes:
+                slot, width = quote(column), self.n_slots(column)
+            elif column in spelt_out:
+                slot, width = self.vocabularies[column].rank(column), max(self.vocabularies[column].size - 1, 0)
+            else:
+                slot, width = "0", 1
+            is_indicator = column in self.codes or column in spelt_out
+            entry = f"double({slot} >= 0 AND {slot} < {width})" if is_indicator else self._scalar(column)
+            cells.append(struct(position=f"bigint({slot}) + {length}", entry=entry))
+            length += width
+        filled = self.attach(rows).selectExpr("*", f"filter({array(cells)}, cell -> cell.entry <> 0) AS _cells")
+        added = f"{length}L AS n_features", "_cells.position AS positions", "_cells.entry AS entries"
+        return filled.selectExpr(*map(quote, rows.columns), *added)
+
     def _scalar(self, column: str) -> str:
         if vocabulary := self.vocabularies.get(column):
             return f"coalesce({vocabulary.rank(column)}, {vocabulary.size}D)"
@@ -113,8 +140,11 @@ def fit_encoder(rows: DataFrame, inputs: Inputs) -> Encoder:
     return fit_encoders(rows, inputs, ["TRUE"])[0]
 
 
-def fit_encoders(rows: DataFrame, inputs: Inputs, subsets: Sequence[str]) -> list[Encoder]:
-    """Learn one encoder from each subset of the rows, given as conditions, counting all subsets in the same scan."""
+def fit_encoders(rows: DataFrame, inputs: Inputs, subsets: Sequence[str], all_codes: bool = True) -> list[Encoder]:
+    """Learn one encoder from each subset of the rows, given as conditions, counting all subsets in the same scan.
+
+    A model has a weight for each distinct code. Without `all_codes`, a long list of them is cut to its greatest.
+    """
     if not inputs.categories:
         return [Encoder(inputs) for _ in subsets]
     counters = [f"_subset{index}" for index in range(len(subsets))]
@@ -128,7 +158,7 @@ def fit_encoders(rows: DataFrame, inputs: Inputs, subsets: Sequence[str]) -> lis
     if len(few) <= INLINE_LEVELS:
         return [_listed_encoder(inputs, few, counter) for counter in counters]
     levels = checkpoint(levels)
-    return [_table_encoder(inputs, levels.where(f"{counter} > 0"), counter) for counter in counters]
+    return [_table_encoder(inputs, levels.where(f"{counter} > 0"), counter, all_codes) for counter in counters]
 
 
 def string_index(rows: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:
@@ -148,7 +178,14 @@ def one_hot(rows: DataFrame, columns: Sequence[str], fit_on: DataFrame | None =
 
 def assemble_features(rows: DataFrame, inputs: Inputs, fit_on: DataFrame | None = None) -> DataFrame:
     """Add the `features` array, with encodings learnt from `fit_on` or else from the rows themselves."""
-    return fit_encoder(rows if fit_on is None else fit_on, inputs).assemble(rows)
+    return _layout(rows if fit_on is None else fit_on, inputs).assemble(rows)
+
+
+def sparse_features(
+    rows: DataFrame, inputs: Inputs, spelt_out: Collection[str] = (), fit_on: DataFrame | None = None
+) -> DataFrame:
+    """Like `assemble_features`, in the form that `Encoder.assemble_sparse` describes. Vectors can be of any length."""
+    return _layout(rows if fit_on is None else fit_on, inputs).assemble_sparse(rows, spelt_out)
 
 
 def labeled_examples(rows: DataFrame, measures: Sequence[str], label: str = "label") -> DataFrame:
@@ -164,6 +201,11 @@ def indicators(column: str, n_slots: int) -> str:
     return f"IF({code} >= 0 AND {code} < {n_slots}, {marked}, array_repeat(0D, {n_slots}))"
 
 
+def _layout(rows: DataFrame, inputs: Inputs) -> Encoder:
+    """An encoder that only lays out vectors, for which each column's greatest code is enough."""
+    return fit_encoders(rows, inputs, ["TRUE"], all_codes=False)[0]
+
+
 def _listed_encoder(inputs: Inputs, levels: list, counter: str) -> Encoder:
     seen = {column: [] for column in inputs.categories}
     for level in sorted(levels, key=lambda level: (-level[counter], level.value)):
@@ -173,14 +215,13 @@ def _listed_encoder(inputs: Inputs, levels: list, counter: str) -> Encoder:
     return Encoder(inputs, codes, {column: ListedVocabulary(tuple(seen[column])) for column in inputs.texts})
 
 
-def _table_encoder(inputs: Inputs, levels: DataFrame, counter: str) -> Encoder:
+def _table_encoder(inputs: Inputs, levels: DataFrame, counter: str, all_codes: bool) -> Encoder:
     codes, vocabularies = {}, {}
     for position, column in enumerate(inputs.categories):
         own = levels.where(f"position = {position}")
         if column in inputs.codes:
-            codes[column] = tuple(sorted(int(level.value) for level in own.take(MAX_DISTINCT_CODES + 1)))
-            if len(codes[column]) > MAX_DISTINCT_CODES:
-                raise ValueError(f"{column} has over {MAX_DISTINCT_CODES} codes; use it as a text or a measure")
+            wanted = own.selectExpr("bigint(value)" if all_codes else "max(bigint(value))").dropna()
+            codes[column] = tuple(sorted(wanted.toArrow()[0].to_pylist()))
         else:
             numbered = number_rows(own.orderBy(F.desc(counter), "value"), "place")
             ranks = numbered.selectExpr("value AS text", "place - 1 AS rank")

@@ -59,10 +59,11 @@ def cross_validate(spark: SparkSession, tables: str, output: str | None = None)
 
 
 def best_params(spark: SparkSession, tables: str) -> DataFrame:
-    """The settings of the survival model that wins the 180-point grid, as `param` and `value`."""
+    """The settings of the survival model that wins the 180-point grid, as `param` and `value`; a switch is 1 or 0."""
     train = passengers.SPLIT.train(passengers.complete(passengers.read(spark, tables)))
     model = tuning.grid_search(train, passengers.INPUTS, passengers.GRID, passengers.VALIDATION).pipeline.model
-    return local_table(spark, {**model.settings, "threshold": model.threshold}.items(), "param string, value double")
+    settings = {**model.settings, "threshold": model.threshold}
+    return local_table(spark, ((name, float(value)) for name, value in settings.items()), "param string, value double")
 
 
 def regularization_path(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,6 +6,8 @@ from holdfast.learning import pipeline, svm
 from holdfast.learning.examples import Examples
 from holdfast.learning.logistic import Penalty
 from holdfast.learning.model import LinearModel
+from holdfast.learning.sampled_svm import fit_by_sampled_descent
+from holdfast.learning.significance import weight_significance
 from holdfast.operators import metrics
 from holdfast.operators.inputs import Inputs
 from holdfast.operators.prepare import select_columns
@@ -17,6 +19,7 @@ from holdfast.sources.tables import local_table
 __all__ = [
     "logistic_elastic_net",
     "logistic_unpenalized",
+    "coefficient_significance",
     "svm_l2",
     "svm_l1",
     "svm_l2_optimum",
@@ -48,6 +51,11 @@ def logistic_unpenalized(spark: SparkSession, tables: str) -> DataFrame:
     return local_table(spark, _weight_rows(fitted.model), _WEIGHTS)
 
 
+def coefficient_significance(spark: SparkSession, tables: str) -> DataFrame:
+    """Standard errors of the unpenalised model's weights, allowing for students who appear in several years."""
+    return weight_significance(_core_rows(spark, tables), students.CORE_MEASURES, students.KEY)
+
+
 def svm_l2(spark: SparkSession, tables: str) -> DataFrame:
     """A support vector machine with an L2 penalty on the standardised core measures, by up to 100 gradient steps."""
     return _descend(spark, tables, SVM_L2)
@@ -67,7 +75,7 @@ def svm_l2_optimum(spark: SparkSession, tables: str) -> DataFrame:
 
 def svm_sampled_descent(spark: SparkSession, tables: str) -> DataFrame:
     """The L2 support vector machine trained cheaply, each step looking at a fresh random tenth of the rows."""
-    model = svm.fit_by_sampled_descent(_core_rows(spark, tables), students.CORE_MEASURES, SVM_L2.reg)
+    model = fit_by_sampled_descent(_core_rows(spark, tables), students.CORE_MEASURES, SVM_L2.reg)
     return local_table(spark, _weight_rows(model), _WEIGHTS)
 
 

@@ -6,22 +6,26 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.mllib.classification import SVMWithSGD
 from pyspark.mllib.regression import LabeledPoint
 from pytest import approx
 
 from holdfast.learning import examples as examples_module
-from holdfast.learning import logistic, newton, svm
+from holdfast.learning import newton, svm
 from holdfast.learning.examples import Examples
+from holdfast.learning.group_effects import fit_group_effects
 from holdfast.learning.grouped import fit_per_group
 from holdfast.learning.log_loss import LossSums
 from holdfast.learning.logistic import Candidate, Penalty, fit_logistic
 from holdfast.learning.model import Confusion, evaluate
 from holdfast.learning.online import OnlineLogistic
 from holdfast.learning.pipeline import FittedPipeline, fit_pipeline
-from holdfast.learning.tuning import Trial, best_penalty
+from holdfast.learning.sampled_svm import fit_by_sampled_descent
+from holdfast.learning.tuning import Trial, best_penalty, grid_search, penalty_grid
 from holdfast.operators.encoding import INLINE_LEVELS
 from holdfast.operators.inputs import Inputs
+from holdfast.operators.split import Split
 from holdfast.sources.storage import Journal
 from tests import brute_force
 from tests.brute_force import Logistic
@@ -49,24 +53,66 @@ def as_brute_force(model) -> Logistic:
 
 def test_logistic_weights_equal_those_of_spark_ml(spark):
     penalties = [Penalty(), Penalty(0.01, 0.1), Penalty(0.1, 0.9), Penalty(0.3, 0.8)]
-    with Examples(table(spark, *draw(2000)), TERMS) as examples:
+    rows = table(spark, *draw(2000))
+    vectors = VectorAssembler(inputCols=list(TERMS), outputCol="features").transform(rows).coalesce(1)
+    with Examples(rows, TERMS) as examples:
         for penalty, model in zip(penalties, fit_logistic(examples, [Candidate(penalty) for penalty in penalties])):
             trainer = LogisticRegression(regParam=penalty.reg, elasticNetParam=penalty.mix, tol=1e-12)
-            expected = trainer.fit(examples.as_vectors().coalesce(1))
+            expected = trainer.fit(vectors)
             weights = [weight for _, weight in model.terms()]
             assert weights == approx([*expected.coefficients, expected.intercept], rel=1e-3)
             assert model.objective == approx(expected.summary.objectiveHistory[-1], rel=1e-8)
             assert model.n_iterations <= 6
 
 
-def test_wide_models_give_the_same_result_through_spark_ml(spark, monkeypatch):
-    candidates = [Candidate(Penalty(0.02, 0.5), parts=(0, 1), terms=("c", "a"))]
-    with Examples(table(spark, *draw(900), fold=np.arange(900) % 3), TERMS, part="fold") as examples:
-        (shared,) = fit_logistic(examples, candidates)
-        monkeypatch.setattr(logistic, "MAX_SHARED_FEATURES", 2)
-        (wide,) = fit_logistic(examples, candidates)
-    assert (wide.n_rows, wide.objective) == (600, approx(shared.objective))
-    assert wide.weights == approx(shared.weights, rel=0.01)
+def coded(spark, n_rows: int, n_codes: int, n_other_codes: int = 3):
+    """Rows with a measure and two code columns, the first of which has a long tail."""
+    random = np.random.default_rng(1)
+    code = np.where(np.arange(n_rows) % 2, random.integers(5, size=n_rows), np.arange(n_rows) // 2 % n_codes)
+    a, other = random.normal(size=n_rows), random.integers(n_other_codes, size=n_rows)
+    label = (a + 2 * np.sin(code) + np.cos(other) + random.logistic(size=n_rows) > 0).astype(float)
+    rows = pa.table({"id": np.arange(n_rows), "a": a, "code": code, "other": other, "label": label})
+    return spark.createDataFrame(rows).coalesce(3), Inputs(("code", "a", "other"), codes=("code", "other"))
+
+
+@pytest.mark.parametrize(("n_other_codes", "error", "most_passes"), [(3, 1e-7, 20), (60, 1e-4, 100)])
+def test_tuning_with_hundreds_of_codes_shares_its_passes(spark, monkeypatch, n_other_codes, error, most_passes):
+    rows, inputs = coded(spark, 3000, 300, n_other_codes)
+    passes, total, validation = [], Examples.total, Split("id", 0.7, seed=2)
+    monkeypatch.setattr(Examples, "total", lambda *args, **kwargs: passes.append(1) or total(*args, **kwargs))
+    tuned = grid_search(rows, inputs, penalty_grid(range(1, 11), range(10, 91, 10)), validation)
+    assert len(passes) <= most_passes
+
+    whole, fit, held = (own.toPandas() for own in (rows, validation.train(rows), validation.test(rows)))
+    x, held_x = (brute_force.encode(fit, own, inputs.columns, inputs.codes) for own in (fit, held))
+    for trial in tuned.trials[::22]:
+        settings = trial.penalty.reg, trial.penalty.mix
+        best = Logistic.fit(x, fit.label, *settings)
+        assert trial.objective == approx(best.objective(x, fit.label, *settings), rel=error)
+        assert trial.result.accuracy == approx(best.accuracy(held_x, held.label), abs=0.005)
+    x = brute_force.encode(whole, whole, inputs.columns, inputs.codes)
+    weights = dict(tuned.pipeline.coefficients(spark).collect())
+    reported = Logistic(weights["intercept"], np.array([weights[term] for term in x.columns]))
+    assert [row.margin for row in tuned.pipeline.score(rows).orderBy("id").collect()] == approx(reported.margins(x))
+    assert tuned.training_result.accuracy == reported.accuracy(x, whole.label)
+
+
+def test_a_model_with_14000_codes_meets_the_conditions_for_a_minimum(spark, tmp_path):
+    rows, inputs = coded(spark, 56_000, 14_000)
+    fit_pipeline(rows, inputs, Penalty(0.01, 0.1)).save(spark, str(tmp_path))
+    fitted = FittedPipeline.load(spark, str(tmp_path))
+    scored = fitted.score(rows).toPandas()
+    counts = np.bincount(scored.code)[:-1]
+    deviations = np.sqrt(counts * (1 - counts / 56_000) / 55_999)
+    weights = np.array([fitted.model.weights[f"code={code}"] for code in range(13_999)]) * deviations
+    slopes = np.bincount(scored.code, scored.probability - scored.label)[:-1] / 56_000 / deviations + 0.009 * weights
+    assert weights.any() and newton.shrink(weights - slopes, 0.001) == approx(weights, abs=1e-6)
+
+
+def test_running_out_of_iterations_is_reported(spark, caplog):
+    with Examples(table(spark, *draw(500, strength=5)), TERMS) as examples:
+        (stopped,), (done,) = (fit_logistic(examples, [Candidate()], max_iter) for max_iter in (1, 100))
+    assert (stopped.converged, done.converged) == (False, True) and "did not converge" in caplog.text
 
 
 @settings(max_examples=60, deadline=None, derandomize=True)
@@ -134,6 +180,34 @@ def test_each_group_gets_its_own_minimum_whatever_its_size(spark, bundle_rows):
         assert objective == approx(Logistic.fit(*own).objective(*own))
 
 
+def test_a_huge_measure_gives_the_same_model_in_place_and_in_bundles(spark):
+    x, y = draw(400)
+    x[0, 2] = 1e200
+    rows = table(spark, x, y, name=np.arange(400) % 2)
+    results = (fit_per_group(rows, "name", TERMS, Penalty(0.01, 0.1), bundle_rows) for bundle_rows in (10, 1000))
+    in_place, bundled = (sorted(result.collect()) for result in results)
+    assert np.array(in_place) == approx(np.array(bundled), rel=1e-4, abs=0)
+    shrunk = x[::2] * [1, 1, 1e-200, 1], y[::2]
+    assert bundled[0].w_c != 0 and bundled[0].objective == approx(Logistic.fit(*shrunk).objective(*shrunk))
+
+
+@pytest.mark.parametrize("n_groups", [1, 2, 150])
+def test_group_effects_equal_a_fit_with_a_column_per_group(spark, n_groups):
+    x, _ = draw(1500)
+    random = np.random.default_rng(1)
+    groups = np.where(random.random(1500) < 0.33, 0, random.integers(n_groups, size=1500))
+    x[:, 0] += np.cos(groups)
+    y = (x[:, 0] + 3 * np.sin(groups) + random.logistic(size=1500) > 0).astype(float)
+    fitted = fit_group_effects(table(spark, x, y, key=groups), "key", TERMS, Penalty(0.01, 0.1))
+    effects = sorted(fitted.effects.collect())
+    wide = np.column_stack([x, groups[:, None] == np.unique(groups)])
+    weights = [*fitted.model.weights.values(), *(row.weight for row in effects)]
+    found = Logistic(fitted.model.intercept, np.array(weights))
+    assert [row.n_rows for row in effects] == wide[:, 4:].sum(axis=0).tolist() and fitted.model.converged
+    assert fitted.model.objective == approx(found.objective(wide, y), rel=1e-12)
+    assert fitted.model.objective == approx(Logistic.fit(wide, y).objective(wide, y), rel=1e-6)
+
+
 def test_ties_go_to_the_lowest_reg_then_mix():
     penalties = [Penalty(0.02, 0.1), Penalty(0.01, 0.9), Penalty(0.01, 0.5), Penalty(0.005, 0.1)]
     right = [(1, 2), (2, 1), (3, 0), (1, 1)]
@@ -213,7 +287,7 @@ def test_machines_get_near_their_minimum_on_weak_and_strong_signals(spark, stren
     least, rows = brute_force.svm_minimum(brute_force.standardise(x), y), table(spark, x, y)
     with Examples(rows, TERMS) as examples:
         assert svm.fit_to_optimum(examples, reg=0.01).objective == approx(least, rel=1e-4)
-    assert svm.fit_by_sampled_descent(rows, TERMS, reg=0.01).objective == approx(least, rel=0.02)
+    assert fit_by_sampled_descent(rows, TERMS, reg=0.01).objective == approx(least, rel=0.02)
 
 
 @pytest.mark.parametrize("order", ["as drawn", "by label", "by feature"])
@@ -227,3 +301,26 @@ def test_online_learning_ends_near_the_minimum_in_any_order(spark, order):
     assert learner.model.n_rows == 4000
     least = Logistic.fit(x, y, reg=0).objective(x, y, reg=0)
     assert as_brute_force(learner.model).objective(x, y, reg=0) < least + 0.01
+
+
+@pytest.mark.parametrize("seed", range(3))
+@pytest.mark.parametrize("n_rows", [150, 1500, 20_000])
+def test_sampled_descent_keeps_its_bound_on_separable_tables_of_any_size(spark, n_rows, seed):
+    x, _ = draw(n_rows, seed=seed)
+    y = (x[:, 1] > x[:, 1].mean()).astype(float)
+    model = fit_by_sampled_descent(table(spark, x, y), TERMS, reg=0.01, seed=seed)
+    x, weights = brute_force.standardise(x), np.array([*model.weights.values()])
+    assert model.converged and model.objective == approx(brute_force.svm_objective(x, y, weights))
+    assert model.objective <= 1.02 * brute_force.svm_minimum(x, y)
+
+
+@pytest.mark.parametrize("order", ["by label", "by feature"])
+def test_online_learning_copes_with_sorted_separable_data_that_it_cannot_remember(spark, order):
+    x, y = draw(60_000, strength=100)
+    learner = OnlineLogistic.untrained(TERMS)
+    for batch in np.split(np.argsort(y if order == "by label" else x[:, 0], kind="stable"), 6):
+        with Examples(table(spark, x[batch], y[batch]), TERMS) as examples:
+            learner = learner.learn(examples)
+    assert learner.memory.table.shape[1] < len(y) / 5
+    truth = Logistic(0.0, np.array([100, 0, 0, 100])).objective(x, y, reg=0)
+    assert as_brute_force(learner.model).objective(x, y, reg=0) < truth + 0.005

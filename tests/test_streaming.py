@@ -1,19 +1,24 @@
 """Streaming jobs give the same result whatever the batching, and across stops and replays."""
 
+import os
 import shutil
+import time
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pytest import approx
 
 from holdfast.plans import students
 from holdfast.plans.ingest_sql import STUDENT_LINES
+from holdfast.plans.students_sql import CORE, CORE_FINITE
 from holdfast.sources.storage import Journal
 from holdfast.sources.tables import local_table
 from holdfast.streaming import ingest, ingest_sql, monitoring, monitoring_sql, scoring, scoring_sql
 from holdfast.streaming.learning import stream_online_logistic
 from holdfast.streaming.runner import UpsertTable
-from tests.helpers import assert_matches_sql, rows_of, write_text_files
+from tests.brute_force import Logistic
+from tests.helpers import assert_matches_sql, frame, rows_of, write_text_files
 
 JOBS = [
     (ingest.stream_csv_ingest, ingest_sql.STREAM_CSV_INGEST),
@@ -25,15 +30,24 @@ JOBS = [
 STREAMED = ("student_updates.parquet", "student_csv.parquet")
 
 
+def backdate(path) -> None:
+    os.utime(path, (time.time() - 60 * 86_400,) * 2)
+
+
 def run_with_interruptions(spark, job, tables: str, folder: Path):
-    """Run before any file has arrived, after the last file alone, and, following a crash, after all of them."""
+    """Run before any file has arrived, after the last file alone, and, following a crash, after all of them.
+
+    The files that come second are stamped 60 days back, as a backfill would leave them.
+    """
     live, output = folder / "tables", folder / "output"
     shutil.copytree(tables, live, ignore=lambda parent, names: names if parent.endswith(STREAMED) else ())
 
     def deliver_and_run(*indexes: int):
         for table in STREAMED:
             for index in indexes:
-                shutil.copy(Path(tables) / table / f"part-{index}.parquet", live / table)
+                delivered = shutil.copy(Path(tables) / table / f"part-{index}.parquet", live / table)
+                if index < 2:
+                    backdate(delivered)
         return job(spark, str(live), str(output), files_per_batch=1)
 
     deliver_and_run().collect()
@@ -58,10 +72,30 @@ def test_online_model_is_stored_after_each_batch_and_learns_nothing_twice(spark,
     assert Journal(spark, f"{tmp_path}/output/model").numbers() == [0, 1, 2]
 
 
+@pytest.mark.parametrize("order", ["label", "avg_math_unit_score"])
+def test_online_model_keeps_its_bound_on_sorted_almost_separable_updates(spark, sample, tmp_path, order):
+    columns = ", ".join(["update_id", *CORE])
+    rows = frame(sample, f"SELECT DISTINCT {columns} FROM student_updates WHERE {CORE_FINITE} ORDER BY 1")
+    noisy = rows.avg_math_unit_score + 0.3 * np.random.default_rng(1).logistic(size=len(rows))
+    rows = rows.assign(label=noisy > noisy.mean()).sort_values(order)
+    rows[students.OUTCOME] = np.where(rows.label, students.RETAINED, students.IN_YEAR_WITHDRAWAL)
+    (tmp_path / "student_updates.parquet").mkdir()
+    for number, batch in enumerate(np.array_split(np.arange(len(rows)), 6)):
+        rows.iloc[batch].to_parquet(path := tmp_path / "student_updates.parquet" / f"{number}.parquet")
+        os.utime(path, (time.time() - 100 + number,) * 2)
+    least = Logistic.fit(rows[CORE], rows.label, reg=0).objective(rows[CORE], rows.label, reg=0)
+    assert stream_online_logistic(spark, str(tmp_path), files_per_batch=1).first().log_loss < least + 0.002
+
+
 def test_text_files_dropped_into_a_folder_are_loaded_once(spark, awkward, tmp_path):
     write_text_files(awkward, tmp_path / "files")
-    for _ in range(2):
-        report = ingest.stream_csv_folder(spark, str(tmp_path / "files"), str(tmp_path / "output"), files_per_batch=3)
+    first, *later = sorted((tmp_path / "files").iterdir())
+    (tmp_path / "live").mkdir()
+    shutil.copy(first, tmp_path / "live")
+    for backfill in ([], later, []):
+        for file in backfill:
+            backdate(shutil.copy(file, tmp_path / "live"))
+        report = ingest.stream_csv_folder(spark, str(tmp_path / "live"), str(tmp_path / "output"), files_per_batch=3)
     counts = f"SELECT * EXCLUDE file_name FROM ({ingest_sql.STREAM_CSV_INGEST})"
     assert_matches_sql(report.drop("file_name"), counts, awkward)
     accepted, quarantined = ingest.read_ingested(spark, str(tmp_path / "output"))

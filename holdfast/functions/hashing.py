@@ -1,12 +1,18 @@
 """Repeatable pseudo-random buckets for splitting rows by key."""
 
-from holdfast.functions.sql import quote
+from collections.abc import Sequence
 
+from holdfast.functions.sql import array, quote
 
-def hash_bucket(key: str, seed: int, n_buckets: int) -> str:
+
+def hash_bucket(key: str | Sequence[str], seed: int, n_buckets: int) -> str:
     """The first eight hex digits of MD5('<seed>:<key>'), modulo `n_buckets`. A null key hashes as empty text.
 
-    MD5 is used rather than Spark's own hashes so that any other tool can work out the same bucket.
+    A key of several columns is written as a JSON array of texts. MD5 is used rather than Spark's own hashes so that
+    any other tool can work out the same bucket.
     """
-    digest = f"md5(concat('{seed:d}:', coalesce(string({quote(key)}), '')))"
-    return f"int(bigint(conv(substr({digest}, 1, 8), 16, 10)) % {n_buckets:d})"
+    if isinstance(key, str):
+        text = f"coalesce(string({quote(key)}), '')"
+    else:
+        text = f"to_json({array(f'string({quote(column)})' for column in key)})"
+    return f"int(bigint(conv(substr(md5(concat('{seed:d}:', {text})), 1, 8), 16, 10)) % {n_buckets:d})"

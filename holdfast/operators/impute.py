@@ -16,10 +16,14 @@ def is_gap(column: str) -> str:
 
 def learn_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The mean of each column's finite values, or 0 for a column that has none, from a single scan."""
+    return dict(zip(columns, rows.selectExpr(*map(fill_mean, columns)).first()))
+
+
+def fill_mean(column: str, where: str = "TRUE") -> str:
+    """The aggregate behind `learn_means`, over the rows that meet `where`."""
     # A mean is held within its column's range. Otherwise rounding would make the gaps of a constant column stand out.
-    bounded = (f"coalesce(least(greatest(avg({x}), min({x})), max({x})), 0D)" for x in map(finite_or_null, columns))
-    (means,) = rows.selectExpr(*bounded).collect()
-    return dict(zip(columns, means))
+    value = f"IF({where}, {finite_or_null(column)}, NULL)"
+    return f"coalesce(least(greatest(avg({value}), min({value})), max({value})), 0D)"
 
 
 def fill_gaps(rows: DataFrame, values: Mapping[str, float], keep_type: bool = True) -> DataFrame:

@@ -5,6 +5,7 @@ slice is handled on its own, and only one row of totals per slice is needed to l
 """
 
 import math
+import sys
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -19,6 +20,8 @@ from holdfast.session import shuffle_partitions
 from holdfast.sources.storage import checkpoint
 
 SLICE = "_slice"
+# Whether a slice holds just one value. Only such a slice can be large.
+IS_TIE = f"{SLICE} % 2 = 1"
 
 _SAMPLE_SHARE = 0.05
 _SLICES_PER_PARTITION = 4
@@ -47,15 +50,20 @@ def slicer(rows: DataFrame, column: str, by: Sequence[str] = ()) -> Callable[[Da
     """A function that adds the slice column, which never falls as `column` rises. NaN comes last, as in a sort.
 
     Slices end at quantiles of a sample, so that none holds much of the table however the values are spread, and also
-    at many evenly spaced values, which cost next to nothing to find. The sample affects balance, never results.
+    at many evenly spaced values, which cost next to nothing to find. A value that is itself one of those quantiles gets
+    a slice of its own. The sample affects balance, never results.
     """
     n_quantiles = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     shares = (cut / n_quantiles for cut in range(1, n_quantiles))
     n_groups = f"approx_count_distinct(xxhash64({', '.join(['0', *map(quote, by)])}), 0.3)"
     sample = rows.selectExpr(*map(quote, [*by, column])).sample(_SAMPLE_SHARE, seed=0)
     ((found, n_groups),) = sample.selectExpr(quantiles(f"double({quote(column)})", shares), n_groups).collect()
-    bounds = sorted({bound + 0.0 for bound in found or () if math.isfinite(bound)}) or [0.0]
-    by_quantile = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_value", outputCol="_quantile")
+    bounds = sorted({bound + 0.0 for bound in found or () if abs(bound) < sys.float_info.max}) or [0.0]
+    splits = [-math.inf]
+    for bound in bounds:
+        if splits[-1] < bound:
+            splits += [bound, math.nextafter(bound, math.inf)]
+    by_quantile = Bucketizer(splits=[*splits, math.inf], inputCol="_value", outputCol="_quantile")
     n_even = _SLICES_IN_ALL // max(n_groups, 1)
     low, high = (literal(min(max(end, -_WIDEST), _WIDEST)) for end in (bounds[0], bounds[-1]))
     by_width = f"coalesce(width_bucket(_value, {low}, {high}, {n_even}), 0)"
@@ -64,7 +72,7 @@ def slicer(rows: DataFrame, column: str, by: Sequence[str] = ()) -> Callable[[Da
         # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
         values = table.selectExpr("*", f"nanvl(double({quote(column)}), double('inf')) + 0D AS _value")
         bucketed = by_quantile.transform(values)
-        return bucketed.selectExpr(*map(quote, table.columns), f"int(_quantile) + {by_width} AS {SLICE}")
+        return bucketed.selectExpr(*map(quote, table.columns), f"int(_quantile) + 2 * {by_width} AS {SLICE}")
 
     return with_slice
 

@@ -1,6 +1,6 @@
 """Column statistics. Every report aggregates inside each task first, so only summaries are shuffled."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
@@ -8,20 +8,9 @@ from pyspark.sql.types import NumericType
 from holdfast.functions.sketches import distinct_hashes, quantiles
 from holdfast.functions.sql import array, literal, quote, struct
 from holdfast.functions.validity import finite_or_null
-from holdfast.operators.reshape import aggregate, melt, name_positions, union_all, with_blank_row
+from holdfast.operators.reshape import aggregate, melt, name_positions, with_blank_row
 from holdfast.sources.tables import local_table
 
-# Statistics of the finite `value`s that `melt` produced. `_real` is null only in the blank row.
-# Merging partial variances leaves rounding dust, so a constant column is recognised by its range.
-SUMMARY_STATISTICS = {
-    "n_values": "count(value)",
-    "n_missing": "count(_real) - count(value)",
-    "mean_value": "avg(value)",
-    "stddev_value": "IF(count(value) > 1 AND min(value) = max(value), 0D, stddev_samp(value))",
-    "min_value": "min(value)",
-    "max_value": "max(value)",
-}
-
 
 def schema_report(rows: DataFrame) -> DataFrame:
     """The position, name, type and nullability of each column."""
@@ -63,31 +52,26 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
     if not by and not rows.isStreaming:
         marked = with_blank_row(marked)
     values = melt(marked, columns, finite_or_null, keep=[*by, "_real"])
-    return name_positions(aggregate(values, [*by, "position"], **SUMMARY_STATISTICS), columns)
+    return name_positions(aggregate(values, [*by, "position"], **_statistics("value")), columns)
 
 
 def describe_columns(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """A typed `describe`: numeric statistics for numbers, and the least and greatest text for other columns."""
-    columns = rows.columns if columns is None else columns
-    numeric = [column for column in columns if isinstance(rows.schema[column].dataType, NumericType)]
-    textual = [column for column in columns if column not in numeric]
-    parts = []
-    if numeric:
-        summary = numeric_summary(rows, numeric).drop("n_missing")
-        parts.append(summary.selectExpr("*", "string(NULL) AS min_text", "string(NULL) AS max_text"))
-    if textual:
-        entries = (
-            struct(
-                column_name=literal(column),
-                n_values=f"count({quote(column)})",
-                **dict.fromkeys(("mean_value", "stddev_value", "min_value", "max_value"), "double(NULL)"),
-                min_text=f"min(string({quote(column)}))",
-                max_text=f"max(string({quote(column)}))",
-            )
-            for column in textual
-        )
-        parts.append(_one_row_each(rows, entries))
-    return union_all(parts)
+    return _one_row_each(rows, descriptions(rows, columns))
+
+
+def descriptions(rows: DataFrame, columns: Sequence[str] | None = None) -> Iterator[str]:
+    """The rows of `describe_columns` as aggregates, for a job that computes more in the same scan."""
+    for column in rows.columns if columns is None else columns:
+        numbers = dict.fromkeys(("mean_value", "stddev_value", "min_value", "max_value"), "double(NULL)")
+        if isinstance(rows.schema[column].dataType, NumericType):
+            statistics = _statistics(finite_or_null(column))
+            n_values, numbers = statistics["n_values"], {name: statistics[name] for name in numbers}
+            texts = dict.fromkeys(("min_text", "max_text"), "string(NULL)")
+        else:
+            n_values = f"count({quote(column)})"
+            texts = {f"{end}_text": f"{end}(string({quote(column)}))" for end in ("min", "max")}
+        yield struct(column_name=literal(column), n_values=n_values, **numbers, **texts)
 
 
 def cohort_drift(rows: DataFrame, columns: Sequence[str], cohort: str) -> DataFrame:
@@ -108,6 +92,24 @@ def cohort_drift(rows: DataFrame, columns: Sequence[str], cohort: str) -> DataFr
     return centred.selectExpr(*kept, f"IF(_varies, try_divide(_offset, {deviation}), NULL) AS shift")
 
 
+def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For every two columns, `n_rows` in which both are finite and their `correlation` over just those rows.
+
+    It is null if either is constant there. The table is scanned once and only each task's sums are shuffled.
+    """
+    marked = with_blank_row(rows.selectExpr(*map(quote, columns)))
+    vectors = marked.selectExpr(f"{array(map(finite_or_null, columns))} AS v")
+    firsts = vectors.selectExpr("v", "posexplode(v) AS (i, x)")
+    pairs = firsts.selectExpr("i", "x", "posexplode(v) AS (j, y)").where("i < j")
+    both = pairs.selectExpr(f"i * {len(columns)} + j AS pair", "x + 0 * y AS a", "y + 0 * x AS b")
+    ratio = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
+    varies = "min(a) < max(a) AND min(b) < max(b)"
+    report = aggregate(both, ["pair"], n_rows="count(a)", correlation=f"IF({varies}, nanvl({ratio}, NULL), NULL)")
+    names = array(map(literal, columns))
+    named = f"{names}[int(pair DIV {len(columns)})] AS column_a", f"{names}[pair % {len(columns)}] AS column_b"
+    return report.selectExpr(*named, "n_rows", "correlation")
+
+
 def approx_percentiles(rows: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Approximate percentiles of each column's finite values: one row per `column_name` and `pct`."""
     shares = [percent / 100 for percent in percents]
@@ -132,6 +134,19 @@ def approx_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _one_row_each(_precomputed(rows, hashes), entries)
 
 
+def _statistics(value: str) -> dict[str, str]:
+    """Aggregates of a value that is finite or null. `_real` is null only in the blank row."""
+    return {
+        "n_values": f"count({value})",
+        "n_missing": f"count(_real) - count({value})",
+        "mean_value": f"avg({value})",
+        # Merging partial variances leaves rounding dust, so a constant column is recognised by its range.
+        "stddev_value": f"IF(count({value}) > 1 AND min({value}) = max({value}), 0D, stddev_samp({value}))",
+        "min_value": f"min({value})",
+        "max_value": f"max({value})",
+    }
+
+
 def _one_row_each(rows: DataFrame, entries: Iterable[str]) -> DataFrame:
     """Compute structs of aggregates in one pass over the whole table, and return each struct as a row."""
     return rows.selectExpr(f"{array(entries)} AS entries").selectExpr("inline(entries)")

@@ -1,8 +1,7 @@
 """Metrics that depend on the order of scores: ROC curves, their area and the best cutoff.
 
-Rows with equal scores are counted together before anything is shuffled, and the distinct scores are then sorted in
-slices (see `ordering`), so neither a heavy tie nor a huge group ends up in one task. Rows without a score or a
-label count nowhere.
+Scores are sorted in slices (see `ordering`) and heavy ties are counted where they lie, so neither such a tie nor a
+huge group ends up in one task. Rows without a score or a label count nowhere.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame
 from holdfast.functions.sketches import quantiles
 from holdfast.functions.sql import quote
 from holdfast.operators.joins import lookup_join
-from holdfast.operators.ordering import SLICE, running_totals, slicer, window, within_slice
+from holdfast.operators.ordering import IS_TIE, SLICE, running_totals, slicer, window, within_slice
 from holdfast.operators.reshape import aggregate
 from holdfast.sources.storage import checkpoint
 
@@ -23,20 +22,31 @@ _POINTS_PER_CLASS = 1000
 
 
 def roc_auc(
-    scored: DataFrame, score: str, by: Sequence[str] = (), counts: Mapping[str, str] | None = None
+    scored: DataFrame,
+    score: str,
+    by: Sequence[str] = (),
+    counts: Mapping[str, str] | None = None,
+    mostly_ties: bool = False,
 ) -> DataFrame:
     """`n_pos`, `n_neg` and the exact `auc`: how often a positive row outscores a negative one, ties counting half.
 
-    The area is null unless both classes occur. `counts` names further conditions to count in the same pass.
+    The area is null unless both classes occur. `counts` names further conditions to count in the same pass. The rows
+    are shuffled once, by slice; a score that fills a slice by itself needs no sorting and is not gathered. For scores
+    with few distinct values, `mostly_ties` counts equal ones first, which takes a second but far smaller shuffle.
     """
     counts = {**_CLASS_COUNTS, **(counts or {})}
     totals = {name: f"sum({name})" for name in counts}
+    flags = (f"int({quote(score)} IS NOT NULL AND ({met}) IS TRUE) AS {name}" for name, met in counts.items())
+    rows = scored.selectExpr(*map(quote, by), f"double({quote(score)}) AS _score", *flags)
+    sliced = slicer(rows, "_score", by)(aggregate(rows, [*by, "_score"], **totals) if mostly_ties else rows)
+    in_lanes = sliced.selectExpr("*", f"IF(({IS_TIE}) IS FALSE, -1, spark_partition_id()) AS _lane")
     # Pair counts are doubles: the product of two class sizes can overflow a 64-bit integer.
-    wins_in_slice = f"n_pos * (sum(n_neg) {within_slice(by, quote(score))} - n_neg / 2D) AS wins"
+    wins = f"n_pos * (sum(n_neg) {within_slice([*by, '_lane'], '_score')} - n_neg / 2D) AS wins"
+    cell = [*by, "_lane", SLICE]
     slices = aggregate(
-        _score_counts(scored, score, by, counts).selectExpr("*", wins_in_slice),
+        aggregate(in_lanes.repartition(*map(quote, cell)), [*cell, "_score"], **totals).selectExpr("*", wins),
         [*by, SLICE],
-        wins="sum(wins)",
+        wins=f"IF({IS_TIE}, sum(n_pos) / 2D * sum(n_neg), sum(wins))",
         **totals,
     )
     wins_below = f"double(n_pos) * (sum(n_neg) {window(by, SLICE)} - n_neg) AS wins_below"
@@ -110,6 +120,41 @@ def approx_roc_auc(scored: DataFrame, score: str, by: Sequence[str] = ()) -> Dat
     return aggregate(ranked, by, n_pos="max(n_pos)", n_neg="max(n_neg)", auc=area)
 
 
+def compare_areas(scored: DataFrame, score: str, model: str, row_id: str) -> DataFrame:
+    """DeLong's test of every two models' areas under the ROC curve, when each model has scored the same rows.
+
+    Returns `model_a` < `model_b`, `n_pos`, `n_neg`, `auc_a`, `auc_b`, and the `std_error` and `z_value` of their
+    difference; no rows unless each class occurs twice. A row's placement is the share of the other class that it is
+    ranked rightly against, and the error comes from how much two models' placements differ from row to row.
+    """
+    scored = _usable(scored, score).selectExpr(quote(row_id), quote(model), quote(score), "label")
+    counts = _score_counts(scored, score, [model], _CLASS_COUNTS)
+    # Placements stay counts of rows until the end, so that equal differences have a variance of exactly zero.
+    beaten = running_totals(counts, [model], score, {"pos": "n_pos", "neg": "n_neg"}).selectExpr(
+        quote(model), quote(score), "neg - n_neg / 2D AS _by_pos", "pos_total - pos + n_pos / 2D AS _by_neg"
+    )
+    placement = f"struct({quote(model)} AS model, IF(label = 1, _by_pos, _by_neg) AS beaten)"
+    placed = lookup_join(scored, checkpoint(beaten), [model, score])
+    rows = aggregate(placed, [row_id, "label"], _all=f"collect_list({placement})")
+    pairs = rows.selectExpr("*", "explode(_all) AS a").selectExpr("label", "a", "explode(_all) AS b")
+    variances = {
+        f"variance{label}": f"var_samp(IF(label = {label}, a.beaten - b.beaten, NULL))" for label in (0, 1)
+    }
+    sums = aggregate(
+        pairs.where("a.model < b.model").selectExpr("*", "a.model AS model_a", "b.model AS model_b"),
+        ["model_a", "model_b"],
+        **{name: f"count_if({condition})" for name, condition in _CLASS_COUNTS.items()},
+        **{f"wins_{side}": f"sum(label * {side}.beaten)" for side in "ab"},
+        **variances,
+    )
+    tests = sums.where("n_pos > 1 AND n_neg > 1").selectExpr(
+        *sums.columns[:4],
+        *(f"wins_{side} / n_pos / n_neg AS auc_{side}" for side in "ab"),
+        "sqrt(variance1 / pow(n_neg, 2) / n_pos + variance0 / pow(n_pos, 2) / n_neg) AS std_error",
+    )
+    return tests.selectExpr("*", "try_divide(auc_a - auc_b, std_error) AS z_value")
+
+
 def _score_counts(scored: DataFrame, score: str, by: Sequence[str], counts: Mapping[str, str]) -> DataFrame:
     """One row per group and distinct score, with the counts and the slice that the score belongs to."""
     counters = {name: f"count_if({quote(score)} IS NOT NULL AND ({met}))" for name, met in counts.items()}

@@ -1,6 +1,6 @@
 """Applying stored linear scoring rules to a table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
@@ -42,16 +42,23 @@ class Scorecards:
 
         The score is the probability for kind 'logistic' and the margin for other kinds, which have no probability.
         """
-        margin = weighted_sum("_rule.intercept", ((quote(m), f"_rule.{quote('w_' + m)}") for m in self.measures))
-        pairs = [rows.selectExpr("*", f"explode({self._constant(page)}) AS _rule") for page in self.pages or [()]]
-        return (
-            union_all(pairs)
-            .selectExpr("*", "_rule.model_id", "_rule.kind", f"{margin} AS margin")
-            .selectExpr("*", f"IF(kind = 'logistic', {sigmoid('margin')}, NULL) AS probability")
-            .selectExpr("*", "coalesce(probability, margin) AS score")
-            .selectExpr("*", f"{predicted_class('score', '_rule.threshold')} AS prediction")
-            .drop("_rule")
+        return self._with_rules(rows).drop("_rule")
+
+    def explain(self, rows: DataFrame, baseline: Mapping[str, float]) -> DataFrame:
+        """Like `apply`, with the measures that pull the margin below that of the `baseline` as `reasons`.
+
+        `contributions` has each one's weight times its distance from the baseline, the most negative first.
+        """
+        effects = (
+            struct(
+                amount=f"_rule.{quote('w_' + m)} * ({quote(m)} - {literal(baseline[m])})", place=str(i), name=literal(m)
+            )
+            for i, m in enumerate(self.measures)
         )
+        worst_first = f"sort_array(filter({array(effects)}, effect -> effect.amount < 0)) AS _against"
+        explained = self._with_rules(rows).selectExpr("*", worst_first)
+        lists = "_against.name AS reasons", "_against.amount AS contributions"
+        return explained.selectExpr("*", *lists).drop("_rule", "_against")
 
     def predictions(self) -> dict[int, str]:
         """Each rule's predicted class as an expression over a single row, by `model_id`."""
@@ -62,6 +69,17 @@ class Scorecards:
 
         return {rule.model_id: prediction(rule) for rule in self.rules}
 
+    def _with_rules(self, rows: DataFrame) -> DataFrame:
+        margin = weighted_sum("_rule.intercept", ((quote(m), f"_rule.{quote('w_' + m)}") for m in self.measures))
+        pairs = [rows.selectExpr("*", f"explode({self._constant(page)}) AS _rule") for page in self.pages or [()]]
+        return (
+            union_all(pairs)
+            .selectExpr("*", "_rule.model_id", "_rule.kind", f"{margin} AS margin")
+            .selectExpr("*", f"IF(kind = 'logistic', {sigmoid('margin')}, NULL) AS probability")
+            .selectExpr("*", "coalesce(probability, margin) AS score")
+            .selectExpr("*", f"{predicted_class('score', '_rule.threshold')} AS prediction")
+        )
+
     def _constant(self, page: Sequence[Row]) -> str:
         numbers = ("intercept", "threshold", *(f"w_{measure}" for measure in self.measures))
         types = {"model_id": "bigint", "kind": "string", **dict.fromkeys(numbers, "double")}

@@ -17,9 +17,12 @@ _BUCKETS = 10_000
 
 @dataclass(frozen=True)
 class Split:
-    """Puts about `share` of the keys on the first of two sides. A split within a split needs a seed of its own."""
+    """Puts about `share` of the keys on the first of two sides. A split within a split needs a seed of its own.
 
-    key: str
+    A table without an id can use a tuple of its columns as the key. Equal rows then stay on the same side.
+    """
+
+    key: str | tuple[str, ...]
     share: float
     seed: int
     names: tuple[str, str] = ("train", "test")

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.validity import finite_or_null
 from holdfast.operators import metrics, ranking
+from holdfast.operators.isotonic import isotonic_levels
 from holdfast.operators.reshape import melt, name_positions, with_blank_row
 from holdfast.plans import students
+from holdfast.sources.storage import checkpoint
 
 __all__ = [
     "accuracy_report",
@@ -16,7 +18,9 @@ __all__ = [
     "roc_curve",
     "school_metrics",
     "model_agreement",
+    "auc_difference_test",
     "calibration_table",
+    "margin_to_probability",
     "single_measure_auc",
 ]
 
@@ -75,12 +79,24 @@ def model_agreement(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.agreement(_examples(spark, tables), students.read_scorecards(spark, tables).predictions())
 
 
+def auc_difference_test(spark: SparkSession, tables: str) -> DataFrame:
+    """For every two scorecards, whether their areas under the ROC curve differ by more than chance would explain."""
+    numbered = checkpoint(_examples(spark, tables).selectExpr("*", "monotonically_increasing_id() AS example"))
+    return ranking.compare_areas(students.read_scorecards(spark, tables).apply(numbered), "margin", *_MODEL, "example")
+
+
 def calibration_table(spark: SparkSession, tables: str) -> DataFrame:
     """Whether the logistic scorecards' probabilities match the observed retention, in ten bins of probability."""
     scored = students.read_scorecards(spark, tables, "kind = 'logistic'").apply(_examples(spark, tables))
     return metrics.calibration(scored, _MODEL).withColumnRenamed("rate", "retention_rate")
 
 
+def margin_to_probability(spark: SparkSession, tables: str) -> DataFrame:
+    """Each scorecard's best rising map from margin to chance of staying, which gives margins of any kind a meaning."""
+    levels = isotonic_levels(_scored(spark, tables), "margin", *_MODEL)
+    return levels.withColumnsRenamed({"low": "min_margin", "high": "max_margin", "n_positive": "n_retained"})
+
+
 def single_measure_auc(spark: SparkSession, tables: str) -> DataFrame:
     """How well each measure alone separates stayers from leavers, over the labelled rows where it is finite.
 
@@ -88,7 +104,7 @@ def single_measure_auc(spark: SparkSession, tables: str) -> DataFrame:
     """
     labelled = students.labelled(students.read(spark, tables)).selectExpr("label", *students.MEASURES)
     values = melt(with_blank_row(labelled), students.MEASURES, finite_or_null, keep=["label"])
-    return name_positions(ranking.roc_auc(values, "value", ["position"]), students.MEASURES)
+    return name_positions(ranking.roc_auc(values, "value", ["position"], mostly_ties=True), students.MEASURES)
 
 
 def _examples(spark: SparkSession, tables: str) -> DataFrame:

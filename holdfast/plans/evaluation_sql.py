@@ -95,3 +95,17 @@ SINGLE_MEASURE_AUC = stacked(
         FROM (SELECT label, {_mid_rank("true", "@")} AS place FROM {LABELLED} WHERE isfinite(@))""",
     MEASURES,
 )
+
+AUC_DIFFERENCE_TEST = f"""
+WITH {_SCORED},
+placed AS (
+    SELECT example, model_id, label,
+           {_mid_rank("model_id", "margin")} - ({_mid_rank("model_id, label", "margin")}) AS below
+    FROM scored),
+pairs AS (
+    SELECT a.model_id AS model_a, b.model_id AS model_b, {_CLASS_SIZES},
+           sum(label * a.below) / n_pos / n_neg AS auc_a, sum(label * b.below) / n_pos / n_neg AS auc_b,
+           sqrt(var_samp(a.below - b.below) FILTER (label = 1) / n_neg / n_neg / n_pos
+                + var_samp(a.below - b.below) FILTER (label = 0) / n_pos / n_pos / n_neg) AS std_error
+    FROM placed a JOIN placed b USING (example, label) WHERE a.model_id < b.model_id GROUP BY 1, 2)
+SELECT *, (auc_a - auc_b) / nullif(std_error, 0) AS z_value FROM pairs WHERE n_pos > 1 AND n_neg > 1"""

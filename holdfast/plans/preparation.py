@@ -1,5 +1,7 @@
 """Turning the raw tables into model tables: selecting, labelling, filling, joining, splitting and encoding."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import encoding, impute, joins, prepare
@@ -21,9 +23,11 @@ __all__ = [
     "fill_constant",
     "join_on_key",
     "train_test_split",
+    "split_without_id",
     "string_index",
     "one_hot",
     "assemble_features",
+    "sparse_features",
     "labeled_examples",
 ]
 
@@ -111,6 +115,12 @@ def train_test_split(spark: SparkSession, tables: str) -> DataFrame:
     return students.SPLIT.assign(prepare.select_columns(students.read(spark, tables), students.RECORD))
 
 
+def split_without_id(spark: SparkSession, tables: str, seed: int = 1) -> DataFrame:
+    """Split the passengers who have an age about 80/20 by their seven model columns alone, as if there were no id."""
+    split = replace(passengers.SPLIT, key=passengers.MODEL_COLUMNS, seed=seed)
+    return split.assign(select_columns(spark, tables).where("age IS NOT NULL"))
+
+
 def string_index(spark: SparkSession, tables: str) -> DataFrame:
     """Number the values of the passengers' sex column by falling frequency."""
     return encoding.string_index(passengers.read(spark, tables).selectExpr(passengers.KEY, "sex"), ["sex"])
@@ -130,6 +140,14 @@ def assemble_features(spark: SparkSession, tables: str) -> DataFrame:
     return assembled.selectExpr(*students.RECORD, "split_name", "label", "features")
 
 
+def sparse_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Sparse vectors of the survival model's inputs, followed by an indicator for nearly every cabin and ticket."""
+    base, named = passengers.INPUTS, ("cabin", "ticket")
+    rows = prepare.complete_cases(passengers.read(spark, tables), base)
+    vectors = encoding.sparse_features(rows, Inputs((*base.columns, *named), base.codes, (*base.texts, *named)), named)
+    return vectors.selectExpr(passengers.KEY, "n_features", "positions", "entries")
+
+
 def labeled_examples(spark: SparkSession, tables: str) -> DataFrame:
     """Identified, labelled rows as a label and a vector of the five core measures, with gaps filled by means."""
     filled = impute.impute_mean(labelled_students(spark, tables), students.CORE_MEASURES)

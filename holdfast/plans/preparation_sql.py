@@ -104,3 +104,24 @@ FROM encoded"""
 LABELED_EXAMPLES = f"""
 SELECT label, [{each("@", CORE)}] AS features
 FROM (SELECT label, {CORE_FILLED} FROM {LABELLED} WHERE studentid IS NOT NULL)"""
+
+_RANKS = """@_ranks AS (
+    SELECT @, row_number() OVER (ORDER BY count(*) DESC, @) - 1 AS @_rank FROM usable WHERE @ <> '' GROUP BY @)"""
+
+SPARSE_FEATURES = f"""
+WITH usable AS (SELECT * FROM passengers SEMI JOIN ({COMPLETE_CASES}) USING (passengerid)),
+{each(_RANKS, ["sex", "cabin", "ticket"])},
+sized AS (
+    SELECT *, max(pclass) OVER () AS classes,
+           {each("(SELECT greatest(count(*) - 1, 0) FROM @_ranks) AS @s", ["cabin", "ticket"])}
+    FROM usable {each("LEFT JOIN @_ranks USING (@)", ["sex", "cabin", "ticket"], " ")}),
+vectors AS (
+    SELECT passengerid, classes + 5 + cabins + tickets AS n_features,
+           [pclass] || range(classes, classes + 5)
+           || [classes + 5 + cabin_rank, classes + 5 + cabins + ticket_rank] AS p,
+           [(pclass < classes)::DOUBLE, sex_rank, age, sibsp, parch, fare,
+            (cabin_rank < cabins)::DOUBLE, (ticket_rank < tickets)::DOUBLE] AS v
+    FROM sized)
+SELECT passengerid, n_features, [p[i] FOR i IN range(1, 9) IF v[i] <> 0] AS positions,
+       [e FOR e IN v IF e <> 0] AS entries
+FROM vectors"""

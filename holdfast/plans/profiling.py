@@ -21,6 +21,7 @@ __all__ = [
     "yearly_measure_profile",
     "split_balance_report",
     "unseen_category_report",
+    "measure_correlations",
     "approx_measure_quantiles",
     "approx_distinct_profile",
 ]
@@ -136,6 +137,11 @@ def unseen_category_report(spark: SparkSession, tables: str) -> DataFrame:
     return report.withColumnsRenamed({"n_ids": "n_updates", "first_id": "first_update_id"})
 
 
+def measure_correlations(spark: SparkSession, tables: str) -> DataFrame:
+    """The correlation of every two measures, to find inputs that say the same and make a model's weights unstable."""
+    return profile.correlations(students.read(spark, tables), students.MEASURES)
+
+
 def approx_measure_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Percentiles of every measure, to within 0.1% in rank, which show the skew and outliers that means hide."""
     return profile.approx_percentiles(students.read(spark, tables), students.MEASURES, PERCENTS)

@@ -1,5 +1,7 @@
 """The results of the `profiling` jobs, stated in DuckDB SQL."""
 
+from itertools import combinations
+
 from holdfast.plans.students_sql import (
     CODES,
     COMPARED,
@@ -118,3 +120,10 @@ FROM ({stacked(
     WHERE special_education <> ''
       AND special_education NOT IN (SELECT special_education FROM students WHERE special_education <> ''))
 GROUP BY 1, 2, 3"""
+
+MEASURE_CORRELATIONS = " UNION ALL ".join(
+    f"""SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS n_rows,
+               CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END AS correlation
+        FROM students WHERE isfinite({a}) AND isfinite({b})"""
+    for a, b in combinations(MEASURES, 2)
+)

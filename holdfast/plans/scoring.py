@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import metrics
-from holdfast.operators.impute import impute_mean, is_gap
+from holdfast.operators.impute import fill_gaps, impute_mean, is_gap, learn_means
 from holdfast.operators.inputs import Inputs
 from holdfast.operators.joins import has_keys
 from holdfast.operators.prepare import complete_cases
@@ -12,7 +12,7 @@ from holdfast.plans import students
 from holdfast.sources.storage import output_folder
 from holdfast.sources.versioned import VersionedTable
 
-__all__ = ["score_students", "at_risk_students", "apply_threshold"]
+__all__ = ["score_students", "at_risk_students", "risk_reasons", "apply_threshold"]
 
 AT_RISK_PER_SCHOOL = 25
 # A student counts as safe, and needs no call, only above this probability of staying.
@@ -45,6 +45,15 @@ def at_risk_students(spark: SparkSession, tables: str, per_school: int = AT_RISK
     return lowest.selectExpr(students.SCHOOL, rank, students.KEY, "margin").where(f"risk_rank <= {per_school:d}")
 
 
+def risk_reasons(spark: SparkSession, tables: str) -> DataFrame:
+    """For every prediction that a student will leave, the measures that put them below an average student."""
+    extract = students.read(spark, tables)
+    baseline = learn_means(students.labelled(extract), students.CORE_MEASURES)
+    rows = fill_gaps(extract.selectExpr(*students.RECORD, *students.CORE_MEASURES), baseline)
+    explained = students.read_scorecards(spark, tables).explain(rows, baseline).where("prediction = 0")
+    return explained.selectExpr(*students.RECORD, "model_id", "margin", "reasons", "contributions")
+
+
 def apply_threshold(spark: SparkSession, tables: str, threshold: float = SAFE_PROBABILITY) -> DataFrame:
     """Predict staying with the logistic scorecards at a stricter threshold than their own, for fully measured rows."""
     rows = complete_cases(students.read(spark, tables), Inputs(students.CORE_MEASURES))

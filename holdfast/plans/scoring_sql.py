@@ -4,6 +4,7 @@ from holdfast.plans.students_sql import (
     CORE,
     CORE_FILLED,
     CORE_FINITE,
+    LABELLED_MEAN,
     MAIN_SCORECARD,
     MARGIN,
     PREDICTION,
@@ -30,3 +31,14 @@ GROUP BY schoolid, studentid QUALIFY risk_rank <= 25"""
 APPLY_THRESHOLD = f"""
 SELECT {RECORD}, model_id, {PROBABILITY} AS probability, ({PROBABILITY} > 0.7)::INT AS prediction
 FROM {with_rules("students")} WHERE kind = 'logistic' AND {CORE_FINITE}"""
+
+_EFFECTS = ", ".join(
+    f"{{amount: w_@ * (@ - {LABELLED_MEAN}), place: {place}, name: '@'}}".replace("@", measure)
+    for place, measure in enumerate(CORE)
+)
+
+RISK_REASONS = f"""
+SELECT {RECORD}, model_id, margin, [e.name FOR e IN effects IF e.amount < 0] AS reasons,
+       [e.amount FOR e IN effects IF e.amount < 0] AS contributions
+FROM (SELECT *, {MARGIN} AS margin, list_sort([{_EFFECTS}]) AS effects
+      FROM {with_rules(_FILLED)} WHERE {PREDICTION} = 0)"""

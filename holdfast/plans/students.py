@@ -26,6 +26,7 @@ RETAINED = "RETAINED"
 IN_YEAR_WITHDRAWAL = "IN YEAR WITHDRAW"
 BETWEEN_YEARS_WITHDRAWAL = "BETWEEN SY WITHDRAW"
 DECIDED = (RETAINED, IN_YEAR_WITHDRAWAL, BETWEEN_YEARS_WITHDRAWAL)
+PENDING = "PENDING"
 
 INPUTS = Inputs(
     column_range(STUDENTS, "gradelevel", "days_enroll_apv_school_start"),

@@ -2,31 +2,42 @@
 
 Each job returns its main table. Its side reports (schema, profile, class balance, candidates, settings) are logged
 and stored as one JSON document per run in `<output>/reports`, and its model in `<output>/model`.
+
+A `strict` workflow, as every job on CSV files is, refuses an input that has rows but no usable one, rather than storing
+an empty model.
 """
 
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from holdfast.functions.sql import literal
-from holdfast.learning.examples import ALL, Examples
+from holdfast.functions.sql import array, literal, one_of
+from holdfast.learning.examples import Examples
+from holdfast.learning.group_effects import fit_group_effects
 from holdfast.learning.logistic import Candidate, Penalty, fit_logistic
-from holdfast.learning.model import LinearModel, evaluate
-from holdfast.learning.svm import fit_by_descent
+from holdfast.learning.model import Confusion, LinearModel, evaluate, scorecard_table
+from holdfast.learning.svm import Svm, fit_by_descent
+from holdfast.learning.svm_tuning import judge, tune_machines
 from holdfast.learning.tuning import grid_search
-from holdfast.operators import metrics, profile
-from holdfast.operators.impute import impute_mean
+from holdfast.operators import metrics, profile, ranking
+from holdfast.operators.impute import fill_gaps, fill_mean, learn_means
 from holdfast.operators.inputs import Inputs
+from holdfast.operators.joins import has_keys
+from holdfast.operators.prepare import filter_in
+from holdfast.operators.reshape import aggregate, with_blank_row
+from holdfast.operators.scorecards import Scorecards
 from holdfast.operators.split import Split
 from holdfast.plans import passengers, students
 from holdfast.plans.training import SVM_L1, SVM_L2
 from holdfast.sources.csv_files import csv_scan
 from holdfast.sources.schemas import PASSENGERS, STUDENTS
 from holdfast.sources.storage import Journal, output_folder
-from holdfast.sources.tables import conform, local_table
+from holdfast.sources.tables import conform, local_table, unreadable_values
+from holdfast.sources.versioned import VersionedTable
 
 __all__ = [
     "survival_model_job",
@@ -36,9 +47,19 @@ __all__ = [
     "classifier_comparison_job",
     "classifier_comparison_from_csv",
     "model_summary",
+    "stored_rivals_job",
+    "svm_tuning_job",
+    "school_effects_job",
+    "retention_forecast_job",
 ]
 
 COMPARISON_SPLIT = Split(students.KEY, share=0.7, seed=11)
+# In the order in which ties are settled.
+SVM_GRID = [Svm(kind, percent / 100) for percent in range(1, 11) for kind in ("svm_l1", "svm_l2")]
+# In a CSV file this stands for a missing value, as an empty field does.
+MISSING = "NA"
+
+_CORE_WEIGHTS = [f"w_{measure}" for measure in students.CORE_MEASURES]
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +71,7 @@ def survival_model_job(spark: SparkSession, tables: str, output: str | None = No
 
 def survival_model_from_csv(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """The survival job on UTF-8 comma-separated files with a header, whose types are inferred."""
-    return survival_workflow(csv_scan(spark, path), output)
+    return survival_workflow(csv_scan(spark, path, nullValue=MISSING), output, strict=True)
 
 
 def retention_model_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -60,7 +81,7 @@ def retention_model_job(spark: SparkSession, tables: str, output: str | None = N
 
 def retention_model_from_csv(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """The retention job on UTF-8 comma-separated files with a header, whose types are inferred."""
-    return retention_workflow(csv_scan(spark, path), output)
+    return retention_workflow(csv_scan(spark, path, nullValue=MISSING), output, strict=True)
 
 
 def classifier_comparison_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -70,68 +91,159 @@ def classifier_comparison_job(spark: SparkSession, tables: str, output: str | No
 
 def classifier_comparison_from_csv(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
     """The classifier comparison on UTF-8 comma-separated files with a header, whose types are inferred."""
-    return compare_classifiers(csv_scan(spark, path), output)
+    return compare_classifiers(csv_scan(spark, path, nullValue=MISSING), output, strict=True)
 
 
 def model_summary(spark: SparkSession, tables: str) -> DataFrame:
     """The kind, intercept, feature count, class count and threshold of the three compared classifiers."""
-    train, _ = _comparison_split(students.labelled(students.read(spark, tables)))
-    summaries = [tuple(model.summary().values()) for model in _fit_rivals(train)]
+    labelled = students.labelled(students.read(spark, tables))
+    models, _ = _fit_rivals(_comparison_rows(labelled, learn_means(labelled, students.CORE_MEASURES)))
     columns = "kind string, intercept double, n_features int, n_classes int, threshold double"
-    return local_table(spark, summaries, columns)
+    return local_table(spark, [tuple(model.summary().values()) for model in models], columns)
+
+
+def stored_rivals_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Train the three compared classifiers, store them as scorecards, and judge the stored copies on held-out rows.
+
+    `<output>/scorecards` has the layout that the scoring and evaluation jobs read, and `<output>/fill_means` the
+    means that gaps in the core measures must take, under the same version number.
+    """
+    output = output_folder(spark, output, "stored-rivals")
+    cards, fill_means = VersionedTable(spark, f"{output}/scorecards"), Journal(spark, f"{output}/fill_means")
+    labelled = students.labelled(students.read(spark, tables))
+    means = learn_means(labelled, students.CORE_MEASURES)
+    models, _ = _fit_rivals(_comparison_rows(labelled, means))
+    version = cards.write(scorecard_table(spark, models).coalesce(1), fill_means.write(means))
+
+    rules = Scorecards.load(cards.read([version]), students.CORE_MEASURES)
+    test = _comparison_rows(labelled, fill_means.read(version)).where("split_name = 'test'")
+    scored = rules.apply(with_blank_row(test.selectExpr("label", *students.CORE_MEASURES)))
+    right = {"tp": "prediction = 1 AND label = 1", "tn": "prediction = 0 AND label = 0"}
+    areas = sorted(ranking.roc_auc(scored, "margin", ["model_id"], counts=right).collect())
+    table = []
+    for model, rule, area in zip(models, rules.rules, areas):
+        result = Confusion(area.tp, area.n_neg - area.tn, area.tn, area.n_pos - area.tp)
+        figures = result.accuracy, area.auc, result.balanced_accuracy
+        table.append((rule.kind, model.n_rows, result.n_rows, *rule[2:], *figures))
+    figures = _doubles("intercept", "threshold", *_CORE_WEIGHTS, "accuracy", "auc_score", "auc_label")
+    return local_table(spark, table, f"kind string, n_train bigint, n_test bigint, {figures}")
+
+
+def svm_tuning_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Choose a support vector machine's penalty by validation ROC area, then refit the winner and test it.
+
+    Returns one row per candidate. The winner's weights and full settings are in the report.
+    """
+    rows = students.measured(students.read(spark, tables), students.MEASURES)
+    tuned = tune_machines(students.SPLIT.train(rows), students.MEASURES, SVM_GRID, students.VALIDATION)
+    (test_auc,) = judge(students.SPLIT.test(rows), [tuned.model])
+    settings = {"learner": tuned.model.kind, **tuned.model.settings}
+    reports = {"settings": settings, "model": asdict(tuned.model), "test_auc": test_auc}
+    _publish(spark, reports, output_folder(spark, output, "svm-tuning"))
+    table = [
+        (m.kind, round(100 * m.reg), model.n_iterations, auc, m == tuned.best, test_auc if m == tuned.best else None)
+        for m, (model, auc) in tuned.trials.items()
+    ]
+    columns = "model string, reg_pct int, n_steps int, validation_auc double, is_best boolean, test_auc double"
+    return local_table(spark, table, columns)
+
+
+def school_effects_job(spark: SparkSession, tables: str) -> DataFrame:
+    """One retention model with an indicator per school, to see which keep more students than their measures predict.
+
+    Returns each term's weight, the number of rows behind it, and the objective.
+    """
+    rows = students.measured(students.read(spark, tables), students.MEASURES)
+    fitted = fit_group_effects(rows, students.SCHOOL, students.MEASURES, students.PENALTY)
+    shared = [(*term, fitted.model.n_rows, fitted.model.objective) for term in fitted.model.terms()] if fitted else []
+    table = local_table(spark, shared, "term string, weight double, n_rows bigint, objective double")
+    if not fitted:
+        return table
+    term = f"concat({literal(students.SCHOOL + '=')}, group)"
+    return table.union(fitted.effects.selectExpr(term, "weight", "n_rows", literal(fitted.model.objective)))
 
 
-def survival_workflow(raw: DataFrame, output: str | None = None) -> DataFrame:
+def retention_forecast_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Learn from decided outcomes, and forecast how many of its pending students each school keeps in each year.
+
+    Every pending student's chance of staying is stored in `<output>/chances`, and the forecast is summed from there.
+    """
+    extract, cohort = students.read(spark, tables), [students.SCHOOL, students.YEAR]
+    filled = fill_gaps(extract, learn_means(students.labelled(extract), students.MEASURES), keep_type=False)
+    with Examples(students.labelled(filled), students.MEASURES) as examples:
+        (model,) = fit_logistic(examples, [Candidate(students.PENALTY)])
+        outcomes = [students.PENDING] if examples.moments().has_both_labels else []
+    pending = filter_in(filled, students.OUTCOME, outcomes).where(has_keys([*cohort, students.KEY]))
+    chances = aggregate(model.score(pending), [*cohort, students.KEY], probability="avg(probability)")
+    stored = VersionedTable(spark, f"{output_folder(spark, output, 'retention-forecast')}/chances").replace(chances)
+    forecast = aggregate(stored, cohort, n_students="count(1)", expected_retained="sum(probability)")
+    return forecast.selectExpr("*", "expected_retained / n_students AS forecast_rate")
+
+
+def survival_workflow(raw: DataFrame, output: str | None = None, strict: bool = False) -> DataFrame:
     """Profile a passenger table, hold out 20%, and choose among 180 penalties on the rest.
 
-    Returns one row per term: its weight, the winning `reg` and `mix`, and both splits' sizes and accuracies.
+    A table without passenger ids is split by its rows' values. Returns one row per term: its weight, the winning `reg`
+    and `mix`, and both splits' sizes and accuracies.
     """
-    rows = conform(raw, PASSENGERS, [passengers.KEY, *passengers.MODEL_COLUMNS])
-    reports = {
-        "schema": _records(profile.schema_report(raw)),
-        "non_null_counts": _records(profile.non_null_counts(rows.where("age IS NOT NULL"), passengers.MODEL_COLUMNS)),
-    }
+    ids = [passengers.KEY] if passengers.KEY in map(str.lower, raw.columns) else []
+    key = passengers.KEY if ids else passengers.MODEL_COLUMNS
+    rows, reports = _typed(raw, PASSENGERS, [*ids, *passengers.MODEL_COLUMNS])
+    usable = passengers.complete(rows)
+    if strict:
+        _require_rows(raw, usable, reports)
+    counts = profile.non_null_counts(rows.where("age IS NOT NULL"), passengers.MODEL_COLUMNS)
     return _tune_and_report(
-        passengers.SPLIT.assign(passengers.complete(rows)),
+        replace(passengers.SPLIT, key=key).assign(usable),
         passengers.INPUTS,
         passengers.GRID,
-        passengers.VALIDATION,
-        reports,
+        replace(passengers.VALIDATION, key=key),
+        reports | {"non_null_counts": _records(counts)},
         output_folder(raw.sparkSession, output, "survival-model"),
     )
 
 
-def retention_workflow(raw: DataFrame, output: str | None = None) -> DataFrame:
+def retention_workflow(raw: DataFrame, output: str | None = None, strict: bool = False) -> DataFrame:
     """Label a student extract, keep its complete rows, hold out 30%, and choose among 90 penalties on the rest.
 
     Only the 22 inputs reach the model; the id serves for splitting. Returns the same columns as `survival_workflow`.
     """
-    rows = conform(raw, STUDENTS, [students.KEY, students.OUTCOME, *students.INPUTS.columns])
+    rows, reports = _typed(raw, STUDENTS, [students.KEY, students.OUTCOME, *students.INPUTS.columns])
+    usable = students.complete(rows)
+    if strict:
+        _require_rows(raw, usable, reports)
     return _tune_and_report(
-        students.SPLIT.assign(students.complete(rows)),
+        students.SPLIT.assign(usable),
         students.INPUTS,
         students.GRID,
         students.VALIDATION,
-        {"schema": _records(profile.schema_report(raw))},
+        reports,
         output_folder(raw.sparkSession, output, "retention-model"),
     )
 
 
-def compare_classifiers(raw: DataFrame, output: str | None = None) -> DataFrame:
+def compare_classifiers(raw: DataFrame, output: str | None = None, strict: bool = False) -> DataFrame:
     """Profile, label and fill a student extract, then train three classifiers on its unscaled core measures.
 
-    Returns one row per model with its weights, its test `accuracy` and the `auc` of its predicted classes.
+    One scan gives the profile, the class balance and the means, and a second the examples. Returns one row per model
+    with its weights, its test `accuracy` and the `auc` of its predicted classes.
     """
-    spark = raw.sparkSession
-    rows = conform(raw, STUDENTS, students.COMPARED)
-    labelled = students.labelled(rows)
-    train, test = _comparison_split(labelled)
-    models = _fit_rivals(train)
-    with Examples(test, students.CORE_MEASURES) as examples:
-        results = evaluate(examples, models)[ALL]
-    reports = {
-        "profile": _records(profile.describe_columns(rows)),
-        "class_balance": _records(profile.class_balance(labelled)),
+    spark, decided = raw.sparkSession, one_of(students.OUTCOME, students.DECIDED)
+    rows, reports = _typed(raw, STUDENTS, students.COMPARED)
+    described, means, n_decided, n_retained = rows.selectExpr(
+        array(profile.descriptions(rows)),
+        array(fill_mean(column, decided) for column in students.IMPUTED),
+        f"count_if({decided})",
+        f"count_if({one_of(students.OUTCOME, [students.RETAINED])})",
+    ).first()
+    usable = _comparison_rows(students.labelled(rows), dict(zip(students.IMPUTED, means)))
+    if strict:
+        _require_rows(raw, usable, reports)
+    models, results = _fit_rivals(usable)
+    sizes = enumerate([n_decided - n_retained, n_retained])
+    reports |= {
+        "profile": [row.asDict() for row in described],
+        "class_balance": [{"label": label, "n_rows": size, "share": size / n_decided} for label, size in sizes if size],
         "summaries": [model.summary() for model in models],
         "models": [asdict(model) for model in models],
     }
@@ -140,9 +252,20 @@ def compare_classifiers(raw: DataFrame, output: str | None = None) -> DataFrame:
         (m.kind, m.n_rows, r.n_rows, m.threshold, m.intercept, *m.weights.values(), r.accuracy, r.balanced_accuracy)
         for m, r in zip(models, results)
     ]
-    figures = ("threshold", "intercept", *(f"w_{measure}" for measure in students.CORE_MEASURES), "accuracy", "auc")
-    columns = "model string, n_train bigint, n_test bigint, " + ", ".join(f"{name} double" for name in figures)
-    return local_table(spark, table, columns)
+    figures = _doubles("threshold", "intercept", *_CORE_WEIGHTS, "accuracy", "auc")
+    return local_table(spark, table, f"model string, n_train bigint, n_test bigint, {figures}")
+
+
+def _typed(raw: DataFrame, schema: StructType, columns: Sequence[str]) -> tuple[DataFrame, dict]:
+    """The columns under their declared types, with reports on the input's schema and on the values that were lost."""
+    if lost := unreadable_values(raw, schema, columns):
+        log.warning("Values that do not fit their column's type count as missing: %s", lost)
+    return conform(raw, schema, columns), {"schema": _records(profile.schema_report(raw)), "unreadable_values": lost}
+
+
+def _require_rows(raw: DataFrame, usable: DataFrame, reports: dict) -> None:
+    if usable.isEmpty() and not raw.isEmpty():
+        raise ValueError(f"The input has no usable row. Unreadable values by column: {reports['unreadable_values']}")
 
 
 def _tune_and_report(
@@ -151,34 +274,39 @@ def _tune_and_report(
     spark = rows.sparkSession
     tuned = grid_search(rows.where("split_name = 'train'"), inputs, grid, validation)
     tuned.pipeline.save(spark, f"{output}/model")
-    by_split = _records(metrics.accuracy(tuned.pipeline.score(rows), by=["split_name"]))
+    train = tuned.training_result
+    test = metrics.accuracy(tuned.pipeline.score(rows.where("split_name = 'test'"))).first()
+    results = {"train": train, "test": test}
+    by_split = [{"split_name": name, "n_rows": own.n_rows, "accuracy": own.accuracy} for name, own in results.items()]
     candidates = [{**asdict(t.penalty), "objective": t.objective, "accuracy": t.result.accuracy} for t in tuned.trials]
     settings = dict(tuned.pipeline.model.settings)
     _publish(spark, {**reports, "candidates": candidates, "settings": settings, "accuracy": by_split}, output)
-
-    results = {record["split_name"]: record for record in by_split}
-    train, test = (results.get(name, {"n_rows": 0, "accuracy": None}) for name in ("train", "test"))
     return tuned.pipeline.coefficients(spark).selectExpr(
         "*",
         f"{literal(tuned.best.reg)} AS reg",
         f"{literal(tuned.best.mix)} AS mix",
-        f"bigint({train['n_rows']}) AS n_train",
-        f"bigint({test['n_rows']}) AS n_test",
-        f"double({literal(train['accuracy'])}) AS train_accuracy",
-        f"double({literal(test['accuracy'])}) AS test_accuracy",
+        f"bigint({train.n_rows}) AS n_train",
+        f"bigint({test.n_rows}) AS n_test",
+        f"double({literal(train.accuracy)}) AS train_accuracy",
+        f"double({literal(test.accuracy)}) AS test_accuracy",
     )
 
 
-def _comparison_split(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    identified = impute_mean(labelled, students.IMPUTED).where(f"{students.KEY} IS NOT NULL")
-    return COMPARISON_SPLIT.train(identified), COMPARISON_SPLIT.test(identified)
+def _comparison_rows(labelled: DataFrame, means: dict[str, float]) -> DataFrame:
+    return COMPARISON_SPLIT.assign(fill_gaps(labelled, means).where(has_keys([students.KEY])))
 
 
-def _fit_rivals(train: DataFrame) -> list[LinearModel]:
-    with Examples(train, students.CORE_MEASURES) as examples:
+def _fit_rivals(rows: DataFrame) -> tuple[list[LinearModel], list[Confusion]]:
+    """The three models of the training rows, and their results on the test rows."""
+    with Examples(rows, students.CORE_MEASURES, part="split_name") as examples:
         # Without a penalty, correlated measures leave the weights loose until the loss has settled to many digits.
-        logistic = fit_logistic(examples, [Candidate()], tol=1e-12)
-        return [*logistic, *fit_by_descent(examples, [SVM_L2, SVM_L1], standardise=False)]
+        models = fit_logistic(examples, [Candidate(parts=("train",))], tol=1e-12)
+        models += fit_by_descent(examples, [SVM_L2, SVM_L1], standardise=False, parts=["train"])
+        return models, evaluate(examples, models, ["test"])["test"]
+
+
+def _doubles(*names: str) -> str:
+    return ", ".join(f"{name} double" for name in names)
 
 
 def _records(report: DataFrame) -> list[dict]:

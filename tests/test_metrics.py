@@ -1,5 +1,6 @@
 """Scoring and evaluation operators, against counting by hand."""
 
+from itertools import groupby
 from random import Random
 
 import pytest
@@ -7,12 +8,13 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pytest import approx
 
 from holdfast.operators import metrics, ranking
+from holdfast.operators.isotonic import isotonic_levels
 from holdfast.operators.ordering import SLICE, number_rows, slicer
 from holdfast.operators.scorecards import Scorecards
 from holdfast.sources.tables import local_table
 from tests import brute_force
 from tests.awkward_tables import INF, NAN
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, session_settings
 
 SCORED = "name string, score double, label double"
 RULES = "model_id bigint, kind string, intercept double, threshold double, w_x double"
@@ -75,6 +77,33 @@ def test_best_threshold_is_the_best_of_all_scores(groups, scored):
     assert set(ranking.best_threshold(scored, "score", ["name"]).collect()) == set(expected)
 
 
+def test_isotonic_levels_equal_pooling_one_score_at_a_time(spark, groups, scored):
+    expected = []
+    for name, rows in groups.items():
+        levels = []
+        for score, tied in groupby(sorted(rows), key=lambda row: row[0]):
+            labels = [label for _, label in tied]
+            levels.append((score, score, len(labels), int(sum(labels))))
+            while len(levels) > 1 and levels[-2][3] * levels[-1][2] >= levels[-1][3] * levels[-2][2]:
+                upper, lower = levels.pop(), levels.pop()
+                levels.append((lower[0], upper[1], lower[2] + upper[2], lower[3] + upper[3]))
+        expected += [(name, number, *level, level[3] / level[2]) for number, level in enumerate(levels, start=1)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert_same_rows(isotonic_levels(scored, "score", "name").collect(), expected)
+    assert isotonic_levels(scored.limit(0), "score", "name").collect() == []
+
+
+def test_two_areas_are_compared_by_their_rows_placements(spark):
+    scores = {1: [4, 2, 3, 1], 2: [4, 3, 2, 1], 3: [9, 8, 7, 6]}
+    rows = [(model, row, float(score), int(row < 2)) for model, own in scores.items() for row, score in enumerate(own)]
+    table = local_table(spark, rows, "model int, row int, score double, label int")
+    # Under model 1 the positives beat 1 and 1/2 of the negatives, and the negatives lose to 1/2 and 1 of the positives.
+    error = (0.125 / 2 + 0.125 / 2) ** 0.5
+    against_first = (2, 2, 0.75, 1.0, error, -0.25 / error)
+    expected = [(1, 2, *against_first), (1, 3, *against_first), (2, 3, 2, 2, 1.0, 1.0, 0.0, None)]
+    assert_same_rows(ranking.compare_areas(table, "score", "model", "row").collect(), expected)
+
+
 @pytest.mark.parametrize("value", ["exp(20 * randn(2))", "rand(2) * 1.7E308D"])
 def test_slices_keep_the_order_and_stay_small_under_skewed_values(spark, value):
     rows = spark.range(0, 100_000, 1, 4).selectExpr(f"{value} AS x")

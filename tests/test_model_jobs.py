@@ -1,10 +1,12 @@
 """The jobs that fit models, against brute-force fits of the same rows."""
 
+import shutil
+
 import numpy as np
 import pytest
 from pytest import approx
 
-from holdfast.plans import experiments, training, workflows
+from holdfast.plans import evaluation, experiments, training, workflows
 from holdfast.plans.ingest_sql import MERGE_STUDENT_UPDATES
 from holdfast.plans.students_sql import (
     CODES,
@@ -20,6 +22,8 @@ from holdfast.plans.students_sql import (
     bucket,
     valid,
 )
+from holdfast.sources.storage import Journal
+from holdfast.sources.versioned import VersionedTable
 from holdfast.streaming.learning import stream_online_logistic
 from tests import brute_force
 from tests.brute_force import Logistic
@@ -113,6 +117,82 @@ def test_model_summary_describes_the_compared_models(spark, awkward):
     assert workflows.model_summary(spark, awkward).collect() == expected
 
 
+def test_stored_rivals_are_the_compared_models_and_feed_the_evaluation_jobs(spark, awkward, tmp_path):
+    held_out = f"studentid NOTNULL AND {bucket(11)} >= 7000"
+    rows = frame(awkward, f"SELECT label, {CORE_FILLED} FROM {LABELLED} WHERE {held_out}")
+    result = workflows.stored_rivals_job(spark, awkward, str(tmp_path / "output")).collect()
+    for row, compared in zip(result, workflows.classifier_comparison_job(spark, awkward).collect(), strict=True):
+        assert (*row[:3], row.threshold, row.intercept, *row[5:11], row.auc_label) == approx(tuple(compared))
+        margins = sum((rows[measure] * weight for measure, weight in zip(CORE, row[5:10])), row.intercept)
+        assert row.auc_score == approx(brute_force.auc(margins, rows.label))
+
+    shutil.copytree(f"{awkward}/students.parquet", tmp_path / "students.parquet")
+    stored = VersionedTable(spark, f"{tmp_path}/output/scorecards").location()
+    shutil.copytree(stored, tmp_path / "scorecards.parquet")
+    assert evaluation.roc_auc(spark, str(tmp_path)).where("auc_score IS NOT NULL").count() == 3
+    assert list(Journal(spark, f"{tmp_path}/output/fill_means").last()) == CORE
+
+
+def test_svm_tuning(spark, tables, tmp_path):
+    rows = frame(tables, MEASURED_ROWS)
+
+    def trial(fitted, tested, kind: str, reg_pct: int) -> tuple[int, float]:
+        x, other = (own[MEASURES].to_numpy(float) for own in (fitted, tested))
+        path = brute_force.svm_path(brute_force.standardise(x), fitted.label, kind, reg_pct / 100)
+        weights = path[-1] / np.where(brute_force.deviations(x) > 0, brute_force.deviations(x), np.inf)
+        return len(path), brute_force.auc((other * weights).sum(axis=1), tested.label)
+
+    result = workflows.svm_tuning_job(spark, tables, str(tmp_path)).collect()
+    assert [row[:2] for row in result] == [(kind, pct) for pct in range(1, 11) for kind in ("svm_l1", "svm_l2")]
+    for row in result:
+        assert row[2:4] == approx(trial(rows[rows.trains & rows.fits], rows[rows.trains & ~rows.fits], *row[:2]))
+    best = max(result, key=lambda row: row.validation_auc)
+    assert [row for row in result if row.is_best or row.test_auc is not None] == [best]
+    assert best.test_auc == approx(trial(rows[rows.trains], rows[~rows.trains], *best[:2])[1])
+    settings = Journal(spark, f"{tmp_path}/reports").last()["settings"]
+    assert settings.keys() == {"learner", "reg", "max_iter", "tol", "fit_intercept", "standardise", "tuning_metric"}
+
+
+def test_school_effects(spark, tables):
+    rows = frame(tables, f"{MEASURED_ROWS} AND schoolid NOTNULL")
+    schools = {f"schoolid={school}": rows.schoolid == school for school in set(rows.schoolid)}
+    x = np.column_stack([rows[MEASURES], *schools.values()])
+    result = workflows.school_effects_job(spark, tables).collect()
+    reached = model_in(result, [*MEASURES, *schools]).objective(x, rows.label)
+    assert reached == approx(Logistic.fit(x, rows.label).objective(x, rows.label), rel=1e-6)
+    sizes = {term: members.sum() for term, members in schools.items()}
+    assert [row[2:] for row in result] == [(sizes.get(row.term, len(rows)), approx(reached)) for row in result]
+
+
+def test_retention_forecast(spark, tables, tmp_path):
+    rows = frame(tables, f"SELECT *, coalesce({DECIDED}, false) AS decided, {LABEL} AS label FROM students")
+    x = rows[MEASURES].astype(float).replace([np.inf, -np.inf], np.nan)
+    x = x.fillna(x[rows.decided].mean())
+    rows["chance"] = Logistic.fit(x[rows.decided], rows.label[rows.decided]).probabilities(x)
+    cohort = ["schoolid", "label_school_start_cal_year"]
+    chances = rows[rows.retained_completed_sy == "PENDING"].groupby([*cohort, "studentid"]).chance.mean()
+    expected = chances.groupby(cohort).agg(["count", "sum", "mean"]).reset_index().to_numpy(float)
+    result = workflows.retention_forecast_job(spark, tables, str(tmp_path))
+    assert len(expected) and np.array(sorted(result.collect())) == approx(expected, rel=1e-3)
+    assert VersionedTable(spark, f"{tmp_path}/chances").read().count() == len(chances)
+
+
+def test_coefficient_significance(spark, tables):
+    rows = frame(tables, CORE_ROWS)
+    model = Logistic.fit(rows[CORE], rows.label, reg=0)
+    x, p = np.column_stack([np.ones(len(rows)), rows[CORE]]), model.probabilities(rows[CORE])
+    plain = np.linalg.inv((x.T * p * (1 - p)) @ x)
+    students = np.where(rows.studentid.isna(), -1e9 - np.arange(len(rows)), rows.studentid.astype(float))
+    members = np.unique(students, return_inverse=True)[1]
+    gradients = np.array([np.bincount(members, column * (rows.label - p)) for column in x.T])
+    errors, robust = (np.sqrt(own.diagonal()) for own in (plain, plain @ gradients @ gradients.T @ plain))
+    weights = np.array([model.intercept, *model.weights])
+    result = training.coefficient_significance(spark, tables).collect()
+    assert [(row.term, row.n_rows) for row in result] == [(term, len(rows)) for term in ["intercept", *CORE]]
+    expected = np.column_stack([weights, errors, robust, weights / robust])
+    assert np.array([row[1:5] for row in result]) == approx(expected, rel=1e-4)
+
+
 def test_logistic_elastic_net(spark, tables):
     rows = frame(tables, MEASURED_ROWS)
     assert_is_minimum(training.logistic_elastic_net(spark, tables).collect(), rows[MEASURES], rows.label)
@@ -207,7 +287,8 @@ def test_cross_validate(spark, tables):
 
 def test_best_params_are_those_of_the_survival_job(spark, awkward):
     winner = workflows.survival_model_job(spark, awkward).first()
-    expected = {"reg": winner.reg, "mix": winner.mix, "max_iter": 100, "threshold": 0.5}
+    expected = {"reg": winner.reg, "mix": winner.mix, "max_iter": 100, "tol": 1e-7, "threshold": 0.5}
+    expected |= {"fit_intercept": 1, "standardise": 1}
     assert dict(experiments.best_params(spark, awkward).collect()) == expected
 
 
@@ -284,6 +365,10 @@ def test_online_logistic_ends_near_the_best_weights(spark, tables, files_per_bat
         workflows.survival_model_job,
         workflows.retention_model_job,
         workflows.classifier_comparison_job,
+        workflows.stored_rivals_job,
+        workflows.svm_tuning_job,
+        workflows.school_effects_job,
+        workflows.retention_forecast_job,
         stream_online_logistic,
     ],
 )

@@ -14,7 +14,7 @@ from holdfast.functions.sql import literal
 from holdfast.operators import encoding, impute, prepare, profile
 from holdfast.operators.inputs import Inputs
 from holdfast.operators.split import Split, assign_folds
-from holdfast.plans import profiling
+from holdfast.plans import preparation, profiling
 from holdfast.sources.tables import local_table
 from tests.awkward_tables import INF, NAN, ODD_TEXTS
 from tests.helpers import assert_same_rows, frame
@@ -129,6 +129,29 @@ def test_a_stray_huge_code_costs_one_feature(spark):
     assert list(encoder.features()) == ["x=1", "x=3"]
 
 
+def test_vectors_are_assembled_for_any_number_of_codes(spark):
+    rows, inputs = spark.range(14_000).selectExpr("id AS x"), Inputs(("x",), codes=("x",))
+    dense = encoding.assemble_features(rows.where("x = 13000"), inputs, fit_on=rows).first().features
+    assert (len(dense), sum(dense), dense[13_000]) == (13_999, 1, 1)
+    assert encoding.sparse_features(rows, inputs).where("x = 13000").first()[1:] == (13_999, [13_000], [1.0])
+
+
+def test_a_split_by_values_is_even_repeatable_and_follows_its_seed(spark, sample):
+    first, again, other = (preparation.split_without_id(spark, sample, seed).toPandas() for seed in (1, 1, 2))
+    assert len(first) == len(frame(sample, "FROM passengers WHERE age NOTNULL"))
+    assert first.equals(again) and not first.equals(other)
+    for name in ("survived", "pclass", "sex", "sibsp", "parch"):
+        for _, rows in first.groupby(name, dropna=False):
+            spread = math.sqrt((rows.value_counts(dropna=False) ** 2).sum())
+            assert abs((rows.split_name == "train").sum() - 0.8 * len(rows)) <= 2 + 2 * spread
+
+
+def test_correlations_use_each_pairs_own_rows_and_ignore_offsets(spark):
+    values = [(1e9 + 1, 2.0, 5.0), (1e9 + 2, 1.0, 5.0), (1e9 + 3, 3.0, NAN), (None, INF, 6.0)]
+    found = profile.correlations(local_table(spark, values, "a double, b double, c double"), ["a", "b", "c"])
+    assert_same_rows(found.collect(), [("a", "b", 3, 0.5), ("a", "c", 2, None), ("b", "c", 2, None)])
+
+
 def test_describe_columns(spark):
     rows = local_table(spark, [(1, "10", 0.5), (2, "2", NAN), (None, "", None)], "n int, text string, x double")
     expected = [

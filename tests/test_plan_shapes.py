@@ -5,13 +5,14 @@ import re
 import pytest
 
 from holdfast.learning.examples import Examples
-from holdfast.plans import evaluation, experiments, preparation, profiling, scoring, training
-from tests.helpers import plan_of
+from holdfast.operators import ranking
+from holdfast.plans import evaluation, experiments, preparation, profiling, scoring, students, training, workflows
+from tests.helpers import plan_of, session_settings, shuffled_rows
 
-SQL_JOBS = [getattr(module, name) for module in (profiling, preparation, evaluation) for name in module.__all__]
-MAP_ONLY_JOBS = [
-    getattr(preparation, name) for name in preparation.__all__ if name not in ("join_on_key", "exclude_first_value")
-]
+REPORTS = [getattr(module, name) for module in (profiling, preparation, evaluation) for name in module.__all__]
+SQL_JOBS = [job for job in REPORTS if job is not evaluation.margin_to_probability]
+JOINING_JOBS = ("join_on_key", "exclude_first_value", "sparse_features")
+MAP_ONLY_JOBS = [getattr(preparation, name) for name in preparation.__all__ if name not in JOINING_JOBS]
 
 
 @pytest.mark.parametrize("job", SQL_JOBS)
@@ -27,6 +28,8 @@ def test_row_by_row_jobs_neither_shuffle_nor_join(spark, sample, job):
 @pytest.mark.parametrize(
     "job",
     [
+        profiling.describe_columns,
+        profiling.measure_correlations,
         profiling.column_means,
         profiling.filter_funnel,
         profiling.yearly_measure_profile,
@@ -40,6 +43,25 @@ def test_report_takes_one_scan(spark, sample, job):
     assert plan_of(job(spark, sample)).count("FileScan") == 1
 
 
+def test_the_classifier_comparison_reads_its_input_twice(spark, awkward):
+    extract, seen = students.read(spark, awkward), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    workflows.compare_classifiers(extract.mapInArrow(counting, extract.schema))
+    assert seen.value == 2 * extract.count()
+
+
+def test_exact_areas_shuffle_the_scores_once(spark):
+    rows = spark.range(0, 400_000, 1, 4).selectExpr("double(id % 2) AS label", "IF(id % 3 = 0, 1D, randn(1)) AS score")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        largest, second, *_ = shuffled_rows(ranking.roc_auc(rows, "score"))
+    assert largest == 400_000 and second < 10_000
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample):
     plan = plan_of(profiling.class_balance(spark, sample))
     assert "PushedFilters: [In(retained_completed_sy" in plan

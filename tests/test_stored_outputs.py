@@ -4,6 +4,7 @@ import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
@@ -44,6 +45,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.replace(table.read().where("id > 1"))) == rows_of(table.read()) == [(2,)]
 
 
+@pytest.mark.parametrize("partition_by", [[], ["side"]])
+def test_a_plain_read_cannot_add_up_the_versions(spark, tmp_path, partition_by):
+    table, rows = VersionedTable(spark, str(tmp_path)), spark.range(4).selectExpr("id", "int(id % 2) AS side")
+    versions = [table.write(rows, partition_by=partition_by) for _ in range(2)]
+    assert (table.read(versions).count(), rows_of(spark.read.parquet(table.location()))) == (8, rows_of(rows))
+    with pytest.raises(PySparkException):
+        spark.read.parquet(str(tmp_path))
+
+
 def test_loading_twice_stores_each_line_once(spark, awkward, tmp_path):
     for _ in range(2):
         result = ingest.student_csv_load(spark, awkward, str(tmp_path))
@@ -113,8 +123,8 @@ def test_test_rows_never_change_the_tuned_model(spark, awkward):
 @pytest.mark.parametrize(
     ("name", "table", "reports"),
     [
-        ("survival_model", "passengers", {"schema": 12, "non_null_counts": 7, "candidates": 180, "settings": 3}),
-        ("retention_model", "students", {"schema": 43, "candidates": 90, "settings": 3, "accuracy": 2}),
+        ("survival_model", "passengers", {"schema": 12, "non_null_counts": 7, "candidates": 180, "settings": 6}),
+        ("retention_model", "students", {"schema": 43, "candidates": 90, "settings": 6, "accuracy": 2}),
         ("classifier_comparison", "students", {"profile": 17, "class_balance": 2, "summaries": 3}),
     ],
 )
@@ -130,6 +140,29 @@ def test_a_whole_job_gives_the_same_result_from_csv_on_the_command_line(spark, a
     assert {report: len(stored[report]) for report in reports} == reports
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("survival_model", "passengers"), ("retention_model", "students"), ("classifier_comparison", "students")],
+)
+def test_a_file_with_na_and_decimal_points_gives_the_result_of_its_table(spark, awkward, tmp_path, name, table):
+    # With gaps in it, pandas writes an integer column as 3.0 and NA.
+    pd.read_parquet(Path(awkward) / f"{table}.parquet").to_csv(tmp_path / "input.csv", index=False, na_rep="NA")
+    from_file = cli.jobs()[f"{name}_from_csv"](spark, str(tmp_path / "input.csv"))
+    assert_same_rows(from_file.collect(), cli.jobs()[f"{name}_job"](spark, awkward).collect())
+
+
+def test_a_passenger_file_needs_no_id_but_some_usable_row(spark, sample, tmp_path):
+    rows = pd.read_parquet(Path(sample) / "passengers.parquet", columns=list(passengers.MODEL_COLUMNS))
+    rows.to_csv(tmp_path / "plain.csv", index=False, na_rep="?")
+    result = workflows.survival_model_from_csv(spark, str(tmp_path / "plain.csv"), str(tmp_path / "output")).first()
+    assert 0.77 < result.n_train / (result.n_train + result.n_test) < 0.83 and result.test_accuracy > 0.7
+    assert Journal(spark, f"{tmp_path}/output/reports").last()["unreadable_values"]["age"] == rows.age.isna().sum()
+
+    rows.assign(pclass="first").to_csv(tmp_path / "worded.csv", index=False)
+    with pytest.raises(ValueError, match="no usable row.*pclass"):
+        workflows.survival_model_from_csv(spark, str(tmp_path / "worded.csv"))
+
+
 def test_the_command_line_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -20,10 +20,12 @@ from holdfast.sources.storage import checkpoint
 MIN_LENGTH = 10
 
 _LINES = r"split(text, '\n', -1)"
-_IS_KEPT = "bit_get(coalesce(try_element_at(keep, shiftright(position, 6)), -1L), position % 64) = 1"
+_ALL_WORDS = "transform(sequence(0, int(n_lines DIV 64)), word -> coalesce(try_element_at(keep, word), -1L))"
+_KEPT_LINES = f"filter({_LINES}, (line, position) -> bit_get(words[shiftright(position, 6)], position % 64) = 1)"
 
-# The text that remains of a document, as an expression over its `text` and its bitmap `keep`.
-KEPT_TEXT = rf"array_join(filter({_LINES}, (line, position) -> {_IS_KEPT}), '\n')"
+# The text that remains of a document, as an expression over its `text` and its row of `keep_bitmaps`. The array of one
+# element unpacks the bitmap once, rather than searching the map for every line.
+KEPT_TEXT = rf"transform(array({_ALL_WORDS}), words -> array_join({_KEPT_LINES}, '\n'))[0]"
 
 
 def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -70,7 +72,8 @@ def _hashed_lines(texts: DataFrame, min_length: int) -> DataFrame:
                     translate(line, '{string.ascii_uppercase}', '{string.ascii_lowercase}'))"""
     return (
         texts.selectExpr("doc_id", f"{_LINES} AS lines")
-        .selectExpr("doc_id", "bigint(size(lines)) AS n_lines", "posexplode(lines) AS (position, line)")
+        .withColumn("n_lines", F.size("lines").cast("bigint"))
+        .selectExpr("doc_id", "n_lines", "posexplode(lines) AS (position, line)")
         .withColumn("line", F.btrim("line", F.lit(string.whitespace)))
         .withColumns({"counts": F.length("line") >= min_length, "line": F.expr(folded)})
         .where("counts OR position = 0")

@@ -14,7 +14,8 @@ def deduplicate_by_hand(texts: dict) -> dict:
     owners, kept = {}, {}
     for doc_id, text in sorted(texts.items()):
         keyed = [(line, line.encode().strip().lower().decode()) for line in text.split("\n")]
-        kept[doc_id] = "\n".join(line for line, key in keyed if len(key) < 10 or owners.setdefault(key, doc_id) == doc_id)
+        lines = [line for line, key in keyed if len(key) < 10 or owners.setdefault(key, doc_id) == doc_id]
+        kept[doc_id] = "\n".join(lines)
     return kept
 
 
@@ -36,6 +37,11 @@ def test_bitmaps_list_only_the_words_with_a_dropped_line(spark):
     assert result == {0: (2, 0, {}), 1: (129, 1, {1: (1 << 63) - 1}), 2: (1, 0, {})}
 
 
+def test_a_document_of_very_many_lines(spark):
+    texts = ["a repeated line", "a repeated line\nshort\n" * 150_000]
+    assert by_id(line_dedup.drop_repeated_lines(documents(spark, texts)), "text")[1] == "short\n" * 150_000
+
+
 def test_a_line_in_every_document_is_spread_over_tasks(spark):
     lines = spark.range(20_000).selectExpr("7L AS high", "7L AS low", "id AS doc_id", "0 AS position")
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -23,11 +23,13 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return {name: getattr(module, name) for module in modules for name in module.__all__}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    """Run the job that the arguments name, out of those `offered` or else of `jobs()`."""
+    offered = offered or jobs()
+    options = _parser(offered).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
-    spark, job = start_session(f"holdfast {options.job}"), jobs()[options.job]
+    spark, job = start_session(f"holdfast {options.job}"), offered[options.job]
     stores_more = "output" in inspect.signature(job).parameters
     result = job(spark, options.input, output=options.output) if stores_more else job(spark, options.input)
     if options.output:
@@ -35,15 +37,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(options.rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="holdfast", description="Binary classification on large tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         reads_tables = "tables" in inspect.signature(job).parameters
-        command.add_argument("input", help="folder of the Parquet tables" if reads_tables else "path of the CSV files")
+        command.add_argument("input", help="folder of the Parquet tables" if reads_tables else "path of the files")
         command.add_argument("--output", help="folder for the result and for whatever else the job stores")
         command.add_argument("--rows", type=int, default=60, help="how many rows of the result to print")
     return parser

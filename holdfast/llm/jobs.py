@@ -1,8 +1,9 @@
-"""Each operator applied, with its production settings, to a whole table in the folder `tables`."""
+"""Each operator applied, with its production settings, to a whole table or folder of archives."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.llm import (
+    arc_to_warc,
     decontamination,
     exact_dedup,
     html_extraction,
@@ -17,11 +18,29 @@ from holdfast.llm.corpus import named_texts, read_corpus_table
 from holdfast.operators.reshape import use_all_cores
 from holdfast.sources.storage import output_folder
 
+__all__ = [
+    "converted_archives",
+    "repeated_lines",
+    "near_duplicate_groups",
+    "exact_duplicate_groups",
+    "shard_assignment",
+    "repeated_substrings",
+    "benchmark_contamination",
+    "page_texts",
+    "document_tokens",
+    "document_languages",
+]
+
 N_SHARDS = 16
 # The third of the documents on which the language identifier is tested rather than trained.
 HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
 
+def converted_archives(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Convert a folder of ARC files to WARC files in `<output>/warc`, and report on each."""
+    return arc_to_warc.convert_arc(spark, folder, f"{output_folder(spark, output, 'converted_archives')}/warc")
+
+
 def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     """How many lines each document loses to earlier documents, and the SHA-256 of what it keeps."""
     docs = _documents(spark, tables)

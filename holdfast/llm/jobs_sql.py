@@ -20,9 +20,10 @@ FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
 
 REPEATED_SUBSTRINGS = """
-WITH texts AS (SELECT doc_id, encode(coalesce(text, '')) AS bytes, strlen(coalesce(text, '')) AS n_bytes FROM documents),
+WITH texts AS (SELECT doc_id, encode(coalesce(text, '')) AS bytes, octet_length(bytes) AS n_bytes FROM documents),
 windows AS (
-    SELECT doc_id, unnest(range(n_bytes - 99)) AS start, unnest([bytes[i + 1:i + 100] FOR i IN range(n_bytes - 99)]) AS key
+    SELECT doc_id, unnest(range(n_bytes - 99)) AS start,
+           unnest([bytes[i + 1:i + 100] FOR i IN range(n_bytes - 99)]) AS key
     FROM texts),
 repeats AS (SELECT doc_id, start FROM windows QUALIFY row_number() OVER (PARTITION BY key ORDER BY doc_id, start) > 1),
 steps AS (SELECT *, lag(start + 100) OVER (PARTITION BY doc_id ORDER BY start) AS reached FROM repeats),

@@ -44,7 +44,11 @@ def test_records_get_types_dates_digests_and_revisits(spark, tmp_path):
         record(1, "http://small.example/1", HEAD + b"x"),
         record(1, "http://small.example/2", HEAD + b"x"),
     ]
-    new = [opening(2), record(2, "http://early.example/", HEAD + TRICKY), record(2, "http://big/", HEAD + b"y" * 3_000_000)]
+    new = [
+        opening(2),
+        record(2, "http://early.example/", HEAD + TRICKY),
+        record(2, "http://big/", HEAD + b"y" * 3_000_000),
+    ]
     (tmp_path / "in" / "old.arc").write_bytes(b"".join(old))
     (tmp_path / "in" / "sub dir" / "new.arc.gz").write_bytes(b"".join(map(gzip.compress, new)))
 

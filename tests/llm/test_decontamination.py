@@ -61,7 +61,8 @@ def test_case_punctuation_and_odd_items_hide_nothing(spark):
 
 
 def test_an_empty_benchmark_leaves_every_document_clean(spark):
-    assert rows_of(contamination_report(documents(spark, [" ".join(WORDS)]), benchmark(spark, []))) == [(0, False, 0, 0)]
+    report = contamination_report(documents(spark, [" ".join(WORDS)]), benchmark(spark, []))
+    assert rows_of(report) == [(0, False, 0, 0)]
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

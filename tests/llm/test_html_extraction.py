@@ -70,7 +70,7 @@ TAG_SOUP = st.lists(st.sampled_from("<p> </p> <div> </div> <h2> <ul> <li> </ul>
 def test_a_wrapper_matches_every_page_it_was_learnt_from(pages):
     expression = re.sub("#slot|#fixed", "#", str(wrapper_of(*pages)))
     for page in pages:
-        tokens = ("</>" if not token else f"<{token.tag}>" if isinstance(token, Open) else "#" for token in tokenize(page))
+        tokens = ("</>" if not one else f"<{one.tag}>" if isinstance(one, Open) else "#" for one in tokenize(page))
         assert re.fullmatch(re.sub(r"</\w+>", "</>", expression), f"<body>{''.join(tokens)}</>")
 
 
@@ -118,7 +118,8 @@ def test_hosts_are_learnt_across_tasks_and_odd_rows_come_back(spark):
     long = prose(Random(2), 200_000)
     made += [(None, "<p>a", "a"), ("::", None, ""), ("http://long.example", "<p>".join(long.split()), long)]
     rows = [*((n, *page) for n, page in enumerate(made)), (None, *made[0]), (0, *made[0])]
-    pages = local_table(spark, rows, f"{PAGES}, text string").selectExpr("*", "1 AS host", "2 AS wrapper").repartition(7)
+    clashing = "1 AS host", "2 AS wrapper"
+    pages = local_table(spark, rows, f"{PAGES}, text string").selectExpr("*", *clashing).repartition(7)
     expected = local_table(spark, [(n, url, text, len(text)) for n, url, _, text in rows], f"{PAGES}, n bigint")
     assert rows_of(extract_main_text(pages)) == rows_of(expected)
     assert wrappers.loads(by_id(learn_wrappers(pages.where("page_id < 80")), "wrapper")["table.example"]).n == 20
@@ -131,5 +132,5 @@ def test_no_pages_give_no_rows(spark):
 def test_the_job_returns_the_text_of_each_article_element(spark, sample):
     pages = by_id(spark.read.parquet(f"{sample}/pages.parquet"), "html")
     articles = {page_id: re.search("<article>(.*)</article>", page, re.DOTALL)[1] for page_id, page in pages.items()}
-    expected = {key: " ".join(html.unescape(re.sub("<.*?>", " ", article)).split()) for key, article in articles.items()}
+    expected = {key: " ".join(html.unescape(re.sub("<.*?>", " ", text)).split()) for key, text in articles.items()}
     assert by_id(jobs.page_texts(spark, sample), "text") == expected

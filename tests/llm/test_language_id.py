@@ -36,7 +36,8 @@ def test_backpropagation_equals_finite_differences():
         direction = 1e-6 * random.normal(size=gradient.shape)
         if name == "inputs":
             direction[:, :, gru.PAD] = 0
-        ahead, behind = (loss(network._replace(**{name: getattr(network, name) + sign * direction})) for sign in (1, -1))
+        moved = (getattr(network, name) + sign * direction for sign in (1, -1))
+        ahead, behind = (loss(network._replace(**{name: weights})) for weights in moved)
         assert (ahead - behind) / 2 == approx((gradient * direction).sum(), rel=1e-5)
 
 

@@ -38,7 +38,9 @@ HOT_BLOCKS = 50_000
 
 # Nine phrases cover 99% of the blocks of ordinary text. The others may miss their equals and fall to the last step.
 _DEPTH = 9
-_MIN_PART_BYTES, _MAX_PART_BYTES = 128 << 10, 32 << 20
+# Every part sends a row to every other, so parts with less text than this would mostly move empty wrapping.
+_MIN_PART_BYTES = 1 << 20
+_MAX_PART_BYTES = 32 << 20
 _SLICE_BYTES = 256 << 10
 _SLICES_AT_ONCE = 32
 _BLOCKS_AT_ONCE = 1 << 14

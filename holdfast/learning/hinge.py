@@ -19,6 +19,7 @@ NEAREST = 256
 
 # A forecast is trusted to change the pull by at most this share of the greatest possible pull.
 _FORECAST_LIMIT = 0.1
+_PROBES_AT_ONCE = 8
 
 
 class Reading(NamedTuple):
@@ -81,9 +82,10 @@ class Hinge:
             signed = scaling.standardise(features) * (2 * labels - 1)
             counted = np.vstack([np.ones(len(labels)), signed])
             normalised = counted / np.maximum(np.linalg.norm(whiten @ signed, axis=0), 1e-100)
-            for index, own in enumerate(slack_weights):
-                distances = own @ normalised
-                yield index, _Probe.keeping_nearest(counted @ (distances > 0).astype(float), counted, distances)
+            for first in range(0, len(slack_weights), _PROBES_AT_ONCE):
+                distances = slack_weights[first : first + _PROBES_AT_ONCE] @ normalised
+                for index, (sums, own) in enumerate(zip((distances > 0).astype(float) @ counted.T, distances), first):
+                    yield index, _Probe.keeping_nearest(sums, counted, own)
 
         for index, probe in self._examples.total(kernel, self._parts, kind=_Probe).items():
             self._points = np.vstack([self._points, points[index]])

@@ -137,15 +137,13 @@ def compare_areas(scored: DataFrame, score: str, model: str, row_id: str) -> Dat
     placed = lookup_join(scored, checkpoint(beaten), [model, score])
     rows = aggregate(placed, [row_id, "label"], _all=f"collect_list({placement})")
     pairs = rows.selectExpr("*", "explode(_all) AS a").selectExpr("label", "a", "explode(_all) AS b")
-    variances = {
-        f"variance{label}": f"var_samp(IF(label = {label}, a.beaten - b.beaten, NULL))" for label in (0, 1)
-    }
+    gaps = {f"variance{label}": f"IF(label = {label}, a.beaten - b.beaten, NULL)" for label in (0, 1)}
     sums = aggregate(
         pairs.where("a.model < b.model").selectExpr("*", "a.model AS model_a", "b.model AS model_b"),
         ["model_a", "model_b"],
         **{name: f"count_if({condition})" for name, condition in _CLASS_COUNTS.items()},
         **{f"wins_{side}": f"sum(label * {side}.beaten)" for side in "ab"},
-        **variances,
+        **{name: f"IF(min({gap}) < max({gap}), var_samp({gap}), 0D)" for name, gap in gaps.items()},
     )
     tests = sums.where("n_pos > 1 AND n_neg > 1").selectExpr(
         *sums.columns[:4],

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _BATCH_BYTES = 4 << 20
+_VALUES_AT_ONCE = 1 << 16
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = 0x9E3779B97F4A7C15
@@ -73,11 +74,15 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit polynomial hash of each `values[start:end]`, at a cost that does not depend on the spans' lengths."""
-    powers = np.full(len(values) + 1, _GOLDEN, np.uint64).cumprod()
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers[:-1], out=sums[1:])
-    # Every span is first shifted to the end of the array and from there to the origin, which takes a single inverse.
-    to_origin = np.uint64(pow(_GOLDEN, -len(values), 1 << 64))
-    hashes = (sums[ends] - sums[starts]) * powers[len(values) - starts] * to_origin
-    return mix(hashes + (ends - starts).astype(np.uint64))
+    """A 64-bit polynomial hash of each `values[start:end]`, for ascending starts. Overlaps cost nothing extra."""
+    hashes = (ends - starts).astype(np.uint64)
+    for first, last in pairwise([*np.flatnonzero(run_starts(starts // _VALUES_AT_ONCE)), len(starts)]):
+        stretch = values[starts[first] : ends[first:last].max()]
+        begins, stops = starts[first:last] - starts[first], ends[first:last] - starts[first]
+        powers = np.full(len(stretch) + 1, _GOLDEN, np.uint64).cumprod()
+        sums = np.zeros(len(stretch) + 1, np.uint64)
+        np.cumsum(stretch * powers[:-1], out=sums[1:])
+        # Every span is first shifted to the stretch's end and from there to the origin, which takes a single inverse.
+        to_origin = np.uint64(pow(_GOLDEN, -len(stretch), 1 << 64))
+        hashes[first:last] += (sums[stops] - sums[begins]) * powers[len(stretch) - begins] * to_origin
+    return mix(hashes)

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from holdfast.llm.arrays import arrow_schema, batches_of, rows_in, run_starts
+from holdfast.session import shuffle_partitions
 
 PACKED = "part int, records binary"
 
@@ -45,7 +46,8 @@ def by_part(
         for part, group in groupby(received, itemgetter(0)):
             yield from function(part, np.frombuffer(b"".join(map(itemgetter(1), group)), dtype))
 
-    shuffled = rows.repartitionById(n_parts, "part")
+    n_tasks = min(n_parts, shuffle_partitions(rows.sparkSession))
+    shuffled = rows.repartitionById(n_tasks, "part").sortWithinPartitions("part")
     return shuffled.mapInArrow(lambda batches: batches_of(apply(rows_in(batches)), schema), columns)
 
 

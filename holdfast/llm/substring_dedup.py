@@ -28,7 +28,7 @@ from holdfast.llm.arrays import arrow_schema, batches_of, mix, ranges, rows_in,
 from holdfast.llm.corpus import named_texts
 from holdfast.llm.packed import PACKED, by_part, deal, flat_map, make_records
 from holdfast.llm.phrases import PHRASE, Phrasing
-from holdfast.llm.suffix_array import suffix_ranks
+from holdfast.llm.suffix_array import MAX_PARTS, suffix_ranks
 from holdfast.session import default_settings, shuffle_partitions
 from holdfast.sources.storage import checkpoint
 
@@ -36,11 +36,12 @@ LENGTH = 100
 # A phrase in more undecided blocks than this, and than half a task's share, has its windows spread over all tasks.
 HOT_BLOCKS = 50_000
 
-# Nine phrases cover 99% of the blocks of ordinary text. The others may miss their equals and fall to the last step.
+# Nine phrases cover nearly every block of ordinary text. The others may miss their equals and fall to the last step.
 _DEPTH = 9
 # Every part sends a row to every other, so parts with less text than this would mostly move empty wrapping.
 _MIN_PART_BYTES = 1 << 20
-_MAX_PART_BYTES = 32 << 20
+# A task's memory grows with its part's text. Parts outgrow this size only once there are `MAX_PARTS` of them.
+_PART_BYTES = 8 << 20
 _SLICE_BYTES = 256 << 10
 _SLICES_AT_ONCE = 32
 _BLOCKS_AT_ONCE = 1 << 14
@@ -48,6 +49,7 @@ _LOCAL_CROWD = 8
 # Each step ends in a checkpoint, after which its shuffle files are only in the way.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_PLACE = np.dtype(PHRASE.descr[1:])
 # `count` windows from `start` on. `key` is the first phrase that they hold whole.
 _BLOCK = np.dtype([("key", "u8"), ("doc_id", "i8"), ("start", "i4"), ("count", "u1")])
 _SORTED_BLOCK = np.dtype([*_BLOCK.descr, ("rank", "u8"), ("prefix", "u8")])
@@ -85,11 +87,11 @@ def _encoded(docs: DataFrame) -> DataFrame:
 def _repeated_spans(texts: DataFrame, phrasing: Phrasing, hot_blocks: int) -> DataFrame:
     spark = texts.sparkSession
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_parts = max(min(shuffle_partitions(spark), n_bytes // _MIN_PART_BYTES), n_bytes // _MAX_PART_BYTES + 1)
+    worthwhile = min(shuffle_partitions(spark), n_bytes // _MIN_PART_BYTES)
+    n_parts = min(max(worthwhile, n_bytes // _PART_BYTES + 1), MAX_PARTS)
     with default_settings(spark, _FREE_SHUFFLE_FILES):
         passages = checkpoint(_passages(texts, phrasing, n_parts))
-        strings = flat_map(passages, lambda part, phrases: [(part, np.frombuffer(phrases, PHRASE)["key"].tobytes())])
-        ranks = suffix_ranks(strings, n_parts, _DEPTH).toDF("part", "ranks")
+        ranks = suffix_ranks(passages.select("part", "records"), n_parts, _DEPTH).toDF("part", "ranks")
         blocks = checkpoint(_compare_neighbours(passages.join(ranks.hint("merge"), "part"), phrasing, n_parts))
         edges = checkpoint(_compare_bytes(texts, blocks.where("key != 0"), phrasing, n_parts, hot_blocks))
 
@@ -105,7 +107,10 @@ def _repeated_spans(texts: DataFrame, phrasing: Phrasing, hot_blocks: int) -> Da
 
 
 def _passages(texts: DataFrame, phrasing: Phrasing, n_parts: int) -> DataFrame:
-    """For each part of the documents, in text order, the recurring phrases of passages with room for a window."""
+    """For each part of the documents, in text order, the recurring phrases of passages with room for a window.
+
+    `records` has their keys, and `places` their other fields.
+    """
     schema = arrow_schema(PACKED)
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -119,11 +124,12 @@ def _passages(texts: DataFrame, phrasing: Phrasing, n_parts: int) -> DataFrame:
     def assemble(part: int, phrases: np.ndarray) -> Iterator[tuple]:
         phrases = _in_text_order(phrases)
         firsts, _, counts = _layout(phrases, phrasing)
-        yield part, phrases.compress(counts[firsts] > 0).tobytes()
+        phrases = phrases.compress(counts[firsts] > 0)
+        yield part, phrases["key"].tobytes(), phrases[list(_PLACE.names)].astype(_PLACE).tobytes()
 
     # Where a record goes depends on its neighbours, so a retried task must read the documents in the same order.
     parsed = texts.sortWithinPartitions("doc_id").mapInArrow(lambda batches: batches_of(parse(batches), schema), PACKED)
-    return by_part(by_part(parsed, n_parts, PHRASE, screen), n_parts, PHRASE, assemble)
+    return by_part(by_part(parsed, n_parts, PHRASE, screen), n_parts, PHRASE, assemble, f"{PACKED}, places binary")
 
 
 def _layout(phrases: np.ndarray, phrasing: Phrasing) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,17 +149,17 @@ def _layout(phrases: np.ndarray, phrasing: Phrasing) -> tuple[np.ndarray, np.nda
 def _compare_neighbours(ranked: DataFrame, phrasing: Phrasing, n_parts: int) -> DataFrame:
     """Spans that repeat, with `key` 0, and the undecided blocks that share their phrase `key` with another."""
 
-    def to_suffix_order(part: int, packed: bytes, packed_ranks: bytes) -> Iterator[tuple]:
-        phrases = np.frombuffer(packed, PHRASE)
+    def to_suffix_order(part: int, *packed: bytes) -> Iterator[tuple]:
+        keys, phrases, ranks = map(np.frombuffer, packed, (np.uint64, _PLACE, np.uint64))
         firsts, lasts, counts = _layout(phrases, phrasing)
         # A block starts within the phrase before its own, so it goes with that phrase's suffix.
         at, reach = np.arange(len(phrases)), np.cumsum(phrases["step"], dtype=np.int64)
         needed = np.searchsorted(reach, reach - phrases["step"] + phrasing.length - phrasing.overlap)
         covered = np.flatnonzero((at > firsts) & (needed <= lasts))
         place = {"doc_id": phrases["doc_id"], "start": phrases["start"] - phrases["lead"] + 1}
-        blocks = make_records(_SORTED_BLOCK, key=phrases["key"], count=counts, **place)
-        blocks["rank"][covered] = np.frombuffer(packed_ranks, np.uint64)[covered - 1]
-        blocks["prefix"][covered] = span_hashes(phrases["key"], covered - 1, needed[covered] + 1)
+        blocks = make_records(_SORTED_BLOCK, key=keys, count=counts, **place)
+        blocks["rank"][covered] = ranks[covered - 1]
+        blocks["prefix"][covered] = span_hashes(keys, covered - 1, needed[covered] + 1)
         blocks = blocks.compress(counts > 0)
         return deal(blocks, np.where(blocks["rank"], blocks["rank"] >> 32, part))
 
@@ -173,7 +179,8 @@ def _compare_neighbours(ranked: DataFrame, phrasing: Phrasing, n_parts: int) ->
         repeats, shared = blocks.compress(blocks["key"] == 0), _recurring(blocks.compress(blocks["key"] != 0))
         yield from ((*span, 0) for span in _spans(_in_text_order(repeats), phrasing.length))
         ends = shared["start"] + shared["count"] + phrasing.length - 1
-        yield from zip(*(column.tolist() for column in (shared["doc_id"], shared["start"], ends, shared["key"].view("i8"))))
+        columns = shared["doc_id"], shared["start"], ends, shared["key"].view(np.int64)
+        yield from zip(*(column.tolist() for column in columns))
 
     compared = by_part(flat_map(ranked, to_suffix_order), n_parts, _SORTED_BLOCK, compare)
     return by_part(compared, n_parts, _BLOCK, report, f"{_SPANS}, key bigint")
@@ -220,7 +227,7 @@ def _compare_bytes(texts: DataFrame, blocks: DataFrame, phrasing: Phrasing, n_pa
 
 
 def _windows(excerpts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each window as a block of its own, keyed by its hash, and `contents` and `at` with its bytes in `contents[at]`."""
+    """Each window as a block of its own, keyed by its hash, and two arrays such that `contents[at]` are their bytes."""
     data, counts = np.ascontiguousarray(excerpts["bytes"]).view(np.uint8), excerpts["count"].astype(np.int64)
     at = ranges(np.arange(len(excerpts)) * excerpts["bytes"].itemsize, counts)
     place = {"doc_id": np.repeat(excerpts["doc_id"], counts), "start": ranges(excerpts["start"], counts)}

@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame
 from holdfast.llm.packed import by_part, deal, flat_map, make_records
 from holdfast.sources.storage import checkpoint
 
+# These bound the broadcast splitters to 48 MB, and the collected sample to four times that.
+MAX_PARTS = 1 << 20
+_MAX_SAMPLES = 1 << 22
+
 _SAMPLES_PER_PART = 32
 # An origin is a part and an index in its string, and a rank is a range of the sort and a place in that range.
 _SHIFT = 32
@@ -109,21 +113,23 @@ def _suffixes(part: int, symbols: bytes, sample_ranks: bytes) -> np.ndarray:
     ranks[_sample_positions(n)] = np.frombuffer(sample_ranks, np.uint64)
     ranks[n:] = 0
     following = {"rank": ranks[:n], "rank_1": ranks[1 : n + 1], "rank_2": ranks[2 : n + 2]}
-    return make_records(_SUFFIX, first=padded[:n], second=padded[1:], origin=(part << _SHIFT) + np.arange(n), **following)
+    origins = (part << _SHIFT) + np.arange(n)
+    return make_records(_SUFFIX, first=padded[:n], second=padded[1:], origin=origins, **following)
 
 
 def _splitters(rows: DataFrame, records_of: Callable, dtype: np.dtype, keys_of: Callable, n_parts: int) -> Broadcast:
     """Fewer than `n_parts` records, in order, that cut all records into ranges of about equal size."""
+    n_drawn = min(_MAX_SAMPLES // n_parts, _SAMPLES_PER_PART)
 
     def sample(part: int, *values) -> Iterator[tuple]:
         if len(records := records_of(part, *values)):
-            chosen = np.random.default_rng(part).integers(len(records), size=_SAMPLES_PER_PART)
+            chosen = np.random.default_rng(part).integers(len(records), size=n_drawn)
             yield len(records), records[chosen].tobytes()
 
     drawn = sorted((row.n, bytes(row.records)) for row in flat_map(rows, sample, "n bigint, records binary").collect())
     records = np.frombuffer(b"".join(some for _, some in drawn), dtype)
     order = np.argsort(keys_of(records), kind="stable")
-    weights = np.repeat([n for n, _ in drawn], _SAMPLES_PER_PART)[order].cumsum()
+    weights = np.repeat([n for n, _ in drawn], n_drawn)[order].cumsum()
     chosen = order[np.searchsorted(weights, weights[-1] * np.arange(1, n_parts) / n_parts)] if drawn else order
     return rows.sparkSession.sparkContext.broadcast(records[chosen])
 

@@ -78,7 +78,8 @@ class LanguageIdentifier:
             columns = [names.take(pa.array(best, pa.int64())), pa.array(scores, pa.float64())]
             return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
-        return predict(F.expr(f"binary(if({_HAS_LETTER}, text, ''))"))
+        # This keeps Spark from moving so costly a function below a repartition, or from calling it once per field.
+        return predict.asNondeterministic()(F.expr(f"binary(if({_HAS_LETTER}, text, ''))"))
 
 
 def fit_language_identifier(
@@ -115,9 +116,9 @@ def keep_languages(
 
     Each row is judged by its text alone, so nothing is shuffled and ids do not matter.
     """
-    found = model.prediction()
     wanted = model.languages if languages is None else list(languages)
-    return docs.where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))
+    labelled = docs.select(F.struct("*").alias("row"), model.prediction().alias("found"))
+    return labelled.where(F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score)).select("row.*")
 
 
 def _training_sample(docs: DataFrame, max_rows: int, seed: int) -> list[tuple[str, bytes]]:

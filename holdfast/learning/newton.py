@@ -140,6 +140,10 @@ def _solve_lasso(curvature: _Arrow, slope: np.ndarray, l1: np.ndarray, start: np
     (dense, cross, diagonal), weights = curvature, start.copy()
     size = dense.shape[1]
     head, tail = weights[:, :size], weights[:, size:]
+
+    def value(points: np.ndarray) -> np.ndarray:
+        return (points * (curvature.times(points) / 2 + slope) + l1 * np.abs(points)).sum(axis=1)
+
     for _ in range(_MAX_SWEEPS):
         before = weights.copy()
         free, wanted = (weights != 0) | (l1 == 0), -(slope + l1 * np.sign(weights))
@@ -151,7 +155,9 @@ def _solve_lasso(curvature: _Arrow, slope: np.ndarray, l1: np.ndarray, start: np
         goal = np.hstack([leading, give * (wanted[:, size:] - _times(cross.mT, leading))])
         flips = (l1 > 0) & (goal * weights < 0)
         reach = np.divide(weights, weights - goal, out=np.ones_like(weights), where=flips).min(axis=1, keepdims=True)
-        weights += reach * (goal - weights)
+        # Among many weights some sign flips almost at once. Going all the way with those at zero is then often better.
+        cautious, bold = weights + reach * (goal - weights), np.where(flips, 0, goal)
+        weights[:] = np.where((value(bold) < value(cautious))[:, None], bold, cautious)
         solved = weights.copy()
 
         tail[:] = shrink(-slope[:, size:] - _times(cross.mT, head), l1[:, size:]) / diagonal

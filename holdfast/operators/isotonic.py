@@ -14,19 +14,14 @@ def isotonic_levels(scored: DataFrame, score: str, by: str) -> DataFrame:
     """For each group, one row per value of the map: `level_no`, `low`, `high`, `n_rows`, `n_positive`, `probability`.
 
     Equal scores share a level, and none is binned. Neighbours that must be pooled within any stretch of the sorted
-    scores must be pooled in the end too. So tasks pool their own stretches, and a group's last task sees only the few
-    levels that each stretch left.
+    scores must be pooled in the end too. So each task pools its whole range of scores, and a group's last task sees
+    only the few levels that each range left.
     """
     usable = scored.where(f"{quote(score)} IS NOT NULL AND label IS NOT NULL")
     named = usable.selectExpr(f"{quote(by)} AS group", f"double({quote(score)}) AS low", "label")
     counts = aggregate(named, ["group", "low"], high="max(low)", n_rows="count(1)", n_positive="count_if(label = 1)")
     ordered = counts.repartitionByRange("group", "low").sortWithinPartitions("group", "low")
-
-    def pool_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _pooled(pa.Table.from_batches([batch])).to_batches()
-
-    partly = ordered.mapInArrow(pool_stretches, counts.schema)
+    partly = ordered.mapInArrow(_pool_range, counts.schema)
     levels = partly.groupBy("group").applyInArrow(lambda table: _pooled(table.sort_by("low")), counts.schema)
     return levels.selectExpr(
         f"group AS {quote(by)}",
@@ -36,6 +31,12 @@ def isotonic_levels(scored: DataFrame, score: str, by: str) -> DataFrame:
     )
 
 
+def _pool_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pool each batch, and then what the batches left. Of n rows, at most about n^(2/3) levels remain per group."""
+    if stretches := [_pooled(pa.Table.from_batches([batch])) for batch in batches]:
+        yield from _pooled(pa.concat_tables(stretches)).to_batches()
+
+
 def _pooled(levels: pa.Table) -> pa.Table:
     """Merge every run of sorted levels whose shares do not rise, until they all do."""
     groups = levels["group"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()

@@ -3,11 +3,12 @@
 from itertools import groupby
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pytest import approx
 
-from holdfast.operators import metrics, ranking
+from holdfast.operators import isotonic, metrics, ranking
 from holdfast.operators.isotonic import isotonic_levels
 from holdfast.operators.ordering import SLICE, number_rows, slicer
 from holdfast.operators.scorecards import Scorecards
@@ -93,6 +94,14 @@ def test_isotonic_levels_equal_pooling_one_score_at_a_time(spark, groups, scored
     assert isotonic_levels(scored.limit(0), "score", "name").collect() == []
 
 
+def test_a_task_leaves_few_isotonic_levels_however_many_batches_it_reads():
+    random, scores = Random(1), [float(score) for score in range(50_000)]
+    counts = {"n_rows": [1] * len(scores), "n_positive": [random.getrandbits(1) for _ in scores]}
+    levels = pa.table({"group": [0] * len(scores), "low": scores, "high": scores, **counts})
+    left = pa.Table.from_batches(isotonic._pool_range(iter(levels.to_batches(100))))
+    assert len(left) < 30 and sum(left["n_rows"].to_pylist()) == len(scores)
+
+
 def test_two_areas_are_compared_by_their_rows_placements(spark):
     scores = {1: [4, 2, 3, 1], 2: [4, 3, 2, 1], 3: [9, 8, 7, 6]}
     rows = [(model, row, float(score), int(row < 2)) for model, own in scores.items() for row, score in enumerate(own)]

@@ -55,7 +55,7 @@ def lookup_join(
     rows that they need are broadcast to them.
     """
     keys = list(keys)
-    if _size_in_bytes(lookup) <= broadcast_bytes:
+    if size_in_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), keys, how)
     heavy = _heavy_keys([rows], keys, rows_per_task)
     if heavy is None:
@@ -72,7 +72,9 @@ def has_keys(keys: Sequence[str]) -> str:
     return all_of(f"{quote(key)} IS NOT NULL" for key in keys)
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
+def size_in_bytes(rows: DataFrame) -> int:
+    """The measured size of the table's values, by which to decide whether it may be broadcast."""
+
     def width(field: StructField) -> str:
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, StringType | BinaryType):
             return "8L"

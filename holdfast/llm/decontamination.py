@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql import array
 from holdfast.llm.arrays import arrow_schema, mix, slices, span_hashes
-from holdfast.llm.corpus import named_texts, without
-from holdfast.operators.joins import lookup_join
+from holdfast.llm.corpus import id_and_text, named_texts, without
+from holdfast.operators.joins import BROADCAST_BYTES, join_on_key, size_in_bytes
 from holdfast.sources.storage import checkpoint
 
 # Training seeds are screened by a Bloom filter of the benchmark's seeds, so that only likely hits are joined. The
@@ -88,36 +88,52 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSee
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
-    """The rows of the documents that overlap no item, and the rows without an id."""
-    return without(docs, find_overlaps(docs, benchmark, seeds))
+    """The rows of the documents that overlap no item, and the rows without an id.
+
+    Rows that share an id all go if any of them overlaps. It does not matter which item was met, so wording that many
+    items share, such as the instruction before each question, is searched once rather than once per item.
+    """
+    passages = checkpoint(_item_seeds(benchmark, seeds).select("seed", "item_context", "needed").distinct())
+    texts = id_and_text(docs).where("doc_id IS NOT NULL")
+    return without(docs, _verified_hits(texts, passages, seeds).select("doc_id").distinct())
 
 
 def _overlaps(texts: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    items = benchmark.selectExpr("bigint(item_id) AS id", "string(text) AS text").where("text IS NOT NULL")
-    item_seeds = checkpoint(_seed_table(items.groupBy("text").agg(F.min("id").alias("id")), seeds))
-    screen = texts.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
-    hits = lookup_join(
-        _seed_table(texts.withColumnRenamed("doc_id", "id"), seeds, screen),
-        item_seeds.toDF("item_id", "item_tokens", "item_position", "seed", "item_context"),
-        ["seed"],
+    return (
+        _verified_hits(texts, checkpoint(_item_seeds(benchmark, seeds)), seeds)
+        .groupBy("doc_id", "item_id", "item_tokens", F.expr("position - item_position AS shift"))
+        .agg(F.min("first_token").alias("first_token"), F.max("last_token").alias("last_token"))
+        .drop("shift")
     )
 
-    # `same` lists where the two contexts agree. An overlap is `more` + 1 of those places within one window.
-    more = f"(least(item_tokens, {seeds.window - seeds.substitutions}) - 1)"
+
+def _item_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The seeds of the distinct items, with the number of agreeing tokens `needed` for an overlap."""
+    items = benchmark.selectExpr("bigint(item_id) AS id", "string(text) AS text").where("text IS NOT NULL")
+    table = _seed_table(items.groupBy("text").agg(F.min("id").alias("id")), seeds)
+    named = table.toDF("item_id", "item_tokens", "item_position", "seed", "item_context")
+    return named.withColumn("needed", F.least("item_tokens", F.lit(seeds.window - seeds.substitutions)))
+
+
+def _verified_hits(texts: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """The pairs of equal seeds that lie in an overlap, with its `first_token` and `last_token` near the seed."""
+    screen = texts.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
+    own_seeds = _seed_table(texts.withColumnRenamed("doc_id", "id"), seeds, screen).withColumnRenamed("id", "doc_id")
+    if size_in_bytes(item_seeds) <= BROADCAST_BYTES:
+        hits = own_seeds.join(F.broadcast(item_seeds), "seed")
+    else:
+        # The search for heavy seeds reads its input several times, and the texts should be hashed only once.
+        hits = join_on_key([checkpoint(own_seeds), item_seeds], ["seed"])
+
+    # `same` lists where the two contexts agree. An overlap is `needed` of those places within one window.
     last_place = seeds.reach + seeds.window - 1
     same = f"filter(sequence(0, {last_place}), i -> context[i] = item_context[i] AND context[i] != 0)"
-    opens = f"filter(same, (place, i) -> get(same, i + {more}) - place < {seeds.window})"
-    closes = f"filter(same, (place, i) -> place - get(same, i - {more}) < {seeds.window})"
-    return (
-        hits.withColumn("same", F.expr(same))
-        .groupBy(F.col("id").alias("doc_id"), "item_id", "item_tokens", F.expr("position - item_position AS shift"))
-        .agg(
-            F.expr(f"min(position - {seeds.reach} + array_min({opens})) AS first_token"),
-            F.expr(f"max(position - {seeds.reach} + array_max({closes})) AS last_token"),
-        )
-        .where("first_token IS NOT NULL")
-        .drop("shift")
-    )
+    opens = f"filter(same, (place, i) -> get(same, i + needed - 1) - place < {seeds.window})"
+    closes = f"filter(same, (place, i) -> place - get(same, i - needed + 1) < {seeds.window})"
+    span = f"""named_struct('first_token', position - {seeds.reach} + array_min({opens}),
+                            'last_token', position - {seeds.reach} + array_max({closes}))"""
+    # The array of one element computes `same` once, where a column would be inlined into each of its uses.
+    return hits.selectExpr("*", f"inline(transform(array({same}), same -> {span}))").where("first_token IS NOT NULL")
 
 
 def _seed_table(texts: DataFrame, seeds: SpacedSeeds, screen: Broadcast | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from holdfast.llm import decontamination, jobs
-from holdfast.llm.decontamination import SpacedSeeds, contamination_report, find_overlaps
+from holdfast.llm.decontamination import SpacedSeeds, contamination_report, drop_contaminated, find_overlaps
 from holdfast.sources.tables import local_table
 from tests.helpers import rows_of
 from tests.llm.corpora import by_id, documents
@@ -27,9 +27,14 @@ def overlaps_by_hand(document: list[str], item: list[str]) -> bool:
     return False
 
 
-@pytest.mark.parametrize("filter_bits", [64, 1 << 28], ids=["saturated filter", "roomy filter"])
-def test_overlaps_equal_brute_force(spark, monkeypatch, filter_bits):
+@pytest.mark.parametrize(
+    ("filter_bits", "broadcast_bytes"),
+    [(64, 1 << 20), (1 << 28, 1 << 20), (64, 0)],
+    ids=["saturated filter", "roomy filter", "shuffled benchmark"],
+)
+def test_overlaps_equal_brute_force(spark, monkeypatch, filter_bits, broadcast_bytes):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", filter_bits)
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
     random = Random(1)
     items = [random.choices(WORDS, k=size) for size in (3, 7, 8, 9, 11, 12, 13, 14, 20, 30)]
 
@@ -42,9 +47,26 @@ def test_overlaps_equal_brute_force(spark, monkeypatch, filter_bits):
     expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if overlaps_by_hand(text, item)}
     docs, known = documents(spark, list(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
     assert set(rows_of(find_overlaps(docs, known).select("doc_id", "item_id"))) == expected
+    assert by_id(drop_contaminated(docs, known), "text").keys() == set(range(400)) - {d for d, _ in expected}
     assert 100 < len(expected) < 300
 
 
+def test_the_filter_searches_wording_that_items_share_only_once(spark, monkeypatch):
+    instruction = [f"i{number}" for number in range(40)]
+    docs, hits, search = documents(spark, [" ".join(instruction[:20]), "clean"]), [], decontamination._verified_hits
+    monkeypatch.setattr(decontamination, "_verified_hits", lambda *given: hits.append(search(*given)) or hits[-1])
+    for n_items in (1, 500):
+        items = benchmark(spark, [(item, " ".join([*instruction, f"q{item}"])) for item in range(n_items)])
+        assert by_id(drop_contaminated(docs, items), "text") == {1: "clean"}
+    assert hits[0].count() == hits[1].count()
+
+
+def test_a_clean_row_does_not_shield_a_leak_with_the_same_id(spark):
+    item = " ".join(WORDS)
+    docs = local_table(spark, [(1, item), (1, "z is clean"), (2, "clean")], "doc_id bigint, text string")
+    assert rows_of(drop_contaminated(docs, benchmark(spark, [(1, item)]))) == [(2, "clean")]
+
+
 def test_any_two_substitutions_are_found_and_no_three(spark):
     edits = [*combinations(range(13), 2), *combinations(range(13), 3)]
     texts = [" ".join("other" if i in edit else word for i, word in enumerate(WORDS[:13])) for edit in edits]

@@ -1,7 +1,7 @@
 """Language identification by a bidirectional recurrent network over bytes.
 
-A text is read whole, in consecutive windows. The network labels every byte, and the text's probabilities are the mean
-over its bytes. So the score of a text in two languages is roughly the share of the larger one.
+A text is read whole, in lower case and in consecutive windows. The network labels every byte, and the text's
+probabilities are the mean over its bytes. So the score of a text in two languages is roughly the larger one's share.
 """
 
 from collections.abc import Iterator, Sequence
@@ -153,6 +153,8 @@ def _training_batches(
 
 
 def _concatenated(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts in lower case, with each one's start and length. Capitals are too rare to be learnt."""
+    texts = [text.decode(errors="ignore").lower().encode() for text in texts]
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     return np.frombuffer(b"".join(texts), np.uint8), np.cumsum(lengths) - lengths, lengths
 

@@ -53,6 +53,13 @@ def test_unseen_texts_get_their_language(spark, model):
     assert model.languages == ["aa", "bb", "cc"] and found == dict(enumerate(langs))
 
 
+def test_capitals_change_no_prediction(spark, model):
+    texts = [prose(Random(5), 30, lang) for lang in SYLLABLES]
+    plain, shouted = (identify_languages(documents(spark, some), model) for some in (texts, [*map(str.upper, texts)]))
+    assert by_id(shouted, "lang_pred") == dict(enumerate(SYLLABLES))
+    assert by_id(shouted, "score") == approx(by_id(plain, "score"))
+
+
 def test_the_whole_text_counts_and_texts_without_letters_are_undetermined(spark, model):
     random = Random(3)
     texts = [f"{prose(random, 20_000)} {prose(random, 40_000, 'cc')}", None, "", "12 + 3 …"]

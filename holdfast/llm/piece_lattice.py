@@ -8,7 +8,7 @@ its own split is the one path in which every two neighbours, encoded on their ow
 same search runs on transition scores of zero or minus infinity, and finds exactly what merging would.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator
 from itertools import pairwise
 
 # A character that is no piece scores this much below the worst piece, as in SentencePiece.
@@ -20,10 +20,13 @@ State = tuple[str, "State | None", float]
 
 
 class PieceLattice:
-    """The search for one vocabulary. Any single character may be used as a piece, so every word has a path."""
+    """The search for one vocabulary. Any single character may be used as a piece, so every word has a path.
 
-    def __init__(self, scores: dict[str, float], merges: bool):
-        self.scores = scores
+    The words in `whole` are never split.
+    """
+
+    def __init__(self, scores: dict[str, float], merges: bool, whole: Container[str] = ()):
+        self.scores, self._whole = scores, whole
         self._unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
         self._prefixes = {piece[:end] for piece in scores for end in range(len(piece) + 1)} | {""}
         self._steps = _Memo(self._step)
@@ -36,6 +39,9 @@ class PieceLattice:
         states: list[State] = [("", None, 0.0)]
         tails, previous = [""], ""
         for word in words:
+            if word in self._whole:
+                yield [word]
+                continue
             shared = 0
             for ours, theirs in zip(word, previous):
                 if ours != theirs:

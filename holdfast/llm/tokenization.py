@@ -6,6 +6,7 @@ only reads the model file and applies its normalisation rules.
 """
 
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -32,6 +33,8 @@ _BLOCK_BYTES = 32 << 20
 # Field numbers and model types of SentencePiece's protocol buffers.
 _PIECES, _TRAINER_SPEC, _TYPE = 1, 2, 3
 _UNIGRAM, _BPE, _USER_DEFINED = 1, 2, 4
+# What a unigram model gives a user-defined symbol for each character after the first, so that it beats its parts.
+_SYMBOL_BONUS = 0.1
 
 
 def encode(docs: DataFrame, model_file: str | None = None, verify: bool = False) -> DataFrame:
@@ -40,6 +43,9 @@ def encode(docs: DataFrame, model_file: str | None = None, verify: bool = False)
     With `verify`, the ids are decoded again and `round_trip` tells whether that gave the text back. It does not if
     the model's normalisation changed the text, or if the text holds the marker U+2581, which decodes as a space.
     `model_file` defaults to `piece_bpe_32k.model` in the folder that the variable TOKENIZER_DIR names.
+
+    Where a unigram model scores two splits of a word alike, every occurrence gets the same one, which need not be the
+    one that the `sentencepiece` package picks.
     """
     model = _broadcast_model(docs.sparkSession, model_file)
     columns = "doc_id bigint, token_ids array<int>, n_tokens bigint" + ", round_trip boolean" * verify
@@ -92,7 +98,14 @@ class Codec:
                 self._ids[piece], scores[piece] = number, processor.get_score(number)
                 surfaces.append(piece.replace(_MARKER, " ").encode())
         self._surfaces = pa.array(surfaces, pa.binary())
-        self._lattice = PieceLattice(scores, merges=_model_type(model) == _BPE)
+        # A BPE model sets user-defined symbols apart before it merges. A unigram model lets them compete.
+        merges, symbols = _model_type(model) == _BPE, processor.id_to_piece(_user_defined_ids(model))
+        self._set_apart = frozenset(symbols if merges else ())
+        longest_first = (re.escape(symbol.encode()) for symbol in sorted(self._set_apart, key=len, reverse=True))
+        self._symbol_pattern = re.compile(b"(%b)" % b"|".join(longest_first))
+        scores |= {symbol: _SYMBOL_BONUS * (len(symbol) - 1) for symbol in symbols}
+        scores = {piece: score for piece, score in scores.items() if piece not in self._set_apart}
+        self._lattice = PieceLattice(scores, merges, whole=self._set_apart)
         self._added_space = b" " * processor.normalize("a").startswith(_MARKER)
         # A text may be cut into words only where no piece can lie across the cut.
         self._cuts_at_spaces = not any(_MARKER in piece.lstrip(_MARKER) for piece in scores)
@@ -120,12 +133,17 @@ class Codec:
         return pa.array([text.removeprefix(self._added_space).decode(errors="replace") for text in texts], pa.string())
 
     def _with_cuts(self, texts: pa.Array) -> Iterator[bytes]:
-        marker = _MARKER.encode()
         for raw in texts.cast(pa.binary()).to_pylist():
             text = self._processor.normalize(raw) or b""
-            if self._cuts_at_spaces:
-                text = text.replace(marker, _CUT + marker).replace(marker + _CUT, marker)
-            yield text.replace(b"\n", _CUT + b"\n" + _CUT) if self._cuts_at_lines else text
+            stretches = self._symbol_pattern.split(text) if self._set_apart else [text]
+            stretches[::2] = map(self._cut_into_words, stretches[::2])
+            yield _CUT.join(stretches)
+
+    def _cut_into_words(self, text: bytes) -> bytes:
+        marker = _MARKER.encode()
+        if self._cuts_at_spaces:
+            text = text.replace(marker, _CUT + marker).replace(marker + _CUT, marker)
+        return text.replace(b"\n", _CUT + b"\n" + _CUT) if self._cuts_at_lines else text
 
     def _search(self, words: pa.Array) -> pa.ListArray:
         ids, offsets, id_of = array("i"), array("i", [0]), self._ids.get
@@ -158,9 +176,8 @@ def _broadcast_model(spark: SparkSession, model_file: str | None):
         raise ValueError(f"{path} is too large to be a SentencePiece model")
     with open(path, "rb") as file:
         model = file.read()
-    piece_types = {dict(_fields(value)).get(_TYPE) for number, value in _fields(model) if number == _PIECES}
-    if _model_type(model) not in (_UNIGRAM, _BPE) or _USER_DEFINED in piece_types:
-        raise ValueError(f"{path} must be a unigram or BPE model without user-defined symbols")
+    if _model_type(model) not in (_UNIGRAM, _BPE):
+        raise ValueError(f"{path} must be a unigram or BPE model")
     return spark.sparkContext.broadcast(model)
 
 
@@ -169,6 +186,13 @@ def _model_type(model: bytes) -> int:
     return dict(_fields(settings)).get(_TYPE, _UNIGRAM)
 
 
+def _user_defined_ids(model: bytes) -> list[int]:
+    pieces = (value for number, value in _fields(model) if number == _PIECES)
+    # Only a piece that holds the type's value as a byte is worth parsing.
+    suspects = ((number, piece) for number, piece in enumerate(pieces) if _USER_DEFINED in piece)
+    return [number for number, piece in suspects if dict(_fields(piece)).get(_TYPE) == _USER_DEFINED]
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbers and values of a protocol buffer's fields. The `sentencepiece` package does not expose the types."""
     place = 0

@@ -17,6 +17,8 @@ from holdfast.llm.piece_lattice import PieceLattice
 from holdfast.sources.tables import local_table
 from tests.llm.corpora import by_id, documents, prose
 
+NORMAL, UNKNOWN, USER_DEFINED = 1, 2, 4
+
 
 @pytest.fixture(scope="module")
 def model() -> bytes:
@@ -33,16 +35,23 @@ def package(model):
     return SentencePieceProcessor(model_proto=model)
 
 
-def unigram_model(scores: dict[str, float], piece_type: int = 1) -> bytes:
-    """A model file with these pieces after the unknown one, and no byte pieces."""
-    pieces = [("<unk>", 0.0, 2), *((piece, score, piece_type) for piece, score in scores.items())]
+def piece_fields(scores: dict[str, float], kind: int) -> bytes:
+    """Pieces of one type as a model file lists them. Appending these bytes to a model adds the pieces to it."""
     fields = [
         b"\x0a%c%b\x15%b\x18%c" % (len(piece.encode()), piece.encode(), struct.pack("<f", score), kind)
-        for piece, score, kind in pieces
+        for piece, score in scores.items()
     ]
     return b"".join(b"\x0a%c%b" % (len(field), field) for field in fields)
 
 
+def unigram_model() -> bytes:
+    """A made-up model over three letters, with no byte pieces."""
+    random = Random(1)
+    words = ["".join(letters) for size in (2, 3) for letters in permutations("abc", size)]
+    pieces = ["▁", "a", "b", *words, *(f"▁{word}" for word in words[::2])]
+    return piece_fields({"<unk>": 0}, UNKNOWN) + piece_fields({one: -random.uniform(1, 9) for one in pieces}, NORMAL)
+
+
 @settings(deadline=None, derandomize=True, max_examples=300)
 @given(st.lists(st.text() | st.text("the inr\n\r;)=-é▁1"), min_size=1, max_size=8))
 def test_bpe_ids_equal_those_of_the_package(codec, package, texts):
@@ -52,10 +61,7 @@ def test_bpe_ids_equal_those_of_the_package(codec, package, texts):
 
 
 def test_unigram_ids_equal_those_of_the_package():
-    random = Random(1)
-    words = ["".join(letters) for size in (2, 3) for letters in permutations("abc", size)]
-    pieces = ["▁", "a", "b", *words, *(f"▁{word}" for word in words[::2])]
-    model = unigram_model({piece: -random.uniform(1, 9) for piece in pieces})
+    random, model = Random(1), unigram_model()
     texts = ["".join(random.choices("abc?\n ", [5, 5, 5, 1, 1, 3], k=30)) for _ in range(200)]
     (ids,) = tokenization.Codec(model).encode([pa.array(texts)])
     assert ids.to_pylist() == SentencePieceProcessor(model_proto=model).encode(texts)
@@ -94,10 +100,16 @@ def test_odd_ids_decode_to_something(spark, package):
     assert by_id(decoded, "text") == {0: "", 1: "the", 2: "the" + " ⁇ " * 3, 3: "�"}
 
 
-def test_a_model_with_user_defined_symbols_is_refused(spark, tmp_path):
-    (tmp_path / "own.model").write_bytes(unigram_model({"<sep>": 0.0}, piece_type=4))
-    with pytest.raises(ValueError, match="user-defined"):
-        tokenization.encode(documents(spark, ["a"]), str(tmp_path / "own.model"))
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+def test_user_defined_symbols_get_the_ids_of_the_package(spark, model, tmp_path, kind):
+    # Symbols that overlap themselves give a unigram model several best splits, so only BPE has one answer for them.
+    symbols = ["<sep>", "<sep>>", ">b<s", "aab", "c▁<", "⛄", "éaab", *["\n\n", "é⛄é"] * (kind == "bpe")]
+    model = (model if kind == "bpe" else unigram_model()) + piece_fields(dict.fromkeys(symbols, 0), USER_DEFINED)
+    (path := tmp_path / "own.model").write_bytes(model)
+    random, parts = Random(3), [*(symbol.replace("▁", " ") for symbol in symbols), *"abc <>\né", "the"]
+    texts = ["".join(random.choices(parts, k=12)) for _ in range(500)]
+    found = by_id(tokenization.encode(documents(spark, texts), str(path)), "token_ids")
+    assert found == dict(enumerate(SentencePieceProcessor(model_proto=model).encode(texts)))
 
 
 def test_the_job_equals_the_package(spark, sample, package):

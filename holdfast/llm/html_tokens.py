@@ -1,7 +1,7 @@
 """HTML as a balanced stream of block-level tags and texts.
 
-Inline tags only run through a text, so they are not tokens, and an unclosed one does no harm. Scripts, styles and
-comments are skipped. Omitted end tags are supplied, and stray ones ignored.
+Inline tags only run through a text, so they are not tokens, and an unclosed one does no harm. Scripts, styles, comments
+and inline elements that are hidden or adverts are skipped. Omitted end tags are supplied, and stray ones ignored.
 """
 
 import re
@@ -27,6 +27,13 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
 }
 
+# Words in a class, id or role by which pages mark adverts.
+ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts promo sponsor sponsored".split())
+# Classes like `has-sidebar` or `comments-open` describe an element's surroundings or subject, not the element.
+_DESCRIPTIVE = re.compile(r"^(?:has|with|no|tag|category)-|-(?:open|closed|enabled|disabled)$", re.IGNORECASE)
+# Most inline tags are links, whose attributes are not worth parsing unless they have one of these.
+_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
+
 # Elements that are nested deeper than this become siblings, as in browsers.
 _MAX_DEPTH = 64
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
@@ -42,9 +49,26 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,}")
 
 
 class Open(NamedTuple):
+    """A start tag."""
+
     tag: str
     attributes: dict[str, str]
 
+    @property
+    def names(self) -> list[str]:
+        return " ".join(self.attributes.get(name, "") for name in ("class", "id", "role")).split()
+
+    @property
+    def words(self) -> set[str]:
+        """The words, in lower case, of the names that say what the element is."""
+        telling = " ".join(name for name in self.names if not _DESCRIPTIVE.search(name))
+        return {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", telling)}
+
+    @property
+    def hidden(self) -> bool:
+        style = self.attributes.get("style", "").replace(" ", "").lower()
+        return "hidden" in self.attributes or "display:none" in style or "visibility:hidden" in style
+
 
 class Text(NamedTuple):
     """A block's text, decoded and with single spaces, and how many of its characters lie in links."""
@@ -57,6 +81,8 @@ def tokenize(html: str) -> Iterator[Open | Text | None]:
     """The page's tokens. None closes the element that was opened last."""
     stack: list[str] = []
     parts, link_chars, in_link, place = [], 0, False, 0
+    # For each open inline element of the block, by tag: where its text began if it is to be cut out, else None.
+    inline: dict[str, list[tuple[int, int] | None]] = {}
     for found in _MARKUP.finditer(html):
         if found.start() > place:
             parts.append(html[place : found.start()])
@@ -66,12 +92,12 @@ def tokenize(html: str) -> Iterator[Open | Text | None]:
         tag = tag and tag.lower()
         if tag == "a":
             in_link = not is_end and "href" in attributes.lower()
-        elif tag == "br" or tag == "hr":
+        if tag == "br" or tag == "hr":
             parts.append(" ")
         elif tag in _BLOCKS or tag in WIDGETS:
             if parts and (text := _text(parts, link_chars)):
                 yield text
-            parts, link_chars = [], 0
+            parts, link_chars, inline = [], 0, {}
             depth = _depth_after_end(stack, tag) if is_end else _depth_before_start(stack, tag)
             # A link that is never closed ends with its paragraph.
             in_link = in_link and "p" not in stack[depth:]
@@ -80,13 +106,29 @@ def tokenize(html: str) -> Iterator[Open | Text | None]:
                 yield None
             if not is_end and not (tag in WIDGETS and attributes.endswith("/")):
                 stack.append(tag)
-                pairs = _ATTRIBUTE.findall(attributes) if attributes else ()
-                yield Open(tag, {name.lower(): "".join(value) for name, *value in pairs})
+                yield _open(tag, attributes)
+        elif tag and not is_end:
+            inline.setdefault(tag, []).append((len(parts), link_chars) if _is_cut_out(tag, attributes) else None)
+        elif inline.get(tag) and (start := inline[tag].pop()):
+            n_parts, link_chars = start
+            del parts[n_parts:]
     if text := _text([*parts, html[place:]], link_chars):
         yield text
     yield from [None] * len(stack)
 
 
+def _open(tag: str, attributes: str) -> Open:
+    pairs = _ATTRIBUTE.findall(attributes) if attributes else ()
+    return Open(tag, {name.lower(): "".join(value) for name, *value in pairs})
+
+
+def _is_cut_out(tag: str, attributes: str) -> bool:
+    if not (attributes and _TELLING_ATTRIBUTE.search(attributes)):
+        return False
+    element = _open(tag, attributes)
+    return element.hidden or not ADVERT_WORDS.isdisjoint(element.words)
+
+
 def _text(parts: list[str], link_chars: int) -> Text | None:
     decoded = [unescape(_OVERLONG_REFERENCE.sub("&#0", part)) if "&" in part else part for part in parts]
     text = " ".join("".join(decoded).split())

@@ -13,20 +13,19 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 
-from holdfast.llm.html_tokens import HEADINGS, WIDGETS, Open, Text
+from holdfast.llm.html_tokens import ADVERT_WORDS, HEADINGS, WIDGETS, Open, Text
 
 TEXT = "#text"
 
 # Elements, and words in a class, id or role, by which pages mark what surrounds an article.
 _FURNITURE_TAGS = WIDGETS | frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog disclaimer discussion foot footer login masthead menu modal
-    nav navbar navigation newsletter notice notices pager pagination popup promo recommended related replies reply
-    search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+_COMMENT_WORDS = frozenset("comment comments replies reply".split())
+_LAYOUT_WORDS = frozenset(
+    """alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog disclaimer discussion
+    foot footer login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup
+    recommended related search share sharing side sidebar signup social subscribe toolbar topbar widget""".split()
 )
-# Classes like `has-sidebar` or `tag-social` describe an element's surroundings or subject, not the element.
-_DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
+_FURNITURE_WORDS = ADVERT_WORDS | _COMMENT_WORDS | _LAYOUT_WORDS
 # Elements that come in runs by their nature. They form repeated groups without waiting for a mismatch.
 _FLOWING = HEADINGS | frozenset([TEXT, *"blockquote dd dl dt figure li ol p pre section ul".split()])
 # So does any list of more siblings than this.
@@ -81,7 +80,7 @@ class Term:
 
 def page_wrapper(tokens: Iterable[Open | Text | None], texts: list[str] | None = None) -> Term:
     """The wrapper of one page. If `texts` is given, the page's texts are added to it and the terms refer to them."""
-    stack = [Term("body", constant=0)]
+    stack, start_tags = [Term("body", constant=0)], {}
     for token in tokens:
         if token is None:
             closed = stack.pop()
@@ -89,7 +88,12 @@ def page_wrapper(tokens: Iterable[Open | Text | None], texts: list[str] | None =
         elif isinstance(token, Open):
             stack.append(_element(token))
             stack[-2].children.append(stack[-1])
+            start_tags[stack[-1]] = token
         else:
+            for titled in stack[-2:] if stack[-1].tag in HEADINGS else ():
+                if titled.furniture and _is_anchor(start_tags[titled], token.text):
+                    tag, attributes = start_tags[titled]
+                    titled.furniture = _is_furniture(Open(tag, attributes | {"id": ""}))
             checksum = zlib.crc32(token.text.encode())
             term = Term(TEXT, chars=len(token.text), link_chars=token.link_chars, constant=checksum)
             stack[-1].children.append(term)
@@ -176,15 +180,21 @@ def _element(token: Open) -> Term:
     tag, attributes = token
     if not attributes:
         return Term(tag, furniture=tag in _FURNITURE_TAGS)
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    telling = " ".join(name for name in names if not name.lower().startswith(_DESCRIPTIVE))
-    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])", telling)}
-    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    names, role = token.names, attributes.get("role")
     # Digits mostly number the page or the post, so they do not tell elements apart.
     name = re.sub(r"\d+", "", names[0])[:40] if names else ""
-    role = attributes.get("role")
-    furniture = tag in _FURNITURE_TAGS or hidden or not words.isdisjoint(_FURNITURE_WORDS)
-    return Term(role if role in ("main", "article") else tag, name, furniture)
+    return Term(role if role in ("main", "article") else tag, name, _is_furniture(token))
+
+
+def _is_furniture(token: Open) -> bool:
+    return token.tag in _FURNITURE_TAGS or token.hidden or not _FURNITURE_WORDS.isdisjoint(token.words)
+
+
+def _is_anchor(token: Open, heading: str) -> bool:
+    """Whether the id of a heading or section, such as `side-effects`, only spells out a title about something else."""
+    title, anchor = (re.findall(r"[^\W\d_]+", text.lower()) for text in (heading, token.attributes.get("id", "")))
+    ordinary = not _LAYOUT_WORDS.issuperset(title) and (ADVERT_WORDS | _COMMENT_WORDS).isdisjoint(title)
+    return (token.tag == "section" or token.tag in HEADINGS) and anchor == title and ordinary
 
 
 def _aligned(ours: list[Term], theirs: list[Term], keys: list) -> Iterator[tuple[Term | None, Term | None]]:

@@ -100,6 +100,38 @@ def test_odd_markup(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("inside", "text"),
+    [
+        ("<h2 id='related-work'>2. Related work</h2><p>b", "a 2. Related work b"),
+        ("<section id='side_effects'><h2>Side effects</h2><p>b</section>", "a Side effects b"),
+        ("<section id='side-effects' class=ad><h2>Side effects</h2><p>x</section>", "a"),
+        ("<section id='reader-comments'><h2>Reader comments</h2><p>x</section>", "a"),
+        ("<section id='cookie-notice'><h2>Cookie notice</h2><p>x</section>", "a"),
+        ("<section id='related-posts'><h2>See also</h2><p>x</section>", "a"),
+    ],
+)
+def test_an_anchor_named_after_its_heading_does_not_make_a_section_furniture(inside, text):
+    assert main_text(f"<article><p>a</p>{inside}</article>") == text
+
+
+@pytest.mark.parametrize(
+    ("inside", "text"),
+    [
+        ("a <span class=ad>Buy <span>it</span> now</span> b", "a b"),
+        ("a <a class='sponsored' href=x>Buy</a> <b hidden>x</b>b<i style='DISPLAY: None'>x</i>c", "a bc"),
+        ("a <span class=comment># code</span> b", "a # code b"),
+        ("a <img class=ad src=x> b <span hidden>never closed<p>c</span> d", "a b never closed c d"),
+    ],
+)
+def test_inline_adverts_and_hidden_text_are_cut_out(inside, text):
+    assert main_text(f"<article><p>{inside}</article>") == text
+
+
+def test_an_article_that_allows_comments_is_no_comment():
+    assert main_text("<article class='post comments-open'><h2>a</h2><p>b</article><div class=comments>x</div>") == "a b"
+
+
 def test_copies_of_a_page_are_not_taken_for_a_template():
     for layout in ("semantic", "classes"):
         ((page, article),) = site(layout, 1)

@@ -77,26 +77,44 @@ def slicer(rows: DataFrame, column: str, by: Sequence[str] = ()) -> Callable[[Da
     return with_slice
 
 
-def running_totals(
-    sliced: DataFrame, by: Sequence[str], order: str, sums: Mapping[str, str], descending: bool = False
+def running_counts(
+    rows: DataFrame, by: Sequence[str], order: str, counts: Mapping[str, str], descending: bool = False
 ) -> DataFrame:
-    """For each entry of `sums`, add `<name>`, the running total along `order`, and `<name>_total` for the group.
+    """One row per group and distinct value of `order`, which is never null, with that value's `rank` from 1.
 
-    `sliced` has the slice column and one row per group and value of `order`. Each slice is given a leading row that
-    carries in the totals of the slices before it, which saves a join.
+    For each condition in `counts`, `<name>` counts the value's rows that meet it, `<name>_so_far` also those of all
+    earlier values, and `<name>_total` those of the group. The rows are shuffled once, into cells: a cell is a slice,
+    or of a heavy tie the part that one task read. Each cell is then told the totals of the cells before it.
     """
-    totals = aggregate(sliced, [*by, SLICE], **{name: f"sum({value})" for name, value in sums.items()})
-    carried = totals.selectExpr(
-        *map(quote, [*by, SLICE]),
-        "0 AS _own",
-        *(f"sum({name}) {window(by, SLICE, descending)} - {name} AS _{name}" for name in sums),
-        *(f"sum({name}) {window(by)} AS _{name}_total" for name in sums),
+    keys = list(map(quote, by))
+    cell = f"struct({', '.join([*keys, SLICE])}, IF({IS_TIE}, spark_partition_id(), 0) AS _lane) AS _cell"
+    flags = (f"({met}) AS {name}" for name, met in counts.items())
+    dealt = slicer(rows, order, by)(rows).selectExpr(cell, quote(order), *flags).repartition("_cell")
+    values = aggregate(dealt, ["_cell", order], **{name: f"count_if({name})" for name in counts})
+
+    cells = aggregate(values, ["_cell"], _values="count(1)", **{name: f"sum({name})" for name in counts})
+    sums = {name: f"sum({name})" for name in counts}
+    # One lane stands for its slice and takes on what the others counted.
+    others = {f"_{name}_others": f"sum({name}) - max_by({name}, _lane)" for name in counts}
+    leader = {"_cell": "max_by(_cell, _lane)", "_values": "max(_values)"}
+    slices = aggregate(cells.select("*", "_cell.*"), [*by, SLICE], **leader, **sums, **others)
+    carried = slices.selectExpr(
+        "_cell",
+        *others,
+        *(f"sum({name}) {window(by, SLICE, descending)} - {name} AS {name}_before" for name in ("_values", *counts)),
+        *(f"sum({name}) {window(by)} AS {name}_total" for name in counts),
+    )
+
+    direction = f"{quote(order)} {'DESC' if descending else 'ASC'}"
+    so_far = f"OVER (PARTITION BY xxhash64(_cell), _cell ORDER BY {direction} ROWS UNBOUNDED PRECEDING)"
+    return values.join(carried.hint("shuffle_hash"), "_cell").selectExpr(
+        *(f"_cell.{key}" for key in keys),
+        quote(order),
+        f"_values_before + row_number() {so_far} AS rank",
+        *(f"{name} + _{name}_others AS {name}" for name in counts),
+        *(f"{name}_before + _{name}_others + sum({name}) {so_far} AS {name}_so_far" for name in counts),
+        *(f"{name}_total" for name in counts),
     )
-    own = sliced.selectExpr("*", "1 AS _own", *(f"{value} AS _{name}" for name, value in sums.items()))
-    so_far = within_slice(by, f"_own, {quote(order)} {'DESC' if descending else 'ASC'}")
-    added = (f"sum(_{name}{suffix}) {so_far} AS {name}{suffix}" for suffix in ("", "_total") for name in sums)
-    summed = own.unionByName(carried, allowMissingColumns=True).selectExpr(*map(quote, sliced.columns), "_own", *added)
-    return summed.where("_own = 1").drop("_own", SLICE)
 
 
 def number_runs(rows: DataFrame, by: Sequence[str], run: str, alias: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from holdfast.functions.sketches import quantiles
 from holdfast.functions.sql import quote
 from holdfast.operators.joins import lookup_join
-from holdfast.operators.ordering import IS_TIE, SLICE, running_totals, slicer, window, within_slice
+from holdfast.operators.ordering import IS_TIE, SLICE, running_counts, slicer, window, within_slice
 from holdfast.operators.reshape import aggregate
 from holdfast.sources.storage import checkpoint
 
@@ -56,11 +56,10 @@ def roc_auc(
 
 def roc_curve(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """One point per distinct score, highest first, with the `tp`, `fp`, `tpr` and `fpr` of scores at least as high."""
-    sums = {"point_no": "1", "tp": "n_pos", "fp": "n_neg"}
-    counts = _score_counts(_usable(scored, score), score, by, _CLASS_COUNTS)
-    points = running_totals(counts, by, score, sums, descending=True)
-    rates = ("try_divide(tp, tp_total) AS tpr", "try_divide(fp, fp_total) AS fpr")
-    return points.selectExpr(*map(quote, by), "point_no", quote(score), "tp", "fp", *rates)
+    points = running_counts(_usable(scored, score), by, score, _CLASS_COUNTS, descending=True)
+    hits = "n_pos_so_far AS tp", "n_neg_so_far AS fp"
+    rates = "try_divide(n_pos_so_far, n_pos_total) AS tpr", "try_divide(n_neg_so_far, n_neg_total) AS fpr"
+    return points.selectExpr(*map(quote, by), "rank AS point_no", quote(score), *hits, *rates)
 
 
 def best_threshold(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
@@ -128,11 +127,9 @@ def compare_areas(scored: DataFrame, score: str, model: str, row_id: str) -> Dat
     ranked rightly against, and the error comes from how much two models' placements differ from row to row.
     """
     scored = _usable(scored, score).selectExpr(quote(row_id), quote(model), quote(score), "label")
-    counts = _score_counts(scored, score, [model], _CLASS_COUNTS)
     # Placements stay counts of rows until the end, so that equal differences have a variance of exactly zero.
-    beaten = running_totals(counts, [model], score, {"pos": "n_pos", "neg": "n_neg"}).selectExpr(
-        quote(model), quote(score), "neg - n_neg / 2D AS _by_pos", "pos_total - pos + n_pos / 2D AS _by_neg"
-    )
+    wins = "n_neg_so_far - n_neg / 2D AS _by_pos", "n_pos_total - n_pos_so_far + n_pos / 2D AS _by_neg"
+    beaten = running_counts(scored, [model], score, _CLASS_COUNTS).selectExpr(quote(model), quote(score), *wins)
     placement = f"struct({quote(model)} AS model, IF(label = 1, _by_pos, _by_neg) AS beaten)"
     placed = lookup_join(scored, checkpoint(beaten), [model, score])
     rows = aggregate(placed, [row_id, "label"], _all=f"collect_list({placement})")
@@ -153,12 +150,5 @@ def compare_areas(scored: DataFrame, score: str, model: str, row_id: str) -> Dat
     return tests.selectExpr("*", "try_divide(auc_a - auc_b, std_error) AS z_value")
 
 
-def _score_counts(scored: DataFrame, score: str, by: Sequence[str], counts: Mapping[str, str]) -> DataFrame:
-    """One row per group and distinct score, with the counts and the slice that the score belongs to."""
-    counters = {name: f"count_if({quote(score)} IS NOT NULL AND ({met}))" for name, met in counts.items()}
-    distinct = aggregate(scored, [*by, score], **counters)
-    return slicer(scored, score, by)(distinct)
-
-
 def _usable(scored: DataFrame, score: str) -> DataFrame:
     return scored.where(f"{quote(score)} IS NOT NULL AND label IS NOT NULL")

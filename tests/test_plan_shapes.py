@@ -55,10 +55,11 @@ def test_the_classifier_comparison_reads_its_input_twice(spark, awkward):
     assert seen.value == 2 * extract.count()
 
 
-def test_exact_areas_shuffle_the_scores_once(spark):
+@pytest.mark.parametrize("operator", [ranking.roc_auc, ranking.roc_curve])
+def test_exact_areas_and_curves_shuffle_the_scores_once(spark, operator):
     rows = spark.range(0, 400_000, 1, 4).selectExpr("double(id % 2) AS label", "IF(id % 3 = 0, 1D, randn(1)) AS score")
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        largest, second, *_ = shuffled_rows(ranking.roc_auc(rows, "score"))
+        largest, second, *_ = shuffled_rows(operator(rows, "score"))
     assert largest == 400_000 and second < 10_000
 
 

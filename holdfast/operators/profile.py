@@ -1,5 +1,6 @@
-"""Column statistics. Every report aggregates inside each task first, so only summaries are shuffled."""
+"""Column statistics. Every report aggregates inside each task first, so only summaries are gathered."""
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from holdfast.functions.validity import finite_or_null
 from holdfast.operators.reshape import aggregate, melt, name_positions, with_blank_row
 from holdfast.sources.tables import local_table
 
+_PAIRS_PER_TASK = 40_000_000
+
 
 def schema_report(rows: DataFrame) -> DataFrame:
     """The position, name, type and nullability of each column."""
@@ -95,10 +98,14 @@ def cohort_drift(rows: DataFrame, columns: Sequence[str], cohort: str) -> DataFr
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For every two columns, `n_rows` in which both are finite and their `correlation` over just those rows.
 
-    It is null if either is constant there. The table is scanned once and only each task's sums are shuffled.
+    It is null if either is constant there. The rows are counted, and then their values are read once. Pairing a row
+    costs far more than reading it, so rows that are too many for the scan's tasks are first dealt out over more.
     """
-    marked = with_blank_row(rows.selectExpr(*map(quote, columns)))
-    vectors = marked.selectExpr(f"{array(map(finite_or_null, columns))} AS v")
+    values = rows.selectExpr(*map(quote, columns))
+    n_tasks = math.ceil(rows.count() * math.comb(len(columns), 2) / _PAIRS_PER_TASK)
+    if n_tasks > 1 and n_tasks > values.rdd.getNumPartitions():
+        values = values.repartition(n_tasks)
+    vectors = with_blank_row(values).selectExpr(f"{array(map(finite_or_null, columns))} AS v")
     firsts = vectors.selectExpr("v", "posexplode(v) AS (i, x)")
     pairs = firsts.selectExpr("i", "x", "posexplode(v) AS (j, y)").where("i < j")
     both = pairs.selectExpr(f"i * {len(columns)} + j AS pair", "x + 0 * y AS a", "y + 0 * x AS b")

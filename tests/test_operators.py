@@ -17,7 +17,7 @@ from holdfast.operators.split import Split, assign_folds
 from holdfast.plans import preparation, profiling
 from holdfast.sources.tables import local_table
 from tests.awkward_tables import INF, NAN, ODD_TEXTS
-from tests.helpers import assert_same_rows, frame
+from tests.helpers import assert_same_rows, frame, plan_of
 
 
 def column(spark, values, data_type="double"):
@@ -152,6 +152,16 @@ def test_correlations_use_each_pairs_own_rows_and_ignore_offsets(spark):
     assert_same_rows(found.collect(), [("a", "b", 3, 0.5), ("a", "c", 2, None), ("b", "c", 2, None)])
 
 
+@pytest.mark.parametrize(("n_rows", "n_tasks"), [(2000, 4), (10_000, 20)])
+def test_correlations_deal_a_long_split_out_over_more_tasks(spark, monkeypatch, n_rows, n_tasks):
+    monkeypatch.setattr(profile, "_PAIRS_PER_TASK", 1500)
+    rows = spark.range(0, n_rows, 1, 1).selectExpr("double(id) AS a", "IF(id % 5 > 0, sqrt(id), NULL) AS b", "1D AS c")
+    found, expected = profile.correlations(rows, ["a", "b", "c"]), rows.toPandas().corr().a.b
+    assert f"RoundRobinPartitioning({n_tasks})" in plan_of(found)
+    n_b = n_rows * 4 // 5
+    assert_same_rows(found.collect(), [("a", "b", n_b, expected), ("a", "c", n_rows, None), ("b", "c", n_b, None)])
+
+
 def test_describe_columns(spark):
     rows = local_table(spark, [(1, "10", 0.5), (2, "2", NAN), (None, "", None)], "n int, text string, x double")
     expected = [

@@ -10,7 +10,16 @@ _DISTINCT_SKETCH_BITS = 14
 
 def quantiles(value: str, shares: Iterable[float]) -> str:
     """An array of approximate quantiles of a double, each one of its own values; null if it has none but NaN."""
-    sketch = f"kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE})"
+    return read_quantiles(quantile_sketch(value), shares)
+
+
+def quantile_sketch(value: str) -> str:
+    """A summary of a double from which quantiles can be read later."""
+    return f"kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE})"
+
+
+def read_quantiles(sketch: str, shares: Iterable[float]) -> str:
+    """The `quantiles` of the values behind a `quantile_sketch`."""
     wanted = f"CAST(split('{' '.join(map(str, shares))}', ' ') AS array<double>)"
     return f"IF(kll_sketch_get_n_double({sketch}) > 0, kll_sketch_get_quantile_double({sketch}, {wanted}), NULL)"
 

@@ -1,23 +1,26 @@
 """Exact running totals and row numbers in which no group has to pass through a single task.
 
 A window over a whole group sorts that group in one task. Here a group is cut into consecutive slices instead, each
-slice is handled on its own, and only one row of totals per slice is needed to line the slices up.
+slice is handled on its own, and only one row of totals per slice is needed to line the slices up. Slices and
+tasks grow in number with the table, so that what a task holds does not.
 """
 
 import math
 import sys
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.sketches import quantiles
+from holdfast.functions.sketches import quantile_sketch, read_quantiles
 from holdfast.functions.sql import literal, quote
-from holdfast.operators.joins import lookup_join
+from holdfast.operators.joins import ROWS_PER_TASK, lookup_join
 from holdfast.operators.reshape import aggregate
 from holdfast.session import shuffle_partitions
 from holdfast.sources.storage import checkpoint
+from holdfast.sources.tables import local_table
 
 SLICE = "_slice"
 # Whether a slice holds just one value. Only such a slice can be large.
@@ -39,25 +42,47 @@ def window(by: Sequence[str], order: str | None = None, descending: bool = False
     return f"OVER ({clause})"
 
 
-def within_slice(by: Sequence[str], order: str) -> str:
-    """An OVER clause for running totals inside each slice of each group; `order` is an SQL sort order."""
+def within_slice(by: Sequence[str], order: str, frame: str = "ROWS UNBOUNDED PRECEDING") -> str:
+    """An OVER clause inside each slice of each group, by default for running totals; `order` is an SQL sort order."""
     keys = ", ".join(map(quote, [*by, SLICE]))
     # Spark's sorter looks at the leading key alone before it compares rows, so that key should tell slices apart.
-    return f"OVER (PARTITION BY xxhash64({keys}), {keys} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
+    return f"OVER (PARTITION BY xxhash64({keys}), {keys} ORDER BY {order} {frame})"
 
 
-def slicer(rows: DataFrame, column: str, by: Sequence[str] = ()) -> Callable[[DataFrame], DataFrame]:
+def spread(rows: DataFrame, keys: Sequence[str], n_rows: float) -> DataFrame:
+    """Shuffle about `n_rows` rows by `keys`, over enough tasks that each gets about `ROWS_PER_TASK` at most."""
+    if n_rows <= ROWS_PER_TASK:
+        return rows.repartition(*map(quote, keys))
+    n_tasks = max(math.ceil(n_rows / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks, *map(quote, keys))
+
+
+@dataclass(frozen=True)
+class Slicer:
+    """Adds the slice column when called. `n_rows` estimates the size of the table that it was made for."""
+
+    with_slice: Callable[[DataFrame], DataFrame]
+    n_rows: float
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        return self.with_slice(table)
+
+
+def slicer(rows: DataFrame, column: str, by: Sequence[str] = ()) -> Slicer:
     """A function that adds the slice column, which never falls as `column` rises. NaN comes last, as in a sort.
 
     Slices end at quantiles of a sample, so that none holds much of the table however the values are spread, and also
     at many evenly spaced values, which cost next to nothing to find. A value that is itself one of those quantiles gets
     a slice of its own. The sample affects balance, never results.
     """
-    n_quantiles = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    shares = (cut / n_quantiles for cut in range(1, n_quantiles))
+    spark = rows.sparkSession
     n_groups = f"approx_count_distinct(xxhash64({', '.join(['0', *map(quote, by)])}), 0.3)"
     sample = rows.selectExpr(*map(quote, [*by, column])).sample(_SAMPLE_SHARE, seed=0)
-    ((found, n_groups),) = sample.selectExpr(quantiles(f"double({quote(column)})", shares), n_groups).collect()
+    summary = sample.selectExpr(quantile_sketch(f"double({quote(column)})"), f"count(1) / {_SAMPLE_SHARE}D", n_groups)
+    ((sketch, n_rows, n_groups),) = summary.collect()
+    n_quantiles = _SLICES_PER_PARTITION * max(shuffle_partitions(spark), math.ceil(n_rows / ROWS_PER_TASK))
+    cuts = read_quantiles("sketch", (cut / n_quantiles for cut in range(1, n_quantiles)))
+    ((found,),) = local_table(spark, [(sketch,)], "sketch binary").selectExpr(cuts).collect()
     bounds = sorted({bound + 0.0 for bound in found or () if abs(bound) < sys.float_info.max}) or [0.0]
     splits = [-math.inf]
     for bound in bounds:
@@ -74,7 +99,7 @@ def slicer(rows: DataFrame, column: str, by: Sequence[str] = ()) -> Callable[[Da
         bucketed = by_quantile.transform(values)
         return bucketed.selectExpr(*map(quote, table.columns), f"int(_quantile) + 2 * {by_width} AS {SLICE}")
 
-    return with_slice
+    return Slicer(with_slice, n_rows)
 
 
 def running_counts(

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from holdfast.functions.sketches import quantiles
 from holdfast.functions.sql import quote
 from holdfast.operators.joins import lookup_join
-from holdfast.operators.ordering import IS_TIE, SLICE, running_counts, slicer, window, within_slice
+from holdfast.operators.ordering import IS_TIE, SLICE, running_counts, slicer, spread, window, within_slice
 from holdfast.operators.reshape import aggregate
 from holdfast.sources.storage import checkpoint
 
 _CLASS_COUNTS = {"n_pos": "label = 1", "n_neg": "label = 0"}
+# A slice of one value is not gathered: the part of it that each task read travels on its own.
+_LANE = f"IF(({IS_TIE}) IS FALSE, -1, spark_partition_id()) AS _lane"
 
 # Standing in for a class by this many evenly spaced quantiles moves the area by at most 1 / (2 * points).
 _POINTS_PER_CLASS = 1000
@@ -39,7 +41,7 @@ def roc_auc(
     flags = (f"int({quote(score)} IS NOT NULL AND ({met}) IS TRUE) AS {name}" for name, met in counts.items())
     rows = scored.selectExpr(*map(quote, by), f"double({quote(score)}) AS _score", *flags)
     sliced = slicer(rows, "_score", by)(aggregate(rows, [*by, "_score"], **totals) if mostly_ties else rows)
-    in_lanes = sliced.selectExpr("*", f"IF(({IS_TIE}) IS FALSE, -1, spark_partition_id()) AS _lane")
+    in_lanes = sliced.selectExpr("*", _LANE)
     # Pair counts are doubles: the product of two class sizes can overflow a 64-bit integer.
     wins = f"n_pos * (sum(n_neg) {within_slice([*by, '_lane'], '_score')} - n_neg / 2D) AS wins"
     cell = [*by, "_lane", SLICE]
@@ -127,12 +129,11 @@ def compare_areas(scored: DataFrame, score: str, model: str, row_id: str) -> Dat
     ranked rightly against, and the error comes from how much two models' placements differ from row to row.
     """
     scored = _usable(scored, score).selectExpr(quote(row_id), quote(model), quote(score), "label")
+    with_slice = slicer(scored, score, [model])
+    n_rows = with_slice.n_rows
     # Placements stay counts of rows until the end, so that equal differences have a variance of exactly zero.
-    wins = "n_neg_so_far - n_neg / 2D AS _by_pos", "n_pos_total - n_pos_so_far + n_pos / 2D AS _by_neg"
-    beaten = running_counts(scored, [model], score, _CLASS_COUNTS).selectExpr(quote(model), quote(score), *wins)
-    placement = f"struct({quote(model)} AS model, IF(label = 1, _by_pos, _by_neg) AS beaten)"
-    placed = lookup_join(scored, checkpoint(beaten), [model, score])
-    rows = aggregate(placed, [row_id, "label"], _all=f"collect_list({placement})")
+    placed = spread(_placements(with_slice(scored), score, model, row_id, n_rows), [row_id], n_rows)
+    rows = aggregate(placed, [row_id, "label"], _all=f"collect_list(struct({quote(model)} AS model, beaten))")
     pairs = rows.selectExpr("*", "explode(_all) AS a").selectExpr("label", "a", "explode(_all) AS b")
     gaps = {f"variance{label}": f"IF(label = {label}, a.beaten - b.beaten, NULL)" for label in (0, 1)}
     sums = aggregate(
@@ -150,5 +151,29 @@ def compare_areas(scored: DataFrame, score: str, model: str, row_id: str) -> Dat
     return tests.selectExpr("*", "try_divide(auc_a - auc_b, std_error) AS z_value")
 
 
+def _placements(sliced: DataFrame, score: str, model: str, row_id: str, n_rows: float) -> DataFrame:
+    """Each row with `beaten`: how many rows of the other class its model ranks it rightly against, ties counting half.
+
+    A row is ranked inside its slice, and the slices' totals supply the rest. In a slice of one value they supply all.
+    """
+    counters = {name: f"count_if({condition})" for name, condition in _CLASS_COUNTS.items()}
+    starts = aggregate(sliced, [model, SLICE], **counters).selectExpr(
+        quote(model),
+        SLICE,
+        f"sum(n_neg) {window([model], SLICE)} - IF({IS_TIE}, n_neg / 2D, n_neg) AS _by_pos",
+        f"sum(n_pos) {window([model], SLICE, descending=True)} - IF({IS_TIE}, n_pos / 2D, 0) AS _by_neg",
+    )
+    # A frame of equal scores is held in memory, so the rows of a heavy tie, which need none, are kept apart.
+    order = f"{quote(score)}, IF({IS_TIE}, {quote(row_id)}, NULL)"
+    so_far = within_slice([model, "_lane"], order, "RANGE UNBOUNDED PRECEDING")
+    tied = within_slice([model, "_lane"], order, "RANGE CURRENT ROW")
+    passed = (f"{count} {so_far} - {count} {tied} / 2D AS _{name}_passed" for name, count in counters.items())
+    ranked = spread(sliced.selectExpr("*", _LANE), [model, "_lane", SLICE], n_rows).selectExpr("*", *passed)
+    inside = f"IF({IS_TIE}, 0D, IF(label = 1, _n_neg_passed, -_n_pos_passed))"
+    return lookup_join(ranked, checkpoint(starts), [model, SLICE]).selectExpr(
+        quote(row_id), quote(model), "label", f"IF(label = 1, _by_pos, _by_neg) + {inside} AS beaten"
+    )
+
+
 def _usable(scored: DataFrame, score: str) -> DataFrame:
     return scored.where(f"{quote(score)} IS NOT NULL AND label IS NOT NULL")

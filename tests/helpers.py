@@ -55,14 +55,22 @@ def plan_of(result: DataFrame) -> str:
 
 def shuffled_rows(result: DataFrame) -> list[int]:
     """Run a plan that was made without adaptive execution, and return each shuffle's row count, largest first."""
+    return sorted((n_rows for n_rows, _ in _shuffles(result)), reverse=True)
+
+
+def shuffled_rows_per_task(result: DataFrame) -> float:
+    """Like `shuffled_rows`, but return the most rows that any shuffle hands to an average task."""
+    return max(n_rows / n_tasks for n_rows, n_tasks in _shuffles(result))
+
+
+def _shuffles(result: DataFrame) -> Iterator[tuple[int, int]]:
     result.collect()
-    pending, counts = [result._jdf.queryExecution().executedPlan()], []
+    pending = [result._jdf.queryExecution().executedPlan()]
     while pending:
         node = pending.pop()
         pending += [node.children().apply(index) for index in range(node.children().size())]
         if node.nodeName() == "Exchange":
-            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
-    return sorted(counts, reverse=True)
+            yield node.metrics().apply("shuffleRecordsWritten").value(), node.numPartitions()
 
 
 @contextmanager

@@ -1,8 +1,9 @@
 """Scoring and evaluation operators, against counting by hand."""
 
-from itertools import groupby
+from itertools import combinations, groupby
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -113,6 +114,21 @@ def test_two_areas_are_compared_by_their_rows_placements(spark):
     assert_same_rows(ranking.compare_areas(table, "score", "model", "row").collect(), expected)
 
 
+def test_compared_areas_equal_those_from_all_pairs_of_rows(spark, groups):
+    models = [own for name, own in groups.items() if name != "pure"]
+    rows = [(model, row, *scored) for model, own in enumerate(models) for row, scored in enumerate(own)]
+    wins = []
+    for scores, labels in map(np.transpose, models):
+        positives, negatives = scores[labels == 1, None], scores[labels == 0]
+        wins.append((positives > negatives) + (positives == negatives) / 2)
+    expected = []
+    for (model_a, a), (model_b, b) in combinations(enumerate(wins), 2):
+        error = sum(gaps.var(ddof=1) / len(gaps) for gaps in ((a - b).mean(axis=0), (a - b).mean(axis=1))) ** 0.5
+        expected.append((model_a, model_b, *a.shape, a.mean(), b.mean(), error, (a.mean() - b.mean()) / error))
+    table = local_table(spark, rows, "model int, row int, score double, label double").repartition(5)
+    assert_same_rows(ranking.compare_areas(table, "score", "model", "row").collect(), expected)
+
+
 @pytest.mark.parametrize("value", ["exp(20 * randn(2))", "rand(2) * 1.7E308D"])
 def test_slices_keep_the_order_and_stay_small_under_skewed_values(spark, value):
     rows = spark.range(0, 100_000, 1, 4).selectExpr(f"{value} AS x")

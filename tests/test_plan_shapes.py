@@ -5,9 +5,9 @@ import re
 import pytest
 
 from holdfast.learning.examples import Examples
-from holdfast.operators import ranking
+from holdfast.operators import ordering, ranking
 from holdfast.plans import evaluation, experiments, preparation, profiling, scoring, students, training, workflows
-from tests.helpers import plan_of, session_settings, shuffled_rows
+from tests.helpers import assert_same_rows, plan_of, session_settings, shuffled_rows, shuffled_rows_per_task
 
 REPORTS = [getattr(module, name) for module in (profiling, preparation, evaluation) for name in module.__all__]
 SQL_JOBS = [job for job in REPORTS if job is not evaluation.margin_to_probability]
@@ -63,6 +63,28 @@ def test_exact_areas_and_curves_shuffle_the_scores_once(spark, operator):
     assert largest == 400_000 and second < 10_000
 
 
+@pytest.fixture
+def assert_tasks_stay_small(spark, monkeypatch):
+    """Checks that a ranking of 40,000 scores keeps its result, and to about 2,000 rows a task, on two partitions."""
+    score = "CASE id % 7 WHEN 0 THEN 1D WHEN 1 THEN round(sin(id), 2) ELSE sin(id) END AS score"
+    columns = "id % 2 AS model", "id DIV 2 AS row", "int(id DIV 2 % 3 = 0) AS label", score
+    scored = spark.range(0, 40_000, 1, 4).selectExpr(*columns)
+
+    def check(rank):
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "2"}):
+            expected = rank(scored).collect()
+            monkeypatch.setattr(ordering, "ROWS_PER_TASK", 2000)
+            result = rank(scored)
+            assert shuffled_rows_per_task(result) < 2400
+            assert_same_rows(result.collect(), expected)
+
+    return check
+
+
+def test_comparing_areas_takes_more_tasks_for_more_rows(assert_tasks_stay_small):
+    assert_tasks_stay_small(lambda scored: ranking.compare_areas(scored, "score", "model", "row"))
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample):
     plan = plan_of(profiling.class_balance(spark, sample))
     assert "PushedFilters: [In(retained_completed_sy" in plan

@@ -26,7 +26,9 @@ FAN_IN = 64
 _VALUES_PER_BLOCK = 1 << 17
 _VALUES_PER_TASK = 1 << 22
 _PACKING_BYTES = 16 << 20
-_PARTIALS = "slot int, sums binary"
+# Partial results that together exceed this are added up on the executors, and only their sum goes to the driver.
+_DRIVER_BYTES = 4 << 20
+_PARTIALS = "slot int, share int, sums binary"
 _MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 # Called with a block's part, its features (one row per feature, one column per example) and its 0/1 labels.
@@ -60,18 +62,20 @@ class Examples:
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()
 
-    def total(self, kernel: Kernel, parts: Collection | None = None, kind: type | None = None) -> dict:
+    def total(self, kernel: Kernel, parts: Collection | None = None, kind: type | None = None, size: int = 0) -> dict:
         """Make one pass: run the kernel on every block, and add up by key the values that it yields.
 
-        Values are numbers or arrays, or else instances of `kind`, a dataclass that defines `+`.
+        Values are numbers or arrays, or else instances of `kind`, a dataclass that defines `+`. If they are bulky,
+        give their `size` in bytes, all keys together: tasks then share out the keys and finish the sums themselves.
         """
         blocks = self._blocks if parts is None else self._blocks.where(one_of("part", parts))
         n_partials = self._n_tasks
         if n_partials < self._n_partitions:
             blocks = blocks.coalesce(n_partials)
-        partials = blocks.mapInArrow(_pass_over_blocks(kernel, len(self.terms)), _PARTIALS)
-        while n_partials > FAN_IN:
-            grouped = partials.selectExpr("*", f"int(slot DIV {FAN_IN}) AS parent").groupBy("parent")
+        n_shares, n_collected = (FAN_IN, 1) if n_partials * size > _DRIVER_BYTES else (1, FAN_IN)
+        partials = blocks.mapInArrow(_pass_over_blocks(kernel, len(self.terms), n_shares), _PARTIALS)
+        while n_partials > n_collected:
+            grouped = partials.selectExpr("*", f"int(slot DIV {FAN_IN}) AS parent").groupBy("parent", "share")
             partials = grouped.applyInArrow(lambda group: _merge_partials(group, kind), _PARTIALS)
             n_partials = math.ceil(n_partials / FAN_IN)
         return _add_partials((row.sums for row in sorted(partials.collect())), kind)
@@ -118,7 +122,7 @@ def _blocks_of(table: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"part": parts.dictionary.take(codes), "n_rows": sizes, "matrix": matrices})
 
 
-def _pass_over_blocks(kernel: Kernel, n_features: int) -> Callable:
+def _pass_over_blocks(kernel: Kernel, n_features: int, n_shares: int) -> Callable:
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Hashable, Any]]:
         for batch in batches:
             for part, n_rows, packed in zip(batch["part"].to_pylist(), batch["n_rows"].to_pylist(), batch["matrix"]):
@@ -127,20 +131,25 @@ def _pass_over_blocks(kernel: Kernel, n_features: int) -> Callable:
                 yield from kernel(part, matrix[:-1], matrix[-1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _partial(TaskContext.get().partitionId(), _add_by_key(results(batches)))
+        shares = {}
+        for key, value in _add_by_key(results(batches)).items():
+            shares.setdefault(hash(key) % n_shares, {})[key] = value
+        for share, sums in shares.items():
+            yield _partial(TaskContext.get().partitionId(), share, sums)
 
     return run
 
 
 def _merge_partials(group: pa.Table, kind: type | None) -> pa.Table:
     sums = _add_partials(group.sort_by("slot")["sums"].to_pylist(), kind)
-    return pa.Table.from_batches([_partial(group["parent"][0].as_py(), sums)])
+    return pa.Table.from_batches([_partial(group["parent"][0].as_py(), group["share"][0].as_py(), sums)])
 
 
-def _partial(slot: int, sums: dict) -> pa.RecordBatch:
-    """One row with a task's sums. Only the fields of a dataclass travel; its code would outweigh them."""
+def _partial(slot: int, share: int, sums: dict) -> pa.RecordBatch:
+    """One row with a share of a task's sums. Only the fields of a dataclass travel; its code would outweigh them."""
     plain = {key: vars(value) if is_dataclass(value) else value for key, value in sums.items()}
-    return pa.record_batch({"slot": pa.array([slot], pa.int32()), "sums": [pickle.dumps(plain)]})
+    place = {"slot": pa.array([slot], pa.int32()), "share": pa.array([share], pa.int32())}
+    return pa.record_batch({**place, "sums": [pickle.dumps(plain)]})
 
 
 def _add_partials(partials: Iterable[bytes], kind: type | None) -> dict:

@@ -87,7 +87,8 @@ class Hinge:
                 for index, (sums, own) in enumerate(zip((distances > 0).astype(float) @ counted.T, distances), first):
                     yield index, _Probe.keeping_nearest(sums, counted, own)
 
-        for index, probe in self._examples.total(kernel, self._parts, kind=_Probe).items():
+        probes = self._examples.total(kernel, self._parts, kind=_Probe, size=NEAREST * slack_weights.nbytes)
+        for index, probe in sorted(probes.items()):
             self._points = np.vstack([self._points, points[index]])
             self._reaches = np.append(self._reaches, probe.reach)
             self._probes.append(probe)

@@ -16,6 +16,7 @@ from holdfast.learning import newton, svm
 from holdfast.learning.examples import Examples
 from holdfast.learning.group_effects import fit_group_effects
 from holdfast.learning.grouped import fit_per_group
+from holdfast.learning.hinge import Hinge
 from holdfast.learning.log_loss import LossSums
 from holdfast.learning.logistic import Candidate, Penalty, fit_logistic
 from holdfast.learning.model import Confusion, evaluate
@@ -158,6 +159,28 @@ def test_many_partial_results_are_added_up_in_stages(spark, monkeypatch):
     assert (moments.n_rows, moments.scaling.deviation) == (1000, approx(x.std(axis=0, ddof=1)))
 
 
+def test_probing_the_hinge_sends_the_driver_no_more_from_more_tasks(spark, monkeypatch):
+    x, y = draw(6000)
+    rows, points = table(spark, x, y), np.random.default_rng(0).normal(size=(192, len(TERMS)))
+    signed = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1) * (2 * y - 1)[:, None]
+    received, collect = [], type(rows).collect
+
+    def measured(partials):
+        found = collect(partials)
+        received.append(sum(len(row.sums) for row in found))
+        return found
+
+    for n_tasks in (4, 16):
+        with Examples(rows.repartition(n_tasks), TERMS) as examples, monkeypatch.context() as patch:
+            hinge = Hinge(examples, examples.moments().scaling)
+            patch.setattr(type(rows), "collect", measured)
+            hinge.probe(points)
+        for point in points:
+            reading = hinge.at(point)
+            assert reading.is_exact and reading.pull == approx((signed @ point < 1) @ signed / len(y))
+    assert len(received) == 2 and received[1] < 1.05 * received[0]
+
+
 def test_a_lost_cache_is_rebuilt(spark):
     with Examples(table(spark, *draw(1000)), TERMS) as examples:
         before = fit_logistic(examples, [Candidate()])

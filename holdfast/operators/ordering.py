@@ -114,7 +114,8 @@ def running_counts(
     keys = list(map(quote, by))
     cell = f"struct({', '.join([*keys, SLICE])}, IF({IS_TIE}, spark_partition_id(), 0) AS _lane) AS _cell"
     flags = (f"({met}) AS {name}" for name, met in counts.items())
-    dealt = slicer(rows, order, by)(rows).selectExpr(cell, quote(order), *flags).repartition("_cell")
+    with_slice = slicer(rows, order, by)
+    dealt = spread(with_slice(rows).selectExpr(cell, quote(order), *flags), ["_cell"], with_slice.n_rows)
     values = aggregate(dealt, ["_cell", order], **{name: f"count_if({name})" for name in counts})
 
     cells = aggregate(values, ["_cell"], _values="count(1)", **{name: f"sum({name})" for name in counts})

@@ -40,13 +40,14 @@ def roc_auc(
     totals = {name: f"sum({name})" for name in counts}
     flags = (f"int({quote(score)} IS NOT NULL AND ({met}) IS TRUE) AS {name}" for name, met in counts.items())
     rows = scored.selectExpr(*map(quote, by), f"double({quote(score)}) AS _score", *flags)
-    sliced = slicer(rows, "_score", by)(aggregate(rows, [*by, "_score"], **totals) if mostly_ties else rows)
+    with_slice = slicer(rows, "_score", by)
+    sliced = with_slice(aggregate(rows, [*by, "_score"], **totals) if mostly_ties else rows)
     in_lanes = sliced.selectExpr("*", _LANE)
     # Pair counts are doubles: the product of two class sizes can overflow a 64-bit integer.
     wins = f"n_pos * (sum(n_neg) {within_slice([*by, '_lane'], '_score')} - n_neg / 2D) AS wins"
     cell = [*by, "_lane", SLICE]
     slices = aggregate(
-        aggregate(in_lanes.repartition(*map(quote, cell)), [*cell, "_score"], **totals).selectExpr("*", wins),
+        aggregate(spread(in_lanes, cell, with_slice.n_rows), [*cell, "_score"], **totals).selectExpr("*", wins),
         [*by, SLICE],
         wins=f"IF({IS_TIE}, sum(n_pos) / 2D * sum(n_neg), sum(wins))",
         **totals,

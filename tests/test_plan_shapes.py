@@ -89,6 +89,10 @@ def test_curves_take_more_tasks_for_more_rows(assert_tasks_stay_small):
     assert_tasks_stay_small(lambda scored: ranking.roc_curve(scored, "score", ["model"]))
 
 
+def test_areas_take_more_tasks_for_more_rows(assert_tasks_stay_small):
+    assert_tasks_stay_small(lambda scored: ranking.roc_auc(scored, "score", ["model"]))
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample):
     plan = plan_of(profiling.class_balance(spark, sample))
     assert "PushedFilters: [In(retained_completed_sy" in plan

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sketches import quantile_sketch, read_quantiles
-from holdfast.functions.sql import literal, quote
+from holdfast.functions.sql import literal, one_of, quote
 from holdfast.operators.joins import ROWS_PER_TASK, lookup_join
 from holdfast.operators.reshape import aggregate
 from holdfast.session import shuffle_partitions
@@ -59,24 +59,32 @@ def spread(rows: DataFrame, keys: Sequence[str], n_rows: float) -> DataFrame:
 
 @dataclass(frozen=True)
 class Slicer:
-    """Adds the slice column when called. `n_rows` estimates the size of the table that it was made for."""
+    """Adds the slice column when called. The table's `n_rows` and its groups' `n_slices` in all are estimates."""
 
     with_slice: Callable[[DataFrame], DataFrame]
     n_rows: float
+    n_slices: float
 
     def __call__(self, table: DataFrame) -> DataFrame:
         return self.with_slice(table)
 
+    def gather(self, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Ahead of grouping the slices' totals by `keys`, spread them if they are too many for one task."""
+        return spread(totals, keys, self.n_slices) if keys and self.n_slices > ROWS_PER_TASK else totals
 
-def slicer(rows: DataFrame, column: str, by: Sequence[str] = ()) -> Slicer:
+
+def slicer(rows: DataFrame, column: str, by: Sequence[str] = (), spare_small_groups: bool = False) -> Slicer:
     """A function that adds the slice column, which never falls as `column` rises. NaN comes last, as in a sort.
 
     Slices end at quantiles of a sample, so that none holds much of the table however the values are spread, and also
     at many evenly spaced values, which cost next to nothing to find. A value that is itself one of those quantiles gets
     a slice of its own. The sample affects balance, never results.
+
+    Cutting up very many groups leaves nearly as many slices as rows. With `spare_small_groups`, a group that is no
+    larger than a slice then stays in one piece.
     """
-    spark = rows.sparkSession
-    n_groups = f"approx_count_distinct(xxhash64({', '.join(['0', *map(quote, by)])}), 0.3)"
+    spark, group = rows.sparkSession, f"xxhash64({', '.join(['0', *map(quote, by)])})"
+    n_groups = f"approx_count_distinct({group}, 0.3)"
     sample = rows.selectExpr(*map(quote, [*by, column])).sample(_SAMPLE_SHARE, seed=0)
     summary = sample.selectExpr(quantile_sketch(f"double({quote(column)})"), f"count(1) / {_SAMPLE_SHARE}D", n_groups)
     ((sketch, n_rows, n_groups),) = summary.collect()
@@ -92,14 +100,27 @@ def slicer(rows: DataFrame, column: str, by: Sequence[str] = ()) -> Slicer:
     n_even = _SLICES_IN_ALL // max(n_groups, 1)
     low, high = (literal(min(max(end, -_WIDEST), _WIDEST)) for end in (bounds[0], bounds[-1]))
     by_width = f"coalesce(width_bucket(_value, {low}, {high}, {n_even}), 0)"
+    place, per_group = f"int(_quantile) + 2 * {by_width}", len(splits) + n_even
+    n_slices = n_groups * per_group
+    if spare_small_groups and n_slices > ROWS_PER_TASK:
+        # An empty list would make the slice a constant, which Spark drops from a grouping, only to shuffle again.
+        large = _large_groups(sample, group) or [0]
+        place = f"IF({one_of('_group', large)}, {place}, 0)"
+        n_slices = len(large) * per_group + n_groups / _SAMPLE_SHARE
 
     def with_slice(table: DataFrame) -> DataFrame:
         # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
         values = table.selectExpr("*", f"nanvl(double({quote(column)}), double('inf')) + 0D AS _value")
-        bucketed = by_quantile.transform(values)
-        return bucketed.selectExpr(*map(quote, table.columns), f"int(_quantile) + 2 * {by_width} AS {SLICE}")
+        bucketed = by_quantile.transform(values).selectExpr("*", f"{group} AS _group")
+        return bucketed.selectExpr(*map(quote, table.columns), f"{place} AS {SLICE}")
+
+    return Slicer(with_slice, n_rows, min(n_slices, n_rows))
+
 
-    return Slicer(with_slice, n_rows)
+def _large_groups(sample: DataFrame, group: str) -> list[int]:
+    """The values of the hash `group` that have too many rows for one slice. There are only a few for each task."""
+    sizes = aggregate(sample.selectExpr(f"{group} AS _group"), ["_group"], _rows=f"count(1) / {_SAMPLE_SHARE}D")
+    return [found for found, _ in sizes.where(f"_rows > {ROWS_PER_TASK // _SLICES_PER_PARTITION}").collect()]
 
 
 def running_counts(

@@ -40,21 +40,23 @@ def roc_auc(
     totals = {name: f"sum({name})" for name in counts}
     flags = (f"int({quote(score)} IS NOT NULL AND ({met}) IS TRUE) AS {name}" for name, met in counts.items())
     rows = scored.selectExpr(*map(quote, by), f"double({quote(score)}) AS _score", *flags)
-    with_slice = slicer(rows, "_score", by)
+    with_slice = slicer(rows, "_score", by, spare_small_groups=True)
     sliced = with_slice(aggregate(rows, [*by, "_score"], **totals) if mostly_ties else rows)
     in_lanes = sliced.selectExpr("*", _LANE)
     # Pair counts are doubles: the product of two class sizes can overflow a 64-bit integer.
     wins = f"n_pos * (sum(n_neg) {within_slice([*by, '_lane'], '_score')} - n_neg / 2D) AS wins"
     cell = [*by, "_lane", SLICE]
+    values = aggregate(spread(in_lanes, cell, with_slice.n_rows), [*cell, "_score"], **totals).selectExpr("*", wins)
     slices = aggregate(
-        aggregate(spread(in_lanes, cell, with_slice.n_rows), [*cell, "_score"], **totals).selectExpr("*", wins),
+        with_slice.gather(aggregate(values, cell, wins="sum(wins)", **totals), [*by, SLICE]),
         [*by, SLICE],
         wins=f"IF({IS_TIE}, sum(n_pos) / 2D * sum(n_neg), sum(wins))",
         **totals,
     )
     wins_below = f"double(n_pos) * (sum(n_neg) {window(by, SLICE)} - n_neg) AS wins_below"
     area = "try_divide(sum(wins + wins_below), double(sum(n_pos)) * sum(n_neg))"
-    return aggregate(slices.selectExpr("*", wins_below), by, **totals, auc=area).fillna(0, list(counts))
+    lined_up = with_slice.gather(slices, by).selectExpr("*", wins_below)
+    return aggregate(lined_up, by, **totals, auc=area).fillna(0, list(counts))
 
 
 def roc_curve(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:

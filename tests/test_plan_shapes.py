@@ -93,6 +93,14 @@ def test_areas_take_more_tasks_for_more_rows(assert_tasks_stay_small):
     assert_tasks_stay_small(lambda scored: ranking.roc_auc(scored, "score", ["model"]))
 
 
+@pytest.mark.parametrize("school", ["IF(row % 2 = 0, NULL, row DIV 8)", "row DIV 4"])
+def test_areas_of_many_small_groups_take_more_tasks_for_more_rows(assert_tasks_stay_small, school):
+    def by_school(scored):
+        return ranking.roc_auc(scored.selectExpr("*", f"{school} AS school"), "score", ["model", "school"])
+
+    assert_tasks_stay_small(by_school)
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample):
     plan = plan_of(profiling.class_balance(spark, sample))
     assert "PushedFilters: [In(retained_completed_sy" in plan

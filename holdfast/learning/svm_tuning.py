@@ -9,6 +9,7 @@ from holdfast.learning.examples import Examples
 from holdfast.learning.model import LinearModel, scorecard_table
 from holdfast.learning.svm import Svm, fit_by_descent
 from holdfast.operators import metrics, ranking
+from holdfast.operators.ordering import deal_out
 from holdfast.operators.scorecards import Scorecards
 from holdfast.operators.split import Split
 
@@ -46,5 +47,6 @@ def tune_machines(
 def judge(rows: DataFrame, models: Sequence[LinearModel], metric: str = "auc") -> list[float | None]:
     """Each model's figure on the labelled rows, or None where it is undefined."""
     rules = Scorecards.load(scorecard_table(rows.sparkSession, models), list(models[0].weights))
-    figures = dict(METRICS[metric](rules.apply(rows)).collect())
+    scored = rules.apply(deal_out(rows, copies=len(models)) if metric == "auc" else rows)
+    figures = dict(METRICS[metric](scored).collect())
     return [figures.get(rule.model_id) for rule in rules.rules]

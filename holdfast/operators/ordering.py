@@ -18,7 +18,7 @@ from holdfast.functions.sketches import quantile_sketch, read_quantiles
 from holdfast.functions.sql import literal, one_of, quote
 from holdfast.operators.joins import ROWS_PER_TASK, lookup_join
 from holdfast.operators.reshape import aggregate
-from holdfast.session import shuffle_partitions
+from holdfast.session import buffers_shuffle, shuffle_partitions
 from holdfast.sources.storage import checkpoint
 from holdfast.sources.tables import local_table
 
@@ -57,6 +57,18 @@ def spread(rows: DataFrame, keys: Sequence[str], n_rows: float) -> DataFrame:
     return rows.repartition(n_tasks, *map(quote, keys))
 
 
+def deal_out(rows: DataFrame, copies: int) -> DataFrame:
+    """Ahead of making `copies` rows of each and shuffling those, see that no task holds much over `ROWS_PER_TASK`.
+
+    A large `spread` keeps all that a task sends in memory, which for a scan is a whole file split times `copies`.
+    The rows are counted, and stay put unless that would happen.
+    """
+    n_tasks = math.ceil(rows.count() * copies / ROWS_PER_TASK)
+    if buffers_shuffle(rows.sparkSession, n_tasks) and n_tasks > rows.rdd.getNumPartitions():
+        return rows.repartition(n_tasks)
+    return rows
+
+
 @dataclass(frozen=True)
 class Slicer:
     """Adds the slice column when called. The table's `n_rows` and its groups' `n_slices` in all are estimates."""

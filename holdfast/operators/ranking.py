@@ -166,12 +166,12 @@ def _placements(sliced: DataFrame, score: str, model: str, row_id: str, n_rows:
         f"sum(n_neg) {window([model], SLICE)} - IF({IS_TIE}, n_neg / 2D, n_neg) AS _by_pos",
         f"sum(n_pos) {window([model], SLICE, descending=True)} - IF({IS_TIE}, n_pos / 2D, 0) AS _by_neg",
     )
-    # A frame of equal scores is held in memory, so the rows of a heavy tie, which need none, are kept apart.
-    order = f"{quote(score)}, IF({IS_TIE}, {quote(row_id)}, NULL)"
-    so_far = within_slice([model, "_lane"], order, "RANGE UNBOUNDED PRECEDING")
-    tied = within_slice([model, "_lane"], order, "RANGE CURRENT ROW")
+    # The rows of a heavy tie need not meet, so each travels on its own, however many of them one task has read.
+    in_lanes = sliced.selectExpr("*", f"IF({IS_TIE}, {quote(row_id)}, NULL) AS _lane")
+    so_far = within_slice([model, "_lane"], quote(score), "RANGE UNBOUNDED PRECEDING")
+    tied = within_slice([model, "_lane"], quote(score), "RANGE CURRENT ROW")
     passed = (f"{count} {so_far} - {count} {tied} / 2D AS _{name}_passed" for name, count in counters.items())
-    ranked = spread(sliced.selectExpr("*", _LANE), [model, "_lane", SLICE], n_rows).selectExpr("*", *passed)
+    ranked = spread(in_lanes, [model, "_lane", SLICE], n_rows).selectExpr("*", *passed)
     inside = f"IF({IS_TIE}, 0D, IF(label = 1, _n_neg_passed, -_n_pos_passed))"
     return lookup_join(ranked, checkpoint(starts), [model, SLICE]).selectExpr(
         quote(row_id), quote(model), "label", f"IF(label = 1, _by_pos, _by_neg) + {inside} AS beaten"

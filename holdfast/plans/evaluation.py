@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.functions.validity import finite_or_null
 from holdfast.operators import metrics, ranking
 from holdfast.operators.isotonic import isotonic_levels
+from holdfast.operators.ordering import deal_out
 from holdfast.operators.reshape import melt, name_positions, with_blank_row
+from holdfast.operators.scorecards import Scorecards
 from holdfast.plans import students
 from holdfast.sources.storage import checkpoint
 
@@ -50,7 +52,8 @@ def roc_auc(spark: SparkSession, tables: str) -> DataFrame:
 
     The second equals the mean of both classes' recall, and understates how well a model ranks.
     """
-    areas = ranking.roc_auc(_scored_or_blank(spark, tables), "margin", _MODEL, counts=_RIGHT)
+    scorecards, examples = _for_ranking(spark, tables)
+    areas = ranking.roc_auc(scorecards.apply(with_blank_row(examples)), "margin", _MODEL, counts=_RIGHT)
     from_classes = "(try_divide(tp, n_pos) + try_divide(tn, n_neg)) / 2 AS auc_label"
     return areas.selectExpr("model_id", "n_pos", "n_neg", "auc AS auc_score", from_classes)
 
@@ -62,12 +65,14 @@ def approx_roc_auc(spark: SparkSession, tables: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, tables: str) -> DataFrame:
     """Each scorecard's full ROC curve, with a point for every distinct margin."""
-    return ranking.roc_curve(_scored(spark, tables), "margin", _MODEL)
+    scorecards, examples = _for_ranking(spark, tables)
+    return ranking.roc_curve(scorecards.apply(examples), "margin", _MODEL)
 
 
 def school_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Each scorecard's accuracy and area under the ROC curve within each school, to find where it fails."""
-    scored = _scored(spark, tables).where(f"{students.SCHOOL} IS NOT NULL")
+    scorecards, examples = _for_ranking(spark, tables)
+    scored = scorecards.apply(examples).where(f"{students.SCHOOL} IS NOT NULL")
     areas = ranking.roc_auc(scored, "margin", [*_MODEL, students.SCHOOL], counts={"n_correct": "prediction = label"})
     return areas.selectExpr(
         "model_id", students.SCHOOL, "n_pos + n_neg AS n_rows", "n_correct / (n_pos + n_neg) AS accuracy", "auc"
@@ -81,8 +86,9 @@ def model_agreement(spark: SparkSession, tables: str) -> DataFrame:
 
 def auc_difference_test(spark: SparkSession, tables: str) -> DataFrame:
     """For every two scorecards, whether their areas under the ROC curve differ by more than chance would explain."""
-    numbered = checkpoint(_examples(spark, tables).selectExpr("*", "monotonically_increasing_id() AS example"))
-    return ranking.compare_areas(students.read_scorecards(spark, tables).apply(numbered), "margin", *_MODEL, "example")
+    scorecards, examples = _for_ranking(spark, tables)
+    numbered = checkpoint(examples.drop(students.SCHOOL).selectExpr("*", "monotonically_increasing_id() AS example"))
+    return ranking.compare_areas(scorecards.apply(numbered), "margin", *_MODEL, "example")
 
 
 def calibration_table(spark: SparkSession, tables: str) -> DataFrame:
@@ -112,6 +118,12 @@ def _examples(spark: SparkSession, tables: str) -> DataFrame:
     return rows.selectExpr(students.SCHOOL, "label", *students.CORE_MEASURES)
 
 
+def _for_ranking(spark: SparkSession, tables: str) -> tuple[Scorecards, DataFrame]:
+    """The scorecards, and the examples in tasks small enough for the reports that shuffle every score."""
+    scorecards = students.read_scorecards(spark, tables)
+    return scorecards, deal_out(_examples(spark, tables), copies=len(scorecards.rules))
+
+
 def _scored(spark: SparkSession, tables: str) -> DataFrame:
     return students.read_scorecards(spark, tables).apply(_examples(spark, tables))
 

@@ -27,6 +27,7 @@ from holdfast.operators import metrics, profile, ranking
 from holdfast.operators.impute import fill_gaps, fill_mean, learn_means
 from holdfast.operators.inputs import Inputs
 from holdfast.operators.joins import has_keys
+from holdfast.operators.ordering import deal_out
 from holdfast.operators.prepare import filter_in
 from holdfast.operators.reshape import aggregate, with_blank_row
 from holdfast.operators.scorecards import Scorecards
@@ -117,7 +118,8 @@ def stored_rivals_job(spark: SparkSession, tables: str, output: str | None = Non
 
     rules = Scorecards.load(cards.read([version]), students.CORE_MEASURES)
     test = _comparison_rows(labelled, fill_means.read(version)).where("split_name = 'test'")
-    scored = rules.apply(with_blank_row(test.selectExpr("label", *students.CORE_MEASURES)))
+    examples = deal_out(test.selectExpr("label", *students.CORE_MEASURES), copies=len(models))
+    scored = rules.apply(with_blank_row(examples))
     right = {"tp": "prediction = 1 AND label = 1", "tn": "prediction = 0 AND label = 0"}
     areas = sorted(ranking.roc_auc(scored, "margin", ["model_id"], counts=right).collect())
     table = []

@@ -46,3 +46,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over before adaptive execution merges the small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def buffers_shuffle(spark: SparkSession, n_tasks: int) -> bool:
+    """Whether a task that sends rows to `n_tasks` others gathers them in memory before it writes them."""
+    return n_tasks > int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))

@@ -6,8 +6,25 @@ import pytest
 
 from holdfast.learning.examples import Examples
 from holdfast.operators import ordering, ranking
-from holdfast.plans import evaluation, experiments, preparation, profiling, scoring, students, training, workflows
-from tests.helpers import assert_same_rows, plan_of, session_settings, shuffled_rows, shuffled_rows_per_task
+from holdfast.plans import (
+    evaluation,
+    evaluation_sql,
+    experiments,
+    preparation,
+    profiling,
+    scoring,
+    students,
+    training,
+    workflows,
+)
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    plan_of,
+    session_settings,
+    shuffled_rows,
+    shuffled_rows_per_task,
+)
 
 REPORTS = [getattr(module, name) for module in (profiling, preparation, evaluation) for name in module.__all__]
 SQL_JOBS = [job for job in REPORTS if job is not evaluation.margin_to_probability]
@@ -101,6 +118,47 @@ def test_areas_of_many_small_groups_take_more_tasks_for_more_rows(assert_tasks_s
     assert_tasks_stay_small(by_school)
 
 
+@pytest.fixture
+def spreads(monkeypatch):
+    """The rows before and after each `spread` that a ranking makes."""
+    seen, spread = [], ordering.spread
+
+    def recording(rows, keys, n_rows):
+        seen.append((rows, spread(rows, keys, n_rows)))
+        return seen[-1][1]
+
+    for module in (ordering, ranking):
+        monkeypatch.setattr(module, "spread", recording)
+    return seen
+
+
+def most_rows_in_a_task(rows) -> int:
+    return max(n_rows for _, n_rows in rows.selectExpr("spark_partition_id() AS id").groupBy("id").count().collect())
+
+
+def test_comparing_areas_splits_a_tie_that_one_task_read(spark, monkeypatch, spreads):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 2000)
+    rows = spark.range(0, 40_000, 1, 1).selectExpr("id % 2 AS model", "id DIV 2 AS row", "int(id % 8 < 2) AS label")
+    result = ranking.compare_areas(rows.selectExpr("*", "double(model * label) AS score"), "score", "model", "row")
+    assert_same_rows(result.collect(), [(0, 1, 5000, 15_000, 0.5, 1.0, 0.0, None)])
+    assert max(most_rows_in_a_task(received) for _, received in spreads) < 3000
+
+
+@pytest.mark.parametrize("name", ["auc_difference_test", "roc_auc", "roc_curve", "school_metrics"])
+def test_no_task_sends_all_scores_of_a_file_to_a_large_ranking(spark, sample, monkeypatch, spreads, name):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 280)
+    result = getattr(evaluation, name)(spark, sample)
+    (sent, _), *_ = spreads
+    assert most_rows_in_a_task(sent) < 350
+    assert_matches_sql(result, getattr(evaluation_sql, name.upper()), sample)
+
+
+@pytest.mark.parametrize(("n_splits", "copies", "n_tasks"), [(2, 200, 2), (2, 201, 201), (210, 201, 210)])
+def test_rows_are_dealt_out_only_if_their_copies_would_pile_up(spark, monkeypatch, n_splits, copies, n_tasks):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 1000)
+    assert ordering.deal_out(spark.range(0, 1000, 1, n_splits), copies).rdd.getNumPartitions() == n_tasks
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample):
     plan = plan_of(profiling.class_balance(spark, sample))
     assert "PushedFilters: [In(retained_completed_sy" in plan

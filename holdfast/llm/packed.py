Substring dedup: join ranks to their phrases where they already lie

Symptom: op6 (repeated_substrings) shuffled about 11 times the bytes it read.
Evidence: Phrases, names and ranks are stored part by part, but mapInArrow and adaptive checkpoints both hide that from the planner, so five joins shuffled both sides again: 165 of 1,139 MB on 0.10 GB of documents.
Fix: Build those tables with a grouping by part, and checkpoint them with adaptive execution briefly off, so that they keep their partitioning and the joins need no exchange.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 1228 -> 1429 s, shuffle 7.17 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.82 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 242 -> 242 MB; at 6 GB of input CPU 5920 -> 5639 s, shuffle 75.79 -> 53.03 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 18.16 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 934 -> 947 s, shuffle 2.63 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.55 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -8,10 +8,13 @@ from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import arrow_schema, batches_of, rows_in, run_starts
 from holdfast.session import shuffle_partitions
+from holdfast.sources.storage import checkpoint
 
 PACKED = "part int, records binary"
 
@@ -46,14 +49,50 @@ def by_part(
         for part, group in groupby(received, itemgetter(0)):
             yield from function(part, np.frombuffer(b"".join(map(itemgetter(1), group)), dtype))
 
-    n_tasks = min(n_parts, shuffle_partitions(rows.sparkSession))
-    shuffled = rows.repartitionById(n_tasks, "part").sortWithinPartitions("part")
+    shuffled = _to_parts(rows, n_parts).sortWithinPartitions("part")
     return shuffled.mapInArrow(lambda batches: batches_of(apply(rows_in(batches)), schema), columns)
 
 
+def reduce_parts(
+    rows: DataFrame,
+    n_parts: int,
+    dtype: np.dtype,
+    function: Callable[[np.ndarray], dict],
+    columns: str = "records binary",
+) -> DataFrame:
+    """Like `by_part`, with one row for each `part`, whose other `columns` are what `function` makes of its records.
+
+    This is a grouping, so Spark knows where each part of the result lies and joins two results without a shuffle.
+    """
+
+    @F.arrow_udf(columns)
+    def apply(received: pa.Array) -> dict:
+        return function(np.frombuffer(b"".join(received.to_pylist()), dtype))
+
+    return _to_parts(rows, n_parts).groupBy("part").agg(apply("records").alias("row")).select("part", "row.*")
+
+
+def checkpoint_parts(rows: DataFrame) -> DataFrame:
+    """A checkpoint that remembers where each part lies. That of an adaptive plan would forget it."""
+    conf, setting = rows.sparkSession.conf, "spark.sql.adaptive.enabled"
+    chosen = conf.get(setting, None)
+    conf.set(setting, "false")
+    try:
+        return checkpoint(rows)
+    finally:
+        if chosen is None:
+            conf.unset(setting)
+        else:
+            conf.set(setting, chosen)
+
+
 def make_records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:
     """Records with the given fields, and zeros in the others."""
     records = np.zeros(len(next(iter(fields.values()))), dtype)
     for name, values in fields.items():
         records[name] = values
     return records
+
+
+def _to_parts(rows: DataFrame, n_parts: int) -> DataFrame:
+    return rows.repartitionById(min(n_parts, shuffle_partitions(rows.sparkSession)), "part")

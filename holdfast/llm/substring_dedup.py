@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import arrow_schema, batches_of, mix, ranges, rows_in, run_starts, slices, span_hashes
 from holdfast.llm.corpus import named_texts
-from holdfast.llm.packed import PACKED, by_part, deal, flat_map, make_records
+from holdfast.llm.packed import PACKED, by_part, checkpoint_parts, deal, flat_map, make_records, reduce_parts
 from holdfast.llm.phrases import PHRASE, Phrasing
 from holdfast.llm.suffix_array import MAX_PARTS, suffix_ranks
 from holdfast.session import default_settings, shuffle_partitions
@@ -90,7 +90,7 @@ def _repeated_spans(texts: DataFrame, phrasing: Phrasing, hot_blocks: int) -> Da
     worthwhile = min(shuffle_partitions(spark), n_bytes // _MIN_PART_BYTES)
     n_parts = min(max(worthwhile, n_bytes // _PART_BYTES + 1), MAX_PARTS)
     with default_settings(spark, _FREE_SHUFFLE_FILES):
-        passages = checkpoint(_passages(texts, phrasing, n_parts))
+        passages = checkpoint_parts(_passages(texts, phrasing, n_parts))
         ranks = suffix_ranks(passages.select("part", "records"), n_parts, _DEPTH).toDF("part", "ranks")
         blocks = checkpoint(_compare_neighbours(passages.join(ranks.hint("merge"), "part"), phrasing, n_parts))
         edges = checkpoint(_compare_bytes(texts, blocks.where("key != 0"), phrasing, n_parts, hot_blocks))
@@ -121,15 +121,16 @@ def _passages(texts: DataFrame, phrasing: Phrasing, n_parts: int) -> DataFrame:
     def screen(_: int, phrases: np.ndarray) -> Iterator[tuple]:
         return _deal_by_document(_recurring(phrases), n_parts)
 
-    def assemble(part: int, phrases: np.ndarray) -> Iterator[tuple]:
+    def assemble(phrases: np.ndarray) -> dict:
         phrases = _in_text_order(phrases)
         firsts, _, counts = _layout(phrases, phrasing)
         phrases = phrases.compress(counts[firsts] > 0)
-        yield part, phrases["key"].tobytes(), phrases[list(_PLACE.names)].astype(_PLACE).tobytes()
+        return {"records": phrases["key"].tobytes(), "places": phrases[list(_PLACE.names)].astype(_PLACE).tobytes()}
 
     # Where a record goes depends on its neighbours, so a retried task must read the documents in the same order.
     parsed = texts.sortWithinPartitions("doc_id").mapInArrow(lambda batches: batches_of(parse(batches), schema), PACKED)
-    return by_part(by_part(parsed, n_parts, PHRASE, screen), n_parts, PHRASE, assemble, f"{PACKED}, places binary")
+    recurring = by_part(parsed, n_parts, PHRASE, screen)
+    return reduce_parts(recurring, n_parts, PHRASE, assemble, "records binary, places binary")
 
 
 def _layout(phrases: np.ndarray, phrasing: Phrasing) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

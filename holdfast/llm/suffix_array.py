@@ -15,8 +15,7 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from holdfast.llm.packed import by_part, deal, flat_map, make_records
-from holdfast.sources.storage import checkpoint
+from holdfast.llm.packed import by_part, checkpoint_parts, deal, flat_map, make_records, reduce_parts
 
 # These bound the broadcast splitters to 48 MB, and the collected sample to four times that.
 MAX_PARTS = 1 << 20
@@ -46,9 +45,9 @@ def suffix_ranks(strings: DataFrame, n_parts: int, depth: int) -> DataFrame:
     result has the same form, with each symbol replaced by its suffix's rank. Ranks have gaps, and suffixes that agree
     for `depth` symbols are neighbours in no particular order.
     """
-    names = checkpoint(_name_triples(strings, n_parts))
+    names = checkpoint_parts(_name_triples(strings, n_parts))
     sample_ranks = suffix_ranks(names, n_parts, -(-depth // 3)) if depth > 3 else names
-    return checkpoint(_merge(strings.join(sample_ranks.toDF("part", "ranks").hint("merge"), "part"), n_parts))
+    return checkpoint_parts(_merge(strings.join(sample_ranks.toDF("part", "ranks").hint("merge"), "part"), n_parts))
 
 
 def _name_triples(strings: DataFrame, n_parts: int) -> DataFrame:
@@ -139,12 +138,12 @@ def _send_home(records: np.ndarray, ranks: np.ndarray) -> Iterator[tuple]:
 
 
 def _in_string_order(ranked: DataFrame, n_parts: int) -> DataFrame:
-    def arrange(part: int, records: np.ndarray) -> Iterator[tuple]:
+    def arrange(records: np.ndarray) -> dict:
         ranks = np.empty(len(records), np.uint64)
         ranks[records["origin"].astype(np.uint32)] = records["rank"]
-        yield part, ranks.tobytes()
+        return {"records": ranks.tobytes()}
 
-    return by_part(ranked, n_parts, _RANKED, arrange)
+    return reduce_parts(ranked, n_parts, _RANKED, arrange)
 
 
 def _triple_keys(triples: np.ndarray) -> np.ndarray:

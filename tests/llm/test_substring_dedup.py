@@ -8,12 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from holdfast.llm import substring_dedup
+from holdfast.llm import substring_dedup, suffix_array
 from holdfast.llm.packed import PACKED
 from holdfast.llm.phrases import PHRASE, Phrasing
 from holdfast.llm.suffix_array import suffix_ranks
 from holdfast.sources.tables import local_table
-from tests.helpers import rows_of
+from tests.helpers import plan_of, rows_of, session_settings
 from tests.llm.corpora import by_id, documents, prose
 
 
@@ -61,6 +61,28 @@ def test_what_is_kept_can_be_read_as_text(spark):
     assert by_id(cut, "n_removed", "n_spans", "kept") == expected
 
 
+def test_null_and_empty_texts_and_repeated_or_null_ids(spark):
+    text = "".join(map(str, range(100)))
+    rows = [(None, text), (1, None), (2, ""), (3, text), (3, text), (4, "!"), (4, text)]
+    cut = substring_dedup.remove_repeats(local_table(spark, rows, "doc_id bigint, text string"), as_text=True)
+    assert rows_of(cut) == [(1, 0, 0, 0, ""), (2, 0, 0, 0, ""), (3, 190, 0, 0, text), (4, 190, 190, 1, "")]
+
+
+def test_ranks_meet_their_phrases_without_a_shuffle(spark, monkeypatch):
+    plans = []
+
+    def recording(step):
+        return lambda joined, *others: plans.append(plan_of(joined)) or step(joined, *others)
+
+    monkeypatch.setattr(substring_dedup, "_MIN_PART_BYTES", 1)
+    monkeypatch.setattr(suffix_array, "_merge", recording(suffix_array._merge))
+    monkeypatch.setattr(substring_dedup, "_compare_neighbours", recording(substring_dedup._compare_neighbours))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+        substring_dedup.repeated_spans(documents(spark, patchwork(1, 100)))
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert len(plans) > 1 and all("Join" in plan and "Exchange" not in plan for plan in plans)
+
+
 def test_ranks_order_the_suffixes_of_all_strings(spark):
     random, depth = np.random.default_rng(1), 20
     strings = [random.integers(1, 3, size) for size in (1, 2, 300, 301, 302)] + [np.ones(900, int)]

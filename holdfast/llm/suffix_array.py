Substring dedup: end the suffix sort's recursion with a single sort

Symptom: In op6 (repeated_substrings), the innermost level of the suffix sort took four shuffles to order suffixes by only three symbols.
Evidence: That level named two thirds of the triples and then merged in the rest, which moved 126 of 975 MB on 0.10 GB of documents.
Fix: At a depth of three or less, name all triples at once, since those names already are the ranks. The difference-cover step above it and the depth of nine phrases stay as they were.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 1228 -> 1429 s, shuffle 7.17 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.82 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 242 -> 242 MB; at 6 GB of input CPU 5920 -> 5639 s, shuffle 75.79 -> 53.03 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 18.16 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 934 -> 947 s, shuffle 2.63 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.55 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -6,10 +6,13 @@ This is DC3 (Kärkkäinen and Sanders, 2003) with sample sorts in place of radix
 2. Sort the suffixes of the string of those names, recursively. That ranks two thirds of all suffixes.
 3. Merge in the other third. Any two suffixes reach ranked positions together within two symbols.
 
+The recursion ends once three symbols are deep enough, because the names of all triples are then the ranks.
+
 Every sort runs across all tasks. Only the sample that chooses the ranges, a few records per task, is collected.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 from pyspark import Broadcast
@@ -45,17 +48,22 @@ def suffix_ranks(strings: DataFrame, n_parts: int, depth: int) -> DataFrame:
     result has the same form, with each symbol replaced by its suffix's rank. Ranks have gaps, and suffixes that agree
     for `depth` symbols are neighbours in no particular order.
     """
-    names = checkpoint_parts(_name_triples(strings, n_parts))
-    sample_ranks = suffix_ranks(names, n_parts, -(-depth // 3)) if depth > 3 else names
+    if depth <= 3:
+        return checkpoint_parts(_name_triples(strings, n_parts, np.arange))
+    names = checkpoint_parts(_name_triples(strings, n_parts, _sample_positions))
+    sample_ranks = suffix_ranks(names, n_parts, -(-depth // 3))
     return checkpoint_parts(_merge(strings.join(sample_ranks.toDF("part", "ranks").hint("merge"), "part"), n_parts))
 
 
-def _name_triples(strings: DataFrame, n_parts: int) -> DataFrame:
-    """Equal triples get equal names. One that is frequent enough to be a splitter is named without being gathered."""
-    splitters = _splitters(strings, _triples, _TRIPLE, _triple_keys, n_parts)
+def _name_triples(strings: DataFrame, n_parts: int, positions: Callable[[int], np.ndarray]) -> DataFrame:
+    """Name the triples that start at `positions(n)` in each string of n symbols.
+
+    Equal triples get equal names. One that is frequent enough to be a splitter is named without being gathered.
+    """
+    splitters = _splitters(strings, partial(_triples, positions=positions), _TRIPLE, _triple_keys, n_parts)
 
     def send(part: int, symbols: bytes) -> Iterator[tuple]:
-        triples = _triples(part, symbols)
+        triples = _triples(part, symbols, positions)
         keys, bounds = _triple_keys(triples), _triple_keys(splitters.value)
         ranges = np.searchsorted(bounds, keys, side="right")
         on_bound = ranges > np.searchsorted(bounds, keys)
@@ -100,8 +108,8 @@ def _sample_positions(n_symbols: int) -> np.ndarray:
     return np.concatenate([starts + 1, starts + 2])
 
 
-def _triples(part: int, symbols: bytes) -> np.ndarray:
-    padded, at = np.frombuffer(symbols + bytes(40), np.uint64), _sample_positions(len(symbols) // 8)
+def _triples(part: int, symbols: bytes, positions: Callable[[int], np.ndarray]) -> np.ndarray:
+    padded, at = np.frombuffer(symbols + bytes(40), np.uint64), positions(len(symbols) // 8)
     origins = (part << _SHIFT) + np.arange(len(at))
     return make_records(_TRIPLE, first=padded[at], second=padded[at + 1], third=padded[at + 2], origin=origins)
 

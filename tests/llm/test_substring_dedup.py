@@ -99,6 +99,21 @@ def test_ranks_order_the_suffixes_of_all_strings(spark):
     assert np.bincount([rank >> 32 for rank, _ in ranked]).max() < len(ranked) / 3
 
 
+@pytest.mark.parametrize(("depth", "n_merges"), [(3, 0), (9, 1)])
+def test_the_last_three_symbols_of_depth_need_no_merge(spark, monkeypatch, depth, n_merges):
+    merges, merge = [], suffix_array._merge
+    monkeypatch.setattr(suffix_array, "_merge", lambda *args: merges.append(1) or merge(*args))
+    strings = [np.random.default_rng(size).integers(1, 3, size) for size in (0, 1, 2, 3, 600, 601, 602)]
+    table = local_table(spark, [(part, s.astype("u8").tobytes()) for part, s in enumerate(strings)], PACKED)
+    ranked = sorted(
+        (rank, strings[part][start : start + depth].tolist())
+        for part, ranks in suffix_ranks(table, len(strings), depth).collect()
+        for start, rank in enumerate(np.frombuffer(ranks, "u8").tolist())
+    )
+    assert len(ranked) == sum(map(len, strings)) and len(merges) == n_merges
+    assert all(a <= b and (ours < theirs or a == b) for (ours, a), (theirs, b) in zip(ranked, ranked[1:]))
+
+
 @settings(deadline=None, derandomize=True)
 @given(st.lists(st.text("ab\0", max_size=120) | st.text(max_size=60), min_size=1, max_size=4), st.integers(4, 40))
 def test_equal_windows_begin_with_the_same_whole_phrase(texts, length):

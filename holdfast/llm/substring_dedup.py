Substring dedup: shuffle the texts once instead of twice

Symptom: op6 (repeated_substrings) wrote the whole corpus to a shuffle twice, to compare the ends of repeats and again to cut them out.
Evidence: Two stages each scanned the documents and wrote 563 MB by doc_id on 0.51 GB. A checkpoint between them put them in separate plans, so Spark could not reuse the first exchange.
Fix: remove_repeats no longer checkpoints the byte comparison, so both joins read one exchange. repeated_spans still returns a stored result.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 1228 -> 1429 s, shuffle 7.17 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.82 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 242 -> 242 MB; at 6 GB of input CPU 5920 -> 5639 s, shuffle 75.79 -> 53.03 GB, spill 0.00 -> 0.00 GB, read 24.20 -> 18.16 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 934 -> 947 s, shuffle 2.63 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.55 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -46,7 +46,7 @@ _SLICE_BYTES = 256 << 10
 _SLICES_AT_ONCE = 32
 _BLOCKS_AT_ONCE = 1 << 14
 _LOCAL_CROWD = 8
-# Each step ends in a checkpoint, after which its shuffle files are only in the way.
+# Each step but the last ends in a checkpoint, after which its shuffle files are only in the way.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _PLACE = np.dtype(PHRASE.descr[1:])
@@ -77,7 +77,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, as_text: bool = False)
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, hot_blocks: int = HOT_BLOCKS) -> DataFrame:
     """The maximal runs of bytes to remove, as `doc_id`, `start` and the exclusive `end`."""
-    return _repeated_spans(_encoded(docs), Phrasing(length), hot_blocks)
+    return checkpoint(_repeated_spans(_encoded(docs), Phrasing(length), hot_blocks))
 
 
 def _encoded(docs: DataFrame) -> DataFrame:
@@ -93,7 +93,8 @@ def _repeated_spans(texts: DataFrame, phrasing: Phrasing, hot_blocks: int) -> Da
         passages = checkpoint_parts(_passages(texts, phrasing, n_parts))
         ranks = suffix_ranks(passages.select("part", "records"), n_parts, _DEPTH).toDF("part", "ranks")
         blocks = checkpoint(_compare_neighbours(passages.join(ranks.hint("merge"), "part"), phrasing, n_parts))
-        edges = checkpoint(_compare_bytes(texts, blocks.where("key != 0"), phrasing, n_parts, hot_blocks))
+        # Not a checkpoint: in one plan, this step and the cutting of the texts share a single shuffle of them.
+        edges = _compare_bytes(texts, blocks.where("key != 0"), phrasing, n_parts, hot_blocks)
 
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

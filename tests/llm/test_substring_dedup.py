@@ -83,6 +83,18 @@ def test_ranks_meet_their_phrases_without_a_shuffle(spark, monkeypatch):
     assert len(plans) > 1 and all("Join" in plan and "Exchange" not in plan for plan in plans)
 
 
+def test_comparing_and_cutting_share_one_shuffle_of_the_texts(spark, tmp_path):
+    texts, path = patchwork(2, 100), str(tmp_path / "documents")
+    documents(spark, texts).write.parquet(path)
+    removed = dict.fromkeys(texts, 0)
+    for doc_id, start, end in spans_by_hand(texts, 100):
+        removed[doc_id] += end - start
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cut = substring_dedup.remove_repeats(spark.read.parquet(path))
+        assert {row.doc_id: row.n_removed for row in cut.collect()} == removed
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#", plan_of(cut))
+
+
 def test_ranks_order_the_suffixes_of_all_strings(spark):
     random, depth = np.random.default_rng(1), 20
     strings = [random.integers(1, 3, size) for size in (1, 2, 300, 301, 302)] + [np.ones(900, int)]

auc_difference_test: shuffle narrower rows

Symptom: Comparing areas shuffled over three times the bytes that it read.
Evidence: Every score is shuffled to be ranked and again to meet its row's other scores. On 0.05 GB the first shuffle took 128 MB, with a slice and a lane that follow from the other columns, and the second 65 MB, with a count held as a double.
Fix: Send only the task's number with a score and work out slice and lane on arrival; send placements on as whole numbers of halves; order the columns so that the repetitive ones compress together. Slices and heavy ties are hashed to tasks as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 673 -> 593 s, shuffle 2.01 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 2948 -> 1938 s, shuffle 13.97 -> 11.15 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 690 -> 421 s, shuffle 2.02 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -11,17 +11,18 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.sketches import quantile_sketch, read_quantiles
 from holdfast.functions.sql import literal, one_of, quote
 from holdfast.operators.joins import ROWS_PER_TASK, lookup_join
 from holdfast.operators.reshape import aggregate
-from holdfast.session import buffers_shuffle, shuffle_partitions
+from holdfast.session import buffers_shuffle, merges_small_tasks, shuffle_partitions
 from holdfast.sources.storage import checkpoint
 from holdfast.sources.tables import local_table
 
+TASK = "_task"
 SLICE = "_slice"
 # Whether a slice holds just one value. Only such a slice can be large.
 IS_TIE = f"{SLICE} % 2 = 1"
@@ -42,21 +43,44 @@ def window(by: Sequence[str], order: str | None = None, descending: bool = False
     return f"OVER ({clause})"
 
 
-def within_slice(by: Sequence[str], order: str, frame: str = "ROWS UNBOUNDED PRECEDING") -> str:
-    """An OVER clause inside each slice of each group, by default for running totals; `order` is an SQL sort order."""
+def within_slice(by: Sequence[str], order: str, frame: str = "ROWS UNBOUNDED PRECEDING", lane: str = "") -> str:
+    """An OVER clause inside each slice of each group, by default for running totals; `order` is an SQL sort order.
+
+    A slice whose rows need not meet can be cut up further, by the hash of the expression `lane`.
+    """
     keys = ", ".join(map(quote, [*by, SLICE]))
     # Spark's sorter looks at the leading key alone before it compares rows, so that key should tell slices apart.
-    return f"OVER (PARTITION BY xxhash64({keys}), {keys} ORDER BY {order} {frame})"
+    leading = f"xxhash64({keys}, {lane})" if lane else f"xxhash64({keys})"
+    return f"OVER (PARTITION BY {leading}, {keys} ORDER BY {order} {frame})"
 
 
 def spread(rows: DataFrame, keys: Sequence[str], n_rows: float) -> DataFrame:
-    """Shuffle about `n_rows` rows by `keys`, over enough tasks that each gets about `ROWS_PER_TASK` at most."""
+    """Shuffle about `n_rows` rows by `keys`, over enough tasks that each gets about `ROWS_PER_TASK` at most.
+
+    Keys are hashed, except for the single key `TASK`, which already is the number of a task (see `task_column`).
+    """
+    n_tasks = _task_count(rows.sparkSession, n_rows)
+    if list(keys) == [TASK]:
+        return rows.repartitionById(n_tasks, TASK)
     if n_rows <= ROWS_PER_TASK:
         return rows.repartition(*map(quote, keys))
-    n_tasks = max(math.ceil(n_rows / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(n_tasks, *map(quote, keys))
 
 
+def task_column(spark: SparkSession, keys: Sequence[str], n_rows: float) -> str:
+    """The column `TASK`, by which to `spread` rows in place of the expressions `keys`, so that those need not travel.
+
+    It is the same in all rows that go to one task, and so takes next to no room in a compressed shuffle.
+    """
+    return f"pmod(hash({', '.join(keys)}), {_task_count(spark, n_rows)}) AS {TASK}"
+
+
+def _task_count(spark: SparkSession, n_rows: float) -> int:
+    if n_rows <= ROWS_PER_TASK and not merges_small_tasks(spark):
+        return shuffle_partitions(spark)
+    return max(math.ceil(n_rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
 def deal_out(rows: DataFrame, copies: int) -> DataFrame:
     """Ahead of making `copies` rows of each and shuffling those, see that no task holds much over `ROWS_PER_TASK`.
 

@@ -11,7 +11,18 @@ from pyspark.sql import DataFrame
 from holdfast.functions.sketches import quantiles
 from holdfast.functions.sql import quote
 from holdfast.operators.joins import lookup_join
-from holdfast.operators.ordering import IS_TIE, SLICE, running_counts, slicer, spread, window, within_slice
+from holdfast.operators.ordering import (
+    IS_TIE,
+    SLICE,
+    TASK,
+    Slicer,
+    running_counts,
+    slicer,
+    spread,
+    task_column,
+    window,
+    within_slice,
+)
 from holdfast.operators.reshape import aggregate
 from holdfast.sources.storage import checkpoint
 
@@ -131,12 +142,12 @@ def compare_areas(scored: DataFrame, score: str, model: str, row_id: str) -> Dat
     difference; no rows unless each class occurs twice. A row's placement is the share of the other class that it is
     ranked rightly against, and the error comes from how much two models' placements differ from row to row.
     """
-    scored = _usable(scored, score).selectExpr(quote(row_id), quote(model), quote(score), "label")
+    scored = _usable(scored, score).selectExpr("label", quote(score), quote(model), quote(row_id))
     with_slice = slicer(scored, score, [model])
-    n_rows = with_slice.n_rows
     # Placements stay counts of rows until the end, so that equal differences have a variance of exactly zero.
-    placed = spread(_placements(with_slice(scored), score, model, row_id, n_rows), [row_id], n_rows)
-    rows = aggregate(placed, [row_id, "label"], _all=f"collect_list(struct({quote(model)} AS model, beaten))")
+    placed = spread(_placements(scored, with_slice, score, model, row_id), [row_id], with_slice.n_rows)
+    placement = f"struct({quote(model)} AS model, _halves / 2D AS beaten)"
+    rows = aggregate(placed, [row_id, "label"], _all=f"collect_list({placement})")
     pairs = rows.selectExpr("*", "explode(_all) AS a").selectExpr("label", "a", "explode(_all) AS b")
     gaps = {f"variance{label}": f"IF(label = {label}, a.beaten - b.beaten, NULL)" for label in (0, 1)}
     sums = aggregate(
@@ -154,11 +165,12 @@ def compare_areas(scored: DataFrame, score: str, model: str, row_id: str) -> Dat
     return tests.selectExpr("*", "try_divide(auc_a - auc_b, std_error) AS z_value")
 
 
-def _placements(sliced: DataFrame, score: str, model: str, row_id: str, n_rows: float) -> DataFrame:
-    """Each row with `beaten`: how many rows of the other class its model ranks it rightly against, ties counting half.
+def _placements(scored: DataFrame, with_slice: Slicer, score: str, model: str, row_id: str) -> DataFrame:
+    """Each row with `_halves`: two for every row of the other class that it is ranked rightly against, one for a tie.
 
     A row is ranked inside its slice, and the slices' totals supply the rest. In a slice of one value they supply all.
     """
+    sliced, n_rows = with_slice(scored), with_slice.n_rows
     counters = {name: f"count_if({condition})" for name, condition in _CLASS_COUNTS.items()}
     starts = aggregate(sliced, [model, SLICE], **counters).selectExpr(
         quote(model),
@@ -167,14 +179,17 @@ def _placements(sliced: DataFrame, score: str, model: str, row_id: str, n_rows:
         f"sum(n_pos) {window([model], SLICE, descending=True)} - IF({IS_TIE}, n_pos / 2D, 0) AS _by_neg",
     )
     # The rows of a heavy tie need not meet, so each travels on its own, however many of them one task has read.
-    in_lanes = sliced.selectExpr("*", f"IF({IS_TIE}, {quote(row_id)}, NULL) AS _lane")
-    so_far = within_slice([model, "_lane"], quote(score), "RANGE UNBOUNDED PRECEDING")
-    tied = within_slice([model, "_lane"], quote(score), "RANGE CURRENT ROW")
+    lane = f"IF({IS_TIE}, {quote(row_id)}, NULL)"
+    # Slice and lane follow from the other columns, so they only pick the task and are worked out again on arrival.
+    task = task_column(scored.sparkSession, [quote(model), lane, SLICE], n_rows)
+    arrived = with_slice(spread(sliced.selectExpr(task, *map(quote, scored.columns)), [TASK], n_rows))
+    so_far = within_slice([TASK, model], quote(score), "RANGE UNBOUNDED PRECEDING", lane)
+    tied = within_slice([TASK, model], quote(score), "RANGE CURRENT ROW", lane)
     passed = (f"{count} {so_far} - {count} {tied} / 2D AS _{name}_passed" for name, count in counters.items())
-    ranked = spread(in_lanes, [model, "_lane", SLICE], n_rows).selectExpr("*", *passed)
+    ranked = arrived.selectExpr("*", *passed)
     inside = f"IF({IS_TIE}, 0D, IF(label = 1, _n_neg_passed, -_n_pos_passed))"
     return lookup_join(ranked, checkpoint(starts), [model, SLICE]).selectExpr(
-        quote(row_id), quote(model), "label", f"IF(label = 1, _by_pos, _by_neg) + {inside} AS beaten"
+        quote(row_id), f"bigint(2 * (IF(label = 1, _by_pos, _by_neg) + {inside})) AS _halves", "label", quote(model)
     )
 
 

@@ -48,6 +48,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def merges_small_tasks(spark: SparkSession) -> bool:
+    """Whether adaptive execution merges the partitions of a small shuffle into about one per core."""
+    settings = "spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"
+    return all(spark.conf.get(name).lower() == "true" for name in settings)
+
+
 def buffers_shuffle(spark: SparkSession, n_tasks: int) -> bool:
     """Whether a task that sends rows to `n_tasks` others gathers them in memory before it writes them."""
     return n_tasks > int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))

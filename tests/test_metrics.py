@@ -114,6 +114,22 @@ def test_two_areas_are_compared_by_their_rows_placements(spark):
     assert_same_rows(ranking.compare_areas(table, "score", "model", "row").collect(), expected)
 
 
+def test_compared_areas_with_nulls_infinities_and_repeated_ids(spark):
+    def compare(rows):
+        table = local_table(spark, rows, "model string, row string, score double, label int")
+        return ranking.compare_areas(table, "score", "model", "row").collect()
+
+    ids, labels, infinity = ["p", None, "m", "n"], [1, 1, 0, 0], float("inf")
+    scores = {"a": [infinity, 0.0, -0.0, -infinity], "b": [float("nan"), 3.0, 2.0, 1.0]}
+    rows = [(model, *row) for model, own in scores.items() for row in zip(ids, own, labels)]
+    ignored = [(None, "p", 1.0, 1), ("a", "x", None, 1), ("b", "y", 1.0, None)]
+    # The two zeros tie, so in each class one row's placement is a quarter lower under model a.
+    assert_same_rows(compare(rows + ignored), [("a", "b", 2, 2, 0.875, 1.0, 32**-0.5, -(2**-0.5))])
+    # Rows that share an id are paired in every combination.
+    assert [row[:6] for row in compare(rows * 2)] == [("a", "b", 8, 8, 0.4375, 0.5)]
+    assert compare(ignored) == compare([]) == []
+
+
 def test_compared_areas_equal_those_from_all_pairs_of_rows(spark, groups):
     models = [own for name, own in groups.items() if name != "pure"]
     rows = [(model, row, *scored) for model, own in enumerate(models) for row, scored in enumerate(own)]

@@ -144,6 +144,18 @@ def test_comparing_areas_splits_a_tie_that_one_task_read(spark, monkeypatch, spr
     assert max(most_rows_in_a_task(received) for _, received in spreads) < 3000
 
 
+def test_comparing_areas_shuffles_scores_twice_and_without_their_slices(spark, spreads):
+    columns = "id % 2 AS model", "id DIV 2 AS row", "int(id % 8 < 2) AS label", "sin(id) AS score"
+    scored = spark.range(0, 400_000, 1, 4).selectExpr(*columns)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        first, second, third, *_ = shuffled_rows(ranking.compare_areas(scored, "score", "model", "row"))
+    assert first == second == 400_000 and third < 10_000
+    (_, to_rank), _ = spreads
+    # Whatever travels beside the input's own columns is the same throughout a task.
+    extras = to_rank.drop(*scored.columns).selectExpr("*", "spark_partition_id()")
+    assert extras.distinct().count() <= to_rank.rdd.getNumPartitions()
+
+
 @pytest.mark.parametrize("name", ["auc_difference_test", "roc_auc", "roc_curve", "school_metrics"])
 def test_no_task_sends_all_scores_of_a_file_to_a_large_ranking(spark, sample, monkeypatch, spreads, name):
     monkeypatch.setattr(ordering, "ROWS_PER_TASK", 280)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import arrow_schema, batches_of, rows_in, run_starts
-from holdfast.session import shuffle_partitions
+from holdfast.session import forced_setting, shuffle_partitions
 from holdfast.sources.storage import checkpoint
 
 PACKED = "part int, records binary"
@@ -74,16 +74,8 @@ def reduce_parts(
 
 def checkpoint_parts(rows: DataFrame) -> DataFrame:
     """A checkpoint that remembers where each part lies. That of an adaptive plan would forget it."""
-    conf, setting = rows.sparkSession.conf, "spark.sql.adaptive.enabled"
-    chosen = conf.get(setting, None)
-    conf.set(setting, "false")
-    try:
+    with forced_setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
         return checkpoint(rows)
-    finally:
-        if chosen is None:
-            conf.unset(setting)
-        else:
-            conf.set(setting, chosen)
 
 
 def make_records(dtype: np.dtype, **fields: np.ndarray) -> np.ndarray:

measure_correlations: read smaller file splits instead of shuffling rows

Symptom: On large tables the job shuffled nearly twice its input for a report of 153 rows.
Evidence: To bound the pairs that one task makes, a round-robin repartition moved all 18 measures of every row: 952 of 953 MB on a 0.52 GB copy of the students. At 0.05 GB it does not set in.
Fix: Ask the scan for that many splits and compute the report while the setting holds, through a helper now shared with the checkpoints of substring dedup. Only a source that does not split finely enough is still repartitioned. The aggregates are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 253 -> 225 s, shuffle 0.92 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1130 -> 942 s, shuffle 5.54 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.56 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 436 -> 34 MB; with hot keys, at 1 GB of input CPU 260 -> 216 s, shuffle 0.92 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,6 +10,7 @@ from holdfast.functions.sketches import distinct_hashes, quantiles
 from holdfast.functions.sql import array, literal, quote, struct
 from holdfast.functions.validity import finite_or_null
 from holdfast.operators.reshape import aggregate, melt, name_positions, with_blank_row
+from holdfast.session import forced_setting
 from holdfast.sources.tables import local_table
 
 _PAIRS_PER_TASK = 40_000_000
@@ -99,12 +100,27 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For every two columns, `n_rows` in which both are finite and their `correlation` over just those rows.
 
     It is null if either is constant there. The rows are counted, and then their values are read once. Pairing a row
-    costs far more than reading it, so rows that are too many for the scan's tasks are first dealt out over more.
+    costs far more than reading it, so if the rows are too many for the scan's tasks, the files are read in smaller
+    splits and the report is computed at once. Rows are shuffled only if their source does not split that finely.
     """
-    values = rows.selectExpr(*map(quote, columns))
+    spark, values = rows.sparkSession, rows.selectExpr(*map(quote, columns))
     n_tasks = math.ceil(rows.count() * math.comb(len(columns), 2) / _PAIRS_PER_TASK)
-    if n_tasks > 1 and n_tasks > values.rdd.getNumPartitions():
-        values = values.repartition(n_tasks)
+    if n_tasks <= 1 or n_tasks <= _count_splits(values):
+        return _correlate(values, columns)
+    # Files are split when a query runs, so it has to run while the setting holds. Spark meets the number only roughly.
+    with forced_setting(spark, "spark.sql.files.minPartitionNum", str(n_tasks)):
+        if n_tasks <= 2 * _count_splits(values):
+            report = _correlate(values, columns)
+            return local_table(spark, report.collect(), report.schema)
+    return _correlate(values.repartition(n_tasks), columns)
+
+
+def _count_splits(rows: DataFrame) -> int:
+    """The tasks that read the rows under the present settings. A DataFrame keeps its first plan, so ask a new one."""
+    return rows.select("*").rdd.getNumPartitions()
+
+
+def _correlate(values: DataFrame, columns: Sequence[str]) -> DataFrame:
     vectors = with_blank_row(values).selectExpr(f"{array(map(finite_or_null, columns))} AS v")
     firsts = vectors.selectExpr("v", "posexplode(v) AS (i, x)")
     pairs = firsts.selectExpr("i", "x", "posexplode(v) AS (j, y)").where("i < j")

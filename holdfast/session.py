@@ -37,6 +37,20 @@ def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.unset(name)
 
 
+@contextmanager
+def forced_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Briefly apply a setting even if the session has chosen otherwise, and then restore its choice."""
+    chosen = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, chosen)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -6,6 +6,7 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -17,7 +18,7 @@ from holdfast.operators.split import Split, assign_folds
 from holdfast.plans import preparation, profiling
 from holdfast.sources.tables import local_table
 from tests.awkward_tables import INF, NAN, ODD_TEXTS
-from tests.helpers import assert_same_rows, frame, plan_of
+from tests.helpers import assert_same_rows, frame, plan_of, session_settings
 
 
 def column(spark, values, data_type="double"):
@@ -162,6 +163,30 @@ def test_correlations_deal_a_long_split_out_over_more_tasks(spark, monkeypatch,
     assert_same_rows(found.collect(), [("a", "b", n_b, expected), ("a", "c", n_rows, None), ("b", "c", n_b, None)])
 
 
+def test_correlations_read_a_long_file_in_smaller_splits_and_shuffle_no_rows(spark, monkeypatch, tmp_path):
+    odd = "CASE id % 10 WHEN 0 THEN NULL WHEN 1 THEN double('nan') WHEN 2 THEN double('inf') ELSE sqrt(id) END AS b"
+    table = spark.range(20_000).selectExpr("id DIV 2 AS id").selectExpr("double(id) AS a", odd, "1D AS c").toArrow()
+    pq.write_table(table, tmp_path / "rows.parquet", row_group_size=500)
+    rows, paired, with_blank_row = spark.read.parquet(str(tmp_path)), [], profile.with_blank_row
+
+    def recording(values):
+        sizes = values.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+        paired.append((plan_of(values), [n_rows for _, n_rows in sizes]))
+        return with_blank_row(values)
+
+    monkeypatch.setattr(profile, "with_blank_row", recording)
+    monkeypatch.setattr(profile, "_PAIRS_PER_TASK", 6000)
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "1"}):
+        found = profile.correlations(rows, ["a", "b", "c"])
+        assert spark.conf.get("spark.sql.files.minPartitionNum") == "1"
+    ((plan, rows_per_task),) = paired
+    assert "Exchange" not in plan and max(rows_per_task) <= 3000
+    a_b = table.to_pandas().replace(INF, NAN).corr().a.b
+    assert_same_rows(found.collect(), [("a", "b", 14_000, a_b), ("a", "c", 20_000, None), ("b", "c", 14_000, None)])
+    empty = profile.correlations(rows.where("a < 0"), ["a", "b"])
+    assert empty.collect() == [("a", "b", 0, None)] and empty.schema == found.schema
+
+
 def test_describe_columns(spark):
     rows = local_table(spark, [(1, "10", 0.5), (2, "2", NAN), (None, "", None)], "n int, text string, x double")
     expected = [
